@@ -1,9 +1,6 @@
 """Expressions on concentrations and on the air quality index."""
 
 import math
-from collections.abc import Iterable
-from functools import reduce
-from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,16 +12,6 @@ from hazemill.schemas import AQI_CATEGORIES, NO_CATEGORY
 FLOAT_NOISE = 1e-12
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """True if one of the conditions is."""
-    return reduce(or_, conditions, F.lit(False))
-
-
-def all_of(conditions: Iterable[Column]) -> Column:
-    """True if all of the conditions are."""
-    return reduce(and_, conditions, F.lit(True))
-
-
 def is_finite(value: ColumnOrName) -> Column:
     """False for infinities and for NaN, which Spark orders above them."""
     return F.abs(value) < math.inf

@@ -1,22 +1,25 @@
-"""Source apportionment by non-negative matrix factorisation (Lee and Seung, 2001).
+"""Source apportionment by non-negative matrix factorisation.
 
-Each hour's concentrations are modelled as a mix of a few source signatures that the whole
-network shares. The multiplicative updates used here conserve mass: every measured value is
-split among the sources in full. A source's name comes from the signature it starts with,
-so it says what the source resembles and is no proof of origin.
+Each hour's concentrations are taken as a mix of a few signatures that the whole network
+shares. If sources vary independently, the pollutants' covariance is the product of the
+signature matrix with itself, so the signatures can be learned from one aggregate. Each hour
+is then unmixed by the multiplicative updates of Lee and Seung (2001), which split every
+measured value among the sources in full.
+
+A source is named after the pollutants that it starts out with. The name says what the
+source resembles, and is no proof of origin.
 """
 
-from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazemill.operators.frames import stack_rows
-from hazemill.operators.weather import CALM_BELOW
-from hazemill.schemas import POLLUTANTS, ddl
-from hazemill.session import checkpoint
+from hazemill.models.covariance import covariance_matrix
+from hazemill.operators.weather import wind_bearing
+from hazemill.schemas import POLLUTANTS
 
 # The pollutants that mark each source, with their starting weights.
 SOURCE_MARKERS = {
@@ -26,100 +29,91 @@ SOURCE_MARKERS = {
     "regional_haze": {"pm2_5": 1.0, "pm10": 1.0},
     "background": {"o3": 1.0, "co": 0.5},
 }
-_UNMARKED_WEIGHT = 0.02
-_MIXING_STEPS = 15
-_TINY = 1e-12
+
+# Any source may emit these. The other pollutants are tracers of one source each, which
+# keeps sources that happen to rise together from trading parts of their signatures.
+SHARED_POLLUTANTS = dict.fromkeys(("co", "no2", "pm2_5", "pm10"), 0.02)
+
+# While learning, a spike counts as this many times the pollutant's typical level.
+_SPIKE_LEVEL = 10.0
+
+_LEARNING_STEPS = 500
+_UNMIXING_STEPS = 15
+_TINY = 1e-100
+
+
+class Sources(NamedTuple):
+    """Each pollutant's `typical` level, and the sources-by-pollutants `signatures` in those units."""
+
+    typical: np.ndarray
+    signatures: np.ndarray
+
+
+def learn_signatures(hourly: DataFrame) -> Sources:
+    """Fit the signatures to the covariance of the pollutants over all sites and hours."""
+    typical = [level or 1.0 for level in hourly.agg(*[F.expm1(F.avg(F.log1p(name))) for name in POLLUTANTS]).first()]
+    relative = [
+        F.least(F.col(name) / level, F.lit(_SPIKE_LEVEL)).alias(name)
+        for name, level in zip(POLLUTANTS, typical, strict=True)
+    ]
+    _, covariance = covariance_matrix(hourly.dropna(subset=POLLUTANTS).select(relative))
+
+    weights = [SHARED_POLLUTANTS | markers for markers in SOURCE_MARKERS.values()]
+    start = np.array([[source.get(name, 0.0) for name in POLLUTANTS] for source in weights])
+    learned = start.copy()
+    for _ in range(_LEARNING_STEPS):
+        learned *= 0.5 + 0.5 * (learned @ covariance.clip(0)) / (learned @ learned.T @ learned + _TINY)
+    # A trace of the markers remains, so that a pollutant that never varies still has a source.
+    signatures = learned + 1e-6 * start
+    return Sources(np.array(typical), signatures / signatures.sum(axis=1, keepdims=True))
 
 
 def _unmix(values: np.ndarray, signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's source strengths, and its ratios of measured to modelled value (0 where NaN)."""
+    """Each hour's source strengths, and its ratios of measured to modelled value (0 where NaN)."""
     measured = ~np.isnan(values)
     values = np.where(measured, values, 0.0)
     exposure = measured @ signatures.T + _TINY
     strengths = np.ones_like(exposure)
-    for _ in range(_MIXING_STEPS):
+    for _ in range(_UNMIXING_STEPS):
         strengths *= (values / (strengths @ signatures + _TINY)) @ signatures.T / exposure
     return strengths, values / (strengths @ signatures + _TINY)
 
 
-def _refine(levels: DataFrame, scale: np.ndarray, signatures: np.ndarray) -> np.ndarray:
-    """One pass over the data: a signature becomes the mix of pollutants attributed to its source."""
-
-    def attribute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros_like(signatures)
-        for batch in batches:
-            strengths, ratios = _unmix(batch.to_numpy() / scale, signatures)
-            total += signatures * (strengths.T @ ratios)
-        yield pd.DataFrame({"entry": np.arange(total.size), "value": total.ravel()})
-
-    entries = levels.mapInPandas(attribute, "entry int, value double").groupBy("entry").sum("value").collect()
-    attributed = np.array([value for _, value in sorted(entries)]).reshape(signatures.shape) + _TINY * signatures
-    return attributed / attributed.sum(axis=1, keepdims=True)
+def _upwind_degrees(strengths: np.ndarray, bearing: np.ndarray) -> np.ndarray:
+    """For each source, the direction from which the wind blows when it is stronger than usual."""
+    windy = ~np.isnan(bearing)
+    if not windy.any():
+        return np.full(strengths.shape[1], np.nan)
+    excess = strengths[windy] - strengths[windy].mean(axis=0)
+    return np.degrees(np.arctan2(np.sin(bearing[windy]) @ excess, np.cos(bearing[windy]) @ excess)) % 360
 
 
-def learn_signatures(daily: DataFrame, passes: int = 6) -> tuple[np.ndarray, np.ndarray]:
-    """The network mean of each pollutant, and the sources-by-pollutants signatures in those units."""
-    wide = daily.groupBy("location", "date").agg(
-        *[F.max(F.when(F.col("pollutant") == name, F.col("daily_mean"))).alias(name) for name in POLLUTANTS]
-    )
-    levels = checkpoint(wide.select(*POLLUTANTS))
-    days, *means = levels.agg(F.count("*"), *map(F.avg, POLLUTANTS)).first()
-    scale = np.array([mean or 1.0 for mean in means])
-    signatures = np.array([[marks.get(name, _UNMARKED_WEIGHT) for name in POLLUTANTS] for marks in SOURCE_MARKERS.values()])
-    signatures /= signatures.sum(axis=1, keepdims=True)
-    for _ in range(passes if days else 0):
-        signatures = _refine(levels, scale, signatures)
-    return scale, signatures
-
-
-def apportion(hourly: DataFrame, scale: np.ndarray, signatures: np.ndarray) -> DataFrame:
+def apportion(hourly: DataFrame, sources: Sources) -> DataFrame:
     """Per site, pollutant and source: its `mean_contribution` in μg/m³ and its `share` of the pollutant.
 
-    `hourly` is the hourly series with its weather attached. `upwind_deg` is the direction
-    from which the wind blows when the contribution is above its average, and so a hint at
-    where the source lies; it is null without usable wind reports.
+    `hourly` is the hourly series with its weather attached. `upwind_deg` hints at where the
+    source lies as seen from the site; it is null without usable wind reports.
     """
-    parts = [f"{source}_{name}" for source in SOURCE_MARKERS for name in POLLUTANTS]
-    bearing = F.when((F.col("wind_speed") >= CALM_BELOW) & F.col("wind_deg").between(0, 360), F.radians("wind_deg"))
-    weights = {"all": F.lit(1.0), "windy": bearing * 0 + 1, "east": F.sin(bearing), "north": F.cos(bearing)}
-    summed, weight_names = [*parts, *POLLUTANTS], list(weights)
-
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Per batch, site and weight: the weighted sums of the contributions and of the hours measured."""
-        for batch in batches:
-            values = batch[list(POLLUTANTS)].to_numpy()
-            strengths, ratios = _unmix(values / scale, signatures)
-            contributions = strengths[:, :, None] * signatures * (ratios * scale)[:, None, :]
-            terms = np.column_stack([contributions.reshape(len(batch), -1), ~np.isnan(values)])
-            factors = batch[weight_names].to_numpy()
-            sites = batch.groupby("location").indices
-            sums = pd.DataFrame(np.vstack([factors[rows].T @ terms[rows] for rows in sites.values()]), columns=summed)
-            locations = [site for site in sites for _ in weight_names]
-            yield sums.assign(location=locations, weight=weight_names * len(sites))
-
-    hours = hourly.select("location", *POLLUTANTS, *[F.coalesce(w, F.lit(0.0)).alias(n) for n, w in weights.items()])
-    sums = hours.mapInPandas(add_up, ddl({**dict.fromkeys(summed, "double"), "location": "string", "weight": "string"}))
-    long = stack_rows(
-        {"pollutant": F.lit(name), "source": F.lit(source), "amount": F.col(f"{source}_{name}"), "hours": F.col(name)}
-        for source in SOURCE_MARKERS
-        for name in POLLUTANTS
-    )
-
-    def total(column: str, weight: str) -> Column:
-        return F.sum(F.when(F.col("weight") == weight, F.col(column)))
-
-    def leaning(side: str) -> Column:
-        return total("amount", side) - total("hours", side) * F.try_divide(total("amount", "windy"), total("hours", "windy"))
-
-    contributions = (
-        sums.repartition("location")
-        .select("location", "weight", long)
-        .groupBy("location", "pollutant", "source")
-        .agg(
-            total("hours", "all").cast("bigint").alias("hours"),
-            F.try_divide(total("amount", "all"), total("hours", "all")).alias("mean_contribution"),
-            F.pmod(F.degrees(F.atan2(leaning("east"), leaning("north"))), F.lit(360.0)).alias("upwind_deg"),
+
+    def split(site: pd.DataFrame) -> pd.DataFrame:
+        values = site[list(POLLUTANTS)].to_numpy()
+        hours = (~np.isnan(values)).sum(axis=0)
+        strengths, ratios = _unmix(values / sources.typical, sources.signatures)
+        means = sources.signatures * (strengths.T @ ratios) * sources.typical / np.maximum(hours, 1)
+        source, pollutant = np.indices(means.shape).reshape(2, -1)
+        return pd.DataFrame(
+            {
+                "location": site["location"].iloc[0],
+                "pollutant": np.take(POLLUTANTS, pollutant),
+                "source": np.take(list(SOURCE_MARKERS), source),
+                "hours": hours[pollutant],
+                "mean_contribution": means[source, pollutant],
+                "upwind_deg": _upwind_degrees(strengths, site["bearing"].to_numpy())[source],
+            }
         )
-    )
+
+    schema = "location string, pollutant string, source string, hours bigint, mean_contribution double, upwind_deg double"
+    sites = hourly.select("location", *POLLUTANTS, F.radians(wind_bearing()).alias("bearing")).groupBy("location")
     whole = F.sum("mean_contribution").over(Window.partitionBy("location", "pollutant"))
-    return contributions.where(F.col("hours") > 0).withColumn("share", F.try_divide("mean_contribution", whole))
+    contributions = sites.applyInPandas(split, schema).where(F.col("hours") > 0)
+    return contributions.withColumn("share", F.try_divide("mean_contribution", whole))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazemill.operators.frames import pollutants_in
-from hazemill.session import checkpoint
+from hazemill.session import checkpoint, local_frame
 
 _PROFILES_PER_PARTITION = 100_000
 _DECIMALS = 9
@@ -32,10 +32,15 @@ def site_profiles(hourly: DataFrame) -> DataFrame:
 
 def site_clusters(hourly: DataFrame, kinds: int = 4, restarts: int = 4) -> DataFrame:
     """Each site's k-means cluster and its size, from the best of several seeded starts."""
-    profiles = site_profiles(hourly).withColumn("features", array_to_vector("profile"))
-    if profiles.isEmpty():
-        return profiles.select("location", F.lit(0).alias("cluster_id"), F.lit(0).cast("bigint").alias("cluster_size"))
-    fits = [KMeans(k=kinds, seed=seed, maxIter=50, predictionCol="cluster_id").fit(profiles) for seed in range(restarts)]
-    best = min(fits, key=lambda fit: float(f"{fit.summary.trainingCost:.9g}"))
+    profiles = site_profiles(hourly)
+    distinct = sorted(profiles.groupBy("profile").count().limit(kinds + 1).collect())
+    if len(distinct) <= kinds:
+        one_each = [(profile, number, size) for number, (profile, size) in enumerate(distinct)]
+        schema = {"profile": "array<double>", "cluster_id": "int", "cluster_size": "bigint"}
+        return profiles.join(local_frame(hourly.sparkSession, one_each, schema), "profile").drop("profile")
+
+    points = profiles.withColumn("features", array_to_vector("profile"))
+    fits = [KMeans(k=kinds, seed=seed, maxIter=50, predictionCol="cluster_id").fit(points) for seed in range(restarts)]
+    best = min(fits, key=lambda fit: float(f"{fit.summary.trainingCost:.{_DECIMALS}g}"))
     sizes = F.lit(best.summary.clusterSizes).cast("array<bigint>")
-    return best.transform(profiles).select("location", "cluster_id", sizes[F.col("cluster_id")].alias("cluster_size"))
+    return best.transform(points).select("location", "cluster_id", sizes[F.col("cluster_id")].alias("cluster_size"))

@@ -27,26 +27,37 @@ _LOADINGS = {
 }
 
 
-def principal_components(hourly: DataFrame, count: int = 3) -> DataFrame:
-    """The leading eigenvectors of the pollutants' correlation matrix, over the hours that have them all.
+def covariance_matrix(rows: DataFrame) -> tuple[int, np.ndarray]:
+    """The number of rows without a null, and the covariance of the columns over them, from one aggregate.
 
-    One aggregate yields the matrix. Each vector is signed so that its largest entry is
-    positive. There are no rows if a pollutant is constant or hours are too few.
+    The columns should be of modest size, as logarithms are. A constant one has a variance of exactly 0.
     """
-    names = pollutants_in(hourly)
-    logs = hourly.dropna(subset=names).select([F.log1p(name).alias(name) for name in names])
-    summary = logs.agg(
+    names = rows.columns
+    summary = rows.dropna().agg(
         F.count("*"),
-        F.array(*[F.max(name) - F.min(name) for name in names]),
+        F.array(*[F.max(name) - F.min(name) > FLOAT_NOISE for name in names]),
         F.array(*[F.avg(name) for name in names]),
         F.array(*[F.avg(F.col(a) * F.col(b)) for a, b in combinations_with_replacement(names, 2)]),
     )
-    hours, ranges, means, products = summary.first()
-    if hours <= len(names) or min(ranges) <= FLOAT_NOISE:
+    count, varying, means, products = summary.first()
+    second_moments, upper = np.zeros((len(names), len(names))), np.triu_indices(len(names))
+    if count == 0:
+        return count, second_moments
+    second_moments[upper] = second_moments.T[upper] = products
+    return count, (second_moments - np.outer(means, means)) * np.outer(varying, varying)
+
+
+def principal_components(hourly: DataFrame, count: int = 3) -> DataFrame:
+    """The leading eigenvectors of the pollutants' correlation matrix, over the hours that have them all.
+
+    Each vector is signed so that its largest entry is positive. There are no rows if a
+    pollutant is constant or hours are too few.
+    """
+    names = pollutants_in(hourly)
+    hours, covariance = covariance_matrix(hourly.select([F.log1p(name).alias(name) for name in names]))
+    if hours <= len(names) or np.diag(covariance).min() <= 0:
         return local_frame(hourly.sparkSession, [], _LOADINGS)
 
-    covariance = -np.outer(means, means)
-    covariance[np.triu_indices(len(names))] += products
     deviations = np.sqrt(np.diag(covariance))
     eigenvalues, eigenvectors = np.linalg.eigh(covariance / np.outer(deviations, deviations), UPLO="U")
     loadings = []

@@ -12,7 +12,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazemill.functions.measures import all_of, is_valid, valid, valid_aqi
+from hazemill.functions.conditions import all_of
+from hazemill.functions.measures import is_valid, valid, valid_aqi
 from hazemill.functions.times import HOUR, start_of_hour, timestamp_to_epoch
 from hazemill.operators.series import by_hour, with_hour
 from hazemill.operators.staging import with_time

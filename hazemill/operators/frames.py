@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazemill.functions.measures import all_of
+from hazemill.functions.conditions import all_of
 from hazemill.schemas import POLLUTANTS
 
 

@@ -14,43 +14,46 @@ from hazemill.session import cached
 from hazemill.sources.warehouse import Table
 
 
-def merge_into(table: Table, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-    """Rewrite the partitions that `changes` fall in as `combine(their stored rows, changes)`."""
+def merge_into(
+    table: Table, delta: DataFrame, key: Sequence[str], resolve: Callable[[DataFrame], DataFrame] | None = None
+) -> None:
+    """Store `delta`, which has one row per key, in place of the stored rows of those keys.
+
+    `resolve` instead gets those stored rows together with `delta`, and returns one row per
+    key. Other stored rows only pass an anti join, which is a broadcast if Spark finds the
+    cached delta small enough.
+    """
     table.finish_pending()
-    if table.read().isEmpty():
-        table.append(combine(table.read().limit(0), changes))
+    if table.is_new():
+        table.append(delta)
         return
-    with cached(changes):
-        touched = table.partitions_of(changes)
-        if touched is None or touched:
-            table.rewrite(combine(table.read(touched), changes))
+    with cached(delta.select(*table.spec.columns)) as new:
+        touched = table.partitions_of(new)
+        if touched == set():
+            return
+        stored, keys = table.read(touched), new.select(*key)
+        if resolve:
+            new = resolve(join_null_safe(stored, keys, key, "left_semi").unionByName(new))
+        table.rewrite(join_null_safe(stored, keys, key, "left_anti").unionByName(new))
 
 
 def upsert_by_key(table: Table, delta: DataFrame, key: Sequence[str], precedence: Sequence[str] = ()) -> None:
-    """Insert the rows of `delta`, which has one per key, replacing stored rows of the same key.
+    """Insert the new keys of `delta` and replace the stored rows of its other keys; nothing is deleted.
 
     With `precedence`, a stored row gives way only to one that is greater on those columns.
     The order of upserts then makes no difference.
     """
 
-    def replace_stored(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return join_null_safe(stored, new.select(*key), key, "left_anti").unionByName(new.select(stored.columns))
-
-    def keep_greater(stored: DataFrame, new: DataFrame) -> DataFrame:
-        others = [name for name in stored.columns if name not in (*key, *precedence)]
-        both = stored.unionByName(new.select(stored.columns))
-        return both.groupBy(*key).agg(F.max(F.struct(*precedence, *others)).alias("row")).select(*key, "row.*")
+    def greatest(rivals: DataFrame) -> DataFrame:
+        others = [name for name in rivals.columns if name not in (*key, *precedence)]
+        return rivals.groupBy(*key).agg(F.max(F.struct(*precedence, *others)).alias("row")).select(*key, "row.*")
 
-    merge_into(table, delta, keep_greater if precedence else replace_stored)
+    merge_into(table, delta, key, greatest if precedence else None)
 
 
 def replace_rows(table: Table, touched: DataFrame, remake: Callable[[DataFrame], DataFrame]) -> None:
     """Rewrite the partitions that `touched` falls in as `remake(their stored rows)`, which may empty some."""
     table.finish_pending()
     partitions = table.partitions_of(touched)
-    if not partitions:
-        return
-    with cached(remake(table.read(partitions))) as rows:
-        emptied = partitions - table.partitions_of(rows)
-        table.rewrite(rows)
-    table.clear(emptied)
+    if partitions:
+        table.rewrite(remake(table.read(partitions)), partitions)

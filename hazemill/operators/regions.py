@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazemill.functions.geo import AXES, EARTH_RADIUS_KM, cells_in_reach, grid_cell, home_cell, within_km
-from hazemill.functions.measures import FLOAT_NOISE, settled
+from hazemill.functions.measures import settled
+from hazemill.operators.correlation import pearson
 from hazemill.operators.graph import connected_components, lowest_connected
 from hazemill.operators.neighbours import placed_levels, site_points
 from hazemill.operators.skew import HotKeys, join_spread
@@ -67,20 +68,6 @@ def regional_episodes(
     return episodes.select("first.*", "last_date", "sites", "site_days", "peak_daily_mean")
 
 
-def _correlations(own: np.ndarray, others: np.ndarray, min_days: int) -> np.ndarray:
-    """Pearson's r of a series with each row of `others`, where that is not NaN; NaN if undefined."""
-    shared = ~np.isnan(others)
-    days = shared.sum(axis=1)
-    defined, centred = days >= min_days, []
-    for series in (own, others):
-        mean = np.where(shared, series, 0.0).sum(axis=1) / np.maximum(days, 1)
-        departures = np.where(shared, series - mean[:, None], 0.0)
-        norm = np.linalg.norm(departures, axis=1)
-        defined &= norm > FLOAT_NOISE * np.abs(mean) * np.sqrt(days)
-        centred.append(departures / np.where(defined, norm, np.nan)[:, None])
-    return (centred[0] * centred[1]).sum(axis=1)
-
-
 def _links_by_tile(
     series: DataFrame, radius_km: float, min_days: int, min_correlation: float, sites_per_tile: int
 ) -> DataFrame:
@@ -102,7 +89,7 @@ def _links_by_tile(
         for row, code, home in zip(linked, home_codes, homes.itertuples(), strict=True):
             near = (np.linalg.norm(points - (home.x, home.y, home.z), axis=1) <= chord) & (visitor_codes != code)
             theirs = levels[np.ix_(near, np.searchsorted(calendar, home.days))]
-            row[near] = _correlations(home.levels, theirs, min_days).round(6) >= min_correlation
+            row[near] = pearson(home.levels, theirs, min_days).round(6) >= min_correlation
 
         from_home, to_visitor = np.nonzero(linked)
         a, b = home_codes[from_home], visitor_codes[to_visitor]

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazemill.functions.conditions import is_among
 from hazemill.operators.frames import join_null_safe
 from hazemill.session import local_frame
 
@@ -51,8 +52,10 @@ class HotKeys:
             return rows, rows.limit(0)
         if len(self._parts) == MAX_HOT_KEYS:
             return rows.limit(0), rows
-        sized, fits = self._with_parts(rows), F.col("_parts") == 1
-        return sized.where(fits).drop("_parts"), sized.where(~fits).drop("_parts")
+        # A plain filter, unlike a join, is pushed below the shuffles that produce `rows`.
+        is_hot = is_among("_key_hash", self._parts)
+        hashed = rows.withColumn("_key_hash", self._key_hash)
+        return hashed.where(~is_hot).drop("_key_hash"), hashed.where(is_hot).drop("_key_hash")
 
     def _with_parts(self, rows: DataFrame) -> DataFrame:
         parts = local_frame(rows.sparkSession, self._parts.items(), {"_key_hash": "bigint", "_parts": "bigint"})

@@ -6,7 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazemill.functions.measures import all_of, aqi_category
+from hazemill.functions.conditions import all_of
+from hazemill.functions.measures import aqi_category
 from hazemill.functions.text import safe_cast, surrogate_key
 from hazemill.functions.times import epoch_to_timestamp
 from hazemill.operators.frames import pollutants_in

@@ -1,14 +1,13 @@
 """Exact summaries for dashboards and reports."""
 
 from collections.abc import Mapping
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazemill.functions.measures import aqi_category, settled, valid, valid_aqi, varies
+from hazemill.functions.measures import aqi_category, settled, valid, valid_aqi
 from hazemill.functions.times import calendar_day, calendar_month, hour_of_day, is_weekend
-from hazemill.operators.frames import per_pollutant, pollutants_in, stack_rows
+from hazemill.operators.frames import per_pollutant, pollutants_in
 from hazemill.operators.quantiles import interpolate_percentiles, order_statistics, percentile_ranks, pick_ranks
 from hazemill.operators.skew import ROWS_PER_TASK, HotKeys
 from hazemill.operators.staging import with_time
@@ -143,35 +142,3 @@ def annual_percentiles(
     return picked.where(F.col("size") > 0).select(
         *keys, "pollutant", F.col("size").alias("readings"), *interpolate_percentiles(fractions)
     )
-
-
-def pollutant_correlations(hourly: DataFrame, min_hours: int = 24) -> DataFrame:
-    """The Pearson correlation of every two pollutants at each site, over the hours that have both."""
-    pairs = list(combinations(pollutants_in(hourly), 2))
-    values = stack_rows({"pair": F.lit(index), "a": F.col(a), "b": F.col(b)} for index, (a, b) in enumerate(pairs))
-
-    # Shuffling the wide rows first lets the 28 pairs of an hour be made and folded in one task.
-    moments = (
-        hourly.repartition("location")
-        .select("location", values)
-        .groupBy("location", "pair")
-        .agg(
-            F.regr_count("b", "a").alias("shared_hours"),
-            F.regr_avgx("b", "a").alias("mean_a"),
-            F.regr_avgy("b", "a").alias("mean_b"),
-            F.regr_sxx("b", "a").alias("squares_a"),
-            F.regr_syy("b", "a").alias("squares_b"),
-            F.regr_sxy("b", "a").alias("products"),
-        )
-    )
-    hours = F.col("shared_hours")
-    a_varies, b_varies = (varies(F.try_divide(f"squares_{side}", hours), F.col(f"mean_{side}")) for side in "ab")
-    pearson = F.try_divide("products", F.sqrt("squares_a") * F.sqrt("squares_b"))
-    clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson))
-    return moments.select(
-        "location",
-        F.lit([a for a, _ in pairs])[F.col("pair")].alias("pollutant_a"),
-        F.lit([b for _, b in pairs])[F.col("pair")].alias("pollutant_b"),
-        hours,
-        F.when((hours >= min_hours) & a_varies & b_varies & ~F.isnan(pearson), clamped).alias("correlation"),
-    )

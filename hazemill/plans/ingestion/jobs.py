@@ -36,7 +36,7 @@ def _cursor_store(warehouse: Warehouse, source: str) -> Table:
 
 
 def _triaged(spark: SparkSession, source: str) -> DataFrame:
-    return responses.triage_responses(scan_source(spark, "api_responses", source))
+    return responses.triage_responses(inputs.responses(spark, source))
 
 
 def site_list_import(spark: SparkSession, source: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -52,6 +52,11 @@ def site_list_import(spark: SparkSession, source: str, warehouse: Warehouse | No
     return sites.resolve_sites(listed)
 
 
+def read_cursor(spark: SparkSession, source: str) -> DataFrame:
+    """Where each listed site's next ingestion will start, and whether that is only the default."""
+    return cursors.read_cursor(sites.listed_locations(scan_source(spark, "sites", source)), _cursor_log(spark, source))
+
+
 def plan_requests(spark: SparkSession, source: str, now: int = PLANNING_TIME) -> DataFrame:
     """The next request of every placed site, from its cursor up to `now`."""
     return cursors.plan_requests(cursors.read_cursor(inputs.placed(spark, source), _cursor_log(spark, source)), now)
@@ -138,9 +143,14 @@ def response_triage(spark: SparkSession, source: str, warehouse: Warehouse | Non
     return verdicts.select("response_id", "location", "outcome", readings)
 
 
+def flatten_readings(spark: SparkSession, source: str) -> DataFrame:
+    """The readings of all accepted responses as raw rows, to rebuild a lost raw table from the call log."""
+    return responses.explode_readings(_triaged(spark, source))
+
+
 def response_schema_drift(spark: SparkSession, source: str) -> DataFrame:
     """The JSON members that the service sends and the raw schema ignores."""
-    return responses.unknown_members(scan_source(spark, "api_responses", source))
+    return responses.unknown_members(inputs.responses(spark, source))
 
 
 def lost_fetch_ranges(spark: SparkSession, source: str) -> DataFrame:

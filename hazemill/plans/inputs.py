@@ -44,6 +44,12 @@ def daily(spark: SparkSession, source: str, pollutants: Sequence[str] = POLLUTAN
     return daily_site_series(hourly(spark, source, pollutants))
 
 
+def responses(spark: SparkSession, source: str) -> DataFrame:
+    """The call log. Its bodies compress so well that a small file is worth dealing out to all cores."""
+    log, cores = scan_source(spark, "api_responses", source), spark.sparkContext.defaultParallelism
+    return log if log.rdd.getNumPartitions() >= cores else log.repartition(cores, "response_id")
+
+
 def placed(spark: SparkSession, source: str) -> DataFrame:
     """One row per site that has a position."""
     return placed_sites(scan_source(spark, "sites", source))

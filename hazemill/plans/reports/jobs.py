@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazemill.models import trends
-from hazemill.operators import approximate, series, summaries
+from hazemill.operators import approximate, correlation, series, summaries
 from hazemill.plans import inputs
 
 
@@ -64,7 +64,7 @@ def approx_percentiles(spark: SparkSession, source: str) -> DataFrame:
 
 def pollutant_correlations(spark: SparkSession, source: str) -> DataFrame:
     """The correlation of every two pollutants at each site."""
-    return summaries.pollutant_correlations(inputs.hourly(spark, source))
+    return correlation.pollutant_correlations(inputs.hourly(spark, source))
 
 
 def site_trends(spark: SparkSession, source: str) -> DataFrame:

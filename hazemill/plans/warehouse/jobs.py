@@ -15,7 +15,7 @@ from hazemill.plans import inputs
 from hazemill.plans.ingestion.run import adopt_history, recorded_ingestion
 from hazemill.plans.inputs import RECENT_SINCE
 from hazemill.plans.warehouse import build
-from hazemill.schemas import STAGED_READING
+from hazemill.schemas import RAW_READING, STAGED_READING
 from hazemill.session import checkpoint
 from hazemill.sources.datasets import scan_source
 from hazemill.sources.tables import COMPACTED_RAW, DAILY_MART, FACT
@@ -25,6 +25,11 @@ from hazemill.sources.warehouse import Warehouse
 BATCH_STARTS = (1704067200, RECENT_SINCE)
 
 
+def dedupe_readings(spark: SparkSession, source: str) -> DataFrame:
+    """The winning raw row of every reading, still as text, to see what staging had to work with."""
+    return staging.dedupe_readings(staging.drop_null_keys(inputs.raw(spark, source))).select(*RAW_READING)
+
+
 def stage_readings(spark: SparkSession, source: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Clean, deduplicate, key, type and label the raw readings, and publish them as the staging view.
 
@@ -127,6 +132,11 @@ def raw_compaction(spark: SparkSession, source: str, warehouse: Warehouse | None
     return join_null_safe(before, after, ["load_month"], "inner")
 
 
+def daily_means(spark: SparkSession, source: str) -> DataFrame:
+    """The means behind both marts: all eight pollutants per site and day, one column each."""
+    return marts.daily_means(inputs.staged(spark, source))
+
+
 def daily_pollution(spark: SparkSession, source: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build the daily mart: the mean of each pollutant but ozone per site and day, in long format."""
     means = marts.daily_means(inputs.staged(spark, source))
@@ -145,9 +155,19 @@ def daily_mart_refresh(
     return mart.read().drop("month_start")
 
 
+def latest_full_day(spark: SparkSession, source: str) -> DataFrame:
+    """The day that the year-on-year mart reports on for each site, also for sites that it has to leave out."""
+    return marts.latest_full_day(marts.touched_site_days(inputs.raw(spark, source)))
+
+
+def pair_periods(spark: SparkSession, source: str) -> DataFrame:
+    """The two daily means behind every percentage of the year-on-year mart."""
+    return marts.compared_days(marts.anchor_day_means(inputs.raw(spark, source)))
+
+
 def pct_change_from_prev_year(spark: SparkSession, source: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build the year-on-year mart: each site's latest full day against the same date a year earlier."""
-    means = checkpoint(marts.daily_means(inputs.staged(spark, source)))
+    means = marts.anchor_day_means(inputs.raw(spark, source))
     return build.build_year_on_year_mart(warehouse or Warehouse.scratch(spark), means)
 
 

@@ -9,9 +9,10 @@ import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazemill.functions.conditions import is_among
 from hazemill.schemas import Schema, ddl
 from hazemill.session import shared_folder
 from hazemill.sources.markers import Ledger, hadoop_path, list_names, mark
@@ -52,12 +53,6 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def is_among(column: Column, values: Collection[Partition]) -> Column:
-    """Like `isin`, but a null among the values matches null."""
-    known = column.isin([value for value in values if value is not None])
-    return known | column.isNull() if None in values else known
-
-
 def persist_docs(spark: SparkSession, table: str, description: str, column_docs: Mapping[str, str]) -> None:
     """Store a table's description and those of its columns in the catalog."""
     spark.sql(f"COMMENT ON TABLE {table} IS {_quoted(description)}")
@@ -88,9 +83,13 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
         rows = self.spark.table(self.name)
         if partitions is not None:
-            rows = rows.where(is_among(F.col(self.spec.partition_by), partitions))
+            rows = rows.where(is_among(self.spec.partition_by, partitions))
         return rows
 
+    def is_new(self) -> bool:
+        """Whether no rows have been stored yet."""
+        return (self.spark.sql(f"SHOW PARTITIONS {self.name}") if self.spec.partition_by else self.read()).isEmpty()
+
     def partitions_of(self, rows: DataFrame) -> set[Partition] | None:
         """The days, months or batches that `rows` fall in; None if the table has no partitions."""
         if not self.spec.partition_by:
@@ -110,8 +109,8 @@ class Table:
         """Store `rows` as one numbered partition. A retry replaces what the last try left."""
         self._insert("OVERWRITE", rows.withColumn(self.spec.partition_by, F.lit(batch)), mode="dynamic")
 
-    def rewrite(self, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` fall in, leaving the others unwritten.
+    def rewrite(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> None:
+        """Replace the partitions that `rows` fall in, and empty any other of `partitions`; no more is written.
 
         `rows` may be read from this table. Spark swaps partitions one by one, so they are
         first saved aside; if the job stops during the swap, `finish_pending` redoes it
@@ -121,6 +120,8 @@ class Table:
         self._conformed(rows).write.parquet(folder)
         mark(self.spark, f"{folder}/{_READY}")
         self._swap_in(folder)
+        if partitions:
+            self._clear(set(partitions) - self.partitions_of(self._saved(folder)))
         files, path = hadoop_path(self.spark, folder)
         files.delete(path.suffix(f"/{_READY}"), False)
         files.delete(path, True)
@@ -134,8 +135,7 @@ class Table:
                 self._swap_in(folder)
                 mark(self.spark, f"{folder}/{_APPLIED}")
 
-    def clear(self, partitions: Collection[Partition]) -> None:
-        """Leave the given partitions without rows."""
+    def _clear(self, partitions: Collection[Partition]) -> None:
         for value in partitions:
             nothing = self.spark.table(self.name).drop(self.spec.partition_by).limit(0)
             folder = f"{self.spec.partition_by}={_NULL_PARTITION if value is None else value}"
@@ -159,8 +159,11 @@ class Table:
         elif partition:
             self.spark.catalog.recoverPartitions(self.name)
 
+    def _saved(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(ddl(self.spec.columns)).parquet(folder)
+
     def _swap_in(self, folder: str) -> None:
-        self._insert("OVERWRITE", self.spark.read.schema(ddl(self.spec.columns)).parquet(folder), mode="dynamic")
+        self._insert("OVERWRITE", self._saved(folder), mode="dynamic")
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select([F.col(name).cast(self.spec.columns[name]) for name in self.spec.stored_columns])

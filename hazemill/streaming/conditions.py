@@ -181,7 +181,7 @@ def stream_weather_join(raw: DataFrame, reports: DataFrame, warehouse: Warehouse
     )
 
     def write(batch: DataFrame, _: int) -> None:
-        merge_into(hours, batch, lambda stored, new: _fold_hours(stored.unionByName(new)))
+        merge_into(hours, _fold_hours(batch), ["location", "hour_start"], resolve=_fold_hours)
 
     return each_batch(both, warehouse, "weather_join", write)
 

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from hazemill.functions.measures import any_of, valid_aqi
+from hazemill.functions.conditions import any_of
+from hazemill.functions.measures import valid_aqi
 from hazemill.functions.text import safe_cast
 from hazemill.functions.times import epoch_to_timestamp
 from hazemill.operators.merge import upsert_by_key

@@ -1,6 +1,7 @@
 """Accounts of the raw data: what was dropped, repeated, late, missing, stale or misplaced."""
 
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from hazemill.operators.sites import listed_locations
 from hazemill.operators.skew import join_spread
 from hazemill.operators.staging import drop_null_keys, has_key
 from hazemill.schemas import POLLUTANTS, READING_KEY
-from hazemill.session import checkpoint
+from hazemill.session import checkpoint, local_frame
 
 LATE_AFTER_SECONDS = 3 * DAY
 STALE_AFTER_SECONDS = DAY // 4
@@ -133,6 +134,20 @@ def data_completeness(hourly: DataFrame) -> DataFrame:
     )
 
 
+def _marks_before(loads: DataFrame) -> DataFrame:
+    """Each load's `mark`: the greatest `newest` of all loads before it.
+
+    Loads are ordered within their month only; one number per month carries the earlier months.
+    """
+    loads = loads.withColumn("month", F.floor(F.col("ingest_seq") / (30 * DAY)))
+    months = sorted(loads.groupBy("month").max("newest").collect())
+    carried = zip([month for month, _ in months[1:]], accumulate((newest for _, newest in months), max), strict=False)
+    before_month = local_frame(loads.sparkSession, carried, {"month": "bigint", "carried": "bigint"})
+    earlier = Window.partitionBy("month").orderBy("ingest_seq").rowsBetween(Window.unboundedPreceding, -1)
+    mark = F.greatest("carried", F.max("newest").over(earlier))
+    return loads.join(before_month, "month", "left").select("ingest_seq", mark.alias("mark"))
+
+
 def arrival_lag(raw: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Per load, how late its new readings are, and how many lie behind the high-water mark before it."""
     arrivals = drop_null_keys(raw).groupBy(*READING_KEY).agg(F.min("ingest_seq").alias("ingest_seq"))
@@ -141,11 +156,7 @@ def arrival_lag(raw: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> DataFra
         arrivals.groupBy("ingest_seq", "time").count().select("ingest_seq", lag.alias("value"), "count").dropna()
     )
     measured = F.col("ingest_seq") - F.col("value")
-
-    # One row per load, whatever the number of sites, so a single ordered window can hold them.
-    earlier_loads = Window.orderBy("ingest_seq").rowsBetween(Window.unboundedPreceding, -1)
-    newest = lags.groupBy("ingest_seq").agg(F.max(measured).alias("newest"))
-    marks = newest.select("ingest_seq", F.max("newest").over(earlier_loads).alias("mark"))
+    marks = _marks_before(lags.groupBy("ingest_seq").agg(F.max(measured).alias("newest")))
 
     def readings_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))

@@ -26,20 +26,27 @@ def _node(cell: str, date: str) -> Column:
 def _cell_links(polluted: DataFrame, radius_km: float) -> DataFrame:
     """Edges between the cell-days that have a site each within the radius and a day of the other."""
     spots = polluted.select("cell", "date", "point").distinct()
-    occupied = polluted.select("cell").distinct()
-    around = occupied
+    boxes = polluted.groupBy(F.col("cell").alias("other_cell")).agg(
+        *[F.array(F.min(f"point.{axis}"), F.max(f"point.{axis}")).alias(axis) for axis in AXES]
+    )
+    around = polluted.select("cell").distinct()
     for axis in AXES:
         around = around.withColumn(axis, F.explode(F.sequence(F.col("cell")[axis] - 2, F.col("cell")[axis] + 2)))
     adjacent = (
         around.select("cell", F.struct(*AXES).alias("other_cell"))
         .where(F.col("cell") <= F.col("other_cell"))
-        .join(occupied.toDF("other_cell"), "other_cell")
+        .join(boxes, "other_cell")
+    )
+    nearest_in_box = F.struct(
+        *[F.least(F.greatest(f"point.{axis}", F.col(axis)[0]), F.col(axis)[1]).alias(axis) for axis in AXES]
     )
-    probes = spots.join(adjacent, "cell").withColumn(
-        "other_date", F.explode(F.array(*[F.date_add("date", days) for days in (-1, 0, 1)]))
+    probes = (
+        join_spread(spots, adjacent, ["cell"], ["date", "point"], hot=HotKeys(polluted, ["cell"]))
+        .where(within_km("point", nearest_in_box, radius_km))
+        .withColumn("other_date", F.explode(F.array(*[F.date_add("date", days) for days in (-1, 0, 1)])))
     )
 
-    # A semi join stops at a site's first partner in the other cell.
+    # Only sites near the box around the other cell's sites get here, and the semi join stops at their first partner.
     partner = (F.col("other_cell") == F.col("its_cell")) & (F.col("other_date") == F.col("its_date"))
     partners = spots.toDF("its_cell", "its_date", "its_point")
     linked = probes.join(partners, partner & within_km("point", "its_point", radius_km), "left_semi")

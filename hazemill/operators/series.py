@@ -57,7 +57,8 @@ def trailing_mean(pollutant: str, hours: int) -> Column:
     if hours == 1:
         return F.col(pollutant)
     window = by_hour().rangeBetween(1 - hours, 0)
-    return F.when(F.count(pollutant).over(window) >= hours * MIN_COVERAGE, F.avg(pollutant).over(window))
+    values = F.count(pollutant).over(window)
+    return F.when(values >= hours * MIN_COVERAGE, F.sum(pollutant).over(window) / values)
 
 
 def rolling_means(hourly: DataFrame, windows: Mapping[str, int] = GUIDANCE_WINDOWS) -> DataFrame:

@@ -89,7 +89,7 @@ def worst_sites_by_month(daily: DataFrame, top: int = 10, min_days: int = 3) ->
     """The most polluted sites of each month and pollutant, with their rank a month earlier.
 
     No month is sorted whole. The leaders are a top-k, and a leader's earlier rank is a
-    count of the sites that stood level with it or ahead.
+    count of the sites that stood level with it or ahead; each site meets only `top` leaders.
     """
     month = ["month_start", "pollutant"]
     means = daily.groupBy(F.trunc("date", "month").alias("month_start"), "pollutant", "location").agg(

@@ -25,17 +25,21 @@ from hazemill.schemas import RESPONSE, ddl
 
 API_KEY_VARIABLE = "HAZEMILL_API_KEY"
 FIRST_ERROR_STATUS = 400
+_REQUEST_COLUMNS = ("request_id", "location", "range_start", "range_end")
 
 # A worker hands its answers back to Spark whenever it holds this much text.
 _BUFFER_CHARS = 16 << 20
 
 
 class Answer(NamedTuple):
-    """The outcome of one call. `status` is None if the service did not answer."""
+    """The outcome of one call. `status` is None if the service did not answer.
+
+    An answer that is replayed from a log carries the columns that were `logged` with it.
+    """
 
     status: int | None
     body: str | None = None
-    response_id: int | None = None
+    logged: dict | None = None
 
     @property
     def failed(self) -> bool:
@@ -107,11 +111,9 @@ def recorded_requests(responses: DataFrame, attempts: int = FetchPolicy.attempts
     """The requests of a call log, each with its first answers, for use with `replay_transport`."""
     order = Window.partitionBy("request_id").orderBy("fetched_at", "response_id")
     first_calls = responses.withColumn("attempt", F.row_number().over(order)).where(F.col("attempt") <= attempts)
-    answer = F.struct("attempt", "http_status", "body", "response_id")
-    return first_calls.groupBy("request_id").agg(
-        *[F.min_by(name, "attempt").alias(name) for name in ("location", "range_start", "range_end")],
-        F.sort_array(F.collect_list(answer)).alias("recorded"),
-    )
+    recorded = F.sort_array(F.collect_list(F.struct("attempt", *RESPONSE))).alias("recorded")
+    asked_for = [F.col("recorded")[0][name].alias(name) for name in _REQUEST_COLUMNS]
+    return first_calls.groupBy("request_id").agg(recorded).select(*asked_for, "recorded")
 
 
 def replay_transport(request: dict, attempt: int) -> Answer | None:
@@ -119,7 +121,7 @@ def replay_transport(request: dict, attempt: int) -> Answer | None:
     if attempt > len(request["recorded"]):
         return None
     recorded = request["recorded"][attempt - 1]
-    return Answer(recorded["http_status"], recorded["body"], recorded["response_id"])
+    return Answer(recorded["http_status"], recorded["body"], logged=recorded)
 
 
 def _paced(transport: Transport, seconds_per_call: float) -> Transport:
@@ -149,9 +151,9 @@ def _ask(transport: Transport, request: dict, policy: FetchPolicy) -> dict:
             break
         answer, attempts = latest, attempts + 1
     return {
-        **{name: request[name] for name in ("request_id", "location", "range_start", "range_end")},
-        "response_id": answer.response_id,
+        **{name: request[name] for name in _REQUEST_COLUMNS},
         "fetched_at": dt.datetime.now(dt.UTC),
+        **(answer.logged or {}),
         "http_status": answer.status,
         "body": answer.body,
         "attempts": attempts,

@@ -30,6 +30,8 @@ REJECTED_FILES = TableSpec(
 
 RAW = TableSpec("raw_readings", {**schemas.RAW_READING, "target_table": "string", **BATCH}, partition_by="batch")
 
+LOAD_REPORT = TableSpec("load_report", {"location": "string", "rows_loaded": "bigint", **BATCH}, partition_by="batch")
+
 COMPACTED_RAW = TableSpec(
     "compacted_readings",
     {**schemas.RAW_READING, "load_month": "date"},

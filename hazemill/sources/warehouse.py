@@ -20,7 +20,6 @@ from hazemill.sources.markers import Ledger, hadoop_path, list_names, mark
 Partition = dt.date | int | None
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _READY, _APPLIED = "_READY", "_APPLIED"
 
 
@@ -135,11 +134,15 @@ class Table:
                 self._swap_in(folder)
                 mark(self.spark, f"{folder}/{_APPLIED}")
 
+    def discover_partitions(self) -> None:
+        """Enter in the catalog any partitions that an earlier session, or an append that stopped, has written."""
+        self.spark.catalog.recoverPartitions(self.name)
+
     def _clear(self, partitions: Collection[Partition]) -> None:
+        nulls = ", ".join("NULL" for name in self.spec.columns if name != self.spec.partition_by)
         for value in partitions:
-            nothing = self.spark.table(self.name).drop(self.spec.partition_by).limit(0)
-            folder = f"{self.spec.partition_by}={_NULL_PARTITION if value is None else value}"
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+            partition = f"{self.spec.partition_by} = {'NULL' if value is None else _quoted(str(value))}"
+            self.spark.sql(f"INSERT OVERWRITE {self._target('static')} PARTITION ({partition}) SELECT {nulls} LIMIT 0")
 
     def _register(self) -> None:
         """Create the catalog entry, adopting files that an earlier session wrote."""
@@ -157,7 +160,7 @@ class Table:
         if not files.exists(path):
             files.mkdirs(path)
         elif partition:
-            self.spark.catalog.recoverPartitions(self.name)
+            self.discover_partitions()
 
     def _saved(self, folder: str) -> DataFrame:
         return self.spark.read.schema(ddl(self.spec.columns)).parquet(folder)
@@ -173,10 +176,10 @@ class Table:
         if self.spec.cluster_by:
             order = [name for name in (self.spec.partition_by, *self.spec.cluster_by) if name]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        rows.sparkSession.sql(
-            f"INSERT {verb} {self.name} WITH ('partitionOverwriteMode' = '{mode}') SELECT * FROM {{rows}}",
-            rows=rows,
-        )
+        rows.sparkSession.sql(f"INSERT {verb} {self._target(mode)} SELECT * FROM {{rows}}", rows=rows)
+
+    def _target(self, overwrite_mode: str) -> str:
+        return f"{self.name} WITH ('partitionOverwriteMode' = '{overwrite_mode}')"
 
 
 class Warehouse:

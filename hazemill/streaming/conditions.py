@@ -1,6 +1,6 @@
 """Live views of the air: the latest reading, alerts, spells of poor air and the weather beside it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -84,6 +84,7 @@ def stream_threshold_alerts(raw: DataFrame, warehouse: Warehouse, limits: DataFr
     The table is also the memory of what has been sent, so no alert is ever repeated.
     """
     alerts, key = warehouse.table(ALERTS), ["limit_id", "measurementid"]
+    alerts.discover_partitions()
     values = timed_copies(raw).select(
         "measurementid",
         "location",
@@ -112,7 +113,7 @@ def merge_sessions(sessions: DataFrame, max_gap_seconds: int) -> DataFrame:
     return _span(numbered.groupBy("location", "session")).drop("session")
 
 
-def _span(grouped) -> DataFrame:
+def _span(grouped: GroupedData) -> DataFrame:
     spans = grouped.agg(
         F.min("first_time").alias("first_time"),
         F.max("last_time").alias("last_time"),

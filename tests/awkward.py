@@ -142,7 +142,7 @@ def _responses(chance: random.Random) -> list[dict]:
                         "response_id": len(rows),
                         "request_id": len(rows) - attempt,
                         "location": name,
-                        "range_start": start,
+                        "range_start": start - attempt,
                         "range_end": end,
                         "fetched_at": instant(end + chance.choice((0, 299, 300, 900))),
                         "http_status": chance.choice((*[200] * 8, 304, 429, 500, None)),

@@ -41,6 +41,10 @@ _LEARNING_STEPS = 500
 _UNMIXING_STEPS = 15
 _TINY = 1e-100
 
+_CONTRIBUTIONS = (
+    "location string, pollutant string, source string, hours bigint, mean_contribution double, upwind_deg double"
+)
+
 
 class Sources(NamedTuple):
     """Each pollutant's `typical` level, and the sources-by-pollutants `signatures` in those units."""
@@ -112,8 +116,7 @@ def apportion(hourly: DataFrame, sources: Sources) -> DataFrame:
             }
         )
 
-    schema = "location string, pollutant string, source string, hours bigint, mean_contribution double, upwind_deg double"
     sites = hourly.select("location", *POLLUTANTS, F.radians(wind_bearing()).alias("bearing")).groupBy("location")
     whole = F.sum("mean_contribution").over(Window.partitionBy("location", "pollutant"))
-    contributions = sites.applyInPandas(split, schema).where(F.col("hours") > 0)
+    contributions = sites.applyInPandas(split, _CONTRIBUTIONS).where(F.col("hours") > 0)
     return contributions.withColumn("share", F.try_divide("mean_contribution", whole))

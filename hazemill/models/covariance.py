@@ -69,7 +69,10 @@ def principal_components(hourly: DataFrame, count: int = 3) -> DataFrame:
 
 
 def multivariate_anomalies(hourly: DataFrame, min_hours: int = 100, min_score: float = 30.0) -> DataFrame:
-    """The hours whose squared Mahalanobis distance from their site's usual mix exceeds `min_score`."""
+    """The hours whose squared Mahalanobis distance from their site's usual mix exceeds `min_score`.
+
+    A worker holds one site's hourly series at a time: half a megabyte per year, however large the site.
+    """
     names = pollutants_in(hourly)
 
     def score(site: pd.DataFrame) -> pd.DataFrame:

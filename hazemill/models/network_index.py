@@ -19,6 +19,8 @@ from hazemill.session import checkpoint, local_frame
 # it, every step of the solver is a pass over the sites.
 DATES_IN_MATRIX = 2_000
 
+LinearMap = Callable[[np.ndarray], np.ndarray]
+
 _INDEX = {"date": "date", "sites": "bigint", "plain_mean": "double", "adjusted_index": "double"}
 
 
@@ -42,7 +44,7 @@ def _sum_over_sites(
     return total
 
 
-def _absorbed_by_sites(sites: DataFrame, calendar: np.ndarray, as_matrix: bool) -> Callable[[np.ndarray], np.ndarray]:
+def _absorbed_by_sites(sites: DataFrame, calendar: np.ndarray, as_matrix: bool) -> LinearMap:
     """The linear map from date effects to how much of them, per date, the site effects would take up."""
 
     def add_weights(total: np.ndarray, positions: np.ndarray) -> None:
@@ -57,7 +59,7 @@ def _absorbed_by_sites(sites: DataFrame, calendar: np.ndarray, as_matrix: bool)
     return _sum_over_sites(sites, calendar, len(calendar), add_weights).dot if as_matrix else multiply
 
 
-def _conjugate_gradients(multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, scale: np.ndarray):
+def _conjugate_gradients(multiply: LinearMap, target: np.ndarray, scale: np.ndarray) -> np.ndarray:
     """Solve a positive definite system, preconditioned by the diagonal `scale`."""
     solution, residual = np.zeros_like(target), target
     direction = residual / scale
@@ -71,7 +73,9 @@ def _conjugate_gradients(multiply: Callable[[np.ndarray], np.ndarray], target: n
     return solution
 
 
-def network_daily_index(daily: DataFrame, pollutant: str = "pm2_5", dates_in_matrix: int = DATES_IN_MATRIX) -> DataFrame:
+def network_daily_index(
+    daily: DataFrame, pollutant: str = "pm2_5", dates_in_matrix: int = DATES_IN_MATRIX
+) -> DataFrame:
     """Per date, the number of sites, their plain mean, and the index: e to the power of the date's effect."""
     levels = daily.where((F.col("pollutant") == pollutant) & (F.col("daily_mean") > 0))
     sites = checkpoint(

@@ -54,9 +54,8 @@ def classify_aqi(staged: DataFrame, train_until: int) -> DataFrame:
         else:
             tree = DecisionTreeClassifier(labelCol="aqi", maxDepth=8, maxBins=256, seed=0)
             predicted = tree.fit(training.withColumn("features", features)).transform(unseen)
-    return predicted.select(
-        "measurementid", "location", "measurement_time", "aqi", F.col("prediction").cast("bigint").alias("predicted_aqi")
-    )
+    predicted_aqi = F.col("prediction").cast("bigint").alias("predicted_aqi")
+    return predicted.select("measurementid", "location", "measurement_time", "aqi", predicted_aqi)
 
 
 def impute_pm2_5(staged: DataFrame, train_until: int) -> DataFrame:

@@ -6,10 +6,12 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazemill.functions.measures import settled
+from hazemill.functions.measures import is_finite, settled
 from hazemill.functions.times import calendar_day
-from hazemill.operators.frames import stack_rows
+from hazemill.operators.frames import per_pollutant, stack_rows
 from hazemill.operators.series import by_hour, trailing_mean, with_hour
+from hazemill.operators.skew import broadcast_if_small
+from hazemill.operators.staging import timed_copies
 from hazemill.schemas import POLLUTANTS
 
 # Limits are settings, and each distinct pollutant and window becomes a column of the plan.
@@ -43,12 +45,21 @@ def threshold_alerts(hourly: DataFrame, limits: DataFrame) -> DataFrame:
     # Without limits, any window gives the result its columns and the join leaves it empty.
     passes = batched(lowest or [(POLLUTANTS[0], 1, 0.0)], _WINDOWS_PER_PASS)
     levels = reduce(DataFrame.unionByName, map(levels_near_limits, passes))
-    over = levels.join(limits, window).where(settled("level") > F.col("limit_value"))
+    over = levels.join(broadcast_if_small(limits), window).where(settled("level") > F.col("limit_value"))
     return over.groupBy("limit_id", "location", calendar_day("hour_start").alias("date"), "pollutant", "severity").agg(
         F.count("*").alias("hours_over"), F.min("hour_start").alias("first_hour"), F.max("level").alias("peak_level")
     )
 
 
+def exceeding_readings(raw: DataFrame, limits: DataFrame) -> DataFrame:
+    """One row per one-hour limit and reading of which any raw copy exceeds it, with the highest such value."""
+    reading = ("measurementid", "location", "measurement_time")
+    values = timed_copies(raw).select(*reading, per_pollutant(POLLUTANTS, lambda name: {"value": F.col(name)}))
+    hourly_limits = broadcast_if_small(usable_limits(limits).where(F.col("window_hours") == 1))
+    over = values.join(hourly_limits, "pollutant").where(is_finite("value") & (F.col("value") > F.col("limit_value")))
+    return over.groupBy("limit_id", *reading, "pollutant", "severity").agg(F.max("value").alias("observed_value"))
+
+
 def run_of_hours(*also: str) -> Column:
     """A number that a site's rows share exactly if they are part of one unbroken run of hours."""
     return F.col("hour") - F.row_number().over(by_hour(*also))

@@ -28,7 +28,8 @@ def _with_baselines(hourly: DataFrame, pollutants: Sequence[str], hours: int) ->
     blocks = (
         with_hour(hourly.repartition("location"))
         .withColumn("carried", F.explode(F.lit([False, True])))
-        .withColumns({"block": F.floor(F.col("hour") / hours) + carried.cast("int"), "slot": F.pmod("hour", F.lit(hours))})
+        .withColumn("block", F.floor(F.col("hour") / hours) + carried.cast("int"))
+        .withColumn("slot", F.pmod("hour", F.lit(hours)))
     )
     block = Window.partitionBy("location", "block")
     halves = {

@@ -34,12 +34,16 @@ def time_span() -> list[Column]:
 
 def repeated_keys(raw: DataFrame) -> DataFrame:
     """The readings that were loaded more than once. `n_versions` is 1 if all copies agree."""
-    copies = drop_null_keys(raw).groupBy(surrogate_key(*READING_KEY).alias("measurementid"))
-    return copies.agg(
-        F.count("*").alias("n_records"),
-        F.count_distinct("ingest_seq").alias("n_loads"),
-        F.count_distinct(F.struct("aqi", *POLLUTANTS)).alias("n_versions"),
-    ).where(F.col("n_records") > 1)
+    copies = drop_null_keys(raw).withColumn("measurementid", surrogate_key(*READING_KEY))
+    by_load, by_version = ["measurementid", "ingest_seq"], ["measurementid", "aqi", *POLLUTANTS]
+    groups = copies.groupingSets([by_load, by_version], "ingest_seq", *by_version).count()
+    is_load = F.col("ingest_seq").isNotNull()
+    keys = groups.groupBy("measurementid").agg(
+        F.sum(F.when(is_load, F.col("count"))).alias("n_records"),
+        F.count_if(is_load).alias("n_loads"),
+        F.count_if(~is_load).alias("n_versions"),
+    )
+    return keys.where(F.col("n_records") > 1)
 
 
 def reconcile_staging(raw: DataFrame) -> DataFrame:

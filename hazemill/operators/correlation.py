@@ -29,7 +29,8 @@ def pollutant_correlations(hourly: DataFrame, min_hours: int = 24) -> DataFrame:
     """The correlation of every two pollutants at each site, over the hours that have both.
 
     As aggregates, the 28 pairs need hundreds of buffers or 28 rows per hour; on a site's
-    matrix of hours they take a fraction of that time.
+    matrix of hours they take a fraction of that time. A year of that matrix is half a megabyte,
+    however many coordinates the site has.
     """
     pollutants = pollutants_in(hourly)
     a, b = np.triu_indices(len(pollutants), 1)

@@ -139,26 +139,9 @@ def neighbour_outliers(
     return compared.withColumn("is_outlier", F.coalesce(is_outlier, F.lit(False)))
 
 
-def pollution_map(
-    hourly: DataFrame,
-    placed: DataFrame,
-    pollutant: str = "pm2_5",
-    cell_degrees: float = 0.05,
-    radius_km: float = 10.0,
-    min_distance_km: float = 0.1,
-) -> DataFrame:
-    """Monthly levels on a latitude and longitude grid, weighted by inverse squared distance.
-
-    Each position lists the map cells around it, so empty country costs nothing.
-    """
+def _with_map_cells(positions: DataFrame, cell_degrees: float, radius_km: float) -> DataFrame:
+    """Each row once per `lat_cell` and `lon_cell` whose centre is within the radius, with that `distance`."""
     rows, columns = round(180 / cell_degrees), round(360 / cell_degrees)
-    monthly = hourly.where(F.col(pollutant).isNotNull()).groupBy("location", calendar_month("hour_start").alias("month_start"))
-    sources = (
-        monthly.agg(F.avg(pollutant).alias("level"))
-        .join(placed, "location")
-        .groupBy("month_start", "latitude", "longitude")
-        .agg(F.count("*").alias("sites"), F.sum("level").alias("total"))
-    )
 
     def index(degrees: Column, origin: int) -> Column:
         return F.floor((degrees - origin) / cell_degrees).cast("int")
@@ -168,23 +151,46 @@ def pollution_map(
 
     latitude, longitude = F.col("latitude"), F.col("longitude")
     reach = math.degrees(radius_km / EARTH_RADIUS_KM)
-    south, north = (index(latitude + side * reach, -90) for side in (-1, 1))
+    south = F.greatest(index(latitude - reach, -90), F.lit(0))
+    north = F.least(index(latitude + reach, -90), F.lit(rows - 1))
+
+    # A circle spans more longitude towards the poles, and all of it once it holds a pole.
     half_width = F.degrees(F.asin(math.sin(math.radians(reach)) / F.cos(F.radians(latitude))))
     half_width = F.when(F.abs(latitude) + reach < 90, F.nanvl(half_width, F.lit(180.0))).otherwise(180.0)
-    west, east = (index(longitude + side * half_width, -180) for side in (-1, 1))
-    cells = (
-        sources.withColumn("lat_cell", F.explode(F.sequence(F.greatest(south, F.lit(0)), F.least(north, F.lit(rows - 1)))))
-        .withColumn("lon_cell", F.explode(F.sequence(west, F.least(east, west + columns - 1))))
-        .withColumn("lon_cell", F.pmod("lon_cell", F.lit(columns)))
-    )
+    west = index(longitude - half_width, -180)
+    east = F.least(index(longitude + half_width, -180), west + columns - 1)
+
     distance = distance_km(to_point(latitude, longitude), to_point(centre("lat_cell", -90), centre("lon_cell", -180)))
-    weight = 1 / F.pow(F.greatest("distance", F.lit(min_distance_km)), 2)
     return (
-        cells.withColumn("distance", distance)
+        positions.withColumn("lat_cell", F.explode(F.sequence(south, north)))
+        .withColumn("lon_cell", F.explode(F.sequence(west, east)))
+        .withColumn("lon_cell", F.pmod("lon_cell", F.lit(columns)))
+        .withColumn("distance", distance)
         .where(F.col("distance") <= radius_km)
-        .groupBy("month_start", "lat_cell", "lon_cell")
-        .agg(
-            F.sum("sites").alias("sites"),
-            (F.sum(weight * F.col("total")) / F.sum(weight * cells["sites"])).alias(pollutant),
-        )
     )
+
+
+def pollution_map(
+    hourly: DataFrame,
+    placed: DataFrame,
+    pollutant: str = "pm2_5",
+    cell_degrees: float = 0.05,
+    radius_km: float = 10.0,
+    min_distance_km: float = 0.1,
+) -> DataFrame:
+    """Monthly levels on a latitude and longitude grid, weighted by inverse squared distance.
+
+    Each position lists the map cells around it, so empty country costs nothing.
+    """
+    positions = (
+        hourly.where(F.col(pollutant).isNotNull())
+        .groupBy("location", calendar_month("hour_start").alias("month_start"))
+        .agg(F.avg(pollutant).alias("level"))
+        .join(placed, "location")
+        .groupBy("month_start", "latitude", "longitude")
+        .agg(F.count("*").alias("sites_here"), F.sum("level").alias("total"))
+    )
+    weight = 1 / F.pow(F.greatest("distance", F.lit(min_distance_km)), 2)
+    level = F.sum(weight * F.col("total")) / F.sum(weight * F.col("sites_here"))
+    cells = _with_map_cells(positions, cell_degrees, radius_km).groupBy("month_start", "lat_cell", "lon_cell")
+    return cells.agg(F.sum("sites_here").alias("sites"), level.alias(pollutant))

@@ -64,7 +64,8 @@ def regional_episodes(
     levels = placed_levels(daily, placed, pollutant).where(settled("daily_mean") > threshold)
     polluted = checkpoint(levels.withColumn("cell", grid_cell("point", 0.99 * radius_km / math.sqrt(3))))
     components = connected_components(_cell_links(polluted, radius_km))
-    members = join_spread(polluted.withColumn("node", _node("cell", "date")), components, ["node"], ["location"], "left")
+    in_nodes = polluted.withColumn("node", _node("cell", "date"))
+    members = join_spread(in_nodes, components, ["node"], spread_by=["location"], how="left")
     episodes = members.groupBy(F.coalesce("component", "node")).agg(
         F.min(F.struct(F.col("date").alias("first_date"), F.col("location").alias("first_location"))).alias("first"),
         F.max("date").alias("last_date"),

@@ -1,5 +1,6 @@
-"""Salting for keys that hold more rows than one task should."""
+"""Joins and groupings in which some keys hold more rows than one task should."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,12 +11,18 @@ from hazemill.operators.frames import join_null_safe
 from hazemill.session import local_frame
 
 SALT = "_salt"
-ROWS_PER_TASK = 100_000
+ROWS_PER_PART = 25_000
+
+# More parts than this would outnumber the tasks of any cluster.
+MAX_PARTS = 100_000
 
 # The largest keys are the ones split. A key beyond these holds under 1/50,000 of the
 # rows and is joined unsplit, so the bound on the broadcast costs no result.
 MAX_HOT_KEYS = 50_000
 
+# For rows of a name and a few numbers, some tens of megabytes.
+MAX_BROADCAST_ROWS = 500_000
+
 
 class HotKeys:
     """The oversized keys of a table, and into how many parts each is split. False if there are none.
@@ -24,11 +31,11 @@ class HotKeys:
     rows per key, because too high a count changes the balance and nothing else.
     """
 
-    def __init__(self, census: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK):
+    def __init__(self, census: DataFrame, keys: Sequence[str], rows_per_part: int = ROWS_PER_PART):
         self._key_hash = F.xxhash64(*keys)
-        sizes = census.groupBy(self._key_hash).count().where(F.col("count") > rows_per_task)
+        sizes = census.groupBy(self._key_hash).count().where(F.col("count") > rows_per_part)
         largest = sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-        self._parts = {key_hash: -(-count // rows_per_task) for key_hash, count in largest}
+        self._parts = {key_hash: min(math.ceil(count / rows_per_part), MAX_PARTS) for key_hash, count in largest}
 
     def __bool__(self) -> bool:
         return bool(self._parts)
@@ -47,7 +54,7 @@ class HotKeys:
         return self._with_parts(rows).withColumn(salt, salts).drop("_parts")
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of keys that are known to fit one task, and all others."""
+        """The rows of keys that are known to fit one part, and all others."""
         if not self:
             return rows, rows.limit(0)
         if len(self._parts) == MAX_HOT_KEYS:
@@ -79,3 +86,13 @@ def join_spread(
     if hot is None:
         hot = HotKeys(rows, keys)
     return join_null_safe(hot.scatter(rows, spread_by), hot.replicate(lookup), [*keys, SALT], how).drop(SALT)
+
+
+def fits_broadcast(row_count: int) -> bool:
+    """Whether so many narrow rows may be sent to every executor."""
+    return row_count <= MAX_BROADCAST_ROWS
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark narrow rows for broadcast if counting them shows that they are few; otherwise they are shuffled."""
+    return F.broadcast(rows) if fits_broadcast(rows.count()) else rows

@@ -9,7 +9,7 @@ from hazemill.functions.measures import aqi_category, settled, valid, valid_aqi
 from hazemill.functions.times import calendar_day, calendar_month, hour_of_day, is_weekend
 from hazemill.operators.frames import per_pollutant, pollutants_in
 from hazemill.operators.quantiles import interpolate_percentiles, order_statistics, percentile_ranks, pick_ranks
-from hazemill.operators.skew import ROWS_PER_TASK, HotKeys
+from hazemill.operators.skew import HotKeys, broadcast_if_small
 from hazemill.operators.staging import with_time
 from hazemill.schemas import AQI_CATEGORIES
 from hazemill.session import checkpoint
@@ -17,6 +17,8 @@ from hazemill.session import checkpoint
 # The percentiles that air quality objectives are stated in; the greatest value is the 100th.
 OBJECTIVE_PERCENTILES = {"p50": 0.5, "p90": 0.9, "p98": 0.98, "max_value": 1.0}
 
+READINGS_IN_MEMORY = 100_000
+
 
 def _totals_by_pollutant(hourly: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
     """Count, sum and extremes per site, `keys` and pollutant that has a value."""
@@ -92,21 +94,22 @@ def worst_sites_by_month(daily: DataFrame, top: int = 10, min_days: int = 3) ->
     count of the sites that stood level with it or ahead; each site meets only `top` leaders.
     """
     month = ["month_start", "pollutant"]
-    means = daily.groupBy(F.trunc("date", "month").alias("month_start"), "pollutant", "location").agg(
-        F.count("*").alias("days"), F.avg("daily_mean").alias("monthly_mean")
-    )
+    days = daily.repartition("location").withColumn("month_start", F.trunc("date", "month"))
+    means = days.groupBy(*month, "location").agg(F.count("*").alias("days"), F.avg("daily_mean").alias("monthly_mean"))
     standing = F.struct((-settled("monthly_mean")).alias("cleanliness"), "location")
-    qualified = checkpoint(means.where(F.col("days") >= min_days).withColumn("standing", standing))
+    by_month = Window.partitionBy("location", "pollutant").orderBy(12 * F.year("month_start") + F.month("month_start"))
+    standings = means.where(F.col("days") >= min_days).withColumn("standing", standing)
+    qualified = checkpoint(standings.withColumn("earlier", F.max("standing").over(by_month.rangeBetween(-1, -1))))
     rank = F.row_number().over(Window.partitionBy(*month).orderBy("standing"))
-    leaders = qualified.withColumn("site_rank", rank).where(F.col("site_rank") <= top).drop("standing")
+    leaders = checkpoint(qualified.withColumn("site_rank", rank).where(F.col("site_rank") <= top).drop("standing"))
 
     month_before = qualified.withColumn("month_start", F.add_months("month_start", 1))
-    own = month_before.select(*month, "location", F.col("standing").alias("own"))
     previous_ranks = (
-        leaders.join(own, [*month, "location"])
-        .join(month_before.select(*month, "standing"), month)
+        month_before.select(*month, "standing")
+        .join(broadcast_if_small(leaders), month)
+        .where(F.col("standing") <= F.col("earlier"))
         .groupBy(*month, "location")
-        .agg(F.count_if(F.col("standing") <= F.col("own")).cast("int").alias("previous_rank"))
+        .agg(F.count("*").cast("int").alias("previous_rank"))
     )
     return leaders.join(previous_ranks, [*month, "location"], "left").select(
         *month, "site_rank", "location", "days", "monthly_mean", "previous_rank"
@@ -117,11 +120,11 @@ def annual_percentiles(
     staged: DataFrame,
     fractions: Mapping[str, float] = OBJECTIVE_PERCENTILES,
     census: DataFrame | None = None,
-    rows_per_task: int = ROWS_PER_TASK,
+    readings_in_memory: int = READINGS_IN_MEMORY,
 ) -> DataFrame:
     """Exact percentiles of the valid values per site, year and pollutant.
 
-    A site-year of at most `rows_per_task` readings is sorted in memory, and a larger one
+    A site-year of at most `readings_in_memory` is sorted in memory, and a larger one
     across tasks. `census` may offer rows that are cheaper to count than `staged`.
     """
     pollutants, keys = pollutants_in(staged), ["location", "calendar_year"]
@@ -130,7 +133,7 @@ def annual_percentiles(
     def by_year(readings: DataFrame) -> DataFrame:
         return with_time(readings).withColumn("calendar_year", F.year(calendar_day("measurement_time")))
 
-    hot = HotKeys(by_year(staged if census is None else census), keys, rows_per_task)
+    hot = HotKeys(by_year(staged if census is None else census), keys, readings_in_memory)
     small, large = hot.split(by_year(staged).select(*keys, *[valid(name).alias(name) for name in pollutants]))
     in_order = [F.sort_array(F.collect_list(name)).alias(name) for name in pollutants]
     arrays = small.repartition(*keys).groupBy(*keys).agg(*in_order)

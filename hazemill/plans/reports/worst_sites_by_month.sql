@@ -1,6 +1,8 @@
 -- uses: daily_site_series
 WITH qualified AS (
-    SELECT date_trunc('month', date)::DATE AS month_start, pollutant, location, count(*) AS days, avg(daily_mean) AS mean
+    SELECT
+        date_trunc('month', date)::DATE AS month_start, pollutant, location,
+        count(*) AS days, avg(daily_mean) AS mean
     FROM daily_site_series
     GROUP BY ALL
     HAVING days >= 3

@@ -10,6 +10,7 @@ from hazemill.functions.times import calendar_month, seconds_to_timestamp
 from hazemill.operators import fact, history, marts, staging
 from hazemill.operators.frames import join_null_safe
 from hazemill.operators.merge import upsert_by_key
+from hazemill.operators.site_days import dated, with_month
 from hazemill.operators.sites import listed_locations
 from hazemill.plans import inputs
 from hazemill.plans.ingestion.run import adopt_history, recorded_ingestion
@@ -150,14 +151,14 @@ def daily_mart_refresh(
     mart = (warehouse or Warehouse.scratch(spark)).table(DAILY_MART.extended("daily_refreshed", recomputed="boolean"))
     raw, is_new = inputs.raw(spark, source), F.col("ingest_seq") >= since_seq
     before = marts.daily_pollution(marts.daily_means(staging.stage_readings(raw.where(~is_new))))
-    mart.replace(marts.with_month(before).withColumn("recomputed", F.lit(False)))
+    mart.replace(with_month(before).withColumn("recomputed", F.lit(False)))
     build.refresh_daily_mart(mart, raw, raw.where(is_new))
     return mart.read().drop("month_start")
 
 
 def latest_full_day(spark: SparkSession, source: str) -> DataFrame:
     """The day that the year-on-year mart reports on for each site, also for sites that it has to leave out."""
-    return marts.latest_full_day(marts.touched_site_days(inputs.raw(spark, source)))
+    return marts.latest_full_day(dated(inputs.raw(spark, source)))
 
 
 def pair_periods(spark: SparkSession, source: str) -> DataFrame:

@@ -96,7 +96,7 @@ class Table:
         return {row[0] for row in rows.select(self.spec.partition_by).distinct().collect()}
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows."""
+        """Add rows. Unlike the other writes, a retry adds them again."""
         self._insert("INTO", rows)
 
     def replace(self, rows: DataFrame) -> None:
@@ -134,10 +134,6 @@ class Table:
                 self._swap_in(folder)
                 mark(self.spark, f"{folder}/{_APPLIED}")
 
-    def discover_partitions(self) -> None:
-        """Enter in the catalog any partitions that an earlier session, or an append that stopped, has written."""
-        self.spark.catalog.recoverPartitions(self.name)
-
     def _clear(self, partitions: Collection[Partition]) -> None:
         nulls = ", ".join("NULL" for name in self.spec.columns if name != self.spec.partition_by)
         for value in partitions:
@@ -160,7 +156,7 @@ class Table:
         if not files.exists(path):
             files.mkdirs(path)
         elif partition:
-            self.discover_partitions()
+            self.spark.catalog.recoverPartitions(self.name)
 
     def _saved(self, folder: str) -> DataFrame:
         return self.spark.read.schema(ddl(self.spec.columns)).parquet(folder)

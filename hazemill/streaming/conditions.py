@@ -4,14 +4,23 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from hazemill.functions.measures import is_finite, valid
-from hazemill.functions.times import HOUR, calendar_day, calendar_month, hour_number, start_of_hour, timestamp_to_epoch
-from hazemill.operators.alerts import usable_limits
-from hazemill.operators.frames import per_pollutant
+from hazemill.functions.measures import valid
+from hazemill.functions.text import surrogate_key
+from hazemill.functions.times import (
+    HOUR,
+    calendar_day,
+    calendar_month,
+    epoch_to_timestamp,
+    hour_number,
+    start_of_hour,
+    timestamp_to_epoch,
+)
+from hazemill.operators.alerts import exceeding_readings
 from hazemill.operators.merge import merge_into, replace_rows, upsert_by_key
-from hazemill.operators.staging import STAGED_PRECEDENCE, timed_copies
-from hazemill.schemas import POLLUTANTS, STAGED_READING
+from hazemill.operators.staging import RAW_PRECEDENCE, drop_null_keys, timed_copies, type_readings
+from hazemill.schemas import READING_KEY, STAGED_READING
 from hazemill.session import cached
+from hazemill.sources.tables import BATCH
 from hazemill.sources.warehouse import TableSpec, Warehouse
 from hazemill.streaming.files import each_batch
 
@@ -27,9 +36,9 @@ ALERTS = TableSpec(
         "pollutant": "string",
         "severity": "string",
         "observed_value": "double",
-        "month_start": "date",
+        **BATCH,
     },
-    partition_by="month_start",
+    partition_by="batch",
 )
 
 POOR_AIR_SESSIONS = TableSpec(
@@ -71,37 +80,29 @@ def stream_latest_conditions(raw: DataFrame, warehouse: Warehouse) -> DataStream
     The state is one running maximum per site, which no late or older row can lower.
     """
     board = warehouse.table(LATEST_CONDITIONS)
-    key_descending = F.translate("measurementid", _HEX_DIGITS, _HEX_DIGITS[::-1]).alias("key_descending")
-    reading = F.struct(*STAGED_READING).alias("reading")
-    greatest = F.max(F.struct("measurement_time", key_descending, *STAGED_PRECEDENCE, reading))
-    latest = timed_copies(raw).groupBy("location").agg(greatest.alias("latest")).select("latest.reading.*")
+    key_descending = F.translate(surrogate_key(*READING_KEY), _HEX_DIGITS, _HEX_DIGITS[::-1]).alias("key_descending")
+    timed = drop_null_keys(raw).withColumn("moment", epoch_to_timestamp("time")).where(F.col("moment").isNotNull())
+    greatest = F.max(F.struct("moment", key_descending, *RAW_PRECEDENCE, "lon", "lat", "time"))
+    latest = type_readings(timed.groupBy("location").agg(greatest.alias("row")).select("location", "row.*"))
     return each_batch(latest, warehouse, "latest_conditions", lambda rows, _: upsert_by_key(board, rows, ["location"]))
 
 
 def stream_threshold_alerts(raw: DataFrame, warehouse: Warehouse, limits: DataFrame) -> DataStreamWriter:
     """Append to `ALERTS` once per one-hour limit and reading of which any copy exceeds it.
 
-    The table is also the memory of what has been sent, so no alert is ever repeated.
+    Each batch's new alerts are a partition, for a notifier to pick up. The earlier partitions
+    are the memory of what has been sent, so no alert is ever repeated.
     """
     alerts, key = warehouse.table(ALERTS), ["limit_id", "measurementid"]
-    alerts.discover_partitions()
-    values = timed_copies(raw).select(
-        "measurementid",
-        "location",
-        "measurement_time",
-        per_pollutant(POLLUTANTS, lambda name: {"observed_value": F.col(name)}),
-    )
-    exceeding = (
-        values.join(usable_limits(limits).where(F.col("window_hours") == 1), "pollutant")
-        .where(is_finite("observed_value") & (F.col("observed_value") > F.col("limit_value")))
-        .withColumn("month_start", calendar_month("measurement_time"))
-    )
 
-    def write(batch: DataFrame, _: int) -> None:
-        with cached(batch.dropDuplicates(key)) as raised:
-            alerts.append(raised.join(alerts.read(alerts.partitions_of(raised)), key, "left_anti"))
+    def write(batch: DataFrame, number: int) -> None:
+        with cached(exceeding_readings(batch, limits)) as raised:
+            (oldest,) = raised.agg(timestamp_to_epoch(F.min("measurement_time"))).first()
+            as_recent = F.col("measurement_time") >= F.timestamp_seconds(F.lit(oldest).cast("bigint"))
+            sent = alerts.read().where((F.col("batch") < number) & as_recent)
+            alerts.write_batch(number, raised.join(sent, key, "left_anti"))
 
-    return each_batch(exceeding, warehouse, "threshold_alerts", write)
+    return each_batch(raw, warehouse, "threshold_alerts", write)
 
 
 def merge_sessions(sessions: DataFrame, max_gap_seconds: int) -> DataFrame:

@@ -90,6 +90,7 @@ def stream_fetch_health(
         F.count_if(call_failed()).alias("failed"),
         F.count_if(status == RATE_LIMITED_STATUS).alias("rate_limited"),
         F.count_if(status.isNull()).alias("unanswered"),
+        (F.count_if(call_failed()) / F.count("*")).alias("failure_rate"),
     )
-    rates = windows.withColumns({"window_start": F.col("window.start"), "failure_rate": F.col("failed") / F.col("calls")})
+    rates = windows.withColumn("window_start", F.col("window.start"))
     return each_batch(rates, warehouse, "fetch_health", lambda rows, _: upsert_by_key(health, rows, ["window_start"]))

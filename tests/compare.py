@@ -33,7 +33,8 @@ def stated(name: str, source: str) -> pa.Table:
 
 def _canonical(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    fields = [(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
+    types = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    fields = list(zip(table.column_names, types, strict=True))
     exact_first = sorted(fields, key=lambda field: pa.types.is_floating(field[1]))
     return table.cast(pa.schema(fields)).sort_by([(name, "ascending") for name, _ in exact_first])
 

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from hazemill.operators.approximate import SCALE_PERCENTILES, stratified_sample
 from hazemill.plans import inputs

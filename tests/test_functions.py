@@ -34,7 +34,8 @@ def test_safe_cast_to_double(apply):
 
 
 def test_plain_decimal_removes_exponents_only(apply):
-    expected = {"-5.0E-4": "-0.0005", "1.25E-12": "0.00000000000125", "1.7E9": "1700000000.0", "10": "10", "10.0": "10.0"}
+    expected = {"-5.0E-4": "-0.0005", "1.25E-12": "0.00000000000125", "1.7E9": "1700000000.0"}
+    expected |= {"10": "10", "10.0": "10.0"}
     assert apply(text.plain_decimal(F.col("x")), expected) == expected
 
 
@@ -78,7 +79,8 @@ def test_pct_change_bases_and_zero(apply):
 
 def test_is_among_matches_null_and_ancient_dates(apply):
     ancient, recent = dt.date(1, 1, 1), dt.date(2024, 1, 1)
-    assert apply(is_among("x", {ancient, None}), [ancient, recent, None], "date") == {ancient: True, recent: False, None: True}
+    expected = {ancient: True, recent: False, None: True}
+    assert apply(is_among("x", {ancient, None}), expected, "date") == expected
     assert apply(is_among("x", set()), [recent], "date") == {recent: False}
 
 

@@ -83,7 +83,8 @@ def test_a_backfill_holds_at_a_failed_range_and_fetches_it_next_time(spark, ware
     assert backfill(outage=True)[2:] == [("Mill", START, "ok", 1), ("Mill", second_range, "http_error", 0)]
     assert cursors(warehouse) == {"Harbour": now, "Mill": second_range}
     assert backfill(outage=False) == [("Mill", second_range, "ok", 1)]
-    assert records(run.site_table(warehouse, "raw_mill"), "lon", "time") == [("9.0", str(t)) for t in (START, second_range)]
+    loaded = records(run.site_table(warehouse, "raw_mill"), "lon", "time")
+    assert loaded == [("9.0", str(START)), ("9.0", str(second_range))]
 
 
 def test_without_an_endpoint_a_backfill_only_plans(spark, small, warehouse):
@@ -99,7 +100,8 @@ def test_landed_files_are_stored_or_set_aside(spark, awkward, warehouse):
     reported = report.where("rows_loaded > 0").groupBy("target_table").agg(F.sum("rows_loaded").alias("count"))
     assert records(warehouse.table(tables.RAW).read().groupBy("target_table").count()) == records(reported)
     set_aside = warehouse.table(tables.REJECTED_FILES).read()
-    assert records(set_aside, "file_name", "outcome") == records(report.where("outcome != 'loaded'"), "file_name", "outcome")
+    not_loaded = report.where("outcome != 'loaded'")
+    assert records(set_aside, "file_name", "outcome") == records(not_loaded, "file_name", "outcome")
 
 
 def test_triage_quarantines_every_rejected_response(spark, awkward, warehouse):

@@ -70,7 +70,8 @@ def test_the_forecast_beats_the_median_and_persistence(spark, medium):
     result = pandas_of(jobs.pm2_5_forecast(spark, medium))
     assert len(result) == (hourly.hour_start >= CUTOFF).sum() and is_valid(result.forecast_pm2_5).all()
     assert (result.target_hour - result.issued_hour == pd.Timedelta(hours=24)).all()
-    np.testing.assert_allclose(result.actual_pm2_5, levels.reindex(pd.MultiIndex.from_frame(result[["location", "target_hour"]])))
+    targets = pd.MultiIndex.from_frame(result[["location", "target_hour"]])
+    np.testing.assert_allclose(result.actual_pm2_5, levels.reindex(targets))
 
     def error(forecast) -> float:
         return ((np.log1p(forecast) - np.log1p(result.actual_pm2_5)) ** 2).mean()
@@ -130,7 +131,7 @@ def test_normalising_removes_lucky_weather_and_keeps_a_real_cut(spark):
     wind = chance.uniform(0, 5, len(month)) + 4 * (month == 1)
     no2 = np.where(month == 2, 100, 200) / (1 + wind) ** 0.7 * chance.lognormal(0, 0.05, len(month))
     trend = weather_effects.weather_normalised_trend(hours_with_weather(spark, {"no2": no2, "wind_speed": wind}))
-    _, observed, normalised = map(np.array, zip(*records(trend, "month_start", "observed_mean", "normalised_mean"), strict=True))
+    observed, normalised = pandas_of(trend.orderBy("month_start"))[["observed_mean", "normalised_mean"]].to_numpy().T
     assert observed[1] < 0.6 * observed[0]
     assert normalised / normalised[0] == pytest.approx([1, 1, 0.5], abs=0.02)
 

@@ -46,7 +46,8 @@ def test_workers_share_the_rate_limit(spark):
 
 
 def test_long_bodies_come_back_whole(spark):
-    answers = fetch_history(requests_for(spark, "abcde"), lambda *_: Answer(200, "é" * 6_000_000), FetchPolicy(workers=1))
+    requests = requests_for(spark, "abcde")
+    answers = fetch_history(requests, lambda *_: Answer(200, "é" * 6_000_000), FetchPolicy(workers=1))
     assert records(answers.selectExpr("octet_length(body) AS size")) == [(12_000_000,)] * 5
 
 

@@ -1,6 +1,7 @@
 """The paths that oversized groups take must give the same answers as the ordinary ones."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -11,8 +12,9 @@ from hazemill.operators.frames import join_null_safe
 from hazemill.operators.graph import connected_components
 from hazemill.operators.quantiles import interpolate_percentiles, order_statistics, percentile_ranks
 from hazemill.operators.skew import SALT, HotKeys, join_spread
-from hazemill.operators.summaries import annual_percentiles
+from hazemill.operators.summaries import annual_percentiles, worst_sites_by_month
 from hazemill.plans import inputs
+from hazemill.plans.catalogue import all_jobs
 from hazemill.sources.datasets import scan_source
 from tests.compare import assert_same_rows, stated
 from tests.rows import frame, records
@@ -27,22 +29,22 @@ def skewed(spark):
 
 
 def test_hot_keys_are_dealt_into_parts_of_the_wanted_size(skewed):
-    parts = HotKeys(skewed, ["key"], rows_per_task=100).scatter(skewed, ["id"]).groupBy("key", SALT).count()
+    parts = HotKeys(skewed, ["key"], rows_per_part=100).scatter(skewed, ["id"]).groupBy("key", SALT).count()
     assert records(parts.groupBy("key").count().where("count > 1")) == [(None, 3), ("hot", 6)]
     assert parts.agg(F.max("count")).first()[0] < 130
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_spread_join_equals_the_plain_one(spark, skewed, how):
-    lookup = frame(spark, [("hot", 1), ("hot", 2), (None, 3), ("key 7", 4), ("other", 5)], {"key": "string", "n": "int"})
-    spread = join_spread(skewed, lookup, ["key"], ["id"], how, HotKeys(skewed, ["key"], rows_per_task=100))
+    lookup = frame(spark, enumerate(["hot", "hot", None, "key 7", "other"]), {"entry": "int", "key": "string"})
+    spread = join_spread(skewed, lookup, ["key"], ["id"], how, HotKeys(skewed, ["key"], rows_per_part=100))
     assert_same_rows(spread, join_null_safe(skewed, lookup, ["key"], how))
 
 
 def test_no_key_counts_as_small_once_the_list_of_hot_keys_is_full(skewed, monkeypatch):
-    assert [part.count() for part in HotKeys(skewed, ["key"], rows_per_task=100).split(skewed)] == [300, 900]
+    assert [part.count() for part in HotKeys(skewed, ["key"], rows_per_part=100).split(skewed)] == [300, 900]
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
-    assert [part.count() for part in HotKeys(skewed, ["key"], rows_per_task=100).split(skewed)] == [0, 1200]
+    assert [part.count() for part in HotKeys(skewed, ["key"], rows_per_part=100).split(skewed)] == [0, 1200]
 
 
 def test_percentiles_across_tasks_equal_numpy(spark):
@@ -57,13 +59,13 @@ def test_percentiles_across_tasks_equal_numpy(spark):
 
 
 def test_annual_percentiles_of_large_and_small_sites(spark, awkward):
-    percentiles = annual_percentiles(inputs.staged(spark, awkward), rows_per_task=400)
+    percentiles = annual_percentiles(inputs.staged(spark, awkward), readings_in_memory=400)
     assert_same_rows(percentiles, stated("annual_percentiles", awkward))
 
 
 def test_weather_reaches_every_part_of_a_crowded_day(spark, awkward):
     staged, expected = inputs.staged(spark, awkward), stated("weather_enrichment", awkward)
-    crowded = weather.crowded_days(staged, rows_per_task=30)
+    crowded = weather.crowded_days(staged, rows_per_part=30)
     assert crowded
     enriched = weather.attach_weather(staged, scan_source(spark, "weather_reports", awkward), crowded=crowded)
     assert_same_rows(enriched.select(expected.column_names), expected)
@@ -77,3 +79,17 @@ def test_components_of_a_long_chain_a_hub_and_small_parts(spark, settings):
     components = connected_components(frame(spark, edges, {"a": "string", "b": "string"}), edges_in_memory=100)
     members = components.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     assert [nodes for (nodes,) in records(members, "nodes")] == sorted(map(sorted, (chain, hub, pair)))
+
+
+def test_a_side_that_is_too_large_to_broadcast_is_shuffled(spark, awkward, monkeypatch, capsys):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 1)
+    ranking = worst_sites_by_month(inputs.daily(spark, awkward))
+    ranking.explain()
+    assert not re.search("Cartesian|Broadcast|SinglePartition", capsys.readouterr().out)
+    assert_same_rows(ranking, stated("worst_sites_by_month", awkward))
+
+
+@pytest.mark.parametrize("name", ["pct_change_from_prev_year", "daily_mart_refresh", "fact_change_feed"])
+def test_site_days_that_are_too_many_to_broadcast(spark, awkward, monkeypatch, name):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 1)
+    assert_same_rows(all_jobs()[name](spark, awkward), stated(name, awkward))

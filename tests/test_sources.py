@@ -19,7 +19,7 @@ from tests.rows import arrow_table, raw_row, records, site_frame
 
 def test_site_names_and_numbers_survive_csv(spark, tmp_path):
     names = [None, "", " ", " a ", "a,b", '"', '""', '"a"', "a\\", "\\N", "null", "#a", "Location", "Åsen 市"]
-    names += ["a\nb", "a\rb", "a\r\nb", "\n", "\t", "﻿a"]
+    names += ["a\nb", "a\rb", "a\r\nb", "\n", "\t", "\ufeffa"]
     numbers = [None, 0.1 + 0.2, -1e-9, 90.0, math.nan, math.inf, -math.inf]
     sites = site_frame(spark, [(name, number, number) for name in names for number in numbers])
     write_locations(sites, str(tmp_path / "sites"))

@@ -15,14 +15,21 @@ from tests.rows import FIRST_HOUR, daily_frame, day, epoch, raw_row, records, si
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
-# Sites, centre and spread in degrees: one spot, a yard, a town, a region, the date line and a pole.
-CLUSTERS = [(25, 48, 11, 0), (25, 48.01, 11, 1e-7), (50, 48, 11, 0.1), (60, 48, 11, 1), (30, 0, 180, 0.3), (15, -90, 0, 0)]
+# The number of sites, and their centre and spread in degrees.
+CLUSTERS = {
+    "one spot": (25, 48, 11, 0),
+    "yard": (25, 48.01, 11, 1e-7),
+    "town": (50, 48, 11, 0.1),
+    "region": (60, 48, 11, 1),
+    "date line": (30, 0, 180, 0.3),
+    "pole": (15, -90, 0, 0),
+}
 
 
 @pytest.fixture(scope="module")
 def uneven(spark, tmp_path_factory):
     chance, sites, raw = random.Random(4), [], []
-    for count, latitude, longitude, spread in CLUSTERS:
+    for count, latitude, longitude, spread in CLUSTERS.values():
         for _ in range(count):
             north, east = (centre + chance.uniform(-spread, spread) for centre in (latitude, longitude))
             if latitude == -90:

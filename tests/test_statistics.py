@@ -98,7 +98,8 @@ def test_weather_regression(spark, source):
     staged = stated("stage_readings", source).select(["measurementid", "no2"]).to_pandas()
     rows = stated("weather_enrichment", source).to_pandas().merge(staged)
     predictors, expected = ["wind_speed", "temp_c", "humidity_pct"], []
-    for location, site in rows[np.isfinite(rows[["no2", *predictors]]).all(axis=1) & (rows.no2 >= 0)].groupby("location"):
+    usable = rows[np.isfinite(rows[["no2", *predictors]]).all(axis=1) & (rows.no2 >= 0)]
+    for location, site in usable.groupby("location"):
         design, y = np.column_stack([np.ones(len(site)), site[predictors]]), np.log1p(site.no2)
         weights, residual, rank, _ = np.linalg.lstsq(design, y)
         fit = [*weights, 1 - residual[0] / ((y - y.mean()) ** 2).sum()] if rank == 4 and len(site) > 4 else [None] * 5
@@ -132,9 +133,9 @@ def test_network_daily_index(spark, source, dates_in_matrix):
 
 def test_the_index_barely_moves_when_a_dirty_site_joins(spark):
     levels = {"clean": dict.fromkeys(range(80), 10.0), "dirty": dict.fromkeys(range(40, 80), 90.0)}
-    days = records(network_index.network_daily_index(daily_frame(spark, levels)), "date", "plain_mean", "adjusted_index")
-    assert days[-1][1] == 5 * days[0][1]
-    assert days[-1][2] < 1.1 * days[0][2]
+    first, *_, last = sorted(network_index.network_daily_index(daily_frame(spark, levels)).collect())
+    assert last.plain_mean == 5 * first.plain_mean
+    assert last.adjusted_index < 1.1 * first.adjusted_index
 
 
 @pytest.mark.parametrize("length", [2, 3, 60, 62])

@@ -25,7 +25,7 @@ def merge_into(
     """
     table.finish_pending()
     if table.is_new():
-        table.replace(delta)
+        table.replace_partitions(delta)
         return
     with cached(delta.select(*table.spec.columns)) as new:
         touched = table.partitions_of(new)

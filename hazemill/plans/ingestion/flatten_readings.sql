@@ -1,13 +1,11 @@
 -- uses: response_documents, response_triage
-WITH exploded AS (
-    SELECT
-        response_id, d.location, range_end,
-        doc ->> '$.coord.lon' AS lon,
-        doc ->> '$.coord.lat' AS lat,
-        unnest(elements) AS element,
-        generate_subscripts(elements, 1) AS place
+WITH accepted AS MATERIALIZED (
+    SELECT response_id, d.location, range_end, doc ->> '$.coord.lon' AS lon, doc ->> '$.coord.lat' AS lat, elements
     FROM response_documents d JOIN response_triage USING (response_id)
     WHERE outcome = 'ok'
+),
+exploded AS (
+    SELECT * EXCLUDE (elements), unnest(elements) AS element, generate_subscripts(elements, 1) AS place FROM accepted
 )
 SELECT
     response_id,

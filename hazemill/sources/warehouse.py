@@ -104,9 +104,13 @@ class Table:
         self.finish_pending()
         self._insert("OVERWRITE", rows)
 
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Make `rows`, which must not be read from this table, the content of the partitions that they fall in."""
+        self._insert("OVERWRITE", rows, mode="dynamic")
+
     def write_batch(self, batch: int, rows: DataFrame) -> None:
         """Store `rows` as one numbered partition. A retry replaces what the last try left."""
-        self._insert("OVERWRITE", rows.withColumn(self.spec.partition_by, F.lit(batch)), mode="dynamic")
+        self.replace_partitions(rows.withColumn(self.spec.partition_by, F.lit(batch)))
 
     def rewrite(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> None:
         """Replace the partitions that `rows` fall in, and empty any other of `partitions`; no more is written.
@@ -118,7 +122,7 @@ class Table:
         folder = f"{self._pending}/{uuid.uuid4().hex}"
         self._conformed(rows).write.parquet(folder)
         mark(self.spark, f"{folder}/{_READY}")
-        self._swap_in(folder)
+        self.replace_partitions(self._saved(folder))
         if partitions:
             self._clear(set(partitions) - self.partitions_of(self._saved(folder)))
         files, path = hadoop_path(self.spark, folder)
@@ -131,7 +135,7 @@ class Table:
             folder = f"{self._pending}/{name}"
             markers = list_names(self.spark, folder)
             if _READY in markers and _APPLIED not in markers:
-                self._swap_in(folder)
+                self.replace_partitions(self._saved(folder))
                 mark(self.spark, f"{folder}/{_APPLIED}")
 
     def _clear(self, partitions: Collection[Partition]) -> None:
@@ -161,9 +165,6 @@ class Table:
     def _saved(self, folder: str) -> DataFrame:
         return self.spark.read.schema(ddl(self.spec.columns)).parquet(folder)
 
-    def _swap_in(self, folder: str) -> None:
-        self._insert("OVERWRITE", self._saved(folder), mode="dynamic")
-
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select([F.col(name).cast(self.spec.columns[name]) for name in self.spec.stored_columns])
 

@@ -7,6 +7,14 @@ from hazemill.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables, write_source
 from tests.compare import data_set
 
+# The tests run thousands of tiny queries, whose time goes into planning and compiling.
+QUICK_START = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,6 +22,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[4]",
         {
+            **QUICK_START,
             "spark.driver.memory": "4g",
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.sql.shuffle.partitions": "4",

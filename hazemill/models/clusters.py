@@ -40,7 +40,8 @@ def site_clusters(hourly: DataFrame, kinds: int = 4, restarts: int = 4) -> DataF
         return profiles.join(local_frame(hourly.sparkSession, one_each, schema), "profile").drop("profile")
 
     points = profiles.withColumn("features", array_to_vector("profile"))
-    fits = [KMeans(k=kinds, seed=seed, maxIter=50, predictionCol="cluster_id").fit(points) for seed in range(restarts)]
+    k_means = KMeans(k=kinds, initSteps=kinds, maxIter=50, predictionCol="cluster_id")
+    fits = [k_means.setSeed(seed).fit(points) for seed in range(restarts)]
     best = min(fits, key=lambda fit: float(f"{fit.summary.trainingCost:.{_DECIMALS}g}"))
     sizes = F.lit(best.summary.clusterSizes).cast("array<bigint>")
     return best.transform(points).select("location", "cluster_id", sizes[F.col("cluster_id")].alias("cluster_size"))

@@ -23,18 +23,19 @@ from hazemill.session import cached, checkpoint
 # The logarithm of a concentration is kept below this, so that its exponential stays finite.
 _MAX_LOG = 700.0
 
+_IDENTITY = ("measurementid", "location", "measurement_time")
+
 
 def _fit_concentration(training: DataFrame, target: Column, features: Sequence[Column], untrained: Column) -> Column:
     """Regress ln(1 + target) on the features, and return the estimate of the target as an expression.
 
     The slight ridge penalty keeps the fit unique when a feature is constant or redundant.
+    `training` is read more than once, so it should be cached or checkpointed.
     """
-    examples = training.select(F.log1p(target).alias("label"), F.array(*features).alias("values"))
-    with cached(examples):
-        if examples.count() == 0:
-            return untrained
-        regression = LinearRegression(solver="normal", regParam=1e-6)
-        fit = regression.fit(examples.withColumn("features", array_to_vector("values")))
+    if training.isEmpty():
+        return untrained
+    examples = training.select(F.log1p(target).alias("label"), array_to_vector(F.array(*features)).alias("features"))
+    fit = LinearRegression(solver="normal", regParam=1e-6).fit(examples)
     terms = (float(weight) * feature for weight, feature in zip(fit.coefficients.toArray(), features, strict=True))
     return F.expm1(F.least(F.greatest(sum(terms, F.lit(fit.intercept)), F.lit(0.0)), F.lit(_MAX_LOG)))
 
@@ -46,16 +47,16 @@ def classify_aqi(staged: DataFrame, train_until: int) -> DataFrame:
     """
     complete = with_time(staged).where(all_of(map(is_valid, POLLUTANTS))).withColumn("aqi", valid_aqi("aqi"))
     is_training = (timestamp_to_epoch("measurement_time") < train_until) & F.col("aqi").isNotNull()
-    features = array_to_vector(F.array(*POLLUTANTS))
-    unseen = complete.where(~is_training).withColumn("features", features)
-    with cached(complete.where(is_training).select("aqi", *POLLUTANTS)) as training:
-        if training.count() == 0:
+    with cached(complete.select(*_IDENTITY, "aqi", *POLLUTANTS)) as readings:
+        examples = readings.withColumn("features", array_to_vector(F.array(*POLLUTANTS)))
+        training, unseen = examples.where(is_training), examples.where(~is_training)
+        if training.isEmpty():
             predicted = unseen.withColumn("prediction", F.lit(1))
         else:
             tree = DecisionTreeClassifier(labelCol="aqi", maxDepth=8, maxBins=256, seed=0)
-            predicted = tree.fit(training.withColumn("features", features)).transform(unseen)
-    predicted_aqi = F.col("prediction").cast("bigint").alias("predicted_aqi")
-    return predicted.select("measurementid", "location", "measurement_time", "aqi", predicted_aqi)
+            predicted = tree.fit(training).transform(unseen)
+        predicted_aqi = F.col("prediction").cast("bigint").alias("predicted_aqi")
+        return checkpoint(predicted.select(*_IDENTITY, "aqi", predicted_aqi))
 
 
 def impute_pm2_5(staged: DataFrame, train_until: int) -> DataFrame:
@@ -64,7 +65,6 @@ def impute_pm2_5(staged: DataFrame, train_until: int) -> DataFrame:
     Coarse particles say far more than the gases do, so readings with and without them get
     separate coefficients. A missing gas gets a coefficient of its own.
     """
-    readings = with_time(staged).withColumn("pm2_5", valid("pm2_5"))
     is_training = (timestamp_to_epoch("measurement_time") < train_until) & F.col("pm2_5").isNotNull()
 
     def level(name: str) -> Column:
@@ -76,10 +76,9 @@ def impute_pm2_5(staged: DataFrame, train_until: int) -> DataFrame:
     gases = [name for name in POLLUTANTS if name not in ("pm2_5", "pm10")]
     from_gases = [describe(name) for name in gases for describe in (level, missing)]
     features = [level("pm10"), missing("pm10"), *from_gases, *[missing("pm10") * term for term in from_gases]]
-    estimate = _fit_concentration(readings.where(is_training), F.col("pm2_5"), features, untrained=F.lit(0.0))
-    return readings.where(~is_training).select(
-        "measurementid", "location", "measurement_time", "pm2_5", estimate.alias("estimated_pm2_5")
-    )
+    with cached(with_time(staged).select(*_IDENTITY, *POLLUTANTS).withColumn("pm2_5", valid("pm2_5"))) as readings:
+        estimate = _fit_concentration(readings.where(is_training), F.col("pm2_5"), features, untrained=F.lit(0.0))
+        return checkpoint(readings.where(~is_training).select(*_IDENTITY, "pm2_5", estimate.alias("estimated_pm2_5")))
 
 
 def forecast_pm2_5(hourly: DataFrame, train_until: int, horizon_hours: int = 24) -> DataFrame:

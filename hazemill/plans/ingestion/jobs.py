@@ -133,8 +133,7 @@ def fetch_live_history(
 def response_triage(spark: SparkSession, source: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Judge every response, and quarantine the rejected ones with their body and the reason."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    rejected_body = F.when(~responses.is_accepted(), F.col("body"))
-    verdicts = checkpoint(_triaged(spark, source).drop("readings").withColumn("body", rejected_body))
+    verdicts = checkpoint(responses.drop_accepted_bodies(_triaged(spark, source)).drop("readings"))
     _, rejected = responses.split_failed_responses(verdicts)
     batch = warehouse.ledger.next_batch()
     warehouse.table(tables.REJECTED_RESPONSES).write_batch(batch, rejected)

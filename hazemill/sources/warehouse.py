@@ -8,6 +8,7 @@ import re
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from hazemill.sources.markers import Ledger, hadoop_path, list_names, mark
 Partition = dt.date | int | None
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_MIN_LISTING_TASKS = 8
 _READY, _APPLIED = "_READY", "_APPLIED"
 
 
@@ -191,9 +193,12 @@ class Warehouse:
         self.root = files.makeQualified(path).toString()
         self.ledger = Ledger(spark, f"{self.root}/ledger")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {_quoted(self.root)}")
+        location = unquote(spark.catalog.getDatabase(namespace).locationUri)
+        if hadoop_path(spark, location)[1].toString() != unquote(self.root):
+            raise ValueError(f"the namespace {namespace} already belongs to {location}")
         if spark.conf.get(_LISTING_TASKS, None) is None:
             # Spark would start one task per day directory, which costs more than the listing.
-            spark.conf.set(_LISTING_TASKS, str(spark.sparkContext.defaultParallelism))
+            spark.conf.set(_LISTING_TASKS, str(max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS)))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":

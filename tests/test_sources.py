@@ -1,4 +1,5 @@
 import math
+import tempfile
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ from hazemill.sources.datasets import scan_source
 from hazemill.sources.landing_folder import read_landing_folder
 from hazemill.sources.site_list import read_locations, write_locations
 from hazemill.sources.tables import REJECTED_SITES
+from hazemill.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
 from tests.rows import arrow_table, raw_row, records, site_frame
 
@@ -72,6 +74,20 @@ def test_intermediate_results_go_to_the_configured_folder(spark, warehouse):
     assert shared_folder(spark) in warehouse.root
 
 
+def test_a_namespace_cannot_move_to_another_folder(spark, warehouse, tmp_path):
+    assert Warehouse(spark, warehouse.namespace, f"{warehouse.root}/").root == warehouse.root
+    with pytest.raises(ValueError, match="already belongs"):
+        Warehouse(spark, warehouse.namespace, str(tmp_path))
+
+
+def test_a_local_session_without_the_setting_gets_a_temporary_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    folder = shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    assert [folder] == chosen == list(map(str, tmp_path.iterdir()))
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_gets_a_temporary_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -1 +1 @@
-"""Column expressions. All are built from Spark's own functions, so Catalyst sees through them."""
+"""Column expressions, built from Spark's own functions so that Catalyst sees through them."""

@@ -7,22 +7,39 @@ from pyspark.sql import DataFrame
 from hazemill.functions.measures import FLOAT_NOISE
 from hazemill.operators.frames import pollutants_in
 
+# Sums of squares give a variance to ten digits as long as it is this large a part of them.
+_WELL_CONDITIONED = 1e-6
 
-def pearson(first: np.ndarray, second: np.ndarray, min_shared: int) -> np.ndarray:
-    """Row by row, the correlation over the places where neither is NaN. Either may be a single row.
 
-    The result is NaN if there are fewer than `min_shared` such places or a row is constant over them.
-    """
-    shared = ~(np.isnan(first) | np.isnan(second))
-    count = shared.sum(axis=1)
-    defined, unit_vectors = count >= min_shared, []
-    for series in (first, second):
-        mean = np.where(shared, series, 0.0).sum(axis=1) / np.maximum(count, 1)
+def _from_departures(own: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The correlation of one row with each of several, the slow way that suits nearly constant rows."""
+    shared = ~(np.isnan(own) | np.isnan(others))
+    count, unit_vectors = shared.sum(axis=1), []
+    for series in (own, others):
+        mean = np.where(shared, series, 0.0).sum(axis=1) / count
         departures = np.where(shared, series - mean[:, None], 0.0)
         norm = np.linalg.norm(departures, axis=1)
-        defined &= norm > FLOAT_NOISE * np.abs(mean) * np.sqrt(count)
-        unit_vectors.append(departures / np.where(defined, norm, np.nan)[:, None])
-    return np.clip(np.einsum("ij,ij->i", *unit_vectors), -1.0, 1.0)
+        varies = norm > FLOAT_NOISE * np.abs(mean) * np.sqrt(count)
+        unit_vectors.append(departures / np.where(varies, norm, np.nan)[:, None])
+    return np.einsum("ij,ij->i", *unit_vectors)
+
+
+def pearson(first: np.ndarray, second: np.ndarray, min_shared: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each row of `first` and each of `second`: the places where neither is NaN, and the correlation there.
+
+    The correlation is NaN if there are fewer than `min_shared` such places or a row is constant over them.
+    """
+    (has_x, x), (has_y, y) = ((1.0 - np.isnan(rows), np.nan_to_num(rows)) for rows in (first, second.T))
+    count, sum_x, sum_y, squares_x, squares_y = has_x @ has_y, x @ has_y, has_x @ y, x**2 @ has_y, has_x @ y**2
+    with np.errstate(divide="ignore", invalid="ignore"):
+        spread_x, spread_y = squares_x - sum_x**2 / count, squares_y - sum_y**2 / count
+        correlation = (x @ y - sum_x * sum_y / count) / np.sqrt(spread_x * spread_y)
+
+    enough = count >= max(min_shared, 1)
+    doubtful = enough & ~((spread_x > _WELL_CONDITIONED * squares_x) & (spread_y > _WELL_CONDITIONED * squares_y))
+    for row in np.flatnonzero(doubtful.any(axis=1)):
+        correlation[row, doubtful[row]] = _from_departures(first[row], second[doubtful[row]])
+    return count.astype(np.int64), np.where(enough, correlation.clip(-1.0, 1.0), np.nan)
 
 
 def pollutant_correlations(hourly: DataFrame, min_hours: int = 24) -> DataFrame:
@@ -37,13 +54,14 @@ def pollutant_correlations(hourly: DataFrame, min_hours: int = 24) -> DataFrame:
 
     def correlate(site: pd.DataFrame) -> pd.DataFrame:
         series = site[pollutants].to_numpy().T
+        shared_hours, correlation = pearson(series, series, min_hours)
         return pd.DataFrame(
             {
                 "location": site["location"].iloc[0],
                 "pollutant_a": np.take(pollutants, a),
                 "pollutant_b": np.take(pollutants, b),
-                "shared_hours": (~np.isnan(series[a] + series[b])).sum(axis=1),
-                "correlation": pearson(series[a], series[b], min_hours),
+                "shared_hours": shared_hours[a, b],
+                "correlation": correlation[a, b],
             }
         )
 

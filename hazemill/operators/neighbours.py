@@ -5,27 +5,35 @@ eight. Sites that share a position search once, and crowded cubes get their own
 """
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazemill.functions.geo import (
+    AXES,
     EARTH_RADIUS_KM,
     cells_in_reach,
     distance_km,
     grid_cell,
     home_cell,
+    points_within_km,
     to_point,
     within_km,
 )
 from hazemill.functions.measures import settled
 from hazemill.functions.times import calendar_month
-from hazemill.operators.quantiles import order_statistics, pick_ranks
+from hazemill.operators.quantiles import order_statistics
 from hazemill.operators.skew import SALT, HotKeys, join_spread
+from hazemill.schemas import ddl
 from hazemill.session import checkpoint
 
-# The most sites whose values for one day are gathered into one array.
-SITES_PER_NEIGHBOURHOOD = 5_000
+# The most sites whose values for one day are gathered into one array, of 32 bytes per site.
+SITES_PER_NEIGHBOURHOOD = 50_000
+_SPOTS_AT_ONCE = 32
+_MIDDLE_RANKS = {f"middle_{step}": lambda size, step=step: F.floor(size / 2) - 1 + step for step in range(3)}
 
 # Search radii stop halving at a centimetre, well above the millimetre at which distances tie.
 _SMALLEST_RADIUS_KM = 1e-5
@@ -86,26 +94,51 @@ def nearest_sites(placed: DataFrame, count: int = 3, radius_km: float = 25.0) ->
     )
 
 
+def _middles_in_memory(visitors: DataFrame, radius_km: float) -> DataFrame:
+    """`_middle_values` for cells whose visitors of one day are few enough for one sorted array."""
+
+    def middles(spots: np.ndarray, points: np.ndarray, values: np.ndarray) -> np.ndarray:
+        counted = points_within_km(spots, points, radius_km).cumsum(axis=1)
+        size = counted[:, -1:]
+        picks = [values[(counted >= size // 2 + step).argmax(axis=1)] for step in range(len(_MIDDLE_RANKS))]
+        return np.column_stack([spots, size, *picks])
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found, dates = [], []
+            for date, spots, around in batch.itertuples(index=False):
+                spots, around = spots.reshape(-1, 3), around.reshape(-1, 4)
+                for start in range(0, len(spots), _SPOTS_AT_ONCE):
+                    found.append(middles(spots[start : start + _SPOTS_AT_ONCE], around[:, 1:], around[:, 0]))
+                dates += [date] * len(spots)
+            yield pd.DataFrame(np.vstack(found), columns=[*AXES, "size", *_MIDDLE_RANKS]).assign(date=dates)
+
+    coordinates = [f"other.{axis}" for axis in AXES]
+    at_home = F.col("cell") == home_cell("other", radius_km)
+    gathered = visitors.groupBy("cell", "date").agg(
+        F.flatten(F.collect_set(F.when(at_home, F.array(*coordinates)))).alias("spots"),
+        F.flatten(F.sort_array(F.collect_list(F.array("value", *coordinates)))).alias("around"),
+    )
+    schema = ddl(dict.fromkeys([*AXES, *_MIDDLE_RANKS], "double") | {"size": "bigint", "date": "date"})
+    found = gathered.where(F.size("spots") > 0).drop("cell").mapInPandas(search, schema)
+    return found.select(F.struct(*AXES).alias("point"), "date", "size", *_MIDDLE_RANKS)
+
+
 def _middle_values(levels: DataFrame, placed: DataFrame, radius_km: float, sites_per_task: int) -> DataFrame:
     """Per position and date, the `size` of the set of values in reach and its three middle ones.
 
     Whichever one value is then left out, the median of the rest lies among those three.
     """
-    ranks = {f"middle_{step}": lambda size, step=step: F.floor(size / 2) - 1 + step for step in range(3)}
     in_reach = F.explode(cells_in_reach("point", radius_km)).alias("cell")
-    spots = levels.select("point", "date").distinct().withColumn("cell", home_cell("point", radius_km))
     visitors = levels.select(in_reach, "date", F.col("daily_mean").alias("value"), F.col("point").alias("other"))
     crowded = HotKeys(site_points(placed).select(in_reach), ["cell"], sites_per_task)
     few, many = crowded.split(visitors)
-
-    around = few.groupBy("cell", "date").agg(F.sort_array(F.collect_list(F.struct("value", "other"))).alias("around"))
-    near = F.filter("around", lambda site: within_km("point", site["other"], radius_km))["value"]
-    middles = spots.join(around, ["cell", "date"]).withColumn("near", near)
-    middles = middles.select("point", "date", *pick_ranks(F.col("near"), ranks))
+    middles = _middles_in_memory(few, radius_km)
     if crowded:
+        spots = levels.select("point", "date").distinct().withColumn("cell", home_cell("point", radius_km))
         met = crowded.scatter(spots, ["point"]).join(crowded.replicate(many), ["cell", "date", SALT])
         met = met.where(within_km("point", "other", radius_km))
-        middles = middles.unionByName(order_statistics(met, ["point", "date"], ranks))
+        middles = middles.unionByName(order_statistics(met, ["point", "date"], _MIDDLE_RANKS))
     return middles
 
 

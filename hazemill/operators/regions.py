@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazemill.functions.geo import AXES, EARTH_RADIUS_KM, cells_in_reach, grid_cell, home_cell, within_km
+from hazemill.functions.geo import AXES, cells_in_reach, grid_cell, home_cell, points_within_km, within_km
 from hazemill.functions.measures import settled
 from hazemill.operators.correlation import pearson
 from hazemill.operators.graph import connected_components, lowest_connected
@@ -16,7 +16,7 @@ from hazemill.operators.skew import HotKeys, join_spread
 from hazemill.session import checkpoint
 
 # One task compares about this many sites with as many others, at most.
-SITES_PER_TILE = 500
+SITES_PER_TILE = 1_000
 
 
 def _node(cell: str, date: str) -> Column:
@@ -76,11 +76,18 @@ def regional_episodes(
     return episodes.select("first.*", "last_date", "sites", "site_days", "peak_daily_mean")
 
 
+def _on_calendar(sites: pd.DataFrame, calendar: np.ndarray) -> np.ndarray:
+    """The sites' levels as a matrix with a column per day of the calendar, and NaN where a site has none."""
+    matrix = np.full((len(sites), len(calendar)), np.nan)
+    for row, days, levels in zip(matrix, sites["days"], sites["levels"], strict=True):
+        row[calendar.searchsorted(days)] = levels
+    return matrix
+
+
 def _links_by_tile(
     series: DataFrame, radius_km: float, min_days: int, min_correlation: float, sites_per_tile: int
 ) -> DataFrame:
     """Per tile and linked site, its number of `links` there and a site that it is `joined_to`."""
-    chord = 2 * EARTH_RADIUS_KM * math.sin(radius_km / (2 * EARTH_RADIUS_KM))
 
     def link(homes: pd.DataFrame, visitors: pd.DataFrame) -> pd.DataFrame:
         if homes.empty or visitors.empty:
@@ -88,16 +95,9 @@ def _links_by_tile(
         codes, names = pd.factorize(np.concatenate([homes["location"], visitors["location"]]))
         home_codes, visitor_codes = np.split(codes, [len(homes)])
         calendar = np.unique(np.concatenate([*homes["days"], *visitors["days"]]))
-        levels = np.full((len(visitors), len(calendar)), np.nan)
-        for row, visitor in zip(levels, visitors.itertuples(), strict=True):
-            row[np.searchsorted(calendar, visitor.days)] = visitor.levels
-        points = visitors[list(AXES)].to_numpy()
-
-        linked = np.zeros((len(homes), len(visitors)), dtype=bool)
-        for row, code, home in zip(linked, home_codes, homes.itertuples(), strict=True):
-            near = (np.linalg.norm(points - (home.x, home.y, home.z), axis=1) <= chord) & (visitor_codes != code)
-            theirs = levels[np.ix_(near, np.searchsorted(calendar, home.days))]
-            row[near] = pearson(home.levels, theirs, min_days).round(6) >= min_correlation
+        _, correlation = pearson(_on_calendar(homes, calendar), _on_calendar(visitors, calendar), min_days)
+        near = points_within_km(homes[list(AXES)].to_numpy(), visitors[list(AXES)].to_numpy(), radius_km)
+        linked = near & (correlation.round(6) >= min_correlation) & np.not_equal.outer(home_codes, visitor_codes)
 
         from_home, to_visitor = np.nonzero(linked)
         a, b = home_codes[from_home], visitor_codes[to_visitor]

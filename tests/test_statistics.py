@@ -9,6 +9,7 @@ import pytest
 
 from hazemill.models import covariance, network_index, trends, weather_effects
 from hazemill.operators import anomalies
+from hazemill.operators.correlation import pearson
 from hazemill.plans import inputs
 from hazemill.plans.alerts import jobs as alerts
 from hazemill.plans.learning import jobs as learning
@@ -94,6 +95,16 @@ def test_a_constant_pollutant_leaves_no_components(spark):
     assert covariance.principal_components(hourly_frame(spark, {"A": series})).isEmpty()
 
 
+def test_correlations_of_nearly_constant_series():
+    wave = np.sin(np.arange(50.0))
+    with_spike, holed = np.append(wave[:-1], 1e15), np.append(-wave[:-1], np.nan)
+    others = np.array([1e9 + wave, np.full(50, 0.1), holed, np.full(50, np.nan)])
+    shared, correlation = pearson(np.array([wave, with_spike]), others, min_shared=2)
+    assert shared[0].tolist() == [50, 50, 49, 0]
+    np.testing.assert_allclose(correlation[0], [1, np.nan, -1, np.nan], rtol=1e-9)
+    assert correlation[1, 2] == pytest.approx(-1)
+
+
 def test_weather_regression(spark, source):
     staged = stated("stage_readings", source).select(["measurementid", "no2"]).to_pandas()
     rows = stated("weather_enrichment", source).to_pandas().merge(staged)

@@ -64,18 +64,18 @@ def nearest_sites(placed: DataFrame, count: int = 3, radius_km: float = 25.0) ->
         return rows.withColumn("neighbour_rank", rank).where(F.col("neighbour_rank") <= number)
 
     finest = max(0, math.floor(math.log2(radius_km / _SMALLEST_RADIUS_KM)))
-    radius = radius_km / F.pow(F.lit(2.0), "zoom")
-    at_every_zoom = first(sites, wanted, "point", "location").select(
-        "location", "point", F.explode(F.sequence(F.lit(0), F.lit(finest))).alias("zoom")
-    )
+    radii = F.posexplode(F.lit([radius_km / 2**zoom for zoom in range(finest + 1)])).alias("zoom", "radius")
+    at_every_zoom = first(sites, wanted, "point", "location").select("location", "point", radii)
+    radius = F.col("radius")
 
     # A cube of half the radius lies wholly within the radius of each of its points.
     cubes = at_every_zoom.withColumn("cube", grid_cell("point", radius / 2))
     full_cubes = checkpoint(cubes.groupBy("zoom", "cube").count().where(F.col("count") >= wanted))
     searches = (
         cubes.join(full_cubes, ["zoom", "cube"], "left")
+        .where(F.col("count").isNotNull() | (F.col("zoom") == 0))
         .groupBy("point")
-        .agg(F.max(F.when(F.col("count").isNotNull(), F.col("zoom")).otherwise(0)).alias("zoom"))
+        .agg(F.max("zoom").alias("zoom"), F.min(radius).alias("radius"))
         .withColumn("cell", F.explode(cells_in_reach("point", radius)))
     )
     candidates = at_every_zoom.select(

@@ -45,7 +45,11 @@ def median_slope(days: np.ndarray, values: np.ndarray, days_in_memory: int = DAY
 
 
 def site_trends(daily: DataFrame, min_days: int = 10) -> DataFrame:
-    """The yearly rise of each pollutant at each site. Slopes exist only inside a task, never as rows."""
+    """The yearly rise of each pollutant at each site.
+
+    A series is gathered with one value per day, however large its site. Its slopes exist
+    only inside a task, never as rows.
+    """
 
     @F.pandas_udf("double")
     def slope_per_day(days: pd.Series, values: pd.Series) -> pd.Series:

@@ -29,6 +29,7 @@ def _cell_links(polluted: DataFrame, radius_km: float) -> DataFrame:
     boxes = polluted.groupBy(F.col("cell").alias("other_cell")).agg(
         *[F.array(F.min(f"point.{axis}"), F.max(f"point.{axis}")).alias(axis) for axis in AXES]
     )
+    # The radius is under two cube sides, so a partner is at most two cubes away along each axis.
     around = polluted.select("cell").distinct()
     for axis in AXES:
         around = around.withColumn(axis, F.explode(F.sequence(F.col("cell")[axis] - 2, F.col("cell")[axis] + 2)))

@@ -43,8 +43,8 @@ def _span_report(spans: Column, certain_kinds: Iterable[str]) -> list[Column]:
         return F.filter(spans, lambda span: span["kind"].isin(*kinds))
 
     def listed(chosen: Column) -> Column:
-        written = F.transform(chosen, lambda span: F.format_string("%s:%s:%s", span["kind"], span["start"], span["end"]))
-        return F.array_join(written, ",")
+        parts = F.transform(chosen, lambda span: F.format_string("%s:%s:%s", span["kind"], span["start"], span["end"]))
+        return F.array_join(parts, ",")
 
     counts = [F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in certain_kinds]
     return [*counts, F.sha2(listed(of_kinds(*certain_kinds)), 256).alias("base_sha256"), listed(spans).alias("spans")]

@@ -190,7 +190,8 @@ def fuse_evidence(evidence: DataFrame, languages: tuple[str, ...]) -> DataFrame:
     for level in ("suffix", "domain", "host"):
         prior = _smoothed(f"{level}_votes", prior)
     # By Bayes' rule, P(tag | language) is proportional to P(language | tag) / P(language).
-    tag = F.zip_with(_smoothed("declared_votes", hinted(F.col("declared"))), overall, lambda given, share: given / share)
+    given_tag = _smoothed("declared_votes", hinted(F.col("declared")))
+    tag = F.zip_with(given_tag, overall, lambda given, share: given / share)
     surroundings = F.zip_with(prior, tag, lambda share, likelihood: F.log(share * likelihood))
     posterior = let(F.zip_with(logs, surroundings, lambda text, other: text + other), _softmax)
     return joined.withColumn("posterior", posterior).select(

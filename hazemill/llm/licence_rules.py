@@ -34,7 +34,7 @@ SENTENCES = {
     "mit_condition": "the above copyright notice and this permission notice (?:.{0,40} )?shall be included",
     "as_is": "(?:software|work) is provided (?:by .{0,120} )?as is|distributed on an as is basis",
     "isc_name": _named("isc"),
-    "isc_grant": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee",
+    "isc_grant": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without",
     "boost_name": "boost software license|bsl 1 0",
     "boost_grant": "permission is hereby granted free of charge to any person or organization obtaining a copy",
     "zlib_name": _named("zlib"),

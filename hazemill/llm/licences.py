@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hazemill.llm.licence_rules import FALLBACK_RULE, KEYWORDS, LEGAL_WORDING, RULES, SENTENCES
 from hazemill.llm.spans import let
-from hazemill.llm.tables import whole_text
+from hazemill.llm.tables import ids_and_texts
 from hazemill.operators.frames import with_computed_once
 
 # A sentence ends at a stop before white space, unless that closes an abbreviation, or at a line
@@ -75,7 +75,7 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     def is_unknown(found: Column) -> Column:
         return (F.size(found["identifiers"]) == 0) & found["sentence"].rlike(rf"\b(?:{LEGAL_WORDING})\b")
 
-    read = with_computed_once(docs.select("doc_id", whole_text().alias("text")), "found", _legal_sentences(F.col("text")))
+    read = with_computed_once(ids_and_texts(docs), "found", _legal_sentences(F.col("text")))
     identifiers = F.flatten("found.identifiers")
     return read.select(
         "doc_id",

@@ -271,7 +271,8 @@ def _verified(candidates: DataFrame, docs: DataFrame, repetition: Repetition) ->
 
     def compute(batch: pa.RecordBatch) -> dict:
         flat, offsets = batch["candidates"].flatten(), batch["candidates"].offsets.to_numpy()
-        rows = list(zip(*[flat.field(name).to_pylist() for name in fields], fingerprints_by_text(flat.field("excerpt"))))
+        excerpts = fingerprints_by_text(flat.field("excerpt"))
+        rows = list(zip(*[flat.field(name).to_pylist() for name in fields], excerpts))
         results = [
             _verify_document(words, rows[first:stop], repetition)
             for words, (first, stop) in zip(fingerprints_by_text(batch["text"]), pairwise(offsets - offsets[0]))
@@ -301,8 +302,8 @@ def _exact_repeats(verified: DataFrame, shortest: int) -> DataFrame:
     repeats = look_up(stretches, firsts, ["fingerprint"]).where(F.col("doc_id") > F.col("first.doc_id"))
     run = F.col("start") - F.row_number().over(Window.partitionBy("doc_id").orderBy("start"))
     runs = repeats.withColumns({"run": run, "source_id": F.col("first.doc_id")})
-    extents = F.min("start"), F.max("start") + shortest, "source_id", F.min("first.start"), F.max("first.start") + shortest
-    passage = F.struct(*extents, F.lit(1.0)).cast(_PASSAGE).alias("passage")
+    ours, theirs = ((F.min(start), F.max(start) + shortest) for start in ("start", "first.start"))
+    passage = F.struct(*ours, "source_id", *theirs, F.lit(1.0)).cast(_PASSAGE).alias("passage")
     return runs.groupBy("doc_id", "text_hash", "source_id", "run").agg(passage).drop("source_id", "run")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazemill.llm.spans import blank_spans, cut, find_spans, fixed_width, let, matches_of, replace_spans
-from hazemill.llm.tables import look_up, store, whole_text
+from hazemill.llm.tables import ids_and_texts, look_up, store
 from hazemill.operators.frames import with_computed_once
 from hazemill.operators.skew import fits_broadcast
 from hazemill.session import local_frame
@@ -94,7 +94,7 @@ def _terms(text: Column) -> Column:
 
 def _with_entities(docs: DataFrame) -> DataFrame:
     """Each row's `text`, its `entities`, and the `prose` that is left with those blanked out."""
-    found = with_computed_once(docs.select("doc_id", whole_text().alias("text")), "entities", entity_spans(F.col("text")))
+    found = with_computed_once(ids_and_texts(docs), "entities", entity_spans(F.col("text")))
     return found.withColumn("prose", blank_spans(F.col("text"), F.col("entities")))
 
 
@@ -119,12 +119,12 @@ def _mentions(found: DataFrame, context_chars: int) -> DataFrame:
 
 def _postings(found: DataFrame) -> DataFrame:
     """One row per document and distinct `term`, with a hash of the text."""
-    hashed = found.select(F.xxhash64("text").alias("text_hash"), "prose")
-    return hashed.select("text_hash", F.explode(_terms(F.col("prose"))).alias(TERM))
+    hashed = found.select("doc_id", F.xxhash64("text").alias("text_hash"), "prose")
+    return hashed.select("doc_id", "text_hash", F.explode(_terms(F.col("prose"))).alias(TERM))
 
 
 def disclosing_terms(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
-    """Each `term` that discloses an entity, with the greatest share of an entity's information that it gives as `risk`."""
+    """Each `term` that discloses an entity, and as `risk` the greatest share of one's information that it gives."""
     found = _with_entities(docs)
     mentions = store(_mentions(found, disclosure.context_chars), "mentions")
     entities = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"))
@@ -186,6 +186,7 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFram
 
     with_terms = F.sort_array(F.concat("entities", let(F.map_from_entries("needed"), term_spans)))
     spanned = with_computed_once(joined, "spans", F.when(F.isnull("needed"), F.col("entities")).otherwise(with_terms))
-    located = F.transform("spans", lambda span: F.struct(*[span[name].alias(name) for name in ("kind", "start", "end")]))
+    reported = ("kind", "start", "end")
+    located = F.transform("spans", lambda span: F.struct(*[span[name].alias(name) for name in reported]))
     text = replace_spans(F.col("text"), F.col("spans"), stand_in)
     return spanned.select("doc_id", located.alias("spans"), text.alias("text"))

@@ -98,7 +98,11 @@ def _rewrite(text: Column, spans: Column, filling: Callable[[Column, Column], Co
 
 def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], Column]) -> Column:
     """Replace spans that are sorted by their start. Spans that overlap take the replacement of the first."""
-    return _rewrite(text, spans, lambda span, reached: F.when(span["start"] >= reached, replacement(span)).otherwise(""))
+
+    def filling(span: Column, reached: Column) -> Column:
+        return F.when(span["start"] >= reached, replacement(span)).otherwise("")
+
+    return _rewrite(text, spans, filling)
 
 
 def blank_spans(text: Column, spans: Column) -> Column:

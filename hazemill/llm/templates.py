@@ -34,8 +34,8 @@ class Recurrence:
 
 
 def _hosted(pages: DataFrame) -> DataFrame:
-    url = F.col("url").cast("string")
-    return pages.select(F.col("page_id").cast("long"), url, host_of(url).alias("host"), whole_text("html").alias("html"))
+    page_id, url = F.col("page_id").cast("long"), F.col("url").cast("string")
+    return pages.select(page_id, url, host_of(url).alias("host"), whole_text("html").alias("html"))
 
 
 def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:

@@ -71,7 +71,8 @@ def test_repetitive_short_and_odd_items(spark, block_bytes):
     items = [*[(number, babble(chance.randint(6, 40))) for number in range(14)], (3, "a " * 40), (20, "Two-WORDS")]
     items += [(21, None), (22, "..."), (23, "two words")]
     texts = dict(enumerate([*ODD_TEXTS, *[babble(chance.randint(0, 90)) for _ in range(60)]]))
-    overlap = decontamination.benchmark_overlap(documents(spark, texts), benchmark(spark, items), block_bytes=block_bytes)
+    docs = documents(spark, texts)
+    overlap = decontamination.benchmark_overlap(docs, benchmark(spark, items), block_bytes=block_bytes)
     assert {doc_id: row[1:4] for doc_id, row in by_id(overlap).items()} == search_plainly(texts, items)
 
 

@@ -37,7 +37,7 @@ NOTICES = ONE_LINERS | {
     "// SPDX-License-Identifier: BSD-3-Clause": ["BSD-3-Clause"],
     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": ["MPL-2.0"],
     "Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported": ["CC-BY-NC-SA-3.0"],
-    "Text: CC BY-SA. Code: released under the GPL. Fonts: MIT License. Icons: MIT licensed.": ["CC-BY-SA", "GPL", "MIT"],
+    "Text: CC BY-SA. Code: released under the GPL. Font: MIT License. Art: MIT licensed.": ["CC-BY-SA", "GPL", "MIT"],
     "Er kam mit dem Zug. The Apache live in the Southwest. MIT is a university.": [],
 }
 

@@ -55,7 +55,8 @@ def test_the_job_equals_plain_patterns(spark, medium):
 
 def test_adjacent_overlapping_and_failing_matches(spark):
     chance = random.Random(1)
-    parts = ["a@b.c", "_x", "@", ".", "-", " ", "+1", "25", "256", "0" * 12, "1.2.3", "4111 1111 1111 1111", "😀", "(", "\n"]
+    parts = ["a@b.c", "_x", "@", ".", "-", " ", "+1", "25", "256", "0" * 12, "1.2.3", "😀", "(", "\n"]
+    parts.append("4111 1111 1111 1111")
     texts = [*ODD_TEXTS, *["".join(chance.choices(parts, k=25)) for _ in range(400)]]
     rows = by_id(personal_data.sanitise(documents(spark, texts)))
     for number, text in enumerate(texts):

@@ -62,9 +62,9 @@ def test_only_a_hosts_own_recurring_subtrees_go(spark, like_a_cluster, monkeypat
         markup = f"<article><p>{'<p>'.join([story, *quote])}<p>Follow us</article>"
         pages[f"https://blog.example/{number}", markup] = "\n\n".join([story, *quote])
     pages |= {(f"https://mirror.example/{number}", "<p>One story</p>"): "One story" for number in range(9)}
-    pages |= {("https://other.example", "<p>Welcome</p>"): "Welcome", (None, "<p>Welcome</p>"): "Welcome", ("?", None): ""}
+    pages |= {(url, "<p>Welcome</p>"): "Welcome" for url in ("https://other.example", None)} | {("?", None): ""}
     rows = by_id(templates.extract_main_text(web_pages(spark, pages)), "page_id")
-    assert [rows[number][1:] for number in range(len(pages))] == [(url, text, len(text)) for (url, _), text in pages.items()]
+    assert rows == {number: (number, url, text, len(text)) for number, ((url, _), text) in enumerate(pages.items())}
 
 
 def test_the_job_returns_each_article(spark, medium):

@@ -16,7 +16,7 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule or come from a rejected source. Repeated rows stay or go together."""
+    """Drop the documents that break a quality rule or come from a rejected source. Repeats share one fate."""
     docs = docs.select(*DOCUMENT_COLUMNS)
     return without_ids(docs, quality.judge_documents(docs).where(~F.col("kept")))
 
@@ -33,7 +33,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row, with its secrets replaced by a mark and `n_chars` counted again."""
-    return credentials.redact_secrets(docs.select(*DOCUMENT_COLUMNS)).withColumn("n_chars", F.length("text").cast("long"))
+    redacted = credentials.redact_secrets(docs.select(*DOCUMENT_COLUMNS))
+    return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

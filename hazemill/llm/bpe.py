@@ -1,13 +1,12 @@
 """Encoding documents to byte-pair tokens and decoding them again. Neither needs a shuffle.
 
-A task cuts its texts into words, sends each distinct word through the streaming transducer, and
-gathers the results with Arrow. The vocabulary's own normaliser and splitter prepare the words,
-because their Unicode tables are part of what the vocabulary means.
+A task splits its texts into pieces, streams the distinct ones through the transducer side by side,
+and gathers each text's tokens with Arrow.
 """
 
 import json
-from collections.abc import Iterator
-from itertools import chain, pairwise
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,24 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hazemill.llm.batches import WHITE_SPACE, map_slices, utf8
+from hazemill.llm.batches import bounds_of, map_slices, utf8
+from hazemill.llm.pieces import BYTE_OF_LETTER, Splitter
 from hazemill.llm.tables import ids_and_texts
 from hazemill.llm.transducer import MergeTransducer, TextAssembler
 
-# A vocabulary goes to every executor; the largest published ones are a third of this.
+# A vocabulary goes to every executor, so its size is bounded.
 MAX_VOCABULARY_BYTES = 100 << 20
-SLICE_BYTES = 8 << 20
-REMEMBERED_PIECES = 1 << 18
+SLICE_BYTES = 6 << 20
 TOKENS_PER_STEP = 1 << 14
 
-# Byte-level vocabularies spell these bytes as themselves, and the others as U+0100 onwards.
-_PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
-_BYTE_OF_LETTER = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {
-    chr(0x100 + index): byte for index, byte in enumerate(sorted(set(range(256)) - set(_PRINTABLE_BYTES)))
-}
-
-# A vocabulary must split these words alike whether it gets them together or one by one.
-_PROBE_WORDS = ("It's", " 12", " o'clock.", "\n\nGo", "\t on!", "\r\n", "")
+# This byte occurs in no UTF-8 text, so it tells an added token's name from a piece that looks like it.
+_ADDED = b"\xff"
 
 
 class Vocabulary:
@@ -52,20 +45,18 @@ class Vocabulary:
 
         ids, self._word_end = model["vocab"], model.get("end_of_word_suffix") or ""
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        self.transducer = MergeTransducer([(ids[left], ids[right], ids[left + right]) for left, right in pairs])
-        self._inner_ids = {letter: ids[letter] for letter in _BYTE_OF_LETTER}
-        self._last_ids = {letter: ids[letter + self._word_end] for letter in _BYTE_OF_LETTER}
         self._added_ids = {token["content"]: token["id"] for token in added}
         self._added = regex.compile(r"(\L<names>)" if added else "(?!)", names=self._added_ids, ignore_unused=True)
-        self._remembered: dict[str, tuple[int, ...]] = {}
-
-        preparation = Tokenizer.from_file(str(path))
-        self._normaliser, self._splitter = preparation.normalizer, preparation.pre_tokenizer
-        if self._pieces("".join(_PROBE_WORDS)) != [piece for word in _PROBE_WORDS for piece in self._pieces(word)]:
-            raise ValueError(f"{path} joins words across white space")
-
         names = {token_id: name for name, token_id in (ids | self._added_ids).items()}
         by_id = [names.get(token_id) for token_id in range(max(names) + 1)]
+
+        merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
+        self.transducer = MergeTransducer(merges, len(by_id))
+        self._splitter = Splitter(settings, Tokenizer.from_file(str(path)))
+        letters = sorted(BYTE_OF_LETTER, key=BYTE_OF_LETTER.get)
+        self._inner_ids = np.array([ids[letter] for letter in letters], np.int32)
+        self._last_ids = np.array([ids[letter + self._word_end] for letter in letters], np.int32)
+
         self._has_decoder = settings["decoder"] is not None
         self._spellings = pa.array([name and f" {name}".encode() for name in by_id], pa.large_binary())
         self._contents = pa.array([name and self._content(name) for name in by_id], pa.large_binary())
@@ -74,32 +65,36 @@ class Vocabulary:
         if name in self._added_ids:
             return name.encode()
         letters = name.removesuffix(self._word_end)
-        return bytes(map(_BYTE_OF_LETTER.__getitem__, letters)) + b" " * (letters != name)
-
-    def _pieces(self, text: str) -> list[str]:
-        if self._normaliser is not None:
-            text = self._normaliser.normalize_str(text)
-        return [piece for piece, _ in self._splitter.pre_tokenize_str(text)]
-
-    def _piece_ids(self, piece: str) -> tuple[int, ...]:
-        symbols = chain(map(self._inner_ids.__getitem__, piece[:-1]), [self._last_ids[piece[-1]]])
-        ids = tuple(self.transducer.tokens(symbols))
-        if len(self._remembered) == REMEMBERED_PIECES:
-            self._remembered.clear()
-        if len(piece) < self.transducer.window:
-            self._remembered[piece] = ids
-        return ids
-
-    def encode(self, text: str) -> list[int]:
-        """The ids of a text. The name of an added token stands for that token; none is added."""
-        ids = []
-        for part in self._added.split(text):
+        return bytes(map(BYTE_OF_LETTER.__getitem__, letters)) + b" " * (letters != name)
+
+    def _pieces(self, text: str) -> Iterator[list[str | bytes]]:
+        for part in self._added.splititer(text):
             if part in self._added_ids:
-                ids.append(self._added_ids[part])
-                continue
-            for piece in self._pieces(part):
-                ids += self._remembered.get(piece) or self._piece_ids(piece)
-        return ids
+                yield [_ADDED + part.encode()]
+            else:
+                yield from self._splitter.pieces(part)
+
+    def _tokens_by_piece(self, pieces: pa.Array) -> pa.ListArray:
+        data, offsets = utf8(pieces)
+        starts, ends = offsets[:-1], offsets[1:].copy()
+        symbols = self._inner_ids[data]
+        symbols[ends - 1] = self._last_ids[data[ends - 1]]
+        for piece in np.flatnonzero(data[starts] == _ADDED[0]):
+            symbols[starts[piece]], ends[piece] = self._added_ids[pieces[piece].as_py()[1:].decode()], starts[piece] + 1
+        owners, tokens = np.hstack([np.empty((2, 0), np.int64), *self.transducer.steps(symbols, starts, ends)])
+        in_order = tokens[np.argsort(owners, kind="stable")].astype(np.int32)
+        return pa.ListArray.from_arrays(bounds_of(np.bincount(owners)), in_order)
+
+    def encode(self, texts: Iterable[str]) -> pa.ListArray:
+        """The ids of each text. The name of an added token stands for that token; none is added."""
+        parts, counts = [pa.array([], pa.binary())], []
+        for text in texts:
+            own = [pa.array(pieces, pa.binary()) for pieces in self._pieces(text)]
+            parts += own
+            counts.append(sum(map(len, own)))
+        pieces = pa.concat_arrays(parts).dictionary_encode()
+        by_piece = self._tokens_by_piece(pieces.dictionary).take(pieces.indices)
+        return pa.ListArray.from_arrays(by_piece.offsets.take(bounds_of(counts)), by_piece.values)
 
     def decode(self, ids: np.ndarray, readable: bool = False) -> Iterator[str]:
         """The text of `ids`, part by part. Unknown ids are skipped.
@@ -119,24 +114,6 @@ class Vocabulary:
         yield assembler.finish()
 
 
-def _encode_all(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
-    """Texts are cut where white space follows a printable ASCII character, which no token spans."""
-    data, offsets = utf8(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = np.isin(data[1:], list(WHITE_SPACE), kind="sort") & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-    words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
-
-    ids, ends = [], [0]
-    for word in words.dictionary.to_numpy(zero_copy_only=False):
-        ids += vocabulary.encode(word)
-        ends.append(len(ids))
-    by_word = pa.ListArray.from_arrays(ends, pa.array(ids, pa.int32())).take(words.indices)
-    return pa.ListArray.from_arrays(by_word.offsets.take(np.searchsorted(cuts, offsets)), by_word.values)
-
-
 def _decode_all(ids: pa.ListArray, vocabulary: Vocabulary, readable: bool) -> list[str]:
     flat = ids.flatten().fill_null(-1).to_numpy()
     ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy())
@@ -150,7 +127,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, decoded: bool = False) -> Da
     """
 
     def compute(batch: pa.RecordBatch) -> dict:
-        columns = {"doc_id": batch["doc_id"], "ids": _encode_all(batch["text"], vocabulary)}
+        columns = {"doc_id": batch["doc_id"], "ids": vocabulary.encode(batch["text"].to_pylist())}
         if decoded:
             columns["decoded"] = _decode_all(columns["ids"], vocabulary, readable=False)
         return columns

@@ -1,60 +1,85 @@
 """Byte-pair encoding as a left-to-right transducer (Berglund and van der Merwe, 2023), and its inverse."""
 
 import codecs
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice, pairwise, repeat
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+
+from hazemill.llm.batches import members_of
+
+# A window is this many lookaheads long, so that little of it has to be read again.
+LOOKAHEADS_PER_WINDOW = 16
 
 
 class MergeTransducer:
-    """Turns a stream of symbols into tokens while holding at most `window` symbols.
+    """Turns streams of symbols into tokens, while holding at most `window` symbols of each.
 
     Text that has not been read yet can change earlier tokens only through a chain of merges of
     rising rank, each of which takes in one more token to the left. `lookahead` is the length of
     the longest such chain, so a token that ends that far before the end of the window is final.
     """
 
-    def __init__(self, merges: Sequence[tuple[int, int, int]]):
-        """`merges` are (left, right, merged) token ids, best first; each token is made before it is used."""
-        self._ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
-        self._merged = [merged for _, _, merged in merges]
-        self._lengths: dict[int, int] = {}
-        reach: dict[int, int] = defaultdict(int)
+    def __init__(self, merges: Sequence[tuple[int, int, int]], n_ids: int, lookaheads: int = LOOKAHEADS_PER_WINDOW):
+        """`merges` are (left, right, merged) ids below `n_ids`, best first; each token is made before it is used."""
+        lengths, reach, used = [1] * n_ids, [0] * n_ids, set()
         for left, right, merged in merges:
-            if merged in self._lengths:
+            if merged in used:
                 raise ValueError(f"token {merged} is made after it is first used, so no lookahead is sufficient")
-            self._lengths[merged] = self._lengths.setdefault(left, 1) + self._lengths.setdefault(right, 1)
-            reach[left] = reach[merged] = max(reach[left], reach[right] + self._lengths[left])
-        self.lookahead = max(reach.values(), default=0)
-        self.window = 2 * self.lookahead + max(self._lengths.values(), default=1)
-
-    def tokens(self, symbols: Iterable[int]) -> Iterator[int]:
-        """The tokens of `symbols`, each given out as soon as its window shows it to be final."""
-        symbols = iter(symbols)
-        held = list(islice(symbols, self.window))
-        while len(held) == self.window:
-            settled = 0
-            for token in self._merge(held.copy()):
-                if settled + self._lengths.get(token, 1) > self.window - self.lookahead:
-                    break
-                settled += self._lengths.get(token, 1)
-                yield token
-            held = [*held[settled:], *islice(symbols, settled)]
-        yield from self._merge(held)
-
-    def _merge(self, tokens: list[int]) -> list[int]:
-        """Apply the best merge, leftmost first, until none applies."""
-        rank_of, never = self._ranks.get, len(self._merged)
-        ranks = list(map(rank_of, pairwise(tokens), repeat(never)))
-        while ranks and (best := min(ranks)) < never:
-            at = ranks.index(best)
-            del ranks[at], tokens[at]
-            tokens[at] = token = self._merged[best]
-            if at:
-                ranks[at - 1] = rank_of((tokens[at - 1], token), never)
-            if at < len(ranks):
-                ranks[at] = rank_of((token, tokens[at + 1]), never)
-        return tokens
+            used |= {left, right, merged}
+            lengths[merged] = lengths[left] + lengths[right]
+            reach[left] = reach[merged] = max(reach[left], reach[right] + lengths[left])
+        self.lookahead = max(reach)
+        self.window = lookaheads * self.lookahead + max(lengths)
+        lefts, rights, self._merged = np.array(merges, np.int64).reshape(-1, 3).T
+        self._pairs, self._lengths = pd.Index(lefts << 32 | rights), np.array(lengths)
+
+    def steps(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
+        """Read the streams `symbols[start:end]` side by side, a window of each at a time.
+
+        A step gives the tokens that have become final, in order, below a row with the number of their stream.
+        """
+        positions = starts.copy()
+        while len(reading := np.flatnonzero(positions < ends)):
+            unread = ends[reading] - positions[reading]
+            owners, offsets = members_of(np.minimum(unread, self.window))
+            tokens, places = self._merge(symbols[positions[reading][owners] + offsets], offsets == 0)
+            owners, token_ends = owners[places], offsets[places] + self._lengths[tokens]
+            final = (unread[owners] <= self.window) | (token_ends <= self.window - self.lookahead)
+            np.add.at(positions, reading[owners[final]], self._lengths[tokens[final]])
+            yield np.array([reading[owners[final]], tokens[final]])
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair's merge, or the greatest 32-bit number if it has none."""
+        return self._pairs.get_indexer(left.astype(np.int64) << 32 | right).astype(np.uint32)
+
+    def _merge(self, symbols: np.ndarray, opens_window: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of windows that lie end to end, and the place of each one's first symbol.
+
+        Every pass applies each window's best merge. A rank belongs to a token and the one before it.
+        """
+        never, token_at = np.iinfo(np.uint32).max, symbols.astype(np.int32)
+        places = np.arange(len(symbols))
+        ranks = np.where(opens_window, never, self._ranks(np.roll(symbols, 1), symbols))
+        while len(places):
+            firsts = np.flatnonzero(opens_window)
+            best = np.repeat(np.minimum.reduceat(ranks, firsts), np.diff(firsts, append=len(places)))
+            remaining = best != never
+            rights = np.flatnonzero((ranks == best) & remaining)
+            # Where merges overlap, as in a run of one letter, every other one applies, from the left.
+            run_starts = np.maximum.accumulate(np.where(np.diff(rights, prepend=-1) > 1, rights, 0))
+            rights = rights[(rights - run_starts) % 2 == 0]
+            token_at[places[rights - 1]], token_at[places[rights]] = self._merged[ranks[rights]], -1
+
+            stale = np.zeros(len(places) + 1, bool)
+            stale[rights - 1] = stale[rights + 1] = True
+            remaining[rights] = False
+            kept = np.flatnonzero(remaining)
+            places, ranks, opens_window = places[kept], ranks[kept], opens_window[kept]
+            stale = np.flatnonzero(stale[kept] & ~opens_window)
+            ranks[stale] = self._ranks(token_at[places[stale - 1]], token_at[places[stale]])
+        places = np.flatnonzero(token_at >= 0)
+        return token_at[places], places
 
 
 class TextAssembler:

@@ -3,7 +3,6 @@
 import hashlib
 import os
 import random
-from itertools import count, islice
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +23,9 @@ TEXTS = [
     "a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|> <|endoftext| >  <|endoftext|>  </w>",
     "".join(random.Random(1).choices("etaoinshr", k=6000)),
     "".join(map(chr, random.Random(2).choices([*range(0xD800), *range(0x1F000, 0x1FB00), *[32] * 9000], k=3000))),
-    "!" * 2001 + "ha" * 900,
+    "".join(map(chr, random.Random(3).choices([*range(0x530), *range(0x2000, 0x2070), *[32] * 300], k=30_000))),
+    "!" * 5001 + "ha" * 2900,
+    "Some  words.\n\n" * 12_000,
 ]
 
 
@@ -32,6 +33,11 @@ def vocabulary_file(name: str) -> Path:
     return Path(os.environ["TOKENIZER_DIR"]) / name
 
 
+def steps_of(transducer, symbols):
+    steps = transducer.steps(np.array(symbols), np.array([0]), np.array([len(symbols)]))
+    return (tokens.tolist() for _, tokens in steps)
+
+
 def merge_rule_by_rule(merges, tokens):
     for left, right, merged in merges:
         result = []
@@ -78,7 +84,7 @@ def test_any_ids_decode_as_in_the_library():
 
 def test_readable_decoding_skips_null_and_unknown_ids(spark):
     vocabulary = jobs.load_vocabulary()
-    rows = [(0, [-5, None, *vocabulary.encode("Grüße, World"), 10**6]), (1, None), (2, [])]
+    rows = [(0, [-5, None, *vocabulary.encode(["Grüße, World"])[0].as_py(), 10**6]), (1, None), (2, [])]
     tokens = local_frame(spark, rows, {"doc_id": "bigint", "ids": "array<bigint>"})
     assert dict(bpe.decode(tokens, vocabulary, readable=True).collect()) == {0: "grüße , world ", 1: "", 2: ""}
 
@@ -91,24 +97,26 @@ def test_the_lookahead_is_sufficient_for_any_merge_list(seed):
         merged.setdefault((chance.randrange(len(merged) + 2), chance.randrange(len(merged) + 2)), len(merged) + 2)
     merges = [(*pair, token) for pair, token in merged.items()]
     symbols = chance.choices([0, 1], k=400)
-    assert list(MergeTransducer(merges).tokens(symbols)) == merge_rule_by_rule(merges, symbols)
+    tightest = MergeTransducer(merges, n_ids=16, lookaheads=1)
+    assert sum(steps_of(tightest, symbols), []) == merge_rule_by_rule(merges, symbols)
 
 
 def test_a_chain_of_merges_needs_its_whole_length():
-    transducer = MergeTransducer([(left, left + 1, 100 + left) for left in reversed(range(20))])
+    transducer = MergeTransducer([(left, left + 1, 100 + left) for left in reversed(range(20))], n_ids=120)
     assert transducer.lookahead == 20
-    assert next(transducer.tokens(range(20))) != next(transducer.tokens(range(21)))
+    assert next(steps_of(transducer, range(20)))[0] != next(steps_of(transducer, range(21)))[0]
 
 
 def test_tokens_come_before_an_endless_input_ends():
-    transducer, positions = MergeTransducer([(0, 1, 2), (2, 2, 3)]), count()
-    assert list(islice(transducer.tokens(position % 2 for position in positions), 1000)) == [3] * 1000
-    assert next(positions) <= 4000 + transducer.window
+    transducer = MergeTransducer([(0, 0, 1), (1, 1, 2)], n_ids=3)
+    endless = np.broadcast_to(0, 10**15)
+    _, tokens = next(transducer.steps(endless, np.array([0]), np.array([len(endless)])))
+    assert tokens.tolist() == [2] * ((transducer.window - transducer.lookahead) // 4)
 
 
 def test_a_merge_list_out_of_order_is_refused():
     with pytest.raises(ValueError, match="lookahead"):
-        MergeTransducer([(2, 0, 3), (0, 1, 2)])
+        MergeTransducer([(2, 0, 3), (0, 1, 2)], n_ids=4)
 
 
 @given(st.lists(st.binary(max_size=4) | st.just("😀".encode()[:2]) | st.just("😀".encode()[2:])))

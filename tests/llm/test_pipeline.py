@@ -41,7 +41,7 @@ def test_every_stage_works_on_what_the_last_one_kept(spark, source):
     expected = {1: CLEAN, 5: [*WITH_SECRET, "api_key=[SECRET]"], 6: FROM_SPAMMER}
     tokens, vocabulary = by_id(corpus_pipeline.run(spark, source)), load_vocabulary()
     assert tokens.keys() == expected.keys()
-    assert all(tokens[doc_id].ids == vocabulary.encode(" ".join(words)) for doc_id, words in expected.items())
+    assert [tokens[doc_id].ids for doc_id in expected] == vocabulary.encode(map(" ".join, expected.values())).tolist()
 
 
 def test_redaction_keeps_the_columns_and_counts_characters_again(spark, source):

@@ -63,9 +63,13 @@ def runs_of(flags: np.ndarray) -> np.ndarray:
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one. The shifts and factors are those of the SplitMix64 generator."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
+    mixed = values >> 30
+    mixed ^= values
+    mixed *= 0xBF58476D1CE4E5B9
+    mixed ^= mixed >> 27
+    mixed *= 0x94D049BB133111EB
+    mixed ^= mixed >> 31
+    return mixed
 
 
 def window_fingerprints(fingerprints: np.ndarray, width: int) -> np.ndarray:
@@ -101,7 +105,13 @@ class Words:
     def fingerprints(self) -> np.ndarray:
         """A 64-bit fingerprint of every word, which is read eight bytes at a time."""
         eight_bytes_at = np.ndarray(len(self._bytes) + 1, "<u8", self._bytes + bytes(8), strides=(1,))
-        word, index = members_of((self._lengths + 7) >> 3)
-        remaining = self._lengths[word] - 8 * index
-        chunks = eight_bytes_at[self._starts[word] + 8 * index] & _FIRST_BYTES[np.minimum(remaining, 8)]
-        return np.add.reduceat(mix(mix(chunks) + remaining.view(np.uint64)), np.flatnonzero(index == 0))
+
+        def mixed(starts: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+            chunks = eight_bytes_at[starts] & _FIRST_BYTES.take(remaining, mode="clip")
+            return mix(mix(chunks) + remaining.view(np.uint64))
+
+        fingerprints, longer = mixed(self._starts, self._lengths), np.flatnonzero(self._lengths > 8)
+        owner, index = members_of((self._lengths[longer] - 1) >> 3)
+        word, read = longer[owner], 8 * index + 8
+        np.add.at(fingerprints, word, mixed(self._starts[word] + read, self._lengths[word] - read))
+        return fingerprints

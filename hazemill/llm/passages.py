@@ -15,9 +15,11 @@ Positions count words from 0, and ends are exclusive.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -204,11 +206,7 @@ def _with_excerpts(candidates: DataFrame, docs: DataFrame) -> DataFrame:
 
 def _places_in(theirs: np.ndarray, ours: np.ndarray) -> np.ndarray:
     """Where each of our values first occurs among theirs, or -1."""
-    if not len(theirs):
-        return np.full(len(ours), -1)
-    order = np.argsort(theirs, kind="stable")
-    places = order.take(np.searchsorted(theirs[order], ours), mode="clip")
-    return np.where(theirs[places] == ours, places, -1)
+    return pc.index_in(pa.array(ours), pa.array(theirs)).fill_null(-1).to_numpy()
 
 
 def similar_stretches(ours: np.ndarray, theirs: np.ndarray, repetition: Repetition) -> Iterator[tuple]:
@@ -236,19 +234,38 @@ def similar_stretches(ours: np.ndarray, theirs: np.ndarray, repetition: Repetiti
             pending += [shared[widest + 1 :], shared[: widest + 1]]
 
 
-def _verify_document(words: np.ndarray, candidates: list[tuple], repetition: Repetition) -> tuple[list, np.ndarray]:
+class _Fingerprints(NamedTuple):
+    """A text's shingles, and its stretches of the shortest passage's length, by their first word."""
+
+    shingles: np.ndarray
+    stretches: np.ndarray
+
+
+def _fingerprints_by_text(texts: pa.Array, repetition: Repetition) -> list[_Fingerprints]:
+    words = Words(texts)
+    fingerprints, bounds = words.fingerprints(), words.bounds.tolist()
+
+    def windows(width: int) -> list[np.ndarray]:
+        joined = window_fingerprints(fingerprints, width)
+        return [joined[start : max(start, end - width + 1)] for start, end in pairwise(bounds)]
+
+    return list(map(_Fingerprints, windows(repetition.shingle_words), windows(repetition.min_words)))
+
+
+def _verify_document(text: _Fingerprints, candidates: list[tuple], repetition: Repetition) -> tuple[list, np.ndarray]:
     """A document's passages, and the start and fingerprint of each unanimous stretch that no source has verbatim."""
     size, shortest = repetition.shingle_words, repetition.min_words
-    shingles, stretches = window_fingerprints(words, size), window_fingerprints(words, shortest)
-    covered, unanimous, verbatim = np.zeros(len(words), bool), *np.zeros((2, len(stretches)), bool)
+    shingles, stretches = text
+    covered, unanimous, verbatim = np.zeros(len(shingles) + size - 1, bool), *np.zeros((2, len(stretches)), bool)
     passages = []
     for start, end, source_id, source_start, excerpt in sorted(candidates, key=lambda found: found[0] - found[1]):
         if source_id is None:
             unanimous[start : end - shortest + 1] = True
             continue
-        places = _places_in(window_fingerprints(excerpt, shortest), stretches[start : end - shortest + 1])
+        places = _places_in(excerpt.stretches, stretches[start : end - shortest + 1])
         verbatim[start : end - shortest + 1] |= places >= 0
-        near = similar_stretches(shingles[start : end - size + 1], window_fingerprints(excerpt, size), repetition)
+        all_verbatim = (places >= 0).all()
+        near = () if all_verbatim else similar_stretches(shingles[start : end - size + 1], excerpt.shingles, repetition)
         exact = (
             (first, stop + shortest - 1, places[first:stop].min(), places[first:stop].max() + shortest, 1.0)
             for first, stop in runs_of(places >= 0)
@@ -265,17 +282,13 @@ def _verify_document(words: np.ndarray, candidates: list[tuple], repetition: Rep
 def _verified(candidates: DataFrame, docs: DataFrame, repetition: Repetition) -> DataFrame:
     fields = ("start", "end", "source_id", "source_start")
 
-    def fingerprints_by_text(texts: pa.Array) -> list[np.ndarray]:
-        words = Words(texts)
-        return np.split(words.fingerprints(), words.bounds[1:-1])
-
     def compute(batch: pa.RecordBatch) -> dict:
         flat, offsets = batch["candidates"].flatten(), batch["candidates"].offsets.to_numpy()
-        excerpts = fingerprints_by_text(flat.field("excerpt"))
+        texts, excerpts = (_fingerprints_by_text(part, repetition) for part in (batch["text"], flat.field("excerpt")))
         rows = list(zip(*[flat.field(name).to_pylist() for name in fields], excerpts))
         results = [
-            _verify_document(words, rows[first:stop], repetition)
-            for words, (first, stop) in zip(fingerprints_by_text(batch["text"]), pairwise(offsets - offsets[0]))
+            _verify_document(text, rows[first:stop], repetition)
+            for text, (first, stop) in zip(texts, pairwise(offsets - offsets[0]))
         ]
         return {
             "doc_id": batch["doc_id"],

@@ -7,40 +7,43 @@ before its shuffle, and a balanced join, so no task ever gathers the neighbours
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazemill.llm.tables import look_up, store
+from hazemill.llm.tables import join_balanced, store
+from hazemill.operators.skew import fits_broadcast
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    """For each `node` with a lower neighbour, the `lowest`, and whether it has `several`."""
-    by_node = edges.groupBy(F.col("high").alias("node"))
-    lowest = by_node.agg(F.min("low").alias("lowest"), (F.min("low") < F.max("low")).alias("several"))
-    return store(lowest, "lowest_neighbours")
+def _with_lowest(edges: DataFrame, end: str, size: int) -> DataFrame:
+    """Add the `lowest` neighbour below each edge's `end`, if it has one. There are at most `size` edges."""
+    lowest = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
+    return join_balanced(edges, lowest, [end], "left", size)
 
 
-def _large_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, size: int) -> DataFrame:
     """Link each node's higher neighbours to the lowest node around it."""
-    around = look_up(edges, lowest.select(F.col("node").alias("low"), "lowest"), ["low"], "left")
-    return around.select("high", F.coalesce("lowest", "low").alias("low"), F.col("lowest").isNotNull().alias("moved"))
+    moved = F.col("lowest").isNotNull().alias("moved")
+    return _with_lowest(edges, "low", size).select("high", F.coalesce("lowest", "low").alias("low"), moved)
 
 
-def _small_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, size: int) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
-    around = look_up(edges, lowest.select(F.col("node").alias("high"), "lowest"), ["high"])
-    linked = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return around.select(linked.alias("high"), F.col("lowest").alias("low")).distinct()
+    stays = F.col("low") == F.col("lowest")
+    ends = F.when(stays, F.col("high")).otherwise(F.col("low")).alias("high"), F.col("lowest").alias("low")
+    relinked = _with_lowest(edges, "high", size).select(*ends, (F.col("moved") | ~stays).alias("moved"))
+    return relinked.groupBy("high", "low").agg(F.max("moved").alias("moved"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links between the integers `a` and `b`, each `node` that reaches a lower one, and the lowest as `component`.
 
-    Loops and repeated links change nothing. Every step is stored, so none is lost with an executor.
+    The steps alternate until no edge moves. Loops and repeated links change nothing.
+    The edges are stored after each pair of steps, so none is lost with an executor.
     """
-    edges = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+    edges = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"), F.lit(True).alias("moved"))
     edges = edges.where(F.col("high") > F.col("low"))
     while True:
-        edges = store(edges, "small_star")
-        lowest = _lowest_neighbours(edges)
-        edges = store(_large_star(edges, lowest), "large_star")
-        if edges.where("moved").isEmpty() and lowest.where("several").isEmpty():
-            return lowest.select("node", F.col("lowest").alias("component"))
-        edges = _small_star(edges, _lowest_neighbours(edges))
+        edges = store(edges, "edges")
+        size, moved = edges.agg(F.count("*"), F.max("moved")).first()
+        if not moved:
+            return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
+        edges = _large_star(edges, size)
+        # The next step reads these edges several times, which is cheap only if they took no shuffle.
+        edges = _small_star(edges if fits_broadcast(size) else store(edges, "edges"), size)

@@ -17,6 +17,18 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def join_balanced(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, size: int, rows_per_part: int = ROWS_PER_PART
+) -> DataFrame:
+    """Join `rows`, in which a key may be very frequent, to a `lookup` with one row per key. Null keys match.
+
+    If `size`, a proven bound on the lookup in narrow rows, is small, it is broadcast; if not, frequent keys are salted.
+    """
+    if fits_broadcast(size):
+        return join_null_safe(rows, F.broadcast(lookup), keys, how)
+    return join_spread(rows, lookup, keys, ["*"], how, HotKeys(rows, keys, rows_per_part))
+
+
 def look_up(
     rows: DataFrame,
     lookup: DataFrame,
@@ -25,16 +37,12 @@ def look_up(
     entries: Column | None = None,
     rows_per_part: int = ROWS_PER_PART,
 ) -> DataFrame:
-    """Join `rows`, in which a key may be very frequent, to a stored `lookup` with one row per key.
+    """`join_balanced` with a stored `lookup`, which is measured first.
 
-    The lookup is measured first: in rows, or as the sum of `entries` where a row holds a list or
-    a text worth that many narrow rows. A small one is broadcast; otherwise frequent keys are
-    salted. Null keys match each other.
+    Its size is its number of rows, or the sum of `entries` where a row holds a list or a text worth that many.
     """
     size = lookup.count() if entries is None else lookup.agg(F.sum(entries)).first()[0] or 0
-    if fits_broadcast(size):
-        return join_null_safe(rows, F.broadcast(lookup), keys, how)
-    return join_spread(rows, lookup, keys, ["*"], how, HotKeys(rows, keys, rows_per_part))
+    return join_balanced(rows, lookup, keys, how, size, rows_per_part)
 
 
 def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

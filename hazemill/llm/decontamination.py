@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hazemill.llm.batches import Words, map_slices, members_of
 from hazemill.llm.spans import covered_length
 from hazemill.llm.suffix_array import build_suffix_array, matching_ranges
-from hazemill.llm.tables import ids_and_texts, whole_text, without_ids
+from hazemill.llm.tables import ids_and_texts, whole_text, without_rows
 
 WINDOW_WORDS = 10
 SHARD_BYTES = 4 << 20
@@ -117,7 +117,8 @@ def benchmark_overlap(
     located by word in the document and in one item that has them.
 
     A null or empty text has no words, on either side. Repeated rows and repeated item ids count
-    once. An item with a null id hits words but is not listed. Without items nothing is hit.
+    once; `text_hash` tells apart different texts with a null or shared id. An item with a null id
+    hits words but is not listed. Without items nothing is hit, and no documents give no rows.
     """
     texts = ids_and_texts(docs).withColumn("text_hash", F.xxhash64("text"))
 
@@ -139,9 +140,11 @@ def benchmark_overlap(
         (F.size("matches") > 0).alias("contaminated"),
         F.coalesce(longest, F.lit(0)).cast("long").alias("longest_match"),
         "matches",
+        "text_hash",
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """The rows of `docs`, with all their columns, that overlap no item. Rows that share an id go together."""
-    return without_ids(docs, benchmark_overlap(docs, benchmark, window).where("contaminated"))
+    """The rows of `docs`, with all their columns, that overlap no item."""
+    contaminated = benchmark_overlap(docs, benchmark, window).where("contaminated")
+    return without_rows(docs, contaminated, text_hash=F.xxhash64(whole_text()))

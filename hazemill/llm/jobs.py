@@ -87,7 +87,7 @@ def near_duplicates(spark: SparkSession, source: str, shingle_words: int = 3, pe
 
 def host_quality(spark: SparkSession, source: str) -> DataFrame:
     """Every document's quality measures, and the verdicts on it and on its source."""
-    return quality.judge_documents(read_table(spark, source, "documents"))
+    return quality.judge_documents(read_table(spark, source, "documents")).drop("text_hash")
 
 
 def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from hazemill.llm.batches import Words, bounds_of, map_slices, members_of, mix, window_fingerprints
 from hazemill.llm.components import connected_components
-from hazemill.llm.tables import ids_and_texts, look_up, store, texts_of, without_ids
+from hazemill.llm.tables import ids_and_texts, look_up, store, texts_of, without_rows
 
 # A pair exactly at the threshold shares no band less often than this; more similar pairs far less often.
 MISS_PROBABILITY = 1e-5
@@ -302,7 +302,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """The rows of `docs`, with all their columns, that `near_duplicate_groups` keeps; a repeated id stays once."""
     groups = near_duplicate_groups(docs, similarity)
     affected = store(groups.where(~F.col("kept") | (F.col("n_rows") > 1)).select("doc_id", "kept"), "duplicates")
-    single, repeated = without_ids(docs, affected), affected.where("kept").select("doc_id")
+    single, repeated = without_rows(docs, affected), affected.where("kept").select("doc_id")
     if repeated.isEmpty():
         return single
     rank = F.struct(F.xxhash64(F.coalesce("text", F.lit(""))), F.to_json(F.struct("*")))

@@ -9,8 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazemill.functions.text import ColumnOrName, as_column
 from hazemill.llm.spans import WORD, let, matches_of
-from hazemill.llm.tables import look_up, store, whole_text
+from hazemill.llm.tables import look_up, store, whole_text, without_rows
 
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 5
@@ -109,7 +110,12 @@ def host_verdicts(judged: DataFrame, limits: Limits = Limits()) -> DataFrame:
     return hosts.select("host", rate.alias("host_failure_rate"), rejected.alias("host_rejected"))
 
 
-def judge_documents(docs: DataFrame, host: Column | str = "source", limits: Limits = Limits()) -> DataFrame:
+def _identity(host: ColumnOrName) -> dict[str, Column]:
+    """All that a verdict depends on, by which rows with a null or shared id are told apart."""
+    return {"host": as_column(host).cast("string"), "text_hash": F.xxhash64(whole_text())}
+
+
+def judge_documents(docs: DataFrame, host: ColumnOrName = "source", limits: Limits = Limits()) -> DataFrame:
     """Each row's measures and `failed_rules`, its host's verdict, and whether it is `kept`.
 
     `base_failed` marks texts that are too short or repetitive. A row is kept if it breaks no rule
@@ -118,9 +124,8 @@ def judge_documents(docs: DataFrame, host: Column | str = "source", limits: Limi
     A null or empty text has no words and is too short. Rows with a null host are judged alone.
     Repeated rows all count and all come back, a rate equal to a limit passes, and no rows give none.
     """
-    host = F.col(host) if isinstance(host, str) else host
-    measures = F.inline(F.array(text_measures(whole_text())))
-    measured = store(docs.select("doc_id", host.cast("string").alias("host"), measures), "text_measures")
+    identity = [value.alias(name) for name, value in _identity(host).items()]
+    measured = store(docs.select("doc_id", *identity, F.inline(F.array(text_measures(whole_text())))), "text_measures")
     rules = _rules(limits)
     broken = F.array_compact(F.array(*[F.when(fails, name) for name, fails in rules.items()]))
     judged = measured.withColumn("failed_rules", broken)
@@ -138,4 +143,10 @@ def judge_documents(docs: DataFrame, host: Column | str = "source", limits: Limi
         "host",
         "host_failure_rate",
         rejected.alias("host_rejected"),
+        "text_hash",
     )
+
+
+def drop_rejected(docs: DataFrame, host: ColumnOrName = "source", limits: Limits = Limits()) -> DataFrame:
+    """The rows of `docs`, with all their columns, that `judge_documents` keeps."""
+    return without_rows(docs, judge_documents(docs, host, limits).where(~F.col("kept")), **_identity(host))

@@ -45,11 +45,11 @@ def look_up(
     return join_balanced(rows, lookup, keys, how, size, rows_per_part)
 
 
-def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of `docs`, unchanged, whose `doc_id` is not among those of `unwanted`."""
-    ids = store(unwanted.select("doc_id").distinct(), "unwanted_ids")
-    packed = docs.select("doc_id", F.struct("*").alias("row"))
-    return look_up(packed, ids, ["doc_id"], "left_anti").select("row.*")
+def without_rows(docs: DataFrame, unwanted: DataFrame, **identity: Column) -> DataFrame:
+    """The rows of `docs`, unchanged, that match no row of `unwanted` on `doc_id` and the values of `identity`."""
+    keys = ["doc_id", *identity]
+    packed = docs.select("doc_id", *[value.alias(name) for name, value in identity.items()], F.struct("*").alias("row"))
+    return look_up(packed, store(unwanted.select(*keys).distinct(), "unwanted"), keys, "left_anti").select("row.*")
 
 
 def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:

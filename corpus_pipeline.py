@@ -2,7 +2,7 @@
 
 Each stage takes what the one before it kept, and all but the last return the columns of `documents`.
 Other columns are dropped. A null text is an empty one, which the first stage rejects; null values
-elsewhere pass through. Stages that drop rows do so by `doc_id`. No rows give none.
+elsewhere pass through. A row without a `doc_id` is never a duplicate. No rows give none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 
 from hazemill.llm import bpe, credentials, decontamination, minhash, quality
 from hazemill.llm.jobs import load_vocabulary, read_table
-from hazemill.llm.tables import store, without_ids
+from hazemill.llm.tables import store
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that break a quality rule or come from a rejected source. Repeats share one fate."""
-    docs = docs.select(*DOCUMENT_COLUMNS)
-    return without_ids(docs, quality.judge_documents(docs).where(~F.col("kept")))
+    return quality.drop_rejected(docs.select(*DOCUMENT_COLUMNS))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

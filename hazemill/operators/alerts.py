@@ -1,22 +1,22 @@
 """Alerts on configured limits, and spells of high pollution."""
 
-from functools import reduce
-from itertools import batched
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazemill.functions.measures import is_finite, settled
 from hazemill.functions.times import calendar_day
-from hazemill.operators.frames import per_pollutant, stack_rows
-from hazemill.operators.series import by_hour, trailing_mean, with_hour
+from hazemill.operators.frames import per_pollutant, pollutants_in, stack_rows
+from hazemill.operators.series import MIN_COVERAGE, by_hour, trailing_mean, with_hour
 from hazemill.operators.skew import broadcast_if_small
 from hazemill.operators.staging import timed_copies
 from hazemill.schemas import POLLUTANTS
 
-# Limits are settings, and each distinct pollutant and window becomes a column of the plan.
-MAX_WINDOWS = 1_000
-_WINDOWS_PER_PASS = 40
+# Up to so many distinct pollutants and windows are columns of one plan; more are joined to the hours as rows.
+WINDOWS_AS_COLUMNS = 40
+
+_WINDOW = ["pollutant", "window_hours"]
 
 
 def usable_limits(limits: DataFrame) -> DataFrame:
@@ -26,26 +26,50 @@ def usable_limits(limits: DataFrame) -> DataFrame:
     )
 
 
-def threshold_alerts(hourly: DataFrame, limits: DataFrame) -> DataFrame:
-    """One alert per limit, site and day on which the limit's trailing mean was exceeded."""
-    limits, window = usable_limits(limits), ["pollutant", "window_hours"]
-    lowest = limits.groupBy(*window).min("limit_value").orderBy(*window).limit(MAX_WINDOWS + 1).collect()
-    if len(lowest) > MAX_WINDOWS:
-        raise ValueError(f"the limits use over {MAX_WINDOWS} combinations of pollutant and window; split them")
-
-    def levels_near_limits(windows: tuple) -> DataFrame:
-        means = {f"_level_{index}": trailing_mean(name, hours) for index, (name, hours, _) in enumerate(windows)}
-        levels = stack_rows(
-            {"pollutant": F.lit(name), "window_hours": F.lit(hours), "lowest": F.lit(value), "level": F.col(alias)}
-            for alias, (name, hours, value) in zip(means, windows, strict=True)
-        )
-        long = with_hour(hourly).withColumns(means).select("location", "hour_start", levels)
-        return long.where(F.col("level") + 1e-6 >= F.col("lowest"))
-
-    # Without limits, any window gives the result its columns and the join leaves it empty.
-    passes = batched(lowest or [(POLLUTANTS[0], 1, 0.0)], _WINDOWS_PER_PASS)
-    levels = reduce(DataFrame.unionByName, map(levels_near_limits, passes))
-    over = levels.join(broadcast_if_small(limits), window).where(settled("level") > F.col("limit_value"))
+def _levels_as_columns(hourly: DataFrame, windows: Sequence[Sequence]) -> DataFrame:
+    means = {f"_level_{index}": trailing_mean(name, hours) for index, (name, hours, _) in enumerate(windows)}
+    levels = stack_rows(
+        {"pollutant": F.lit(name), "window_hours": F.lit(hours), "lowest": F.lit(value), "level": F.col(alias)}
+        for alias, (name, hours, value) in zip(means, windows, strict=True)
+    )
+    return with_hour(hourly).withColumns(means).select("location", "hour_start", levels)
+
+
+def _levels_as_rows(hourly: DataFrame, windows: DataFrame) -> DataFrame:
+    """The same levels from a plan that is the same for any number of windows.
+
+    Time is cut into blocks as long as the window. The window that ends at some offset of one block
+    holds that block up to the offset and the one before from there on: two running sums.
+    """
+    values = with_hour(hourly).select(
+        "location", "hour_start", "hour", per_pollutant(pollutants_in(hourly), lambda name: {"value": F.col(name)})
+    )
+    hours, carried = F.col("window_hours"), F.col("carried")
+    twice = values.join(broadcast_if_small(windows), "pollutant").withColumn("carried", F.explode(F.lit([False, True])))
+    offset = F.pmod("hour", hours)
+    block = Window.partitionBy("location", *_WINDOW, F.floor(F.col("hour") / hours) + carried.cast("int"))
+    up_to = block.orderBy(offset).rangeBetween(Window.unboundedPreceding, 0)
+    beyond = block.orderBy(-offset).rangeBetween(Window.unboundedPreceding, -1)
+
+    def total(aggregate: Callable[[Column], Column]) -> Column:
+        own = aggregate(F.when(~carried, F.col("value"))).over(up_to)
+        before = aggregate(F.when(carried, F.col("value"))).over(beyond)
+        return F.coalesce(own, F.lit(0)) + F.coalesce(before, F.lit(0))
+
+    totals = twice.withColumns({"sum": total(F.sum), "count": total(F.count)})
+    covered = totals.where(~carried & (F.col("count") >= hours * MIN_COVERAGE))
+    return covered.withColumn("level", F.try_divide("sum", "count"))
+
+
+def threshold_alerts(hourly: DataFrame, limits: DataFrame, as_columns: int = WINDOWS_AS_COLUMNS) -> DataFrame:
+    """One alert per limit, site and day on which the limit's trailing mean was exceeded, for any number of limits."""
+    limits = usable_limits(limits)
+    windows = limits.groupBy(*_WINDOW).agg(F.min("limit_value").alias("lowest"))
+    first_windows = windows.orderBy(*_WINDOW).take(as_columns + 1)
+    few = 0 < len(first_windows) <= as_columns
+    levels = _levels_as_columns(hourly, first_windows) if few else _levels_as_rows(hourly, windows)
+    near_limits = levels.where(F.col("level") + 1e-6 >= F.col("lowest"))
+    over = near_limits.join(broadcast_if_small(limits), _WINDOW).where(settled("level") > F.col("limit_value"))
     return over.groupBy("limit_id", "location", calendar_day("hour_start").alias("date"), "pollutant", "severity").agg(
         F.count("*").alias("hours_over"), F.min("hour_start").alias("first_hour"), F.max("level").alias("peak_level")
     )

@@ -1,8 +1,7 @@
 """Faults and surprises in a site's hourly series: spikes, frozen feeds and level shifts."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -103,36 +102,34 @@ def level_shift_alarms(
 ) -> DataFrame:
     """Alarms of a two-sided CUSUM chart (Page, 1954) on each site's standardised values.
 
-    The sums restart after an alarm, which no window frame can express. Spark standardises
-    and sorts; a worker then streams through its rows, holding only the two sums.
+    The sums restart after an alarm, which no window frame can express, so they are folded over each
+    site's sorted values. A site has at most one per hour, which bounds that array.
     """
-    site = by_hour().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     values = with_hour(hourly).where(F.col(pollutant).isNotNull())
-    moments = {"values": F.count, "mean": F.avg, "deviation": F.stddev_samp}
-    scores = (
-        values.withColumns({name: aggregate(pollutant).over(site) for name, aggregate in moments.items()})
-        .where((F.col("values") >= min_values) & (F.col("deviation") > MIN_DEVIATION))
-        .select("location", "hour", ((F.col(pollutant) - F.col("mean")) / F.col("deviation")).alias("z"))
-        .sortWithinPartitions("location", "hour")
+    sites = values.groupBy("location").agg(
+        F.sort_array(F.collect_list(F.struct("hour", pollutant))).alias("series"),
+        F.avg(pollutant).alias("mean"),
+        F.stddev_samp(pollutant).alias("deviation"),
     )
-    columns = ["location", "hour", "alarm_number", "direction", "score"]
-
-    def accumulate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, up, down, number = None, 0.0, 0.0, 0
-        for batch in batches:
-            alarms = []
-            for location, hour, z in batch.itertuples(index=False, name=None):
-                if location != current:
-                    current, up, down, number = location, 0.0, 0.0, 0
-                up, down = max(0.0, up + z - slack), max(0.0, down - z - slack)
-                if up > threshold or down > threshold:
-                    number += 1
-                    alarms.append((location, hour, number, "up" if up > threshold else "down", max(up, down)))
-                    up = down = 0.0
-            if alarms:
-                yield pd.DataFrame(alarms, columns=columns)
-
-    schema = "location string, hour bigint, alarm_number int, direction string, score double"
-    return scores.mapInPandas(accumulate, schema).select(
-        "location", start_of_hour("hour").alias("hour_start"), "alarm_number", "direction", "score"
+
+    def chart(up: Column, down: Column, alarms: Column) -> Column:
+        return F.struct(up.alias("up"), down.alias("down"), alarms.alias("alarms"))
+
+    def step(state: Column, point: Column) -> Column:
+        z, zero = (point[pollutant] - F.col("mean")) / F.col("deviation"), F.lit(0.0)
+        up, down = F.greatest(zero, state["up"] + z - slack), F.greatest(zero, state["down"] - z - slack)
+        direction = F.when(up > threshold, "up").otherwise("down").alias("direction")
+        alarm = F.struct(point["hour"].alias("hour"), direction, F.greatest(up, down).alias("score"))
+        restarted = chart(zero, zero, F.array_append(state["alarms"], alarm))
+        return F.when(F.greatest(up, down) > threshold, restarted).otherwise(chart(up, down, state["alarms"]))
+
+    start = chart(F.lit(0.0), F.lit(0.0), F.array().cast("array<struct<hour bigint, direction string, score double>>"))
+    charted = sites.where((F.size("series") >= min_values) & (F.col("deviation") > MIN_DEVIATION))
+    alarms = charted.select("location", F.posexplode(F.aggregate("series", start, step)["alarms"]))
+    return alarms.select(
+        "location",
+        start_of_hour("col.hour").alias("hour_start"),
+        (F.col("pos") + 1).alias("alarm_number"),
+        "col.direction",
+        "col.score",
     )

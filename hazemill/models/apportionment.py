@@ -3,13 +3,15 @@
 Each hour's concentrations are taken as a mix of a few signatures that the whole network
 shares. If sources vary independently, the pollutants' covariance is the product of the
 signature matrix with itself, so the signatures can be learned from one aggregate. Each hour
-is then unmixed by the multiplicative updates of Lee and Seung (2001), which split every
-measured value among the sources in full.
+is then unmixed by exact non-negative least squares, and every measured value is split among
+the sources in full.
 
 A source is named after the pollutants that it starts out with. The name says what the
 source resembles, and is no proof of origin.
 """
 
+from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazemill.models.covariance import covariance_matrix
+from hazemill.functions.measures import FLOAT_NOISE
 from hazemill.operators.weather import wind_bearing
 from hazemill.schemas import POLLUTANTS
 
@@ -34,13 +36,16 @@ SOURCE_MARKERS = {
 # keeps sources that happen to rise together from trading parts of their signatures.
 SHARED_POLLUTANTS = dict.fromkeys(("co", "no2", "pm2_5", "pm10"), 0.02)
 
-# While learning, a spike counts as this many times the pollutant's typical level.
-_SPIKE_LEVEL = 10.0
+# Learning ends when no weight of a signature moves by more than this share of the largest.
+_TOLERANCE = 1e-9
 
-_LEARNING_STEPS = 500
-_UNMIXING_STEPS = 15
+# Keeps an hour's solution unique when too few of its pollutants are measured.
+_RIDGE = 1e-6
 _TINY = 1e-100
 
+# Every subset of the sources, as a row of flags.
+_SUBSETS = np.array(list(product([0.0, 1.0], repeat=len(SOURCE_MARKERS))))
+
 _CONTRIBUTIONS = (
     "location string, pollutant string, source string, hours bigint, mean_contribution double, upwind_deg double"
 )
@@ -53,34 +58,80 @@ class Sources(NamedTuple):
     signatures: np.ndarray
 
 
-def learn_signatures(hourly: DataFrame) -> Sources:
-    """Fit the signatures to the covariance of the pollutants over all sites and hours."""
-    typical = [level or 1.0 for level in hourly.agg(*[F.expm1(F.avg(F.log1p(name))) for name in POLLUTANTS]).first()]
-    relative = [
-        F.least(F.col(name) / level, F.lit(_SPIKE_LEVEL)).alias(name)
-        for name, level in zip(POLLUTANTS, typical, strict=True)
-    ]
-    _, covariance = covariance_matrix(hourly.dropna(subset=POLLUTANTS).select(relative))
+def robust_covariance(hourly: DataFrame, typical: np.ndarray, spike_level: float) -> np.ndarray:
+    """The covariance of each pair of pollutants, in `typical` units, over all hours that have both.
+
+    This is Huber's estimator of scatter: an hour whose highest level is beyond `spike_level`
+    counts with a weight that keeps its influence from growing further.
+    """
+    size = len(POLLUTANTS)
+
+    def moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals = np.zeros((3, size, size))
+        for batch in batches:
+            levels = batch.to_numpy() / typical
+            measured, levels = ~np.isnan(levels), np.nan_to_num(levels)
+            damping = spike_level / np.maximum(levels.max(axis=1, keepdims=True), spike_level)
+            measured, levels = damping * measured, damping * levels
+            totals += [measured.T @ measured, levels.T @ measured, levels.T @ levels]
+        yield pd.DataFrame({"cell": np.arange(totals.size), "total": totals.ravel()})
+
+    cells = hourly.select(*POLLUTANTS).mapInPandas(moments, "cell int, total double").groupBy("cell").sum("total")
+    totals = dict(cells.collect())
+    weight, sums, products = np.reshape([totals.get(cell, 0.0) for cell in range(3 * size**2)], (3, size, size))
+    means = sums / (weight + _TINY)
+    return products / (weight + _TINY) - means * means.T
+
+
+def factorise(covariance: np.ndarray) -> np.ndarray:
+    """Non-negative signatures whose product with themselves is nearest the covariance; each sums to 1.
 
+    Multiplicative updates (Lee and Seung, 2001) run until they have converged.
+    """
     weights = [SHARED_POLLUTANTS | markers for markers in SOURCE_MARKERS.values()]
     start = np.array([[source.get(name, 0.0) for name in POLLUTANTS] for source in weights])
-    learned = start.copy()
-    for _ in range(_LEARNING_STEPS):
-        learned *= 0.5 + 0.5 * (learned @ covariance.clip(0)) / (learned @ learned.T @ learned + _TINY)
+    spread = np.sqrt(covariance.diagonal().clip(0))
+    varying = spread > FLOAT_NOISE**0.5
+    correlation = np.where(np.outer(varying, varying), covariance / (np.outer(spread, spread) + _TINY), 0).clip(0, 1)
+    learned, moved = start, np.inf
+    while moved > _TOLERANCE * learned.max():
+        gain = learned @ correlation / (learned @ learned.T @ learned + _TINY)
+        previous, learned = learned, learned * np.cbrt(gain)
+        moved = np.abs(learned - previous).max()
     # A trace of the markers remains, so that a pollutant that never varies still has a source.
-    signatures = learned + 1e-6 * start
-    return Sources(np.array(typical), signatures / signatures.sum(axis=1, keepdims=True))
+    signatures = learned * spread + 1e-6 * start
+    return signatures / signatures.sum(axis=1, keepdims=True)
+
+
+def learn_signatures(hourly: DataFrame, spike_level: float = 10.0) -> Sources:
+    """Fit the signatures to the `robust_covariance` of the pollutants over all sites and hours."""
+    levels = hourly.agg(*[F.expm1(F.avg(F.log1p(name))) for name in POLLUTANTS]).first()
+    typical = np.array([level or 1.0 for level in levels])
+    return Sources(typical, factorise(robust_covariance(hourly, typical, spike_level)))
+
+
+def source_strengths(values: np.ndarray, signatures: np.ndarray) -> np.ndarray:
+    """For each hour, the non-negative strengths that fit its measured values best.
+
+    The optimum is the plain least-squares fit of some subset of the sources, and there are few enough to try all.
+    """
+    strengths = np.zeros((len(values), len(signatures)))
+    patterns = np.isnan(values) @ (1 << np.arange(values.shape[1]))
+    targets = np.nan_to_num(values) @ signatures.T
+    in_subset = _SUBSETS[:, :, None] * _SUBSETS[:, None, :]
+    for pattern in np.unique(patterns):
+        hours = np.flatnonzero(patterns == pattern)
+        seen = signatures[:, ~np.isnan(values[hours[0]])]
+        fits = targets[hours] @ (in_subset * np.linalg.inv(in_subset * (seen @ seen.T) + _RIDGE * np.eye(len(seen))))
+        explained = np.where((fits >= 0).all(axis=2), (fits * targets[hours]).sum(axis=2), -1)
+        strengths[hours] = fits[explained.argmax(axis=0), np.arange(len(hours))]
+    return strengths
 
 
 def _unmix(values: np.ndarray, signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each hour's source strengths, and its ratios of measured to modelled value (0 where NaN)."""
-    measured = ~np.isnan(values)
-    values = np.where(measured, values, 0.0)
-    exposure = measured @ signatures.T + _TINY
-    strengths = np.ones_like(exposure)
-    for _ in range(_UNMIXING_STEPS):
-        strengths *= (values / (strengths @ signatures + _TINY)) @ signatures.T / exposure
-    return strengths, values / (strengths @ signatures + _TINY)
+    strengths = source_strengths(values, signatures) + _RIDGE
+    return strengths, np.nan_to_num(values) / (strengths @ signatures)
 
 
 def _upwind_degrees(strengths: np.ndarray, bearing: np.ndarray) -> np.ndarray:
@@ -96,7 +147,8 @@ def apportion(hourly: DataFrame, sources: Sources) -> DataFrame:
     """Per site, pollutant and source: its `mean_contribution` in μg/m³ and its `share` of the pollutant.
 
     `hourly` is the hourly series with its weather attached. `upwind_deg` hints at where the
-    source lies as seen from the site; it is null without usable wind reports.
+    source lies as seen from the site; it is null without usable wind reports. `assumed` marks the
+    tracers, whose shares are the model's premise and not a finding.
     """
 
     def split(site: pd.DataFrame) -> pd.DataFrame:
@@ -119,4 +171,5 @@ def apportion(hourly: DataFrame, sources: Sources) -> DataFrame:
     sites = hourly.select("location", *POLLUTANTS, F.radians(wind_bearing()).alias("bearing")).groupBy("location")
     whole = F.sum("mean_contribution").over(Window.partitionBy("location", "pollutant"))
     contributions = sites.applyInPandas(split, _CONTRIBUTIONS).where(F.col("hours") > 0)
-    return contributions.withColumn("share", F.try_divide("mean_contribution", whole))
+    assumed = ~F.col("pollutant").isin(*SHARED_POLLUTANTS)
+    return contributions.withColumns({"share": F.try_divide("mean_contribution", whole), "assumed": assumed})

@@ -138,10 +138,57 @@ def test_normalising_removes_lucky_weather_and_keeps_a_real_cut(spark):
 
 def test_normalised_means_stay_finite_on_odd_weather(spark, awkward):
     trend = pandas_of(weather_jobs.weather_normalised_trend(spark, awkward))
-    assert len(trend) and is_valid(trend.normalised_mean).all()
+    assert trend.reason.isna().any() and (is_valid(trend.normalised_mean) == trend.reason.isna()).all()
     assert not trend.duplicated(["location", "pollutant", "month_start"]).any()
 
 
+def test_the_trend_covers_every_hour_of_every_site(spark, awkward):
+    trend = weather_jobs.weather_normalised_trend(spark, awkward).cache()
+    totals = trend.groupBy("location", "pollutant").agg(
+        F.sum("hours").alias("hours"), (F.sum(F.col("hours") * F.col("observed_mean")) / F.sum("hours")).alias("mean")
+    )
+    measured = stated("hourly_values", awkward).group_by(["location", "pollutant"])
+    assert_same_rows(totals, measured.aggregate([("value", "count"), ("value", "mean")]).rename_columns(totals.columns))
+    assert records(trend.where("location = 'Unlisted'").select("reason").distinct()) == [("too_little_weather",)]
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_apportionment_of_overlapping_sources_with_gaps_and_spikes(spark, seed):
+    signatures = np.array(
+        [
+            [100, 10, 20, 0, 0, 6, 6, 0],
+            [40, 0, 8, 0, 10, 3, 5, 0],
+            [0, 0, 0, 0, 0, 4, 5, 4],
+            [0, 0, 0, 0, 0, 14, 18, 0],
+            [100, 0, 0, 50, 0, 0, 0, 0],
+        ]
+    )
+    chance = np.random.default_rng(seed)
+    strengths = chance.exponential(size=(8760, len(signatures)))
+    levels = strengths @ signatures
+    # For learning, every hour lacks a pollutant and a few have an absurd value.
+    damaged = levels.copy()
+    damaged[np.arange(len(levels)), chance.integers(len(POLLUTANTS), size=len(levels))] = np.nan
+    damaged[:3, 0] = 1e9
+    clean, damaged = (hours_with_weather(spark, dict(zip(POLLUTANTS, x.T, strict=True))) for x in (levels, damaged))
+
+    result = pandas_of(apportionment.apportion(clean, apportionment.learn_signatures(damaged.replace(np.nan, None))))
+    shares = result.pivot(index="source", columns="pollutant", values="share")
+    true_amounts = strengths.mean(axis=0)[:, None] * signatures
+    found = shares.loc[list(apportionment.SOURCE_MARKERS), list(POLLUTANTS)]
+    np.testing.assert_allclose(found, true_amounts / true_amounts.sum(axis=0), atol=0.06)
+    assert set(result[result.assumed].pollutant) == {"no", "o3", "so2", "nh3"}
+
+
+def test_source_strengths_are_optimal():
+    chance = np.random.default_rng(1)
+    signatures, values = chance.random((5, 8)) ** 3, chance.exponential(size=(500, 8))
+    values[chance.random(values.shape) < 0.2] = np.nan
+    strengths = apportionment.source_strengths(values, signatures)
+    gradient = np.nan_to_num(strengths @ signatures - values) @ signatures.T
+    assert (strengths >= 0).all() and (gradient > -1e-3).all() and np.abs(gradient[strengths > 0]).max() < 1e-3
+
+
 def test_apportionment_recovers_planted_sources_and_their_direction(spark):
     planted = {
         "traffic": [100, 10, 20, 0, 0, 6, 6, 0],

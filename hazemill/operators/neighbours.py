@@ -25,7 +25,6 @@ from hazemill.functions.geo import (
 )
 from hazemill.functions.measures import settled
 from hazemill.functions.times import calendar_month
-from hazemill.operators.quantiles import order_statistics
 from hazemill.operators.skew import SALT, HotKeys, join_spread
 from hazemill.schemas import ddl
 from hazemill.session import checkpoint
@@ -124,6 +123,52 @@ def _middles_in_memory(visitors: DataFrame, radius_km: float) -> DataFrame:
     return found.select(F.struct(*AXES).alias("point"), "date", "size", *_MIDDLE_RANKS)
 
 
+def _middles_in_tiles(
+    spots: DataFrame, visitors: DataFrame, crowded: HotKeys, radius_km: float, sites_per_task: int
+) -> DataFrame:
+    """`_middle_values` for crowded cells, without a row per pair of sites.
+
+    A day's visitors are cut into chunks in the order of their values. Tasks first count each
+    position's neighbours per chunk, which shows in which chunk a middle rank lies, and then pick it there.
+    """
+    order, chunk_key = ["cell", "date", "value", "other"], ["cell", "date", "chunk"]
+    ordered = visitors.repartitionByRange(*order).sortWithinPartitions(*order)
+    chunked = checkpoint(ordered.withColumn("chunk", F.floor(F.monotonically_increasing_id() / sites_per_task)))
+    # The aliases make these columns new to Spark, which could not otherwise tell them from those of the questions.
+    tile_key = [F.col(name).alias(name) for name in (*chunk_key, SALT)]
+    tiles = crowded.replicate(chunked).select(*tile_key, "value", "other.*").groupBy(*chunk_key, SALT)
+    answers = dict.fromkeys([*AXES, "value"], "double") | dict.fromkeys(["chunk", "step", "in_reach"], "bigint")
+
+    def answer(asked: pd.DataFrame, around: pd.DataFrame) -> pd.DataFrame:
+        around = around.sort_values("value")
+        points, values = around[list(AXES)].to_numpy(), around["value"].to_numpy()
+        places, ranks = asked[list(AXES)].to_numpy(), asked[["rank"]].to_numpy()
+        in_reach, picks = np.zeros((2, len(asked)), np.int64)
+        for start in range(0, len(asked), _SPOTS_AT_ONCE):
+            part = slice(start, start + _SPOTS_AT_ONCE)
+            counted = points_within_km(places[part], points, radius_km).cumsum(axis=1)
+            in_reach[part], picks[part] = counted[:, -1], (counted >= ranks[part]).argmax(axis=1)
+        return asked.assign(in_reach=in_reach, value=values[picks])[[*answers, "date"]]
+
+    def ask(questions: DataFrame) -> DataFrame:
+        """For each position and chunk, the number of values `in_reach` and the `value` of the asked `rank`."""
+        dealt = crowded.scatter(questions, ["point"]).select(*tile_key, "point.*", "step", "rank")
+        found = dealt.groupBy(*chunk_key, SALT).cogroup(tiles).applyInPandas(answer, ddl(answers | {"date": "date"}))
+        return found.withColumn("point", F.struct(*AXES)).drop(*AXES)
+
+    chunks = checkpoint(chunked.select(*chunk_key).distinct())
+    counts = checkpoint(ask(spots.join(chunks, ["cell", "date"]).withColumns({"step": F.lit(0), "rank": F.lit(0)})))
+    spot = Window.partitionBy("point", "date")
+    size, before = F.sum("in_reach").over(spot), F.sum("in_reach").over(spot.orderBy("chunk")) - F.col("in_reach")
+    placed = counts.withColumns({"size": size, "before": before, "cell": home_cell("point", radius_km)})
+    ranks = F.array(*[rank(F.col("size")) + 1 - F.col("before") for rank in _MIDDLE_RANKS.values()])
+    wanted = placed.drop("step").select("*", F.posexplode(ranks).alias("step", "rank"))
+    picked = [F.expr(f"max(value) FILTER (WHERE step = {step}) AS {name}") for step, name in enumerate(_MIDDLE_RANKS)]
+    found = ask(wanted.where("rank BETWEEN 1 AND in_reach"))
+    sizes = counts.groupBy("point", "date").agg(F.sum("in_reach").alias("size"))
+    return found.groupBy("point", "date").agg(*picked).join(sizes, ["point", "date"])
+
+
 def _middle_values(levels: DataFrame, placed: DataFrame, radius_km: float, sites_per_task: int) -> DataFrame:
     """Per position and date, the `size` of the set of values in reach and its three middle ones.
 
@@ -136,9 +181,7 @@ def _middle_values(levels: DataFrame, placed: DataFrame, radius_km: float, sites
     middles = _middles_in_memory(few, radius_km)
     if crowded:
         spots = levels.select("point", "date").distinct().withColumn("cell", home_cell("point", radius_km))
-        met = crowded.scatter(spots, ["point"]).join(crowded.replicate(many), ["cell", "date", SALT])
-        met = met.where(within_km("point", "other", radius_km))
-        middles = middles.unionByName(order_statistics(met, ["point", "date"], _MIDDLE_RANKS))
+        middles = middles.unionByName(_middles_in_tiles(spots, many, crowded, radius_km, sites_per_task))
     return middles
 
 

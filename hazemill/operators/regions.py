@@ -12,7 +12,7 @@ from hazemill.functions.measures import settled
 from hazemill.operators.correlation import pearson
 from hazemill.operators.graph import connected_components, lowest_connected
 from hazemill.operators.neighbours import placed_levels, site_points
-from hazemill.operators.skew import HotKeys, join_spread
+from hazemill.operators.skew import SALT, HotKeys, join_spread
 from hazemill.session import checkpoint
 
 # One task compares about this many sites with as many others, at most.
@@ -23,7 +23,7 @@ def _node(cell: str, date: str) -> Column:
     return F.concat_ws(" ", *[F.col(cell)[axis] for axis in AXES], F.col(date))
 
 
-def _cell_links(polluted: DataFrame, radius_km: float) -> DataFrame:
+def _cell_links(polluted: DataFrame, radius_km: float, sites_per_tile: int) -> DataFrame:
     """Edges between the cell-days that have a site each within the radius and a day of the other."""
     spots = polluted.select("cell", "date", "point").distinct()
     boxes = polluted.groupBy(F.col("cell").alias("other_cell")).agg(
@@ -48,14 +48,23 @@ def _cell_links(polluted: DataFrame, radius_km: float) -> DataFrame:
     )
 
     # Only sites near the box around the other cell's sites get here, and the semi join stops at their first partner.
-    partner = (F.col("other_cell") == F.col("its_cell")) & (F.col("other_date") == F.col("its_date"))
-    partners = spots.toDF("its_cell", "its_date", "its_point")
-    linked = probes.join(partners, partner & within_km("point", "its_point", radius_km), "left_semi")
+    place = ["other_cell", "other_date"]
+    partners = spots.toDF(*place, "its_point")
+    crowded = HotKeys(partners, place, sites_per_tile)
+    partners = crowded.replicate(partners).toDF("its_cell", "its_date", "its_point", "its_salt")
+    same_tile = F.expr(f"other_cell = its_cell AND other_date = its_date AND {SALT} = its_salt")
+    probes = crowded.scatter(probes, ["point"])
+    linked = probes.join(partners, same_tile & within_km("point", "its_point", radius_km), "left_semi")
     return linked.select(_node("cell", "date").alias("a"), _node("other_cell", "other_date").alias("b")).distinct()
 
 
 def regional_episodes(
-    daily: DataFrame, placed: DataFrame, pollutant: str = "pm2_5", threshold: float = 15.0, radius_km: float = 25.0
+    daily: DataFrame,
+    placed: DataFrame,
+    pollutant: str = "pm2_5",
+    threshold: float = 15.0,
+    radius_km: float = 25.0,
+    sites_per_tile: int = SITES_PER_TILE,
 ) -> DataFrame:
     """The sets of polluted site-days that steps of at most one day and `radius_km` connect.
 
@@ -64,7 +73,7 @@ def regional_episodes(
     """
     levels = placed_levels(daily, placed, pollutant).where(settled("daily_mean") > threshold)
     polluted = checkpoint(levels.withColumn("cell", grid_cell("point", 0.99 * radius_km / math.sqrt(3))))
-    components = connected_components(_cell_links(polluted, radius_km))
+    components = connected_components(_cell_links(polluted, radius_km, sites_per_tile))
     in_nodes = polluted.withColumn("node", _node("cell", "date"))
     members = join_spread(in_nodes, components, ["node"], spread_by=["location"], how="left")
     episodes = members.groupBy(F.coalesce("component", "node")).agg(

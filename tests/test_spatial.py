@@ -64,8 +64,10 @@ def test_redundant_site_groups(network, uneven, sites_per_tile):
     assert_same_rows(groups, stated("redundant_site_groups", uneven))
 
 
-def test_regional_episodes(network, uneven):
-    assert_same_rows(regions.regional_episodes(*network), stated("regional_episodes", uneven))
+@pytest.mark.parametrize("sites_per_tile", [regions.SITES_PER_TILE, 5])
+def test_regional_episodes(network, uneven, sites_per_tile):
+    episodes = regions.regional_episodes(*network, sites_per_tile=sites_per_tile)
+    assert_same_rows(episodes, stated("regional_episodes", uneven))
 
 
 def test_an_episode_travels_along_a_chain_until_a_step_is_too_long(spark):

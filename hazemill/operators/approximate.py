@@ -11,6 +11,7 @@ from hazemill.functions.times import calendar_day, calendar_month, seconds_to_ti
 from hazemill.operators.frames import per_pollutant, pollutants_in, stack_rows
 from hazemill.operators.staging import drop_null_keys, with_time
 from hazemill.schemas import READING_KEY
+from hazemill.session import checkpoint
 
 SCALE_PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -88,10 +89,10 @@ def stratified_sample(staged: DataFrame, per_stratum: int = 50, seed: int = 0) -
     """Up to `per_stratum` random readings per site and month, each weighted to stand for the rest.
 
     The draw is by a hash of the key, so it repeats whatever the partitioning, and each task
-    passes on no more than its own best candidates.
+    passes on no more than its own best candidates. The readings are staged once for the draw and the count.
     """
     stratum = ["location", "_month"]
-    readings = with_time(staged).withColumn("_month", calendar_month("measurement_time"))
+    readings = checkpoint(with_time(staged).withColumn("_month", calendar_month("measurement_time")))
     lottery = Window.partitionBy(*stratum).orderBy(F.xxhash64("measurementid", F.lit(seed)), "measurementid")
     drawn = readings.withColumn("_draw", F.row_number().over(lottery)).where(F.col("_draw") <= per_stratum)
     weight = F.col("count") / F.least("count", F.lit(per_stratum))

@@ -20,12 +20,13 @@ def quality_suite(
 ) -> DataFrame:
     """Run the declared checks on each site's staged readings and on the fact: pass, warn or error.
 
-    Pass the result to `quality.raise_on_error` to stop on a failed check of severity "error".
+    After a failed check of severity "error" the command line exits with status 1; from Python,
+    pass the result to `quality.raise_on_error`.
     """
     staged, sites = inputs.staged(spark, source), inputs.raw(spark, source).select("location").distinct()
-    per_site = quality.run_checks(staged, staging_checks, sites).select(F.lit("staging").alias("model"), "*")
-    overall = quality.run_checks(staged, fact_checks).withColumn("model", F.lit("fact"))
-    return per_site.unionByName(overall, allowMissingColumns=True)
+    per_site, overall = quality.run_suites(staged, staging_checks, fact_checks, sites)
+    per_site = per_site.select(F.lit("staging").alias("model"), "*")
+    return per_site.unionByName(overall.withColumn("model", F.lit("fact")), allowMissingColumns=True)
 
 
 def check_unique_keys(spark: SparkSession, source: str) -> DataFrame:

@@ -6,8 +6,11 @@ import json
 import logging
 from collections.abc import Sequence
 
-from hazemill.plans.catalogue import SUBJECTS, all_jobs, jobs_of
-from hazemill.session import build_session
+from hazemill.operators.quality import ERROR
+from hazemill.plans.catalogue import CHECKING_JOBS, SUBJECTS, all_jobs, jobs_of
+from hazemill.plans.inputs import FACT_SETTING
+from hazemill.session import build_session, checkpoint
+from hazemill.sources.tables import FACT
 from hazemill.sources.warehouse import Warehouse
 
 
@@ -28,6 +31,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("source", help="the folder of the source tables, or catalog:DATABASE")
     run.add_argument("--warehouse", metavar="FOLDER", help="where the job keeps its tables (default: a new folder)")
     run.add_argument("--namespace", default="hazemill", help="the catalog database of that warehouse")
+    run.add_argument("--fact", metavar="FOLDER", help="read the fact table of this warehouse instead of staging")
     run.add_argument("--set", type=_option, action="append", default=[], metavar="NAME=JSON", help="a job parameter")
     run.add_argument("--output", metavar="FOLDER", help="write the result to this new folder instead of showing it")
     return parser
@@ -41,7 +45,10 @@ def _print_jobs() -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command that `argv`, by default the process's arguments, describes."""
+    """Run the command that `argv`, by default the process's arguments, describes.
+
+    A job that reports a failed check of severity "error" gives its report and then exits with status 1.
+    """
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
@@ -59,8 +66,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session()
     if arguments.warehouse:
         options["warehouse"] = Warehouse(spark, arguments.namespace, arguments.warehouse)
-    result = job(spark, arguments.source, **options)
+    if arguments.fact:
+        spark.conf.set(FACT_SETTING, Warehouse(spark, arguments.namespace, arguments.fact).table(FACT).name)
+    result, checks = job(spark, arguments.source, **options), arguments.job in CHECKING_JOBS
+    if checks:
+        result = checkpoint(result)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
         result.show(truncate=False)
+    if checks and (errors := result.where(result["status"] == ERROR).count()):
+        parser.exit(1, f"{arguments.job} reports {errors} failed of severity {ERROR}\n")

@@ -33,6 +33,16 @@ def safe_cast(text: ColumnOrName, kind: str) -> Column:
     return F.when(is_number(text, kind), as_column(text).try_cast(kind))
 
 
+def sql_literal(text: str) -> str:
+    """The text as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def safe_cast_sql(column: str, kind: str) -> str:
+    """`safe_cast` as Spark SQL, for views."""
+    return f"CASE WHEN {column} RLIKE {sql_literal(_NUMBER_PATTERNS[kind])} THEN try_cast({column} AS {kind}) END"
+
+
 def plain_decimal(number_text: Column) -> Column:
     """Rewrite a number's text without an exponent: "-5.0E-4" becomes "-0.0005"."""
     expanded = F.call_function("format_number", number_text.try_cast("double"), F.lit(_PLAIN_DECIMAL_FORMAT))

@@ -9,12 +9,12 @@ HOUR = 3600
 DAY = 24 * HOUR
 
 # The first second of year 1 and the last of year 9999.
-_CALENDAR_SECONDS = (-62135596800, 253402300799)
+CALENDAR_SECONDS = (-62135596800, 253402300799)
 
 
 def seconds_to_timestamp(seconds: ColumnOrName) -> Column:
     """Epoch seconds as a timestamp; null outside the years 1 to 9999."""
-    return F.when(as_column(seconds).between(*_CALENDAR_SECONDS), F.timestamp_seconds(seconds))
+    return F.when(as_column(seconds).between(*CALENDAR_SECONDS), F.timestamp_seconds(seconds))
 
 
 def epoch_to_timestamp(text: ColumnOrName) -> Column:

@@ -9,32 +9,52 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazemill.functions.conditions import is_among
 from hazemill.operators.frames import join_null_safe
-from hazemill.session import cached
+from hazemill.operators.skew import broadcast_if_small
+from hazemill.session import cached, checkpoint
 from hazemill.sources.warehouse import Table
 
+Resolver = Callable[[DataFrame], DataFrame]
 
-def merge_into(
-    table: Table, delta: DataFrame, key: Sequence[str], resolve: Callable[[DataFrame], DataFrame] | None = None
-) -> None:
+
+def _changes(table: Table, delta: DataFrame, key: Sequence[str], resolve: Resolver | None) -> DataFrame:
+    """The rows that a merge has to store, each saying whether it `_replaces` a stored one."""
+    columns = list(table.spec.columns)
+    with cached(table.conformed(delta)) as new:
+        in_reach = table.read(table.partitions_of(new))
+        with cached(join_null_safe(in_reach, new.select(*key), key, "left_semi")) as rivals:
+            winners = resolve(rivals.unionByName(new)) if resolve else new
+            stored = rivals.groupBy(*key).agg(F.max(F.struct(*columns)).alias("_stored"))
+            compared = join_null_safe(winners, stored, key, "left")
+            changed = compared.where(~F.struct(*columns).eqNullSafe(F.col("_stored")))
+            return checkpoint(changed.select(*columns, F.col("_stored").isNotNull().alias("_replaces")))
+
+
+def merge_into(table: Table, delta: DataFrame, key: Sequence[str], resolve: Resolver | None = None) -> None:
     """Store `delta`, which has one row per key, in place of the stored rows of those keys.
 
-    `resolve` instead gets those stored rows together with `delta`, and returns one row per
-    key. Other stored rows only pass an anti join, which is a broadcast if Spark finds the
-    cached delta small enough.
+    `resolve` instead gets those stored rows together with `delta`, and returns one row per key.
+
+    What is written follows what changes. Rows that equal or lose to the stored one are dropped first.
+    A partition that only gains keys gets one more file; only one in which a row is replaced is rewritten.
     """
     table.finish_pending()
     if table.is_new():
         table.replace_partitions(delta)
         return
-    with cached(delta.select(*table.spec.columns)) as new:
-        touched = table.partitions_of(new)
-        if touched == set():
-            return
-        stored, keys = table.read(touched), new.select(*key)
-        if resolve:
-            new = resolve(join_null_safe(stored, keys, key, "left_semi").unionByName(new))
-        table.rewrite(join_null_safe(stored, keys, key, "left_anti").unionByName(new))
+    changes, column = _changes(table, delta, key, resolve), table.spec.partition_by
+    replacing, rewritten = F.lit(True), None
+    if column:
+        replaces_in = dict(changes.groupBy(column).agg(F.max("_replaces")).collect())
+        rewritten = {partition for partition, replaces in replaces_in.items() if replaces}
+        replacing = F.coalesce(is_among(column, rewritten), F.lit(False))
+        if len(rewritten) < len(replaces_in):
+            table.append(changes.where(~replacing))
+    new = changes.where(replacing).drop("_replaces")
+    if not new.isEmpty():
+        replaced = broadcast_if_small(changes.where("_replaces").select(*key))
+        table.rewrite(join_null_safe(table.read(rewritten), replaced, key, "left_anti").unionByName(new))
 
 
 def upsert_by_key(table: Table, delta: DataFrame, key: Sequence[str], precedence: Sequence[str] = ()) -> None:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from hazemill.functions.conditions import all_of
 from hazemill.functions.measures import aqi_category
-from hazemill.functions.text import safe_cast, surrogate_key
-from hazemill.functions.times import epoch_to_timestamp
+from hazemill.functions.text import safe_cast, safe_cast_sql, sql_literal, surrogate_key
+from hazemill.functions.times import CALENDAR_SECONDS, epoch_to_timestamp
 from hazemill.operators.frames import pollutants_in
-from hazemill.schemas import LINEAGE, POLLUTANTS, READING_KEY
+from hazemill.schemas import AQI_CATEGORIES, LINEAGE, NO_CATEGORY, POLLUTANTS, READING_KEY
 
 # Among copies of one reading the greatest wins, compared on these columns with null lowest.
 RAW_PRECEDENCE = ("ingest_seq", "aqi", *POLLUTANTS)
@@ -24,7 +24,10 @@ def tag_location(readings: DataFrame, name: str) -> DataFrame:
 
 
 def union_locations(readings_by_site: Mapping[str, DataFrame]) -> DataFrame:
-    """One raw table from a table per site. Rows without an `ingest_seq` count as the oldest load."""
+    """One raw table from a table per site. Rows without an `ingest_seq` count as the oldest load.
+
+    The plan has a branch per site. For many stored tables, `sources.site_tables` needs just one scan.
+    """
     tagged = [tag_location(readings, name) for name, readings in readings_by_site.items()]
     dated = [rows if "ingest_seq" in rows.columns else rows.withColumn("ingest_seq", F.lit(0)) for rows in tagged]
     return reduce(DataFrame.unionByName, dated).withColumn("ingest_seq", F.col("ingest_seq").cast("bigint"))
@@ -102,3 +105,23 @@ def stage_readings(
     if not lineage:
         staged = staged.drop(*LINEAGE)
     return staged if limit is None else limit_per_location(staged, limit)
+
+
+def staging_sql(raw: str, limit: int | None = None) -> str:
+    """`stage_readings` of the relation `raw` as Spark SQL, which is the only form in which a catalog keeps a view."""
+    key, pollutants = ", ".join(READING_KEY), ", ".join(f"`{name}`" for name in POLLUTANTS)
+    seconds, aqi, (first, last) = safe_cast_sql("time", "bigint"), safe_cast_sql("aqi", "bigint"), CALENDAR_SECONDS
+    labels = " ".join(f"WHEN {index} THEN {sql_literal(label)}" for index, label in AQI_CATEGORIES.items())
+    winners = f"""
+        SELECT {key}, max(struct({", ".join(f"`{name}`" for name in RAW_PRECEDENCE)})) AS winner FROM {raw}
+        WHERE lon IS NOT NULL AND lat IS NOT NULL AND time IS NOT NULL GROUP BY {key}"""
+    staged = f"""
+        SELECT md5(concat_ws('-', {key})) AS measurementid, location,
+            {safe_cast_sql("lon", "double")} AS lon, {safe_cast_sql("lat", "double")} AS lat,
+            CASE WHEN {seconds} BETWEEN {first} AND {last} THEN timestamp_seconds({seconds}) END AS measurement_time,
+            {aqi} AS aqi, CASE {aqi} {labels} ELSE {sql_literal(NO_CATEGORY)} END AS aqi_category, {pollutants}
+        FROM (SELECT {key}, winner.* FROM ({winners}))"""
+    if limit is None:
+        return staged
+    place = "row_number() OVER (PARTITION BY location ORDER BY measurement_time NULLS LAST, measurementid)"
+    return f"SELECT * EXCEPT (place) FROM (SELECT *, {place} AS place FROM ({staged})) WHERE place <= {limit:d}"

@@ -1,7 +1,7 @@
 """Jobs that plan, fetch, validate and load readings."""
 
-import logging
 import time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,22 +10,22 @@ from hazemill.functions.times import DAY
 from hazemill.operators import audit, cursors, landing, responses, series, sites
 from hazemill.operators.staging import has_key
 from hazemill.plans import inputs
-from hazemill.plans.ingestion import run
+from hazemill.plans.ingestion import files, run
 from hazemill.schemas import RAW_READING, READING_KEY
 from hazemill.session import checkpoint, scratch_path
 from hazemill.sources import service, tables
 from hazemill.sources.datasets import scan_source
+from hazemill.sources.markers import FETCHED, TRIAGED
 from hazemill.sources.site_list import read_locations, write_locations
 from hazemill.sources.warehouse import Table, Warehouse
 
-log = logging.getLogger(__name__)
-
 # 2024-03-15 00:00 UTC: the time of the run, for plans that are made without one.
 PLANNING_TIME = 1710460800
 
-ENDPOINT_SETTING = "spark.hazemill.endpoint"
 LIVE_POLICY = service.FetchPolicy(calls_per_minute=60, retry_wait_seconds=5.0, workers=4)
 
+_REQUEST = ("location", "range_start", "range_end")
+
 
 def _cursor_log(spark: SparkSession, source: str) -> DataFrame:
     return scan_source(spark, "ingest_cursors", source, missing_ok=True)
@@ -81,7 +81,7 @@ def fetch_with_retry(
     answers, batch = warehouse.table(tables.ANSWERS), warehouse.ledger.next_batch()
     requests = service.recorded_requests(scan_source(spark, "api_responses", source))
     answers.write_batch(batch, service.fetch_history(requests, transport))
-    warehouse.ledger.record(batch, "fetched")
+    warehouse.ledger.record(batch, FETCHED)
     return answers.read([batch]).select(
         "request_id",
         "attempts",
@@ -96,6 +96,21 @@ def fetch_with_retry(
     )
 
 
+def _last_midnight() -> int:
+    return int(time.time()) // DAY * DAY
+
+
+def preview_live_history(
+    spark: SparkSession, source: str, warehouse: Warehouse | None = None, now: int | None = None
+) -> DataFrame:
+    """A dry run of `fetch_live_history`: the requests that it would send, each with the outcome "not_sent"."""
+    listed = scan_source(spark, "sites", source)
+    store = _cursor_store(warehouse or Warehouse.scratch(spark), source)
+    positions = cursors.read_cursor(sites.listed_locations(listed), store.read())
+    planned = run.backfill_requests(listed, positions, _last_midnight() if now is None else now)
+    return planned.select(*_REQUEST, F.lit("not_sent").alias("outcome"), F.lit(0).alias("readings"))
+
+
 def fetch_live_history(
     spark: SparkSession,
     source: str,
@@ -103,31 +118,21 @@ def fetch_live_history(
     transport: service.Transport | None = None,
     now: int | None = None,
     policy: service.FetchPolicy = LIVE_POLICY,
+    requests_per_wave: int = run.REQUESTS_PER_WAVE,
 ) -> DataFrame:
     """Backfill every site from the live service, within its rate limit, and report on each request.
 
-    History is fetched up to `now`, by default the last UTC midnight, from the endpoint that
-    the setting `spark.hazemill.endpoint` names. With neither that setting nor a transport
-    this is a dry run: nothing is called, and every request has the outcome "not_sent".
+    History is fetched up to `now`, by default the last UTC midnight, and stored wave by wave. Without
+    a transport, the setting `spark.hazemill.endpoint` must name the service.
     """
+    transport = transport or service.configured_transport(spark)
     warehouse = warehouse or Warehouse.scratch(spark)
-    now = int(time.time()) // DAY * DAY if now is None else now
-    listed = scan_source(spark, "sites", source)
-    positions = cursors.read_cursor(sites.listed_locations(listed), _cursor_store(warehouse, source).read())
-    request = ["location", "range_start", "range_end"]
-
-    endpoint = spark.conf.get(ENDPOINT_SETTING, None)
-    if transport is None and endpoint is None:
-        log.warning("%s is not set, so the requests are planned but not sent", ENDPOINT_SETTING)
-        planned = run.backfill_requests(listed, positions, now)
-        return planned.select(*request, F.lit("not_sent").alias("outcome"), F.lit(0).alias("readings"))
-
-    live = run.live_service(warehouse, listed, transport or service.HttpTransport(endpoint), now, policy)
-    ingestion = run.Ingestion(warehouse, listed, live)
-    batch = ingestion.land()
-    ingestion.run()
-    landed = warehouse.table(tables.LANDING).read([batch])
-    return landed.select(*request, "outcome", F.coalesce(F.array_size("readings"), F.lit(0)).alias("readings"))
+    now = _last_midnight() if now is None else now
+    _cursor_store(warehouse, source)
+    live = partial(run.live_service, warehouse, transport=transport, now=now, policy=policy)
+    batches = run.fetch_in_waves(warehouse, scan_source(spark, "sites", source), live, now, requests_per_wave)
+    landed = warehouse.table(tables.LANDING).read(batches)
+    return landed.select(*_REQUEST, "outcome", F.coalesce(F.array_size("readings"), F.lit(0)).alias("readings"))
 
 
 def response_triage(spark: SparkSession, source: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -137,7 +142,7 @@ def response_triage(spark: SparkSession, source: str, warehouse: Warehouse | Non
     _, rejected = responses.split_failed_responses(verdicts)
     batch = warehouse.ledger.next_batch()
     warehouse.table(tables.REJECTED_RESPONSES).write_batch(batch, rejected)
-    warehouse.ledger.record(batch, "triaged")
+    warehouse.ledger.record(batch, TRIAGED)
     readings = F.col("reading_count").cast("bigint").alias("readings")
     return verdicts.select("response_id", "location", "outcome", readings)
 
@@ -170,18 +175,27 @@ def commit_cursors(
     return stored.select("location", "previous_cursor", "last_ingested_at", "held", "updated_at")
 
 
+def _file_report(warehouse: Warehouse) -> DataFrame:
+    logged = landing.route_by_location(warehouse.table(tables.FILE_LOG).read())
+    return logged.select("file_name", "outcome", *_REQUEST, "target_table", F.col("file_rows").alias("rows_loaded"))
+
+
 def load_landing_files(spark: SparkSession, source: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Append the readings of landed files to the raw table, and report on every file.
+    """Append the readings of the files in the table `landing_files` to the raw table, and report on each.
 
-    Files with a bad name or unreadable content are set aside without stopping the load.
+    A file is loaded once. Those with a bad name or unreadable content are set aside without stopping the load.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    files = landing.triage_files(scan_source(spark, "landing_files", source))
-    loaded, batch = F.col("outcome") == landing.LOADED, warehouse.ledger.next_batch()
-    warehouse.table(tables.REJECTED_FILES).write_batch(batch, files.where(~loaded))
-    run.append_raw(warehouse, landing.landed_readings(files), batch)
-    rows_loaded = F.when(loaded, F.size("readings")).otherwise(0).cast("bigint").alias("rows_loaded")
-    return files.select("file_name", "outcome", "location", "range_start", "range_end", "target_table", rows_loaded)
+    landed = scan_source(spark, "landing_files", source)
+    files.load_new_files(warehouse, lambda known: landed.join(known, "file_name", "left_anti"))
+    return _file_report(warehouse).join(landed.select("file_name"), "file_name", "left_semi")
+
+
+def load_parquet_files(spark: SparkSession, source: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load the landed Parquet files of the folder `source`, each once, and report on every file seen so far."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    files.load_folder(warehouse, source)
+    return _file_report(warehouse)
 
 
 def ingest_readings(spark: SparkSession, source: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -221,4 +235,5 @@ def ingest_restart(spark: SparkSession, source: str, warehouse: Warehouse | None
 def union_raw_sources(spark: SparkSession, source: str) -> DataFrame:
     """Per site, the loaded, landed and fetched rows, and how many readings never reached the raw table."""
     landed = landing.landed_readings(landing.triage_files(scan_source(spark, "landing_files", source)))
-    return audit.compare_sources(inputs.raw(spark, source), landed, responses.explode_readings(_triaged(spark, source)))
+    fetched = responses.explode_readings(_triaged(spark, source))
+    return audit.compare_sources(inputs.raw(spark, source), landed.drop("file_name"), fetched)

@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from hazemill.operators.series import daily_site_series, hourly_site_series
 from hazemill.operators.sites import placed_sites
 from hazemill.operators.staging import stage_readings, timed_copies, type_readings
-from hazemill.schemas import POLLUTANTS
+from hazemill.schemas import POLLUTANTS, STAGED_READING
 from hazemill.sources.datasets import scan_source
 
 # 2024-03-06 00:00 UTC. Unless told otherwise, jobs that set new data against old divide them here.
 RECENT_SINCE = 1709683200
 
+# Names a stored fact table in the catalog, which analytics then read instead of staging the raw rows again.
+FACT_SETTING = "spark.hazemill.fact"
+
 
 def raw(spark: SparkSession, source: str) -> DataFrame:
     """Every row that was ever loaded."""
@@ -21,11 +24,13 @@ def raw(spark: SparkSession, source: str) -> DataFrame:
 
 def census(spark: SparkSession, source: str) -> DataFrame:
     """The typed raw rows. Counting them bounds the size of any group of staged readings, without a shuffle."""
-    return type_readings(raw(spark, source))
+    return staged(spark, source) if spark.conf.get(FACT_SETTING, None) else type_readings(raw(spark, source))
 
 
 def staged(spark: SparkSession, source: str, pollutants: Sequence[str] = POLLUTANTS) -> DataFrame:
-    """One row per reading."""
+    """One row per reading: from the fact table that the session names, if any, or else staged from the raw rows."""
+    if fact := spark.conf.get(FACT_SETTING, None):
+        return spark.table(fact).select(*STAGED_READING).drop(*set(POLLUTANTS).difference(pollutants))
     return stage_readings(raw(spark, source), pollutants)
 
 
@@ -36,7 +41,8 @@ def hourly(spark: SparkSession, source: str, pollutants: Sequence[str] = POLLUTA
 
 def present_hours(spark: SparkSession, source: str) -> DataFrame:
     """The sites and hours of `hourly`. Which copy of a reading wins is irrelevant, which saves a shuffle."""
-    return hourly_site_series(timed_copies(raw(spark, source))).select("location", "hour_start")
+    readings = staged(spark, source) if spark.conf.get(FACT_SETTING, None) else timed_copies(raw(spark, source))
+    return hourly_site_series(readings).select("location", "hour_start")
 
 
 def daily(spark: SparkSession, source: str, pollutants: Sequence[str] = POLLUTANTS) -> DataFrame:

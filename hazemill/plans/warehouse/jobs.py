@@ -1,30 +1,46 @@
 """Jobs that build and maintain the staging view, the fact table and the marts."""
 
-from collections.abc import Collection, Sequence
+import time
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazemill.functions.times import calendar_month, seconds_to_timestamp
 from hazemill.operators import fact, history, marts, staging
+from hazemill.operators.cursors import plan_requests, read_cursor
 from hazemill.operators.frames import join_null_safe
+from hazemill.operators.landing import TABLE_PREFIX
 from hazemill.operators.merge import upsert_by_key
+from hazemill.operators.quality import FACT_CHECKS, STAGING_CHECKS, Check
 from hazemill.operators.site_days import dated, with_month
 from hazemill.operators.sites import listed_locations
 from hazemill.plans import inputs
-from hazemill.plans.ingestion.run import adopt_history, recorded_ingestion
+from hazemill.plans.ingestion import run
 from hazemill.plans.inputs import RECENT_SINCE
-from hazemill.plans.warehouse import build
+from hazemill.plans.warehouse import build, rollback
 from hazemill.schemas import RAW_READING, STAGED_READING
-from hazemill.session import checkpoint
-from hazemill.sources.datasets import scan_source
-from hazemill.sources.tables import COMPACTED_RAW, DAILY_MART, FACT
+from hazemill.session import checkpoint, local_frame
+from hazemill.sources.datasets import scan_source, source_relation
+from hazemill.sources.markers import list_names
+from hazemill.sources.service import FetchPolicy, Transport
+from hazemill.sources.tables import COMPACTED_RAW, CURSORS, DAILY_MART, FACT, SITE_TABLES, YEAR_ON_YEAR_MART
 from hazemill.sources.warehouse import Warehouse
 
 # Where the batches after the first begin, as `ingest_seq`: 2024-01-01 and 2024-03-06.
 BATCH_STARTS = (1704067200, RECENT_SINCE)
 
+# The times of the scheduled runs, 2024-03-13 and 2024-03-15, and the loads to withdraw, those of 2024-03-08.
+RUN_TIMES = (1710288000, 1710460800)
+BAD_LOADS = (1709856000, 1709942400)
+
+
+def _publish_staging(warehouse: Warehouse, source: str, limit: int | None = None) -> None:
+    raw = source_relation(warehouse.spark, "raw_readings", source)
+    warehouse.materialize_view(staging.staging_sql(raw, limit), build.STAGING_VIEW)
+
 
 def dedupe_readings(spark: SparkSession, source: str) -> DataFrame:
     """The winning raw row of every reading, still as text, to see what staging had to work with."""
@@ -37,7 +53,8 @@ def stage_readings(spark: SparkSession, source: str, warehouse: Warehouse | None
     A filter on the view's `location` reaches the scan, so reading one site is cheap.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    return warehouse.materialize_view(inputs.staged(spark, source), build.STAGING_VIEW)
+    _publish_staging(warehouse, source)
+    return staging.stage_readings(inputs.raw(spark, source))
 
 
 def staging_test_run(spark: SparkSession, source: str, limit: int | None = 100) -> DataFrame:
@@ -52,6 +69,25 @@ def fact_full_build(spark: SparkSession, source: str, warehouse: Warehouse | Non
     return stored.select(*STAGED_READING, "measurement_date")
 
 
+def import_site_tables(
+    spark: SparkSession,
+    source: str,
+    warehouse: Warehouse | None = None,
+    tables: Mapping[str, str] | None = None,
+    limit: int | None = None,
+) -> DataFrame:
+    """Build the fact table from one raw table per site, each a subfolder of `source`.
+
+    `tables` gives each site's subfolder. By default, one called raw_NAME is the table of the site NAME.
+    """
+    if tables is None:
+        folders = [name for name in list_names(spark, source) if not name.endswith(".parquet")]
+        tables = {name.removeprefix(TABLE_PREFIX): name for name in folders if name.startswith(TABLE_PREFIX)}
+    listed = local_frame(spark, tables.items(), SITE_TABLES.columns)
+    stored = build.build_from_site_tables(warehouse or Warehouse.scratch(spark), source, listed, limit)
+    return stored.select(*STAGED_READING, "measurement_date")
+
+
 def fact_incremental_merge(
     spark: SparkSession, source: str, warehouse: Warehouse | None = None, batch_starts: Sequence[int] = BATCH_STARTS
 ) -> DataFrame:
@@ -80,25 +116,36 @@ def fact_high_water_refresh(
     table = (warehouse or Warehouse.scratch(spark)).table(FACT.extended("fact_to_mark", refreshed="boolean"))
     raw = inputs.raw(spark, source)
     table.replace(fact.fact_rows(raw.where(F.col("ingest_seq") < since_seq)).withColumn("refreshed", F.lit(False)))
-    recent = fact.since_high_water_mark(fact.fact_rows(raw), fact.high_water_mark(table.read()), cutoff_locations)
+    mark = fact.high_water_mark(fact.newest_day(table))
+    recent = fact.since_high_water_mark(fact.fact_rows(raw), mark, cutoff_locations)
     upsert_by_key(table, recent.withColumn("refreshed", F.lit(True)), ["measurementid"])
     return table.read().select(*STAGED_READING, "refreshed")
 
 
 def fact_site_sync(spark: SparkSession, source: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Archive the fact rows of sites that are no longer listed, and name the listed sites to backfill."""
+    """Archive the fact rows of sites that are no longer listed, and name the listed sites to backfill.
+
+    The rows of a site that is listed again come back from the archive.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     table = warehouse.table(FACT)
     archive = warehouse.table(replace(FACT, name="fact_archive", description="The readings of unlisted sites."))
-    fact.build_fact(table, fact.fact_rows(inputs.raw(spark, source)))
+    build.merge_unseen_loads(warehouse, inputs.raw(spark, source))
 
     def count(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("location").agg(F.count("*").alias(name))
 
     listed = listed_locations(scan_source(spark, "sites", source)).withColumn("listed", F.lit(True))
     action = F.when(F.isnull("listed"), "archive").when(F.isnull("rows_before"), "backfill").otherwise("keep")
-    known = count(table.read(), "rows_before").join(listed, "location", "full")
+    for stored in (table, archive):
+        stored.finish_pending()
+    readings = table.read().select("location", "measurementid")
+    if not archive.is_new():
+        readings = readings.union(archive.read().select(readings.columns)).distinct()
+    known = count(readings, "rows_before").join(listed, "location", "full")
     actions = checkpoint(known.select("location", action.alias("action"), "rows_before"))
+    if not archive.is_new():
+        fact.archive_sites(archive, table, actions.where(F.col("action") == "keep"))
     fact.archive_sites(table, archive, actions.where(F.col("action") == "archive"))
     return (
         actions.join(count(table.read(), "rows_after"), "location", "left")
@@ -172,17 +219,94 @@ def pct_change_from_prev_year(spark: SparkSession, source: str, warehouse: Wareh
     return build.build_year_on_year_mart(warehouse or Warehouse.scratch(spark), means)
 
 
-def warehouse_build(spark: SparkSession, source: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Build staging, the fact and both marts with their checks in between, and report on each model."""
-    return build.build_warehouse(warehouse or Warehouse.scratch(spark), inputs.raw(spark, source))
+def warehouse_build(
+    spark: SparkSession,
+    source: str,
+    warehouse: Warehouse | None = None,
+    limit: int | None = None,
+    staging_checks: Sequence[Check] = STAGING_CHECKS,
+    fact_checks: Sequence[Check] = FACT_CHECKS,
+) -> DataFrame:
+    """Build staging, the fact and both marts with their checks in between, and report on each model.
 
+    `limit` caps the readings per site, for a trial build.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    _publish_staging(warehouse, source, limit)
+    return build.build_warehouse(warehouse, inputs.raw(spark, source), staging_checks, fact_checks, limit)
 
-def responses_to_marts(spark: SparkSession, source: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """The scheduled run, from logged responses to both marts; returns the year-on-year mart.
 
-    A new warehouse first takes over the source's raw table and builds its fact from that.
-    """
+def _taken_over(spark: SparkSession, source: str, warehouse: Warehouse | None) -> Warehouse:
+    """The warehouse, holding the source's raw table and the fact of all its raw rows."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    adopt_history(warehouse, inputs.raw(spark, source))
+    run.adopt_history(warehouse, inputs.raw(spark, source))
     build.merge_new_loads(warehouse)
-    return build.scheduled_run(warehouse, recorded_ingestion(warehouse, source))["pct_change_from_prev_year"]
+    return warehouse
+
+
+def _fetch(warehouse: Warehouse, source: str, transport: Transport | None, now: int, policy: FetchPolicy) -> None:
+    """Ingest up to `now` through the transport, or without one by replaying the source's call log."""
+    spark = warehouse.spark
+    run.adopt_cursors(warehouse, scan_source(spark, "ingest_cursors", source, missing_ok=True))
+    if transport is None:
+        service = partial(run.replayed_service, warehouse, responses=scan_source(spark, "api_responses", source))
+    else:
+        service = partial(run.live_service, warehouse, transport=transport, policy=policy)
+    run.fetch_in_waves(warehouse, scan_source(spark, "sites", source), partial(service, now=now), now)
+
+
+def responses_to_marts(
+    spark: SparkSession,
+    source: str,
+    warehouse: Warehouse | None = None,
+    transport: Transport | None = None,
+    now: int | None = None,
+    policy: FetchPolicy = FetchPolicy(),
+) -> DataFrame:
+    """The scheduled run, from responses to both marts; returns the year-on-year mart.
+
+    The responses are the source's logged ones, or what `transport` gives up to `now`, by default the
+    present. A warehouse first takes over the source's raw table, once, and builds its fact from that.
+    """
+    warehouse = _taken_over(spark, source, warehouse)
+    if transport is None:
+        return build.scheduled_run(warehouse, run.recorded_ingestion(warehouse, source))[YEAR_ON_YEAR_MART.name]
+    _fetch(warehouse, source, transport, int(time.time()) if now is None else now, policy)
+    return build.update_models(warehouse)[YEAR_ON_YEAR_MART.name]
+
+
+def fetch_to_marts(
+    spark: SparkSession,
+    source: str,
+    warehouse: Warehouse | None = None,
+    transport: Transport | None = None,
+    run_times: Sequence[int] = RUN_TIMES,
+    policy: FetchPolicy = FetchPolicy(),
+) -> DataFrame:
+    """Plan, fetch, load, merge and rebuild the marts at each of `run_times`; returns the daily mart.
+
+    Without a transport, the source's call log is replayed. Beside each mean stands the site's
+    final cursor, which is null if no run had a reason to ask for the site.
+    """
+    warehouse = _taken_over(spark, source, warehouse)
+    for now in run_times:
+        _fetch(warehouse, source, transport, now, policy)
+        build.update_models(warehouse)
+    first_cursors = scan_source(spark, "ingest_cursors", source, missing_ok=True)
+    requested = plan_requests(read_cursor(inputs.placed(spark, source), first_cursors), max(run_times))
+    cursors = read_cursor(requested.select("location"), warehouse.table(CURSORS).read())
+    cursors = cursors.select("location", F.col("cursor").alias("last_ingested_at"))
+    mart = warehouse.table(DAILY_MART).read().drop("month_start")
+    return mart.join(cursors, "location", "left").select(*mart.columns, "last_ingested_at")
+
+
+def load_rollback(
+    spark: SparkSession, source: str, warehouse: Warehouse | None = None, loads: Sequence[int] = BAD_LOADS
+) -> DataFrame:
+    """Withdraw the loads from `loads[0]` to below `loads[1]` from the raw table, the fact and both marts.
+
+    Returns the fact, in which `restored` marks the readings that have gone back to an earlier copy.
+    """
+    warehouse = _taken_over(spark, source, warehouse)
+    rollback.withdraw_loads(warehouse, *loads)
+    return rollback.with_restored(warehouse, *loads).select(*STAGED_READING, "restored")

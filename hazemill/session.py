@@ -14,11 +14,18 @@ from hazemill.schemas import Schema, ddl
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"
+
+
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session that shows times in UTC. Results do not depend on the session's time zone."""
     builder = SparkSession.builder.appName("hazemill").config("spark.sql.session.timeZone", "UTC")
     if master:
         builder = builder.master(master)
+        if _is_local(master):
+            # One machine lists its own folders faster than it starts a task for each.
+            builder = builder.config("spark.sql.sources.parallelPartitionDiscovery.threshold", 100_000)
     return builder.config(map=settings or {}).getOrCreate()
 
 
@@ -30,7 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="hazemill-")
     if urlparse(folder).path not in (context.getCheckpointDir() or ""):

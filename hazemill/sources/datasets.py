@@ -4,11 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazemill.schemas import SOURCES, ddl
 from hazemill.session import local_frame
-from hazemill.sources.markers import hadoop_path
+from hazemill.sources.markers import hadoop_path, qualified
 
 CATALOG_PREFIX = "catalog:"
 
 
+def source_relation(spark: SparkSession, name: str, namespace: str) -> str:
+    """How Spark SQL names the table that `scan_source` reads, in any session."""
+    namespace = str(namespace)
+    if namespace.startswith(CATALOG_PREFIX):
+        return f"{namespace.removeprefix(CATALOG_PREFIX)}.{name}"
+    return "parquet.`{}`".format(qualified(spark, f"{namespace}/{name}.parquet").replace("`", "``"))
+
+
 def scan_source(spark: SparkSession, name: str, namespace: str, missing_ok: bool = False) -> DataFrame:
     """The source table `name`, with its declared columns; with `missing_ok`, no rows if it is absent.
 

@@ -1,17 +1,69 @@
 """A folder of Parquet files, one per site and fetch, such as a single-machine loader leaves behind."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from hazemill.functions.conditions import is_among
+from hazemill.schemas import LANDING_FILE, READING, ddl
+from hazemill.session import local_frame
+from hazemill.sources.markers import list_names
+
+# Characters that Hadoop paths cannot hold. A writer puts each at U+F000 plus its code, as Samba and Cygwin do.
+_UNSTORABLE = "\0/:\\"
+_STAND_INS = "".join(chr(0xF000 + ord(character)) for character in _UNSTORABLE)
+
+
+def storable_name(file_name: Column) -> Column:
+    """The name under which a file has to be stored for `read_landing_folder` to report it as `file_name`."""
+    return F.translate(file_name, _UNSTORABLE, _STAND_INS)
 
-from hazemill.schemas import READING, ddl
 
+def _parsed(files: DataFrame) -> DataFrame:
+    """Replace each file's `content` by its `readings`. A file is read whole or, if that fails, not at all."""
+    columns = to_arrow_schema(StructType.fromDDL(ddl(READING)))
 
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The readings of all Parquet files in the folder, each with the `file_name` that it came from.
+    def readings_of(content: pa.Scalar) -> pa.ListArray:
+        try:
+            table = pq.ParquetFile(pa.BufferReader(content.as_buffer())).read().select(columns.names).cast(columns)
+        except (pa.ArrowException, OSError, KeyError):
+            return pa.nulls(1, pa.list_(pa.struct(columns)))
+        rows = pa.StructArray.from_arrays([column.combine_chunks() for column in table.columns], fields=columns)
+        return pa.ListArray.from_arrays([0, len(rows)], rows)
 
-    The files hold no site or range; `operators.landing.route_by_location` takes those from the name.
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for index, content in enumerate(batch["content"]):
+                yield batch.slice(index, 1).drop_columns("content").append_column("readings", readings_of(content))
+
+    return files.mapInArrow(parse, ddl(LANDING_FILE))
+
+
+def read_landing_folder(spark: SparkSession, folder: str, known: DataFrame | None = None) -> DataFrame:
+    """A row like those of `landing_files` for each file in the folder whose `file_name` is not `known`.
+
+    Known files are not opened. `readings` is null for a file that is not Parquet with the raw columns.
+    The files hold no site or range; `operators.landing.triage_files` takes those from the name.
     """
-    files = spark.read.schema(ddl(READING)).option("pathGlobFilter", "*.parquet").parquet(folder)
-    # Spark reports the name as part of a URI, in which a plus sign stands for itself.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return files.withColumn("file_name", name)
+    listed = local_frame(spark, [(name,) for name in list_names(spark, folder)], {"stored_name": "string"})
+    new = listed.select(F.translate("stored_name", _STAND_INS, _UNSTORABLE).alias("file_name"))
+    if known is not None:
+        new = new.join(known, "file_name", "left_anti")
+
+    # Spark reports a name as part of a URI, in which a plus sign stands for itself.
+    stored_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    files = spark.read.format("binaryFile").load(folder).select(
+        F.translate(stored_name, _STAND_INS, _UNSTORABLE).alias("file_name"),
+        F.col("modificationTime").alias("uploaded_at"),
+        "content",
+    )
+    # A filter on names, unlike a join, prunes files. It has no more entries than the listing above.
+    wanted = [name_hash for (name_hash,) in new.select(F.xxhash64("file_name")).collect()]
+    opened = files.withColumn("_hash", F.xxhash64("file_name")).where(is_among("_hash", wanted)).drop("_hash")
+    # Spark's scan skips hidden and zero-length files, which are thus reported without readings.
+    return new.join(_parsed(opened), "file_name", "left")

@@ -1,11 +1,23 @@
-"""Empty marker files that record how far a job got, on any Hadoop-compatible file system.
+"""Small files that record how far a job got, on any Hadoop-compatible file system.
 
 Creating one file is atomic where writing a table is not, so a marker made after a write
 proves that the write is whole.
 """
 
+from bisect import bisect_left
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
+LANDED, FILED, APPENDED, COMMITTED, FETCHED, TRIAGED = "landed", "filed", "appended", "committed", "fetched", "triaged"
+
+# The number of the batch in which a warehouse keeps the rows that it took over; the others count from 1.
+HISTORY = 0
+
+# A batch takes its number with one of these steps. After the first two, it is sure to be appended.
+_FIRST_STEPS = (LANDED, FILED, APPENDED, FETCHED, TRIAGED)
+_LEADING_TO = {APPENDED: (LANDED, FILED)}
+
 
 def hadoop_path(spark: SparkSession, uri: str):
     """The Hadoop file system that serves `uri`, and the path within it."""
@@ -13,12 +25,21 @@ def hadoop_path(spark: SparkSession, uri: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, uri: str) -> str:
+    """The absolute form of a path, with its file system."""
+    files, path = hadoop_path(spark, uri)
+    return files.makeQualified(path).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
+    """The sorted names in a folder, hidden ones included; none if it does not exist."""
     files, path = hadoop_path(spark, folder)
     if not files.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in files.listStatus(path))
+    # One joined text crosses from the JVM, instead of several calls per file.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(files.listStatus(path))
+    joined = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
+    return sorted(uri.rpartition("/")[2] for uri in joined.split("\0") if uri)
 
 
 def mark(spark: SparkSession, uri: str) -> None:
@@ -27,29 +48,68 @@ def mark(spark: SparkSession, uri: str) -> None:
     files.createNewFile(path)
 
 
+def write_note(spark: SparkSession, uri: str, text: str) -> None:
+    """Store a short text as one file."""
+    files, path = hadoop_path(spark, uri)
+    stream = files.create(path)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def _last_of_run(exists: Callable[[int], bool], known: int = 0) -> int:
+    """The last of the consecutive numbers after `known` that exist, in a logarithmic number of probes."""
+    reach = 1
+    while exists(known + reach):
+        reach *= 2
+    return known + bisect_left(range(reach), True, lo=reach // 2 + 1, key=lambda step: not exists(known + step)) - 1
+
+
 class Ledger:
-    """Which steps each numbered batch of raw data has completed."""
+    """Which steps each numbered batch of raw data has completed, and how often other things have happened.
+
+    Numbers are consecutive, so markers are probed by name and the folder is never listed.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._folder = folder
+        self._files, self._folder = hadoop_path(spark, folder)
+        self._last_batch = HISTORY
 
-    def _entries(self) -> list[tuple[int, str]]:
-        parts = (name.partition(".") for name in list_names(self._spark, self._folder))
-        return [(int(batch), step) for batch, _, step in parts if batch.isdigit()]
+    def has(self, batch: int, step: str) -> bool:
+        """Whether `batch` has completed `step`."""
+        return self._files.exists(self._folder.suffix(f"/{batch}.{step}"))
 
     def record(self, batch: int, step: str) -> None:
         """Note that `batch` has completed `step`."""
-        mark(self._spark, f"{self._folder}/{batch}.{step}")
-
-    def completed(self, step: str) -> set[int]:
-        """The batches that have completed `step`."""
-        return {batch for batch, recorded in self._entries() if recorded == step}
-
-    def waiting(self, done: str, todo: str) -> list[int]:
-        """The batches that have completed one step but not another, oldest first."""
-        return sorted(self.completed(done) - self.completed(todo))
+        self._files.createNewFile(self._folder.suffix(f"/{batch}.{step}"))
 
     def next_batch(self) -> int:
         """The first number with no completed step. Whatever is stored under it is half-written."""
-        return max((batch for batch, _ in self._entries()), default=0) + 1
+        self._last_batch = _last_of_run(lambda batch: self._has_any(batch, _FIRST_STEPS), self._last_batch)
+        return self._last_batch + 1
+
+    def waiting(self, done: str, todo: str) -> list[int]:
+        """The batches that have completed one step but not another, oldest first.
+
+        The batch up to which none can wait any more is marked, and later calls look no further back.
+        """
+        last, complete = self.next_batch() - 1, f"all-{done}-{todo}"
+        settled = next((batch for batch in range(last, HISTORY, -1) if self.has(batch, complete)), HISTORY)
+        promising = (done, *_LEADING_TO.get(done, ()))
+        later = range(settled + 1, last + 1)
+        unfinished = [batch for batch in later if not self.has(batch, todo) and self._has_any(batch, promising)]
+        if (reached := min(unfinished, default=last + 1) - 1) > settled:
+            self.record(reached, complete)
+        return [batch for batch in (HISTORY, *unfinished) if self.has(batch, done) and not self.has(batch, todo)]
+
+    def count(self, event: str) -> int:
+        """How often `event` has been ticked off."""
+        return _last_of_run(lambda number: self.has(number, event))
+
+    def tick(self, event: str) -> None:
+        """Count `event` once more."""
+        self.record(self.count(event) + 1, event)
+
+    def _has_any(self, batch: int, steps: tuple[str, ...]) -> bool:
+        return any(self.has(batch, step) for step in steps)

@@ -12,17 +12,17 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from http.client import HTTPException
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hazemill.schemas import RESPONSE, ddl
 
+ENDPOINT_SETTING = "spark.hazemill.endpoint"
 API_KEY_VARIABLE = "HAZEMILL_API_KEY"
 FIRST_ERROR_STATUS = 400
 _REQUEST_COLUMNS = ("request_id", "location", "range_start", "range_end")
@@ -31,6 +31,10 @@ _REQUEST_COLUMNS = ("request_id", "location", "range_start", "range_end")
 _BUFFER_CHARS = 16 << 20
 
 
+class ConfigurationError(RuntimeError):
+    """A transport is set up so that no call can succeed. Unlike its other errors, this stops the job."""
+
+
 class Answer(NamedTuple):
     """The outcome of one call. `status` is None if the service did not answer.
 
@@ -87,7 +91,7 @@ class HttpTransport:
 
     def __call__(self, request: dict, attempt: int) -> Answer:
         if API_KEY_VARIABLE not in os.environ:
-            raise RuntimeError(f"{API_KEY_VARIABLE} is not set on the executors")
+            raise ConfigurationError(f"{API_KEY_VARIABLE} is not set on the executors")
         # The parameter names of the service's history call.
         query = {
             "lat": request["latitude"],
@@ -107,6 +111,14 @@ class HttpTransport:
         return Answer(reply.status, body.replace(urllib.parse.quote_plus(query["appid"]), "[key]"))
 
 
+def configured_transport(spark: SparkSession) -> HttpTransport:
+    """The transport to the endpoint that the session names."""
+    endpoint = spark.conf.get(ENDPOINT_SETTING, None)
+    if not endpoint:
+        raise ConfigurationError(f"set {ENDPOINT_SETTING} to the address of the service's history call")
+    return HttpTransport(endpoint)
+
+
 def recorded_requests(responses: DataFrame, attempts: int = FetchPolicy.attempts) -> DataFrame:
     """The requests of a call log, each with its first answers, for use with `replay_transport`."""
     order = Window.partitionBy("request_id").orderBy("fetched_at", "response_id")
@@ -116,6 +128,12 @@ def recorded_requests(responses: DataFrame, attempts: int = FetchPolicy.attempts
     return first_calls.groupBy("request_id").agg(recorded).select(*asked_for, "recorded")
 
 
+def last_recorded_answer() -> Column:
+    """Of a request from `recorded_requests`, the answer that a replay ends with: the first good one, or the last."""
+    good = F.filter("recorded", lambda answer: answer["http_status"] < FIRST_ERROR_STATUS)
+    return F.coalesce(F.get(good, 0), F.element_at("recorded", -1))
+
+
 def replay_transport(request: dict, attempt: int) -> Answer | None:
     """A transport that answers from the recording attached by `recorded_requests`."""
     if attempt > len(request["recorded"]):
@@ -145,7 +163,9 @@ def _ask(transport: Transport, request: dict, policy: FetchPolicy) -> dict:
             time.sleep(policy.retry_wait_seconds)
         try:
             latest = transport(request, attempts + 1)
-        except (OSError, HTTPException):
+        except ConfigurationError:
+            raise
+        except Exception:
             latest = Answer(None)
         if latest is None:
             break

@@ -28,7 +28,25 @@ REJECTED_FILES = TableSpec(
     "rejected_files", {**schemas.LANDING_FILE, "outcome": "string", **BATCH}, partition_by="batch"
 )
 
-RAW = TableSpec("raw_readings", {**schemas.RAW_READING, "target_table": "string", **BATCH}, partition_by="batch")
+ARRIVED_FILES = TableSpec("arrived_files", {**schemas.LANDING_FILE, "first_run": "int", **BATCH}, partition_by="batch")
+
+FILE_LOG = TableSpec(
+    "file_log",
+    {"file_name": "string", "outcome": "string", "first_run": "int", "file_rows": "bigint", **BATCH},
+    partition_by="batch",
+)
+
+RAW = TableSpec(
+    "raw_readings",
+    {**schemas.RAW_READING, "target_table": "string", "file_name": "string", **BATCH},
+    partition_by="batch",
+)
+
+WITHDRAWN_RAW = RAW.extended("withdrawn_readings")
+
+SITE_TABLES = TableSpec("site_tables", {"location": "string", "table_name": "string"})
+
+MERGED_LOADS = TableSpec("merged_loads", dict.fromkeys(("ingest_seq", "raw_rows", "checksum", "generation"), "bigint"))
 
 LOAD_REPORT = TableSpec("load_report", {"location": "string", "rows_loaded": "bigint", **BATCH}, partition_by="batch")
 

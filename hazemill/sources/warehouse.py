@@ -4,24 +4,25 @@ A table has one writer at a time.
 """
 
 import datetime as dt
+import json
 import re
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hazemill.functions.conditions import is_among
+from hazemill.functions.text import sql_literal
 from hazemill.schemas import Schema, ddl
 from hazemill.session import shared_folder
-from hazemill.sources.markers import Ledger, hadoop_path, list_names, mark
+from hazemill.sources.markers import Ledger, hadoop_path, list_names, mark, qualified, write_note
 
 Partition = dt.date | int | None
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_MIN_LISTING_TASKS = 8
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _READY, _APPLIED = "_READY", "_APPLIED"
 
 
@@ -50,17 +51,13 @@ class TableSpec:
         return sorted(self.columns, key=lambda name: name == self.partition_by)
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def persist_docs(spark: SparkSession, table: str, description: str, column_docs: Mapping[str, str]) -> None:
     """Store a table's description and those of its columns in the catalog."""
-    spark.sql(f"COMMENT ON TABLE {table} IS {_quoted(description)}")
+    spark.sql(f"COMMENT ON TABLE {table} IS {sql_literal(description)}")
     stored = {column.name: column.metadata.get("comment") for column in spark.table(table).schema}
     for name, text in column_docs.items():
         if stored[name] != text:
-            spark.sql(f"ALTER TABLE {table} ALTER COLUMN `{name}` COMMENT {_quoted(text)}")
+            spark.sql(f"ALTER TABLE {table} ALTER COLUMN `{name}` COMMENT {sql_literal(text)}")
 
 
 class Table:
@@ -72,6 +69,7 @@ class Table:
         self.name = f"{warehouse.namespace}.{spec.name}"
         self.path = f"{warehouse.root}/{spec.name}"
         self._pending = f"{warehouse.root}/pending/{spec.name}"
+        self._ledger, self._rebuilt = warehouse.ledger, f"rebuilt-{spec.name}"
         if not self.spark.catalog.tableExists(self.name):
             self._register()
         if spec.description:
@@ -89,7 +87,16 @@ class Table:
 
     def is_new(self) -> bool:
         """Whether no rows have been stored yet."""
-        return (self.spark.sql(f"SHOW PARTITIONS {self.name}") if self.spec.partition_by else self.read()).isEmpty()
+        return not self.partitions() if self.spec.partition_by else self.read().isEmpty()
+
+    def generation(self) -> int:
+        """How often stored rows were replaced in full. What was merged into one generation may lack in the next."""
+        return self._ledger.count(self._rebuilt)
+
+    def partitions(self) -> set[Partition]:
+        """The partitions that the catalog knows, some of which may have been emptied."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return {self._partition_named(folder.partition("=")[2]) for (folder,) in listed}
 
     def partitions_of(self, rows: DataFrame) -> set[Partition] | None:
         """The days, months or batches that `rows` fall in; None if the table has no partitions."""
@@ -97,14 +104,30 @@ class Table:
             return None
         return {row[0] for row in rows.select(self.spec.partition_by).distinct().collect()}
 
+    def conformed(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of `rows`, in their stored order and types."""
+        return rows.select([F.col(name).cast(self.spec.columns[name]) for name in self.spec.stored_columns])
+
     def append(self, rows: DataFrame) -> None:
         """Add rows. Unlike the other writes, a retry adds them again."""
         self._insert("INTO", rows)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make `rows`, which must not be read from this table, its whole content."""
+        """Make `rows`, which must not be read from this table, its whole content.
+
+        The old rows go only when all new ones are written, so a failed rebuild leaves them readable.
+        """
         self.finish_pending()
-        self._insert("OVERWRITE", rows)
+        if self.is_new():
+            self._insert("OVERWRITE", rows)
+            return
+        self._ledger.tick(self._rebuilt)
+        if not self.spec.partition_by:
+            self.rewrite(rows)
+            return
+        before, written = self.partitions(), Observation()
+        self._insert("OVERWRITE", rows, "dynamic", written)
+        self._clear(before - set(map(self._partition_named, written.get["partitions"].split())))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make `rows`, which must not be read from this table, the content of the partitions that they fall in."""
@@ -112,7 +135,10 @@ class Table:
 
     def write_batch(self, batch: int, rows: DataFrame) -> None:
         """Store `rows` as one numbered partition. A retry replaces what the last try left."""
-        self.replace_partitions(rows.withColumn(self.spec.partition_by, F.lit(batch)))
+        column = self.spec.partition_by
+        rows = self.conformed(rows.withColumn(column, F.lit(batch))).drop(column)
+        target = f"{self._target('static')} PARTITION ({column} = {batch:d})"
+        rows.sparkSession.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=rows)
 
     def rewrite(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> None:
         """Replace the partitions that `rows` fall in, and empty any other of `partitions`; no more is written.
@@ -122,7 +148,7 @@ class Table:
         from that copy.
         """
         folder = f"{self._pending}/{uuid.uuid4().hex}"
-        self._conformed(rows).write.parquet(folder)
+        self.conformed(rows).write.parquet(folder)
         mark(self.spark, f"{folder}/{_READY}")
         self.replace_partitions(self._saved(folder))
         if partitions:
@@ -140,23 +166,27 @@ class Table:
                 self.replace_partitions(self._saved(folder))
                 mark(self.spark, f"{folder}/{_APPLIED}")
 
+    def _partition_named(self, name: str) -> Partition:
+        parse = dt.date.fromisoformat if self.spec.columns[self.spec.partition_by] == "date" else int
+        return None if name == _NULL_PARTITION else parse(name)
+
     def _clear(self, partitions: Collection[Partition]) -> None:
         nulls = ", ".join("NULL" for name in self.spec.columns if name != self.spec.partition_by)
         for value in partitions:
-            partition = f"{self.spec.partition_by} = {'NULL' if value is None else _quoted(str(value))}"
+            partition = f"{self.spec.partition_by} = {'NULL' if value is None else sql_literal(str(value))}"
             self.spark.sql(f"INSERT OVERWRITE {self._target('static')} PARTITION ({partition}) SELECT {nulls} LIMIT 0")
 
     def _register(self) -> None:
         """Create the catalog entry, adopting files that an earlier session wrote."""
         partition, docs = self.spec.partition_by, self.spec.column_docs
         columns = {
-            name: f"{kind} COMMENT {_quoted(docs[name])}" if name in docs else kind
+            name: f"{kind} COMMENT {sql_literal(docs[name])}" if name in docs else kind
             for name, kind in self.spec.columns.items()
         }
         self.spark.sql(
             f"CREATE TABLE {self.name} ({ddl(columns)}) USING parquet "
             + (f"PARTITIONED BY ({partition}) " if partition else "")
-            + f"LOCATION {_quoted(self.path)}"
+            + f"LOCATION {sql_literal(self.path)}"
         )
         files, path = hadoop_path(self.spark, self.path)
         if not files.exists(path):
@@ -167,14 +197,14 @@ class Table:
     def _saved(self, folder: str) -> DataFrame:
         return self.spark.read.schema(ddl(self.spec.columns)).parquet(folder)
 
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.select([F.col(name).cast(self.spec.columns[name]) for name in self.spec.stored_columns])
-
-    def _insert(self, verb: str, rows: DataFrame, mode: str = "static") -> None:
-        rows = self._conformed(rows)
+    def _insert(self, verb: str, rows: DataFrame, mode: str = "static", written: Observation | None = None) -> None:
+        rows = self.conformed(rows)
         if self.spec.cluster_by:
             order = [name for name in (self.spec.partition_by, *self.spec.cluster_by) if name]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        if written is not None:
+            name = F.coalesce(F.col(self.spec.partition_by).cast("string"), F.lit(_NULL_PARTITION))
+            rows = rows.observe(written, F.array_join(F.collect_set(name), " ").alias("partitions"))
         rows.sparkSession.sql(f"INSERT {verb} {self._target(mode)} SELECT * FROM {{rows}}", rows=rows)
 
     def _target(self, overwrite_mode: str) -> str:
@@ -187,18 +217,14 @@ class Warehouse:
     def __init__(self, spark: SparkSession, namespace: str, root: str):
         if not re.fullmatch(r"\w+", namespace, re.ASCII):
             raise ValueError(f"a namespace consists of letters, digits and underscores, not {namespace!r}")
-        files, path = hadoop_path(spark, root)
         self.spark = spark
         self.namespace = namespace
-        self.root = files.makeQualified(path).toString()
+        self.root = qualified(spark, root)
         self.ledger = Ledger(spark, f"{self.root}/ledger")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {_quoted(self.root)}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {sql_literal(self.root)}")
         location = unquote(spark.catalog.getDatabase(namespace).locationUri)
         if hadoop_path(spark, location)[1].toString() != unquote(self.root):
             raise ValueError(f"the namespace {namespace} already belongs to {location}")
-        if spark.conf.get(_LISTING_TASKS, None) is None:
-            # Spark would start one task per day directory, which costs more than the listing.
-            spark.conf.set(_LISTING_TASKS, str(max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS)))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -216,8 +242,23 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
-    def materialize_view(self, rows: DataFrame, name: str) -> DataFrame:
-        """Publish `rows` for this session as the view `<namespace>_<name>`, and return the view."""
-        view = f"{self.namespace}_{name}"
-        rows.createOrReplaceTempView(view)
-        return self.spark.table(view)
+    def materialize_view(self, query: str, name: str, prerequisites: Sequence[str] = ()) -> None:
+        """Publish a SQL query as a view of the namespace, after statements that declare what it reads.
+
+        The statements are also kept in the warehouse's folder, from where `view` restores them
+        for a session whose catalog does not outlive its process.
+        """
+        statements = [*prerequisites, f"CREATE OR REPLACE VIEW {self.namespace}.{name} AS {query}"]
+        for statement in statements:
+            self.spark.sql(statement)
+        write_note(self.spark, self._view_file(name), json.dumps(statements))
+
+    def view(self, name: str) -> DataFrame:
+        """A view that this or an earlier session has published."""
+        if not self.spark.catalog.tableExists(f"{self.namespace}.{name}"):
+            for statement in json.loads(self.spark.read.text(self._view_file(name)).first()[0]):
+                self.spark.sql(statement)
+        return self.spark.table(f"{self.namespace}.{name}")
+
+    def _view_file(self, name: str) -> str:
+        return f"{self.root}/views/{self.namespace}.{name}.json"

@@ -1,14 +1,15 @@
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from hazemill.functions.times import DAY
-from hazemill.plans.ingestion import jobs, run
-from hazemill.schemas import CURSOR, DEFAULT_CURSOR
+from hazemill.plans.ingestion import files, jobs, run
+from hazemill.schemas import CURSOR, DEFAULT_CURSOR, READING
 from hazemill.sources import tables
-from hazemill.sources.markers import Ledger
-from hazemill.sources.service import Answer, FetchPolicy
+from hazemill.sources.markers import FILED, Ledger
+from hazemill.sources.service import ENDPOINT_SETTING, Answer, ConfigurationError, FetchPolicy
 from tests.awkward import write_source
-from tests.rows import body, frame, instant, reading, records, response_frame, site_frame
+from tests.rows import arrow_table, body, frame, instant, raw_row, reading, records, response_frame, site_frame
 
 START, END = DEFAULT_CURSOR, DEFAULT_CURSOR + DAY
 BODIES = {"Sound": body([reading(1), reading(2)]), "Quiet": body([]), "Broken": "{", "Unlisted": body([reading(3)])}
@@ -87,15 +88,42 @@ def test_a_backfill_holds_at_a_failed_range_and_fetches_it_next_time(spark, ware
     assert loaded == [("9.0", str(START)), ("9.0", str(second_range))]
 
 
-def test_without_an_endpoint_a_backfill_only_plans(spark, small, warehouse):
-    planned = jobs.fetch_live_history(spark, small, warehouse, now=jobs.PLANNING_TIME)
+def test_a_stopped_backfill_keeps_its_finished_waves(spark, warehouse, tmp_path, monkeypatch):
+    names = ["Harbour", "Mill", "Park", "Quay", "Ridge", "Square"]
+    source = write_source(tmp_path, {"sites": [(name, 51.5, 0.0) for name in names]})
+    land, answer = run.Ingestion.land, Answer(200, body([reading()]))
+
+    def land_only_once(ingestion):
+        if warehouse.ledger.next_batch() > 1:
+            raise Stopped
+        return land(ingestion)
+
+    def backfill():
+        return jobs.fetch_live_history(spark, source, warehouse, lambda *_: answer, END, FetchPolicy(), 3)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(run.Ingestion, "land", land_only_once)
+        backfill()
+    finished = [name for name, cursor in cursors(warehouse).items() if cursor == END]
+    assert finished and sorted(finished + [name for (name,) in records(backfill(), "location")]) == names
+    assert records(warehouse.table(tables.RAW).read(), "location") == [(name,) for name in names]
+
+
+def test_a_backfill_needs_an_endpoint(spark, small):
+    with pytest.raises(ConfigurationError, match=ENDPOINT_SETTING):
+        jobs.fetch_live_history(spark, small)
+
+
+def test_a_dry_run_only_plans(spark, small, warehouse):
+    planned = jobs.preview_live_history(spark, small, warehouse, now=jobs.PLANNING_TIME)
     assert records(planned.select("outcome").distinct()) == [("not_sent",)]
     covered = planned.groupBy("location").agg(F.min("range_start").alias("start"), F.max("range_end").alias("end"))
     assert records(covered) == records(jobs.plan_requests(spark, small), "location", "range_start", "range_end")
     assert warehouse.table(tables.RAW).is_new()
 
 
-def test_landed_files_are_stored_or_set_aside(spark, awkward, warehouse):
+def test_landed_files_are_stored_once_or_set_aside(spark, awkward, warehouse):
+    jobs.load_landing_files(spark, awkward, warehouse)
     report = jobs.load_landing_files(spark, awkward, warehouse)
     reported = report.where("rows_loaded > 0").groupBy("target_table").agg(F.sum("rows_loaded").alias("count"))
     assert records(warehouse.table(tables.RAW).read().groupBy("target_table").count()) == records(reported)
@@ -109,3 +137,40 @@ def test_triage_quarantines_every_rejected_response(spark, awkward, warehouse):
     with_bodies = rejected.join(spark.read.parquet(f"{awkward}/api_responses.parquet"), "response_id")
     columns = ("response_id", "outcome", "body")
     assert records(warehouse.table(tables.REJECTED_RESPONSES).read(), *columns) == records(with_bodies, *columns)
+
+
+@pytest.mark.parametrize("step", [FILED, run.APPENDED])
+def test_a_growing_folder_is_loaded_once_across_a_stop(spark, warehouse, tmp_path, monkeypatch, step):
+    def path(site: str):
+        return tmp_path / f"pollution_data_{site}_1-2.parquet"
+
+    def record_or_stop(ledger, batch, reached, record=Ledger.record):
+        if reached == step:
+            raise Stopped
+        record(ledger, batch, reached)
+
+    two_rows = arrow_table([raw_row()] * 2, READING)
+    pq.write_table(two_rows, path("First"))
+    pq.write_table(two_rows.slice(0, 0), path("Empty"))
+    jobs.load_parquet_files(spark, str(tmp_path), warehouse)
+
+    # Files that are deliberately broken, made up for the test.
+    path("Cut").write_bytes(path("First").read_bytes()[:-9])
+    path("Nothing").touch()
+    pq.write_table(two_rows.drop_columns("time"), path("Foreign"))
+    pq.write_table(two_rows, tmp_path / ".upload")
+    pq.write_table(two_rows.select(sorted(READING)), path("Second [*]"))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Ledger, "record", record_or_stop)
+        files.load_folder(warehouse, str(tmp_path))
+    for _ in range(2):
+        files.load_folder(warehouse, str(tmp_path))
+    assert records(files.readings_by_file(warehouse), "location", "outcome", "first_run", "file_rows", "co") == [
+        (None, "bad_name", 2, 0, None),
+        ("Cut", "unreadable", 2, 0, None),
+        ("Empty", "loaded", 1, 0, None),
+        *[("First", "loaded", 1, 2, 1.0)] * 2,
+        ("Foreign", "unreadable", 2, 0, None),
+        ("Nothing", "unreadable", 2, 0, None),
+        *[("Second [*]", "loaded", 2, 2, 1.0)] * 2,
+    ]

@@ -26,18 +26,26 @@ def test_a_failure_is_retried_once_and_stops_no_other_site(spark):
     def transport(request, attempt):
         if request["location"] == "unreachable":
             raise TimeoutError
+        if request["location"] == "unexpected":
+            raise ValueError
         statuses = {"sound": (200,), "flaky": (429, 200), "broken": (500, 503, 200)}[request["location"]]
         return Answer(statuses[attempt - 1], f"try {attempt}")
 
-    answers = fetch_history(requests_for(spark, ["sound", "flaky", "broken", "unreachable"]), transport)
+    answers = fetch_history(requests_for(spark, ["sound", "flaky", "broken", "unreachable", "unexpected"]), transport)
     assert records(answers, "location", "attempts", "http_status", "body") == [
         ("broken", 2, 503, "try 2"),
         ("flaky", 2, 200, "try 2"),
         ("sound", 1, 200, "try 1"),
+        ("unexpected", 2, None, None),
         ("unreachable", 2, None, None),
     ]
 
 
+def test_a_missing_key_stops_the_job(spark):
+    with pytest.raises(Exception, match=API_KEY_VARIABLE):
+        fetch_history(requests_for(spark, "a"), HttpTransport(ENDPOINT)).collect()
+
+
 def test_workers_share_the_rate_limit(spark):
     policy = FetchPolicy(calls_per_minute=600, workers=2)
     answers = fetch_history(requests_for(spark, "abcdefghijkl"), lambda *_: Answer(200, str(time.time())), policy)

@@ -6,12 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from hazemill.operators.landing import routed_readings
+from hazemill.operators.landing import landed_readings, triage_files
 from hazemill.plans.ingestion import jobs
 from hazemill.schemas import RAW_READING, READING
 from hazemill.session import CHECKPOINT_SETTING, shared_folder
 from hazemill.sources.datasets import scan_source
 from hazemill.sources.landing_folder import read_landing_folder
+from hazemill.sources.markers import APPENDED, COMMITTED, LANDED, Ledger
 from hazemill.sources.site_list import read_locations, write_locations
 from hazemill.sources.tables import REJECTED_SITES
 from hazemill.sources.warehouse import Warehouse
@@ -55,7 +56,9 @@ def test_a_landing_folder_is_routed_by_file_name(spark, tmp_path):
     strays = ["copy.parquet", "pollution_data_Harbour_1-2.parquet.tmp"]
     for name in [f"pollution_data_{site}_10-20.parquet" for site in sites] + strays:
         pq.write_table(arrow_table([raw_row()], READING), tmp_path / name)
-    raw = routed_readings(read_landing_folder(spark, str(tmp_path)))
+    files = triage_files(read_landing_folder(spark, str(tmp_path)))
+    assert records(files.where("outcome = 'bad_name'"), "file_name") == [(name,) for name in strays]
+    raw = landed_readings(files).drop("file_name")
     assert raw.dtypes == list(RAW_READING.items())
     assert records(raw, "location", "ingest_seq") == [(site, 20) for site in sites]
 
@@ -93,3 +96,25 @@ def test_a_cluster_never_gets_a_temporary_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_ledger_work_stays_flat_after_a_year_of_hourly_runs(spark, tmp_path, monkeypatch):
+    for batch in range(1, 8761):
+        for step in (LANDED, APPENDED, COMMITTED, f"all-{LANDED}-{COMMITTED}"):
+            (tmp_path / f"{batch}.{step}").touch()
+    (tmp_path / f"8761.{LANDED}").touch()
+    has, probes = Ledger.has, []
+    monkeypatch.setattr(Ledger, "has", lambda ledger, *marker: probes.append(marker) or has(ledger, *marker))
+    ledger = Ledger(spark, str(tmp_path))
+    assert (ledger.next_batch(), ledger.waiting(LANDED, COMMITTED)) == (8762, [8761])
+    assert len(probes) < 120
+
+
+def test_a_batch_that_is_appended_out_of_turn_still_waits_for_its_merge(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path))
+    for marker in [(1, LANDED), (2, APPENDED), (2, "merged")]:
+        ledger.record(*marker)
+    assert ledger.waiting(APPENDED, "merged") == []
+    for batch in (1, 0):
+        ledger.record(batch, APPENDED)
+    assert ledger.waiting(APPENDED, "merged") == [0, 1]

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from hazemill.functions.measures import valid
 from hazemill.functions.text import surrogate_key
 from hazemill.functions.times import (
+    CALENDAR_SECONDS,
     HOUR,
     calendar_day,
     calendar_month,
@@ -19,7 +20,7 @@ from hazemill.operators.alerts import exceeding_readings
 from hazemill.operators.merge import merge_into, replace_rows, upsert_by_key
 from hazemill.operators.staging import RAW_PRECEDENCE, drop_null_keys, timed_copies, type_readings
 from hazemill.schemas import READING_KEY, STAGED_READING
-from hazemill.session import cached
+from hazemill.session import cached, checkpoint
 from hazemill.sources.tables import BATCH
 from hazemill.sources.warehouse import TableSpec, Warehouse
 from hazemill.streaming.files import each_batch
@@ -41,6 +42,14 @@ ALERTS = TableSpec(
     partition_by="batch",
 )
 
+SENT_ALERTS = TableSpec(
+    "sent_alerts",
+    {"limit_id": "bigint", "measurementid": "string", **BATCH, "date": "date"},
+    partition_by="date",
+    cluster_by=("measurementid",),
+)
+
+# A session is stored in every month that it spans, so a reading finds its neighbours in its own month.
 POOR_AIR_SESSIONS = TableSpec(
     "poor_air_sessions",
     {
@@ -90,17 +99,17 @@ def stream_latest_conditions(raw: DataFrame, warehouse: Warehouse) -> DataStream
 def stream_threshold_alerts(raw: DataFrame, warehouse: Warehouse, limits: DataFrame) -> DataStreamWriter:
     """Append to `ALERTS` once per one-hour limit and reading of which any copy exceeds it.
 
-    Each batch's new alerts are a partition, for a notifier to pick up. The earlier partitions
-    are the memory of what has been sent, so no alert is ever repeated.
+    Each batch's new alerts are a partition, for a notifier to pick up. `SENT_ALERTS` remembers
+    them by the day of their reading, so a batch checks only its own days for repeats.
     """
-    alerts, key = warehouse.table(ALERTS), ["limit_id", "measurementid"]
+    alerts, sent, key = warehouse.table(ALERTS), warehouse.table(SENT_ALERTS), ["limit_id", "measurementid"]
 
     def write(batch: DataFrame, number: int) -> None:
-        with cached(exceeding_readings(batch, limits)) as raised:
-            (oldest,) = raised.agg(timestamp_to_epoch(F.min("measurement_time"))).first()
-            as_recent = F.col("measurement_time") >= F.timestamp_seconds(F.lit(oldest).cast("bigint"))
-            sent = alerts.read().where((F.col("batch") < number) & as_recent)
-            alerts.write_batch(number, raised.join(sent, key, "left_anti"))
+        with cached(exceeding_readings(batch, limits).withColumn("date", calendar_day("measurement_time"))) as raised:
+            earlier = sent.read(sent.partitions_of(raised)).where(F.col("batch") < number)
+            new = checkpoint(raised.join(earlier, key, "left_anti"))
+        alerts.write_batch(number, new)
+        sent.append(new.withColumn("batch", F.lit(number)))
 
     return each_batch(raw, warehouse, "threshold_alerts", write)
 
@@ -115,12 +124,29 @@ def merge_sessions(sessions: DataFrame, max_gap_seconds: int) -> DataFrame:
 
 
 def _span(grouped: GroupedData) -> DataFrame:
-    spans = grouped.agg(
+    return grouped.agg(
         F.min("first_time").alias("first_time"),
         F.max("last_time").alias("last_time"),
         F.max("worst_aqi").alias("worst_aqi"),
     )
-    return spans.withColumn("month_start", calendar_month("first_time"))
+
+
+def _by_month(sessions: DataFrame, slack_seconds: int = 0) -> DataFrame:
+    """Each session once for every month of its reach, which is `_from` and `_until` that much beyond its ends."""
+    earliest, latest = map(F.lit, CALENDAR_SECONDS)
+    since = F.greatest(timestamp_to_epoch("first_time") - slack_seconds, earliest)
+    until = F.least(timestamp_to_epoch("last_time") + slack_seconds, latest)
+    reach = sessions.withColumns({"_from": F.timestamp_seconds(since), "_until": F.timestamp_seconds(until)})
+    first, last = calendar_month("_from"), calendar_month("_until")
+    steps = F.sequence(F.lit(0), 12 * (F.year(last) - F.year(first)) + F.month(last) - F.month(first))
+    return reach.withColumn("month_start", F.explode(F.transform(steps, lambda step: F.add_months(first, step))))
+
+
+def _join_reached(stored: DataFrame, reach: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join of stored sessions to those of `_by_month` that reach them at their site."""
+    reach = reach.select(F.col("location").alias("_site"), F.col("month_start").alias("_month"), "_from", "_until")
+    reached = F.expr("location = _site AND month_start = _month AND last_time >= _from AND first_time <= _until")
+    return stored.join(reach, reached, how)
 
 
 def stream_poor_air_sessions(raw: DataFrame, warehouse: Warehouse, max_gap_seconds: int = 3 * HOUR) -> DataStreamWriter:
@@ -134,22 +160,28 @@ def stream_poor_air_sessions(raw: DataFrame, warehouse: Warehouse, max_gap_secon
     )
 
     def write(batch: DataFrame, _: int) -> None:
-        first, last = timestamp_to_epoch("first_time"), timestamp_to_epoch("last_time")
         # Times within one block are surely one session, so a site brings few rows per day to the merge.
-        block = F.floor(first / (max_gap_seconds + 1)).alias("block")
+        block = F.floor(timestamp_to_epoch("first_time") / (max_gap_seconds + 1)).alias("block")
+        sessions.finish_pending()
         with cached(_span(batch.groupBy("location", block)).drop("block")) as new:
-            start, end = new.agg(F.min(first) - max_gap_seconds, F.max(last) + max_gap_seconds).first()
-            sessions.finish_pending()
-            in_reach = sessions.read().where((last >= start) & (first <= end))
-            replace_rows(
-                sessions,
-                touched=new.unionByName(in_reach),
-                remake=lambda stored: merge_sessions(stored.unionByName(new), max_gap_seconds),
-            )
+            reach = _by_month(new, max_gap_seconds)
+            near = _join_reached(sessions.read(sessions.partitions_of(reach)), reach, "left_semi").drop("month_start")
+            changed = checkpoint(_by_month(merge_sessions(near.unionByName(new), max_gap_seconds).subtract(near)))
+
+        def remake(stored: DataFrame) -> DataFrame:
+            return _join_reached(stored, changed, "left_anti").unionByName(changed.select(stored.columns))
+
+        replace_rows(sessions, changed, remake)
 
     return each_batch(poor, warehouse, "poor_air_sessions", write)
 
 
+def poor_air_sessions(warehouse: Warehouse) -> DataFrame:
+    """The stored sessions, each once."""
+    stored = warehouse.table(POOR_AIR_SESSIONS).read()
+    return stored.where(F.col("month_start") == calendar_month("first_time")).drop("month_start")
+
+
 def _fold_hours(rows: DataFrame) -> DataFrame:
     greatest = ("has_reading", "peak_no2", "peak_pm2_5", "has_weather", "max_temp_c")
     return rows.groupBy("location", "hour_start", "date").agg(

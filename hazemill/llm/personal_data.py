@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from hazemill.llm.spans import blank_spans, cut, find_spans, fixed_width, let, matches_of, replace_spans
 from hazemill.llm.tables import ids_and_texts, look_up, store
 from hazemill.operators.frames import with_computed_once
-from hazemill.operators.skew import fits_broadcast
 from hazemill.session import local_frame
 
 TERM = "term"
@@ -135,10 +134,8 @@ def disclosing_terms(docs: DataFrame, disclosure: Disclosure = Disclosure()) ->
     )
     pairs = store(pairs.where(F.col("contexts") >= disclosure.min_contexts), "co_occurrences")
 
-    postings, candidates = _postings(found), store(pairs.select(TERM).distinct(), "candidate_terms")
-    if fits_broadcast(candidates.count()):
-        postings = postings.join(F.broadcast(candidates), TERM, "left_semi")
-    frequencies = store(postings.groupBy(TERM).agg(F.count("*").alias("n_term")), "term_frequencies")
+    frequencies = _postings(found).groupBy(TERM).agg(F.count("*").alias("n_term"))
+    frequencies = store(frequencies.join(pairs.select(TERM).distinct(), TERM, "left_semi"), "term_frequencies")
 
     corpus_size = F.lit(float(docs.count()))
     information = F.log(corpus_size / F.col("n_entity"))

@@ -157,21 +157,49 @@ def _star_tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _remaining_tiles(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Tiles that hold every pair of a bucket which is neither checked nor connected yet.
-
-    The heaviest component of a bucket has blocks of its own, which never face each other. A huge
-    group of near copies with a few strangers in its buckets therefore costs linear work.
-    """
-    unchecked = members.where((F.col("size") > 2) & (F.col("doc_id") != F.col("first")))
-    placed = _with_component(unchecked.select("bucket", "band", "doc_id", "weight"), components, "doc_id")
+def _open_buckets(placed: DataFrame) -> DataFrame:
+    """The buckets with several components: their heaviest as `main`, and how many blocks it and the others need."""
     parts = placed.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
     layouts = parts.groupBy("bucket").agg(
         F.max(F.struct("weight", "component"))["component"].alias("main"),
         _blocks_for(F.max("weight")).alias("main_blocks"),
         _blocks_for(F.sum("weight") - F.max("weight")).alias("loose_blocks"),
     )
-    dealt = look_up(placed, store(layouts.where(F.col("loose_blocks") > 0), "open_buckets"), ["bucket"])
+    return store(layouts.where(F.col("loose_blocks") > 0), "open_buckets")
+
+
+def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ids of the texts with so many shingles that no other of them has that they cannot be similar to one."""
+
+    def compute(batch: pa.RecordBatch) -> dict:
+        sets = shingle_sets(batch["text"], similarity.shingle_words)
+        sizes = np.array([len(shingles) for shingles in sets])
+        rows, _ = members_of(sizes)
+        return {"id": batch["doc_id"].take(rows), "n": sizes[rows], "shingle": np.concatenate(sets).view(np.int64)}
+
+    holders = map_slices(texts, compute, "id long, n long, shingle long").groupBy("shingle")
+    holders = holders.agg(F.min("id").alias("doc_id"), F.min("n").alias("n"), F.count("*").alias("holders"))
+    unshared = holders.where(F.col("holders") == 1).groupBy("doc_id", "n").count()
+    return unshared.where(100 * (F.col("n") - F.col("count")) < similarity.percent * F.col("n")).select("doc_id")
+
+
+def _remaining_tiles(members: DataFrame, components: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Tiles that hold every pair of a bucket which is neither checked nor connected yet, and may be similar.
+
+    Two things keep the usual huge buckets from needing quadratically many. A bucket's heaviest
+    component has blocks of its own, which never face each other. And texts that crowd a bucket
+    only because they share a passage are first ruled out by counting their own shingles.
+    """
+    unchecked = members.where((F.col("size") > 2) & (F.col("doc_id") != F.col("first")))
+    placed = _with_component(unchecked.select("bucket", "band", "doc_id", "weight"), components, "doc_id")
+    layouts = _open_buckets(placed)
+    crowded = layouts.where(F.col("loose_blocks") > 1).select("bucket")
+    if not crowded.isEmpty():
+        crowd = look_up(unchecked.select("bucket", "doc_id"), crowded, ["bucket"], "left_semi")
+        ruled_out = crowd.join(_loners(texts_of(docs, crowd), similarity), "doc_id", "left_semi")
+        placed = look_up(placed, store(ruled_out, "ruled_out"), ["bucket", "doc_id"], "left_anti")
+        layouts = _open_buckets(placed)
+    dealt = look_up(placed, layouts, ["bucket"])
 
     in_main, loose_blocks = F.col("component") == F.col("main"), F.col("loose_blocks")
     own = F.when(in_main, loose_blocks + _block_among("main_blocks")).otherwise(_block_among("loose_blocks"))
@@ -274,7 +302,8 @@ def _components(originals: DataFrame, docs: DataFrame, similarity: Similarity) -
 
     members = _bucket_members(originals, similarity)
     stars = connected_components(links_in(_star_tiles(members)))
-    return connected_components(stars.toDF("a", "b").union(links_in(_remaining_tiles(members, stars))))
+    bridges = links_in(_remaining_tiles(members, stars, docs, similarity))
+    return connected_components(stars.toDF("a", "b").union(bridges))
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

@@ -57,6 +57,21 @@ def test_no_link_is_lost_in_tiles_or_without_broadcasts(spark, like_a_cluster, m
     assert by_id(groups.drop("n_rows")) == compare_all_pairs(texts, 3, 85)
 
 
+def test_texts_that_only_share_a_passage_are_not_tiled_against_each_other(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK_SHINGLES", 1000)
+    chance, seat_counts, check = random.Random(8), [], minhash._check_signatures
+    passage = fresh_words(chance, 100)
+
+    def counting_check(seats, *others):
+        seat_counts.append(seats.count())
+        return check(seats, *others)
+
+    monkeypatch.setattr(minhash, "_check_signatures", counting_check)
+    docs = documents(spark, [" ".join(passage + fresh_words(chance, 30)) for _ in range(300)])
+    assert minhash.near_duplicate_groups(docs).where("kept").count() == 300
+    assert seat_counts[1] < 300 < seat_counts[0]
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     words = fresh_words(random.Random(1), 208)
     texts = [" ".join(part) for part in (words[:104], words[:84], words[104:], words[104:187])]

@@ -2,5 +2,6 @@
 
 Operators take DataFrames of documents (`doc_id`, `text`) or web pages (`page_id`, `url`, `html`) with
 integer ids. They read only the columns that they name, so other columns may be called anything.
-A null text counts as an empty one, and texts of any length are processed whole.
+A null text counts as an empty one, and texts of any length are processed whole. Most operators
+read their input more than once, so it is best given as a stored table.
 """

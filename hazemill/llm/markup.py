@@ -132,7 +132,7 @@ class Page:
         parent, attributes = self._open[-1], attributes_of(written)
         declared = MAIN if tag == "main" or attributes.get("role") == "main" else OUTSIDE
         zone = ARTICLE if tag == "article" else max(parent.zone, declared)
-        furniture = parent.furniture or _is_furniture(tag, attributes, zone)
+        furniture = (parent.furniture and declared != MAIN) or _is_furniture(tag, attributes, zone)
         self._depths.setdefault(tag, []).append(len(self._open))
         self._open.append(_Element(tag, zone, furniture, len(self.blocks)))
 

@@ -28,6 +28,7 @@ from tests.llm.corpus import by_id, fresh_words, web_pages
         ("<header>h</header><nav>n</nav><p>x</p><aside>a</aside><form>f</form><footer>f", "x"),
         ("<p>lead</p><article><header><h1>T</h1></header>x<div id=userComments><p>c</div>y</article>", "T\n\nx\n\ny"),
         ('<div class="page has-sidebar"><div class="cookie-notice">c</div><p hidden>h<p>x</div>', "x"),
+        ("<form class=sidebar-layout>f<main>x</main>f</form>", "x"),
         ("<ul><li><a href=/>Home</a><li class=ad>buy<li>see <a href=/>this</a></ul>", "see this"),
         ("<table><tr><td class=menu>m<td>one<tr><td>two</table><script>never closed", "one\n\ntwo"),
     ],

@@ -6,55 +6,59 @@ read and written. Every function can be run again after a stop, with the same re
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazemill.functions.conditions import is_among
 from hazemill.operators.frames import join_null_safe
-from hazemill.operators.skew import broadcast_if_small
+from hazemill.operators.skew import fits_broadcast
 from hazemill.session import cached, checkpoint
 from hazemill.sources.warehouse import Table
 
-Resolver = Callable[[DataFrame], DataFrame]
+# From the stored and the new row of one key, both as structs, to the row that is to be stored.
+Resolver = Callable[[Column, Column], Column]
 
 
-def _changes(table: Table, delta: DataFrame, key: Sequence[str], resolve: Resolver | None) -> DataFrame:
-    """The rows that a merge has to store, each saying whether it `_replaces` a stored one."""
-    columns = list(table.spec.columns)
-    with cached(table.conformed(delta)) as new:
-        in_reach = table.read(table.partitions_of(new))
-        with cached(join_null_safe(in_reach, new.select(*key), key, "left_semi")) as rivals:
-            winners = resolve(rivals.unionByName(new)) if resolve else new
-            stored = rivals.groupBy(*key).agg(F.max(F.struct(*columns)).alias("_stored"))
-            compared = join_null_safe(winners, stored, key, "left")
-            changed = compared.where(~F.struct(*columns).eqNullSafe(F.col("_stored")))
-            return checkpoint(changed.select(*columns, F.col("_stored").isNotNull().alias("_replaces")))
-
+def _keys_of(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
+    return F.broadcast(rows.select(*key)) if fits_broadcast(row_count) else rows.select(*key)
 
-def merge_into(table: Table, delta: DataFrame, key: Sequence[str], resolve: Resolver | None = None) -> None:
-    """Store `delta`, which has one row per key, in place of the stored rows of those keys.
 
-    `resolve` instead gets those stored rows together with `delta`, and returns one row per key.
-
-    What is written follows what changes. Rows that equal or lose to the stored one are dropped first.
-    A partition that only gains keys gets one more file; only one in which a row is replaced is rewritten.
+def _changes(table: Table, delta: DataFrame, key: Sequence[str], resolve: Resolver) -> DataFrame:
+    """The rows that a merge has to store, each saying whether it `_replaces` a stored one."""
+    row, column = F.struct(*table.spec.columns), table.spec.partition_by
+    with cached(table.conformed(delta)) as delta:
+        sizes = dict(delta.groupBy(column or F.lit(None)).count().collect())
+        in_reach = table.read(sizes if column else None)
+        rivals = join_null_safe(in_reach, _keys_of(delta, key, sum(sizes.values())), key, "left_semi")
+        both = rivals.withColumn("_new", F.lit(False)).unionByName(delta.withColumn("_new", F.lit(True)))
+        stored, new = (F.max(F.when(F.col("_new") == is_new, row)) for is_new in (False, True))
+        paired = both.groupBy(*key).agg(stored.alias("_stored"), new.alias("_delta"))
+        stored, new = F.col("_stored"), F.col("_delta")
+        resolved = paired.withColumn("_row", F.when(stored.isNull(), new).otherwise(resolve(stored, new)))
+        changed = resolved.where(~F.col("_row").eqNullSafe(stored))
+        return checkpoint(changed.select("_row.*", stored.isNotNull().alias("_replaces")))
+
+
+def merge_into(table: Table, delta: DataFrame, key: Sequence[str], resolve: Resolver) -> None:
+    """Store the new keys of `delta`, which has one row per key, and what `resolve` makes of its other keys.
+
+    What is written follows what changes. Rows that leave the stored one as it is are dropped first.
+    A partition that only gains keys gets more files; only one in which a row is replaced is rewritten.
     """
     table.finish_pending()
     if table.is_new():
         table.replace_partitions(delta)
         return
     changes, column = _changes(table, delta, key, resolve), table.spec.partition_by
-    replacing, rewritten = F.lit(True), None
-    if column:
-        replaces_in = dict(changes.groupBy(column).agg(F.max("_replaces")).collect())
-        rewritten = {partition for partition, replaces in replaces_in.items() if replaces}
-        replacing = F.coalesce(is_among(column, rewritten), F.lit(False))
-        if len(rewritten) < len(replaces_in):
-            table.append(changes.where(~replacing))
-    new = changes.where(replacing).drop("_replaces")
-    if not new.isEmpty():
-        replaced = broadcast_if_small(changes.where("_replaces").select(*key))
-        table.rewrite(join_null_safe(table.read(rewritten), replaced, key, "left_anti").unionByName(new))
+    replaced = dict(changes.groupBy(column or F.lit(None)).agg(F.count_if("_replaces")).collect())
+    rewritten = {partition for partition, count in replaced.items() if count or not column}
+    if len(rewritten) < len(replaced):
+        table.append(changes.where(is_among(column, replaced.keys() - rewritten)))
+        changes = changes.where(is_among(column, rewritten))
+    if rewritten:
+        leaving = _keys_of(changes.where("_replaces"), key, sum(replaced.values()))
+        staying = join_null_safe(table.read(rewritten if column else None), leaving, key, "left_anti")
+        table.rewrite(staying.unionByName(changes.drop("_replaces")))
 
 
 def upsert_by_key(table: Table, delta: DataFrame, key: Sequence[str], precedence: Sequence[str] = ()) -> None:
@@ -64,11 +68,11 @@ def upsert_by_key(table: Table, delta: DataFrame, key: Sequence[str], precedence
     The order of upserts then makes no difference.
     """
 
-    def greatest(rivals: DataFrame) -> DataFrame:
-        others = [name for name in rivals.columns if name not in (*key, *precedence)]
-        return rivals.groupBy(*key).agg(F.max(F.struct(*precedence, *others)).alias("row")).select(*key, "row.*")
+    def winner(stored: Column, new: Column) -> Column:
+        stored_rank, new_rank = (F.struct(*[row[name].alias(name) for name in precedence]) for row in (stored, new))
+        return F.when(new_rank > stored_rank, new).otherwise(stored) if precedence else new
 
-    merge_into(table, delta, key, greatest if precedence else None)
+    merge_into(table, delta, key, winner)
 
 
 def replace_rows(table: Table, touched: DataFrame, remake: Callable[[DataFrame], DataFrame]) -> None:

@@ -1,6 +1,6 @@
 """Live views of the air: the latest reading, alerts, spells of poor air and the weather beside it."""
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -80,6 +80,7 @@ HOURS_WITH_WEATHER = TableSpec(
 )
 
 POOR_AQI = (4, 5)
+_HOURLY_MAXIMA = ("has_reading", "peak_no2", "peak_pm2_5", "has_weather", "max_temp_c")
 _HEX_DIGITS = "0123456789abcdef"
 
 
@@ -183,12 +184,17 @@ def poor_air_sessions(warehouse: Warehouse) -> DataFrame:
 
 
 def _fold_hours(rows: DataFrame) -> DataFrame:
-    greatest = ("has_reading", "peak_no2", "peak_pm2_5", "has_weather", "max_temp_c")
     return rows.groupBy("location", "hour_start", "date").agg(
-        *[F.max(name).alias(name) for name in greatest], F.min("min_wind_speed").alias("min_wind_speed")
+        *[F.max(name).alias(name) for name in _HOURLY_MAXIMA], F.min("min_wind_speed").alias("min_wind_speed")
     )
 
 
+def _fold_into_stored(stored: Column, new: Column) -> Column:
+    folded = {name: F.greatest(stored[name], new[name]) for name in _HOURLY_MAXIMA}
+    folded["min_wind_speed"] = F.least(stored["min_wind_speed"], new["min_wind_speed"])
+    return F.struct(*[folded.get(name, stored[name]).alias(name) for name in HOURS_WITH_WEATHER.columns])
+
+
 def stream_weather_join(raw: DataFrame, reports: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Fold readings and weather into one row of `HOURS_WITH_WEATHER` per site and hour.
 
@@ -215,7 +221,7 @@ def stream_weather_join(raw: DataFrame, reports: DataFrame, warehouse: Warehouse
     )
 
     def write(batch: DataFrame, _: int) -> None:
-        merge_into(hours, _fold_hours(batch), ["location", "hour_start"], resolve=_fold_hours)
+        merge_into(hours, _fold_hours(batch), ["location", "hour_start"], _fold_into_stored)
 
     return each_batch(both, warehouse, "weather_join", write)
 

@@ -68,5 +68,5 @@ def test_view_is_published_and_source_may_be_a_catalog(spark, small, warehouse):
     inputs.raw(spark, small).write.saveAsTable(f"{warehouse.namespace}.raw_readings")
     jobs.stage_readings(spark, f"catalog:{warehouse.namespace}", warehouse)
     one_site = F.col("location") == inputs.raw(spark, small).first().location
-    view = spark.table(f"{warehouse.namespace}_staged_readings")
+    view = spark.table(f"{warehouse.namespace}.staged_readings")
     assert_same_rows(view.where(one_site), inputs.staged(spark, small).where(one_site))

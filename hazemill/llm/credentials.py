@@ -6,6 +6,7 @@ placeholders. The guesser's dictionary is the corpus's own words by frequency. O
 """
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hazemill.llm.guesses import MAX_PATTERN_LENGTH, GuessModel
 from hazemill.llm.spans import find_spans, let, matches_of, replace_spans
-from hazemill.llm.tables import whole_text
+from hazemill.llm.tables import store, whole_text
 from hazemill.operators.frames import with_computed_once
 
 DICTIONARY_WORDS = 50_000
@@ -44,12 +45,20 @@ _CONTEXT_HINT = r"[:=]|--|[pP](?i:ass)"
 
 
 def corpus_words(docs: DataFrame, size: int = DICTIONARY_WORDS) -> list[str]:
-    """The `size` words that most documents use, commonest first. Values in credential contexts are not words."""
+    """Up to `size` words that most documents use, commonest first. Equally common words are all in or all out.
+
+    Values in credential contexts are not words. The least frequency is found first, so that tasks
+    send back the dictionary and not each its own best `size`.
+    """
     text = whole_text()
     prose = F.when(text.rlike(_CONTEXT_HINT), F.regexp_replace(text, CREDENTIAL_PATTERN, " ")).otherwise(text)
     words = matches_of(prose, rf"(?<!\S)\p{{Ll}}{{2,{MAX_PATTERN_LENGTH}}}+(?![^\s.,])")
     counts = docs.select(F.explode(F.array_distinct(words)).alias("word")).groupBy("word").count()
-    return [word for word, _ in counts.orderBy(F.desc("count"), "word").limit(size).collect()]
+    counts = store(counts, "word_frequencies")
+    levels = counts.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).take(size)
+    fitting = [count for (count, _), total in zip(levels, accumulate(n for _, n in levels)) if total <= size]
+    common = counts.where(F.col("count") >= fitting[-1]).collect() if fitting else []
+    return [word for word, _ in sorted(common, key=lambda row: (-row["count"], row["word"]))]
 
 
 def _candidates(text: Column) -> Column:

@@ -70,6 +70,11 @@ def test_a_password_does_not_become_a_word_by_leaking_often(spark):
     assert credentials.corpus_words(docs) == ["the", "end"]
 
 
+def test_equally_common_words_enter_the_dictionary_together(spark):
+    docs = documents(spark, ["the old mill", "the new mill", "the end"])
+    assert [credentials.corpus_words(docs, size) for size in (0, 4)] == [[], ["the", "mill"]]
+
+
 @pytest.mark.parametrize(
     ("value", "patterns"),
     [

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from hazemill.llm.batches import Words, bounds_of, map_slices, members_of, mix, window_fingerprints
 from hazemill.llm.components import connected_components
-from hazemill.llm.tables import ids_and_texts, look_up, store, texts_of, without_rows
+from hazemill.llm.tables import ids_and_texts, look_up, store, texts_of, whole_text, without_rows
+from hazemill.operators.skew import HotKeys, join_spread
 
 # A pair exactly at the threshold shares no band less often than this; more similar pairs far less often.
 MISS_PROBABILITY = 1e-5
@@ -31,6 +32,7 @@ SIGNATURE_SLACK = 5
 
 # A tile holds two blocks of about this many shingles. Even a tiny document counts as so many.
 BLOCK_SHINGLES, MIN_DOCUMENT_WEIGHT = 100_000, 200
+SEATS_PER_PART = 2_000
 
 
 @dataclass(frozen=True)
@@ -287,8 +289,10 @@ def _check_sets(seats: DataFrame, docs: DataFrame, similarity: Similarity) -> Da
         return links
 
     seats = store(seats, "plausible_pairs")
-    tiles = _gather(seats.join(texts_of(docs, seats), "doc_id"), "component", "partners", "text")
-    return map_slices(tiles, compute, "a long, b long")
+    # The first document of a huge group has a seat in each of the group's tiles.
+    texts, hubs = texts_of(docs, seats), HotKeys(seats, ["doc_id"], SEATS_PER_PART)
+    seated = join_spread(seats, texts, ["doc_id"], ["tile"], hot=hubs) if hubs else seats.join(texts, "doc_id")
+    return map_slices(_gather(seated, "component", "partners", "text"), compute, "a long, b long")
 
 
 def _with_component(rows: DataFrame, components: DataFrame, node: str) -> DataFrame:
@@ -334,6 +338,6 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     single, repeated = without_rows(docs, affected), affected.where("kept").select("doc_id")
     if repeated.isEmpty():
         return single
-    rank = F.struct(F.xxhash64(F.coalesce("text", F.lit(""))), F.to_json(F.struct("*")))
+    rank = F.struct(F.xxhash64(whole_text()), F.to_json(F.struct("*")))
     copies = look_up(docs.select("doc_id", F.struct("*").alias("row"), rank.alias("rank")), repeated, ["doc_id"])
     return single.union(copies.groupBy("doc_id").agg(F.max_by("row", "rank").alias("row")).select("row.*"))

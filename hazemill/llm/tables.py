@@ -60,8 +60,8 @@ def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def whole_text(name: str = "text") -> Column:
-    """The column `name` as text, with null read as empty."""
-    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+    """The column `name` as text, with null read as empty and bytes that are not UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:

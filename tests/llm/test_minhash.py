@@ -51,6 +51,7 @@ def test_the_job_equals_all_pairs(spark, small):
 
 def test_no_link_is_lost_in_tiles_or_without_broadcasts(spark, like_a_cluster, monkeypatch):
     monkeypatch.setattr(minhash, "BLOCK_SHINGLES", 1000)
+    monkeypatch.setattr(minhash, "SEATS_PER_PART", 3)
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
     texts = tangled_corpus()
     groups = minhash.near_duplicate_groups(documents(spark, texts), minhash.Similarity(3, 85))

@@ -101,6 +101,12 @@ def test_null_and_repeated_ids_in_operators_that_compare_documents(spark):
     assert {(None, None, True, 1), (20, 20, True, 2), (21, 20, False, 1), (2**63 - 1, -(2**63), False, 1)} < set(groups)
 
 
+def test_bytes_that_are_not_utf8_become_replacement_characters(spark):
+    # The text is corrupted on purpose.
+    pages = as_pages(spark.sql("SELECT 1L AS doc_id, 'a' AS source, cast(X'61FF62' AS string) AS text"))
+    assert templates.extract_main_text(pages).first().text == "a\ufffdb"
+
+
 @pytest.mark.parametrize("name", ["scan_licences", "judge_documents", "sanitise"])
 def test_no_python_runs_in_operators_of_built_in_functions(spark, monkeypatch, capsys, name):
     docs = local_frame(spark, ROWS[:5], COLUMNS)

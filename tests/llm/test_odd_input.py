@@ -85,11 +85,13 @@ def operators(spark=None, source=None):
 @pytest.mark.parametrize("name", operators())
 def test_odd_rows_extra_columns_and_no_rows(spark, small, name):
     operator, docs = operators(spark, small)[name], local_frame(spark, ROWS, COLUMNS)
-    inputs = [docs, docs.withColumns(dict.fromkeys(CLASHING, F.lit("clash"))), local_frame(spark, [], COLUMNS)]
+    inputs = [docs, docs.withColumns(dict.fromkeys(CLASHING, F.lit("clash")))]
+    inputs += [local_frame(spark, rows, COLUMNS) for rows in (ROWS[:3], [])]
     with ThreadPoolExecutor() as pool:
-        plain, cluttered, empty = pool.map(lambda rows: operator(rows).toArrow(), inputs)
+        plain, cluttered, wordless, empty = pool.map(lambda rows: operator(rows).toArrow(), inputs)
     assert Counter(plain[0].to_pylist()) == IDS - Counter(MISSING.get(name, ()))
     assert sorted(map(repr, cluttered.to_pylist())) == sorted(map(repr, plain.to_pylist()))
+    assert wordless.num_rows == (0 if name == "quality_rules" else 3)
     assert (empty.num_rows, empty.column_names) == (0, plain.column_names)
 
 

@@ -111,9 +111,10 @@ def sketch(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
 def _one_per_id(sketches: DataFrame) -> DataFrame:
     """Collapse the rows of a repeated id to the one whose text has the greatest hash, and count them as `n_rows`."""
     counts = sketches.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count()
-    repeated = store(counts.where(F.col("count") > 1).select("doc_id"), "repeated_ids")
+    repeated = counts.where(F.col("count") > 1).select("doc_id")
     if repeated.isEmpty():
         return sketches.withColumn("n_rows", F.lit(1).cast("long"))
+    repeated = store(repeated, "repeated_ids")
     single = look_up(sketches, repeated, ["doc_id"], "left_anti").withColumn("n_rows", F.lit(1))
     by_id = look_up(sketches, repeated, ["doc_id"], "left_semi").groupBy("doc_id")
     chosen = by_id.agg(F.max_by(F.struct("*"), "text_hash").alias("row"), F.count("*").alias("n_rows"))

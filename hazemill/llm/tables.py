@@ -54,7 +54,9 @@ def without_rows(docs: DataFrame, unwanted: DataFrame, **identity: Column) -> Da
 
 def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """One `text` for each `doc_id` of `wanted`. Of rows that share an id, the text with the greatest hash counts."""
-    ids = store(wanted.select("doc_id").distinct(), "wanted_ids")
+    ids = wanted.select("doc_id")
+    if not fits_broadcast(ids.count()):
+        ids = store(ids.distinct(), "wanted_ids")
     found = look_up(docs.select("doc_id", "text"), ids, ["doc_id"], "left_semi")
     return found.groupBy("doc_id").agg(F.max_by("text", F.xxhash64("text")).alias("text"))
 

@@ -33,6 +33,8 @@ def map_slices(
         for batch in batches:
             for part in _slices(batch, max_bytes):
                 yield pa.RecordBatch.from_pydict(compute(part), arrow_schema)
+            # Workers are reused, and would otherwise hold their peak for the rest of the application.
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, columns)
 

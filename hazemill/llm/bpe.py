@@ -23,7 +23,7 @@ from hazemill.llm.transducer import MergeTransducer, TextAssembler
 
 # A vocabulary goes to every executor, so its size is bounded.
 MAX_VOCABULARY_BYTES = 100 << 20
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 2 << 20
 TOKENS_PER_STEP = 1 << 14
 
 # This byte occurs in no UTF-8 text, so it tells an added token's name from a piece that looks like it.

@@ -135,7 +135,8 @@ def disclosing_terms(docs: DataFrame, disclosure: Disclosure = Disclosure()) ->
     pairs = store(pairs.where(F.col("contexts") >= disclosure.min_contexts), "co_occurrences")
 
     frequencies = _postings(found).groupBy(TERM).agg(F.count("*").alias("n_term"))
-    frequencies = store(frequencies.join(pairs.select(TERM).distinct(), TERM, "left_semi"), "term_frequencies")
+    # Spark would push a semi join below the count, and then probe it with every posting instead of every term.
+    frequencies = store(frequencies.join(pairs.select(TERM).distinct(), TERM), "term_frequencies")
 
     corpus_size = F.lit(float(docs.count()))
     information = F.log(corpus_size / F.col("n_entity"))

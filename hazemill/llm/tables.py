@@ -1,5 +1,6 @@
 """Intermediate tables in the shared folder, and joins against them that stay balanced."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,19 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_part: int) -> HotKeys:
+    """Ids are counted first, which reads no text: a key that includes a rare id is rare too."""
+    if "doc_id" in keys and len(keys) > 1 and not (hot_ids := HotKeys(rows, ["doc_id"], rows_per_part)):
+        return hot_ids
+    return HotKeys(rows, keys, rows_per_part)
+
+
+def _hashable_columns(rows: DataFrame) -> list[Column]:
+    """All columns, as text where they hold a map or a variant, which Spark does not hash."""
+    unhashable = {name for name, kind in rows.dtypes if re.search("map<|variant", kind)}
+    return [F.col(name).cast("string") if name in unhashable else F.col(name) for name in rows.columns]
+
+
 def join_balanced(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, size: int, rows_per_part: int = ROWS_PER_PART
 ) -> DataFrame:
@@ -26,7 +40,7 @@ def join_balanced(
     """
     if fits_broadcast(size):
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
-    return join_spread(rows, lookup, keys, ["*"], how, HotKeys(rows, keys, rows_per_part))
+    return join_spread(rows, lookup, keys, _hashable_columns(rows), how, _hot_keys(rows, keys, rows_per_part))
 
 
 def look_up(

@@ -4,7 +4,8 @@ from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -14,11 +15,11 @@ WHITE_SPACE = b" \t\n\v\f\r"
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.uint64)
 
 
-def _slices(batch: pa.RecordBatch, max_bytes: int) -> Iterator[pa.RecordBatch]:
-    if batch.num_rows > 1 and batch.nbytes > max_bytes:
-        yield from _slices(batch.slice(0, batch.num_rows // 2), max_bytes)
-        yield from _slices(batch.slice(batch.num_rows // 2), max_bytes)
-    elif batch.num_rows:
+def _slices(batch: pa.RecordBatch | pa.Array, max_bytes: int) -> Iterator[pa.RecordBatch | pa.Array]:
+    if len(batch) > 1 and batch.nbytes > max_bytes:
+        yield from _slices(batch.slice(0, len(batch) // 2), max_bytes)
+        yield from _slices(batch.slice(len(batch) // 2), max_bytes)
+    elif len(batch):
         yield batch
 
 
@@ -39,6 +40,18 @@ def map_slices(
     return rows.mapInArrow(run, columns)
 
 
+def flag_slices(values: Column, flag: Callable[[pa.Array], pa.Array], max_bytes: int = SLICE_BYTES) -> Column:
+    """A condition that `flag` decides for slices of one column, so that the other columns stay in the JVM."""
+
+    @F.arrow_udf("boolean")
+    def flagged(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from map(flag, _slices(batch, max_bytes))
+            pa.default_memory_pool().release_unused()
+
+    return flagged(values)
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the offsets between which each text lies."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")

@@ -13,10 +13,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazemill.llm.batches import Words, map_slices, members_of
+from hazemill.llm.batches import Words, flag_slices, map_slices, members_of
 from hazemill.llm.spans import covered_length
 from hazemill.llm.suffix_array import build_suffix_array, matching_ranges
-from hazemill.llm.tables import ids_and_texts, whole_text, without_rows
+from hazemill.llm.tables import ids_and_texts, store, whole_text, without_rows
 
 WINDOW_WORDS = 10
 SHARD_BYTES = 4 << 20
@@ -77,13 +77,13 @@ def _search(tokens: np.ndarray, block: _Block) -> tuple[np.ndarray, np.ndarray,
     return longest, origin, np.concatenate(occurrences)
 
 
-def _overlap_in_shard(batch: pa.RecordBatch, block: _Block) -> dict:
-    words = Words(batch["text"], SEPARATORS)
+def _overlap_in_shard(texts: pa.Array, block: _Block) -> dict:
+    words = Words(texts, SEPARATORS)
     # A word that no item has cannot be part of a match, so it ends a suffix as the end of a text does.
     numbers = pc.index_in(words.spellings(), block.vocabulary).fill_null(-1).to_numpy() + 1
     longest, origin, occurrences = _search(np.insert(numbers, words.bounds[1:], 0), block)
 
-    rows = np.arange(batch.num_rows + 1)
+    rows = np.arange(len(texts) + 1)
     first_token = words.bounds + rows
     occurrences[:, 0] = np.searchsorted(first_token, occurrences[:, 0], "right") - 1
     hit_rows, hit_items = np.unique(occurrences, axis=0).T
@@ -97,14 +97,26 @@ def _overlap_in_shard(batch: pa.RecordBatch, block: _Block) -> dict:
         ["start", "end", "item_id", "item_start"],
     )
     return {
-        "doc_id": batch["doc_id"],
-        "text_hash": batch["text_hash"],
         "n_words": np.diff(words.bounds),
         "items": pa.ListArray.from_arrays(np.searchsorted(hit_rows, rows), block.item_ids.take(hit_items)),
         "matches": pa.ListArray.from_arrays(np.searchsorted(match_rows, rows), matches),
     }
 
 
+def _scan(docs: DataFrame, block: _Block) -> DataFrame:
+    def compute(batch: pa.RecordBatch) -> dict:
+        return {"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], **_overlap_in_shard(batch["text"], block)}
+
+    texts = ids_and_texts(docs).withColumn("text_hash", F.xxhash64("text"))
+    schema = f"doc_id long, text_hash long, n_words long, items array<string>, matches {_MATCHES}"
+    return map_slices(texts, compute, schema, SHARD_BYTES)
+
+
+def _stored_hits(docs: DataFrame, blocks: Iterator[_Block]) -> list[DataFrame]:
+    """Each block's documents with a match. They are stored before the next block is read, so no plan holds them all."""
+    return [store(_scan(docs, block).where(F.size("matches") > 0), "benchmark_hits") for block in blocks]
+
+
 def benchmark_overlap(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
@@ -120,13 +132,9 @@ def benchmark_overlap(
     once; `text_hash` tells apart different texts with a null or shared id. An item with a null id
     hits words but is not listed. Without items nothing is hit, and no documents give no rows.
     """
-    texts = ids_and_texts(docs).withColumn("text_hash", F.xxhash64("text"))
-
-    def scan_for(block: _Block) -> DataFrame:
-        schema = f"doc_id long, text_hash long, n_words long, items array<string>, matches {_MATCHES}"
-        return map_slices(texts, lambda batch: _overlap_in_shard(batch, block), schema, SHARD_BYTES)
-
-    by_block = reduce(DataFrame.union, map(scan_for, _blocks(benchmark, window, block_bytes)))
+    blocks = _blocks(benchmark, window, block_bytes)
+    every_document = _scan(docs, next(blocks))
+    by_block = reduce(DataFrame.union, _stored_hits(docs, blocks), every_document)
     merged = by_block.groupBy("doc_id", "text_hash", "n_words").agg(
         F.sort_array(F.array_compact(F.array_distinct(F.flatten(F.collect_set("items"))))).alias("items"),
         F.sort_array(F.flatten(F.collect_set("matches"))).alias("matches"),
@@ -144,7 +152,20 @@ def benchmark_overlap(
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """The rows of `docs`, with all their columns, that overlap no item."""
-    contaminated = benchmark_overlap(docs, benchmark, window).where("contaminated")
-    return without_rows(docs, contaminated, text_hash=F.xxhash64(whole_text()))
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """The rows of `docs`, with all their columns, that overlap no item, as `benchmark_overlap` defines it.
+
+    The first block is searched while the rows are read, which takes no shuffle however many go. What
+    further blocks hit is removed by a join. Null and empty texts stay, and repeated rows share one fate.
+    """
+    blocks = _blocks(benchmark, window, block_bytes)
+    first = next(blocks)
+
+    def is_clean(texts: pa.Array) -> pa.Array:
+        return pc.equal(_overlap_in_shard(texts, first)["matches"].value_lengths(), 0)
+
+    if hits := _stored_hits(docs, blocks):
+        docs = without_rows(docs, reduce(DataFrame.union, hits), text_hash=F.xxhash64(whole_text()))
+    return docs.where(flag_slices(whole_text(), is_clean, SHARD_BYTES))

@@ -1,8 +1,10 @@
 """Benchmark overlap against a plain search for every window."""
 
+import gc
 import hashlib
 import random
 import re
+import weakref
 from collections import defaultdict
 
 import numpy as np
@@ -73,7 +75,40 @@ def test_repetitive_short_and_odd_items(spark, block_bytes):
     texts = dict(enumerate([*ODD_TEXTS, *[babble(chance.randint(0, 90)) for _ in range(60)]]))
     docs = documents(spark, texts)
     overlap = decontamination.benchmark_overlap(docs, benchmark(spark, items), block_bytes=block_bytes)
-    assert {doc_id: row[1:4] for doc_id, row in by_id(overlap).items()} == search_plainly(texts, items)
+    expected = search_plainly(texts, items)
+    assert {doc_id: row[1:4] for doc_id, row in by_id(overlap).items()} == expected
+    clean = decontamination.drop_contaminated(docs, benchmark(spark, items), block_bytes=block_bytes)
+    assert by_id(clean) == {doc_id: (doc_id, texts[doc_id]) for doc_id, (_, n_hit, _) in expected.items() if not n_hit}
+
+
+def test_removal_by_one_block_is_one_scan_over_any_number_of_shards(spark, medium, like_a_cluster, monkeypatch, capsys):
+    monkeypatch.setattr(decontamination, "SHARD_BYTES", 100_000)
+    docs, items = (jobs.read_table(spark, medium, name) for name in ("documents", "benchmark"))
+    clean = decontamination.drop_contaminated(docs, items)
+    clean.explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("FileScan"), plan.count("EvalPython"), plan.count("Exchange")) == (1, 1, 0)
+    expected = search_plainly(stored_texts(medium), stored_texts(medium, "benchmark").items())
+    assert by_id(clean).keys() == {doc_id for doc_id, (_, n_hit, _) in expected.items() if not n_hit}
+
+
+def test_a_large_benchmark_is_never_held_whole(spark, monkeypatch):
+    blocks, alive, held = decontamination._blocks, weakref.WeakSet(), []
+
+    def watched(*arguments):
+        for block in blocks(*arguments):
+            alive.add(block)
+            gc.collect()
+            held.append(len(alive))
+            yield block
+
+    monkeypatch.setattr(decontamination, "_blocks", watched)
+    words = fresh_words(random.Random(5), 6)
+    docs, items = documents(spark, [" ".join(words)]), benchmark(spark, enumerate(words))
+    overlap = decontamination.benchmark_overlap(docs, items, block_bytes=1)
+    assert len(held) == 6 and max(held) <= 3
+    assert len({path.rpartition("/")[0] for path in overlap.inputFiles()}) == 5
+    assert overlap.first().n_hit == 6
 
 
 def test_the_longest_match_is_located_and_its_document_removed(spark):

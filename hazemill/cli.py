@@ -1,4 +1,4 @@
-"""The command line: list the jobs, or run one of them."""
+"""The command line: list the jobs, run one of them, or compact a fact table."""
 
 import argparse
 import inspect
@@ -6,10 +6,12 @@ import json
 import logging
 from collections.abc import Sequence
 
+from hazemill.operators.merge import compact
 from hazemill.operators.quality import ERROR
 from hazemill.plans.catalogue import CHECKING_JOBS, SUBJECTS, all_jobs, jobs_of
 from hazemill.plans.inputs import FACT_SETTING
 from hazemill.session import build_session, checkpoint
+from hazemill.sources.markers import list_names
 from hazemill.sources.tables import FACT
 from hazemill.sources.warehouse import Warehouse
 
@@ -34,6 +36,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--fact", metavar="FOLDER", help="read the fact table of this warehouse instead of staging")
     run.add_argument("--set", type=_option, action="append", default=[], metavar="NAME=JSON", help="a job parameter")
     run.add_argument("--output", metavar="FOLDER", help="write the result to this new folder instead of showing it")
+    tidy = commands.add_parser("compact", help="rewrite the days of a fact table that merges left in small files")
+    tidy.add_argument("warehouse", metavar="FOLDER", help="the warehouse of that table")
+    tidy.add_argument("--namespace", default="hazemill", help="the catalog database of that warehouse")
+    tidy.add_argument("--max-writes", type=int, default=1, help="leave days of at most so many writes (default: 1)")
     return parser
 
 
@@ -54,6 +60,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     if arguments.command == "list":
         _print_jobs()
         return
+    if arguments.command == "compact":
+        spark = build_session()
+        if FACT.name not in list_names(spark, arguments.warehouse):
+            parser.error(f"{arguments.warehouse} holds no fact table")
+        fact = Warehouse(spark, arguments.namespace, arguments.warehouse).table(FACT)
+        print(f"days rewritten: {len(compact(fact, arguments.max_writes))}")
+        return
 
     job, options = all_jobs()[arguments.job], dict(arguments.set)
     given = [*options, "warehouse"] if arguments.warehouse else list(options)

@@ -13,11 +13,14 @@ from hazemill.functions.conditions import is_among
 from hazemill.operators.frames import join_null_safe
 from hazemill.operators.skew import fits_broadcast
 from hazemill.session import cached, checkpoint
-from hazemill.sources.warehouse import Table
+from hazemill.sources.warehouse import Partition, Table
 
 # From the stored and the new row of one key, both as structs, to the row that is to be stored.
 Resolver = Callable[[Column, Column], Column]
 
+# Spark puts the same UUID into the names of all files of one write.
+_WRITE_ID = "[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
+
 
 def _keys_of(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
     return F.broadcast(rows.select(*key)) if fits_broadcast(row_count) else rows.select(*key)
@@ -81,3 +84,18 @@ def replace_rows(table: Table, touched: DataFrame, remake: Callable[[DataFrame],
     partitions = table.partitions_of(touched)
     if partitions:
         table.rewrite(remake(table.read(partitions)), partitions)
+
+
+def compact(table: Table, max_writes: int = 1) -> set[Partition]:
+    """Rewrite the partitions whose files come from more than `max_writes` writes, and return them. No row changes.
+
+    Each merge that only adds keys leaves small files behind. Writes are counted instead of files,
+    because a large partition needs many files even when it has just been rewritten.
+    """
+    table.finish_pending()
+    write_id = F.regexp_extract("_metadata.file_name", _WRITE_ID, 0)
+    writes = table.read().groupBy(table.spec.partition_by).agg(F.count_distinct(write_id).alias("writes"))
+    scattered = table.partitions_of(writes.where(F.col("writes") > max_writes))
+    if scattered:
+        table.rewrite(table.read(scattered))
+    return scattered

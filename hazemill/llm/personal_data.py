@@ -26,8 +26,9 @@ REMOVED = "[REMOVED]"
 class Disclosure:
     """When a term gives an entity away, and the `broader` terms, by lower-case term, that may stand in for it.
 
-    A term co-occurs with an entity within `context_chars` of it. It must do so in `min_contexts`
-    different surroundings, so that copies of one passage are no evidence.
+    A term co-occurs with an entity within `context_chars` of it. However rare the entity, its terms go from
+    the documents that hold it. They go from all others too if they were seen with it in `min_contexts`
+    different surroundings, so that one passage and its copies change no unrelated document.
     """
 
     alpha: float = 1.05
@@ -98,7 +99,7 @@ def _with_entities(docs: DataFrame) -> DataFrame:
 
 
 def _mentions(found: DataFrame, context_chars: int) -> DataFrame:
-    """One row per document and `entity`, with the `terms` around it and their hash as `context`."""
+    """One row per document and `entity`, with its `text_hash`, the `terms` around it and their hash as `context`."""
 
     def mentions(wide: Column) -> Column:
         def mention(span: Column) -> Column:
@@ -110,10 +111,11 @@ def _mentions(found: DataFrame, context_chars: int) -> DataFrame:
 
     # The padding keeps a word at either end of the text from looking cut off.
     padded = fixed_width(F.concat(F.lit(" "), F.col("prose"), F.lit(" ")))
-    document = F.xxhash64("doc_id", "text").alias("document")
-    listed = found.where(F.size("entities") > 0).select(document, F.inline(let(padded, mentions)))
+    text_hash = F.xxhash64("text").alias("text_hash")
+    listed = found.where(F.size("entities") > 0).select("doc_id", text_hash, F.inline(let(padded, mentions)))
     terms = F.sort_array(F.array_distinct(F.flatten(F.collect_set("terms"))))
-    return listed.groupBy("document", "entity").agg(terms.alias("terms")).withColumn("context", F.xxhash64("terms"))
+    gathered = listed.groupBy("doc_id", "text_hash", "entity").agg(terms.alias("terms"))
+    return gathered.withColumn("context", F.xxhash64("terms"))
 
 
 def _postings(found: DataFrame) -> DataFrame:
@@ -122,17 +124,16 @@ def _postings(found: DataFrame) -> DataFrame:
     return hashed.select("doc_id", "text_hash", F.explode(_terms(F.col("prose"))).alias(TERM))
 
 
-def disclosing_terms(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
-    """Each `term` that discloses an entity, and as `risk` the greatest share of one's information that it gives."""
+def _disclosures(docs: DataFrame, disclosure: Disclosure) -> DataFrame:
+    """By `text_hash`, each `term` that discloses an entity of that text, with the pair's `risk` and `contexts`."""
     found = _with_entities(docs)
     mentions = store(_mentions(found, disclosure.context_chars), "mentions")
-    entities = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    entities = store(entities.where(F.col("n_entity") >= disclosure.min_contexts), "entities")
-    pairs = look_up(mentions, entities, ["entity"]).select("*", F.explode("terms").alias(TERM))
-    pairs = pairs.groupBy("entity", "n_entity", TERM).agg(
+    entities = store(mentions.groupBy("entity").agg(F.count("*").alias("n_entity")), "entities")
+    together = look_up(mentions, entities, ["entity"]).select("*", F.explode("terms").alias(TERM))
+    pairs = together.groupBy("entity", "n_entity", TERM).agg(
         F.count("*").alias("n_both"), F.count_distinct("context").alias("contexts")
     )
-    pairs = store(pairs.where(F.col("contexts") >= disclosure.min_contexts), "co_occurrences")
+    pairs = store(pairs, "co_occurrences")
 
     frequencies = _postings(found).groupBy(TERM).agg(F.count("*").alias("n_term"))
     # Spark would push a semi join below the count, and then probe it with every posting instead of every term.
@@ -141,8 +142,22 @@ def disclosing_terms(docs: DataFrame, disclosure: Disclosure = Disclosure()) ->
     corpus_size = F.lit(float(docs.count()))
     information = F.log(corpus_size / F.col("n_entity"))
     mutual_information = information + F.log(F.col("n_both") / F.col("n_term"))
-    risk = F.max(F.try_divide(mutual_information, information)).alias("risk")
-    return look_up(pairs, frequencies, [TERM]).groupBy(TERM).agg(risk).where(F.col("risk") * disclosure.alpha >= 1)
+    risk = F.try_divide(mutual_information, information).alias("risk")
+    scored = look_up(pairs, frequencies, [TERM]).select("entity", TERM, risk, "contexts")
+    risky = store(scored.where(F.col("risk") * disclosure.alpha >= 1), "risky_pairs")
+    return look_up(together, risky, ["entity", TERM]).select("text_hash", TERM, "risk", "contexts")
+
+
+def _well_attested(disclosures: DataFrame, min_contexts: int) -> DataFrame:
+    return disclosures.where(F.col("contexts") >= min_contexts).groupBy(TERM).agg(F.max("risk").alias("risk"))
+
+
+def disclosing_terms(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
+    """Each `term` that no document may keep, and as `risk` the greatest share of an entity's information it gives.
+
+    Terms seen with their entity in fewer surroundings go only from its documents, and `sanitise` reports them there.
+    """
+    return _well_attested(_disclosures(docs, disclosure), disclosure.min_contexts)
 
 
 def _replacements(terms: DataFrame, broader: Mapping[str, str]) -> DataFrame:
@@ -163,15 +178,19 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFram
     """Each row's `doc_id`, its `spans` (`kind`, `start`, `end`) by start and then kind, and its sanitised `text`.
 
     An entity is generalised to its kind, as in [EMAIL]. A disclosing term, of the kind `term`, is
-    generalised or removed wherever it occurs, also in documents without the entity.
+    generalised or removed in the documents that hold the entity, be it only one. If it was seen with
+    the entity in `min_contexts` surroundings, it goes from the documents without the entity too.
 
     A null or empty text has no spans and comes back empty. Every row comes back, also with a null
     or repeated id. A risk equal to the threshold discloses. No rows give none.
     """
-    terms = store(disclosing_terms(docs, disclosure), "disclosing_terms")
-    replacements = store(_replacements(terms, disclosure.broader), "replacements")
+    disclosures = store(_disclosures(docs, disclosure), "disclosures")
+    replacements = store(_replacements(disclosures.select(TERM).distinct(), disclosure.broader), "replacements")
+    everywhere = store(_well_attested(disclosures, disclosure.min_contexts).select(TERM), "disclosing_terms")
     found = _with_entities(docs)
-    needed = look_up(_postings(found), replacements, [TERM]).groupBy("text_hash")
+    unwanted = look_up(_postings(found), everywhere, [TERM]).select("text_hash", TERM)
+    unwanted = store(unwanted.union(disclosures.select("text_hash", TERM)), "unwanted_terms")
+    needed = look_up(unwanted, replacements, [TERM]).groupBy("text_hash")
     needed = store(needed.agg(F.collect_set(F.struct(TERM, "replacement")).alias("needed")), "needed_replacements")
     hashed = found.withColumn("text_hash", F.xxhash64("text"))
     joined = look_up(hashed, needed, ["text_hash"], "left", entries=F.size("needed"))

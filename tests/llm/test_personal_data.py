@@ -98,4 +98,18 @@ def test_terms_are_generalised_or_removed_everywhere(linked_corpus, like_a_clust
     rows = by_id(personal_data.sanitise(linked_corpus))
     assert (rows[9].text, rows[9].spans) == ("[REMOVED] left.", [("term", 0, 7)])
     assert not any(rows[number].spans for number in range(10, 200))
-    assert [span.kind for span in rows[200].spans] == ["email"]
+    assert "[REMOVED] [EMAIL] [REMOVED]" in rows[200].text
+
+
+@pytest.mark.parametrize("openings", [["write"], ["write", "ask"], ["write"] * 4])
+def test_the_name_beside_a_rare_address_goes(spark, openings):
+    texts = [f"{opening} Zorvath at z@mail.example" for opening in openings] + ["write and ask"] * 50
+    rows = by_id(personal_data.sanitise(documents(spark, texts)))
+    expected = [f"{opening} [REMOVED] at [EMAIL]" for opening in openings] + ["write and ask"] * 50
+    assert [rows[number].text for number in range(len(texts))] == expected
+
+
+def test_thin_evidence_changes_only_the_documents_of_the_entity(spark):
+    texts = ["ask Zorvath at z@mail.example", "Zorvath left", *["ask who left"] * 50]
+    rows = by_id(personal_data.sanitise(documents(spark, texts), personal_data.Disclosure(alpha=1.5)))
+    assert [rows[number].text for number in range(len(texts))] == ["ask [REMOVED] at [EMAIL]", *texts[1:]]

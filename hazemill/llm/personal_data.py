@@ -26,9 +26,10 @@ REMOVED = "[REMOVED]"
 class Disclosure:
     """When a term gives an entity away, and the `broader` terms, by lower-case term, that may stand in for it.
 
-    A term co-occurs with an entity within `context_chars` of it. However rare the entity, its terms go from
-    the documents that hold it. They go from all others too if they were seen with it in `min_contexts`
-    different surroundings, so that one passage and its copies change no unrelated document.
+    A term co-occurs with an entity anywhere in the same document. However rare the entity, its terms go
+    from the documents that hold it. They go from all others too if they were seen with it in `min_contexts`
+    different surroundings (the words within `context_chars` of the entity), so that one passage and its
+    copies change no unrelated document.
     """
 
     alpha: float = 1.05
@@ -98,24 +99,42 @@ def _with_entities(docs: DataFrame) -> DataFrame:
     return found.withColumn("prose", blank_spans(F.col("text"), F.col("entities")))
 
 
-def _mentions(found: DataFrame, context_chars: int) -> DataFrame:
-    """One row per document and `entity`, with its `text_hash`, the `terms` around it and their hash as `context`."""
+def _holders(found: DataFrame, context_chars: int) -> DataFrame:
+    """Each text with entities once: its `copies`, its `terms`, and as `mentions` each `entity` and its `context`."""
 
     def mentions(wide: Column) -> Column:
         def mention(span: Column) -> Column:
             around = cut(wide, span["start"] - context_chars, span["end"] + context_chars + 2)
             whole_words = F.regexp_replace(around, r"^\p{L}++|(?<!\p{L})\p{L}++\z", "")
-            return F.struct(F.xxhash64(span["kind"], span["value"]).alias("entity"), _terms(whole_words).alias("terms"))
+            context = F.xxhash64(F.sort_array(_terms(whole_words))).alias("context")
+            return F.struct(F.xxhash64(span["kind"], span["value"]).alias("entity"), context)
 
         return F.transform("entities", mention)
 
     # The padding keeps a word at either end of the text from looking cut off.
     padded = fixed_width(F.concat(F.lit(" "), F.col("prose"), F.lit(" ")))
-    text_hash = F.xxhash64("text").alias("text_hash")
-    listed = found.where(F.size("entities") > 0).select("doc_id", text_hash, F.inline(let(padded, mentions)))
-    terms = F.sort_array(F.array_distinct(F.flatten(F.collect_set("terms"))))
-    gathered = listed.groupBy("doc_id", "text_hash", "entity").agg(terms.alias("terms"))
-    return gathered.withColumn("context", F.xxhash64("terms"))
+    contents = {"text_hash": F.xxhash64("text"), "mentions": let(padded, mentions), "terms": _terms(F.col("prose"))}
+    by_text = found.where(F.size("entities") > 0).withColumns(contents).groupBy("text_hash")
+    return by_text.agg(F.count("*").alias("copies"), *[F.first(name).alias(name) for name in ("mentions", "terms")])
+
+
+def _entities_by_text(holders: DataFrame) -> DataFrame:
+    """By `text_hash`, the `entities` to score: each `entity`, its `context`, and its documents as `n_entity`.
+
+    Entities with the same texts, grouped alike by their surroundings, score alike with every term, so one
+    stands for all. A list of a thousand addresses thus pairs its terms once, not a thousand times.
+    """
+    mentions = holders.select("text_hash", "copies", F.inline("mentions")).groupBy("text_hash", "copies", "entity")
+    mentions = mentions.agg(F.xxhash64(F.sort_array(F.collect_set("context"))).alias("context"))
+    settings = mentions.groupBy("entity", "context").agg(
+        F.sum("copies").alias("copies"), F.bit_xor("text_hash").alias("texts")
+    )
+    entities = settings.groupBy("entity").agg(
+        F.sum("copies").alias("n_entity"), F.bit_xor(F.xxhash64("texts")).alias("spread")
+    )
+    entities = entities.groupBy("n_entity", "spread").agg(F.min("entity").alias("entity")).drop("spread")
+    scored = look_up(mentions, store(entities, "entities"), ["entity"])
+    return scored.groupBy("text_hash").agg(F.collect_list(F.struct("entity", "context", "n_entity")).alias("entities"))
 
 
 def _postings(found: DataFrame) -> DataFrame:
@@ -127,23 +146,27 @@ def _postings(found: DataFrame) -> DataFrame:
 def _disclosures(docs: DataFrame, disclosure: Disclosure) -> DataFrame:
     """By `text_hash`, each `term` that discloses an entity of that text, with the pair's `risk` and `contexts`."""
     found = _with_entities(docs)
-    mentions = store(_mentions(found, disclosure.context_chars), "mentions")
-    entities = store(mentions.groupBy("entity").agg(F.count("*").alias("n_entity")), "entities")
-    together = look_up(mentions, entities, ["entity"]).select("*", F.explode("terms").alias(TERM))
-    pairs = together.groupBy("entity", "n_entity", TERM).agg(
-        F.count("*").alias("n_both"), F.count_distinct("context").alias("contexts")
-    )
-    pairs = store(pairs, "co_occurrences")
-
+    holders = store(_holders(found, disclosure.context_chars), "entity_holders")
+    held = holders.select("text_hash", "copies", F.explode("terms").alias(TERM))
     frequencies = _postings(found).groupBy(TERM).agg(F.count("*").alias("n_term"))
     # Spark would push a semi join below the count, and then probe it with every posting instead of every term.
-    frequencies = store(frequencies.join(pairs.select(TERM).distinct(), TERM), "term_frequencies")
+    frequencies = store(frequencies.join(held.select(TERM).distinct(), TERM), "term_frequencies")
+    counted = look_up(held, frequencies, [TERM]).groupBy("text_hash", "copies")
+    counted = counted.agg(F.collect_list(F.struct(TERM, "n_term")).alias("terms"))
+
+    rarity = F.lit(float(docs.count())) / F.col("n_entity")
+    # A more frequent term misses the threshold even if every document of the entity has it.
+    most_frequent = F.ceil(F.col("n_entity") * F.pow(rarity, 1 - 1 / disclosure.alpha))
+    together = counted.join(_entities_by_text(holders), "text_hash").select("*", F.inline("entities"))
+    possible = let(most_frequent, lambda most: F.filter("terms", lambda term: term["n_term"] <= most))
+    together = store(together.select("*", F.inline(possible)).drop("terms", "entities"), "co_occurrences")
+    pairs = together.groupBy("entity", "n_entity", TERM, "n_term").agg(
+        F.sum("copies").alias("n_both"), F.count_distinct("context").alias("contexts")
+    )
 
-    corpus_size = F.lit(float(docs.count()))
-    information = F.log(corpus_size / F.col("n_entity"))
+    information = F.log(rarity)
     mutual_information = information + F.log(F.col("n_both") / F.col("n_term"))
-    risk = F.try_divide(mutual_information, information).alias("risk")
-    scored = look_up(pairs, frequencies, [TERM]).select("entity", TERM, risk, "contexts")
+    scored = pairs.select("entity", TERM, F.try_divide(mutual_information, information).alias("risk"), "contexts")
     risky = store(scored.where(F.col("risk") * disclosure.alpha >= 1), "risky_pairs")
     return look_up(together, risky, ["entity", TERM]).select("text_hash", TERM, "risk", "contexts")
 

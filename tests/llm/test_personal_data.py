@@ -98,7 +98,7 @@ def test_terms_are_generalised_or_removed_everywhere(linked_corpus, like_a_clust
     rows = by_id(personal_data.sanitise(linked_corpus))
     assert (rows[9].text, rows[9].spans) == ("[REMOVED] left.", [("term", 0, 7)])
     assert not any(rows[number].spans for number in range(10, 200))
-    assert "[REMOVED] [EMAIL] [REMOVED]" in rows[200].text
+    assert [span.kind for span in rows[200].spans] == ["term"] * 12 + ["email"] + ["term"] * 12
 
 
 @pytest.mark.parametrize("openings", [["write"], ["write", "ask"], ["write"] * 4])
@@ -113,3 +113,13 @@ def test_thin_evidence_changes_only_the_documents_of_the_entity(spark):
     texts = ["ask Zorvath at z@mail.example", "Zorvath left", *["ask who left"] * 50]
     rows = by_id(personal_data.sanitise(documents(spark, texts), personal_data.Disclosure(alpha=1.5)))
     assert [rows[number].text for number in range(len(texts))] == ["ask [REMOVED] at [EMAIL]", *texts[1:]]
+
+
+def test_a_name_discloses_an_address_anywhere_in_its_document(spark):
+    body = "some plain words " * 20
+    texts = [f"Dear Zorvath, {body}z@mail.example 192.0.2.1", *[body + "dear"] * 50]
+    texts += [f"Quillby {body * (number % 2)}q@mail.example" for number in range(10)]
+    rows = by_id(personal_data.sanitise(documents(spark, texts)))
+    assert rows[0].text == f"Dear [REMOVED], {body}[EMAIL] [IP]"
+    assert not any(rows[number].spans for number in range(1, 51))
+    assert all(rows[number].spans[0] == ("term", 0, 7) for number in range(51, 61))

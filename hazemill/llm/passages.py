@@ -7,7 +7,10 @@
 3. Where the matched windows of enough hash functions overlap, they chain into candidates.
 4. Candidates are verified on the shingles of both texts.
 5. A stretch whose min-hashes all occurred before, but in no one source, is looked up by its exact
-   fingerprint. So every verbatim repeat is found, and near ones with high probability.
+   fingerprint. So every verbatim repeat is found.
+6. A stretch that has enough votes and still keeps words is compared with all other earlier holders of
+   its min-hashes, because the first may be a fragment or an older version. So near repeats are found
+   with high probability, whatever came before their source.
 
 Positions count words from 0, and ends are exclusive.
 """
@@ -23,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazemill.llm.batches import Words, map_slices, members_of, mix, runs_of, window_fingerprints
+from hazemill.llm.batches import Words, bounds_of, map_slices, members_of, mix, runs_of, window_fingerprints
 from hazemill.llm.spans import WORD, covered_length, covered_up_to, let, matches_of
 from hazemill.llm.tables import ids_and_texts, look_up, store, texts_of
 
@@ -32,6 +35,9 @@ SLICE_BYTES = 4 << 20
 # An excerpt weighs as much as a narrow row for so many of its characters, and is joined in small parts.
 CHARS_PER_ENTRY, EXCERPTS_PER_PART = 64, 200
 
+# The holders of a frequent min-hash are compared in blocks of about so many shingles.
+BLOCK_SHINGLES = 200_000
+
 # Multiplying by an odd number shuffles 32-bit positions, and its inverse restores them.
 _SHUFFLE = np.uint32(0x9E3779B1)
 _UNSHUFFLE = np.uint32(pow(int(_SHUFFLE), -1, 1 << 32))
@@ -61,6 +67,11 @@ class Repetition:
         """The number of shingles in the shortest passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def max_gap(self) -> int:
+        """How far apart the shared shingles of one passage may lie."""
+        return 3 * self.shingle_words
+
 
 def compact_windows(hashes: np.ndarray, lefts: np.ndarray, rights: np.ndarray, width: int) -> np.ndarray:
     """The left end, position and right end of the Cartesian trees' nodes that span `width` or more, as three rows.
@@ -135,7 +146,12 @@ def _matches(windows: DataFrame) -> DataFrame:
     return repeated.withColumns(earliest(F.abs("batch"), "source_id", "source_place")).where(is_later)
 
 
-def _candidates(matches: DataFrame, repetition: Repetition) -> DataFrame:
+def _by_document(matches: DataFrame) -> DataFrame:
+    listed = matches.select("doc_id", F.struct("place", "source_id", "source_place").alias("match"))
+    return listed.groupBy("doc_id").agg(F.sort_array(F.collect_set("match")).alias("matches"))
+
+
+def _candidates(matched: DataFrame, repetition: Repetition) -> DataFrame:
     """Join each document's matched windows on their overlap, and chain those with enough votes by source.
 
     Rows without a source mark the stretches in which every shortest passage has all the votes.
@@ -178,10 +194,8 @@ def _candidates(matches: DataFrame, repetition: Repetition) -> DataFrame:
             "source_end": of_chains(np.maximum.reduceat(source_right[chosen], chains) + overhang),
         }
 
-    by_document = matches.select("doc_id", F.struct("place", "source_id", "source_place").alias("match"))
-    by_document = by_document.groupBy("doc_id").agg(F.collect_set("match").alias("matches"))
     schema = "doc_id long, start int, end int, source_id long, source_start int, source_end int"
-    return map_slices(by_document, compute, schema)
+    return map_slices(matched, compute, schema)
 
 
 def _with_excerpts(candidates: DataFrame, docs: DataFrame) -> DataFrame:
@@ -209,10 +223,13 @@ def _places_in(theirs: np.ndarray, ours: np.ndarray) -> np.ndarray:
     return pc.index_in(pa.array(ours), pa.array(theirs)).fill_null(-1).to_numpy()
 
 
-def similar_stretches(ours: np.ndarray, theirs: np.ndarray, repetition: Repetition) -> Iterator[tuple]:
+def similar_stretches(
+    ours: np.ndarray, theirs: np.ndarray, repetition: Repetition, wanted: np.ndarray | None = None
+) -> Iterator[tuple]:
     """The start, end, their start, their end and similarity of passages, given two sequences of shingles.
 
     A stretch between shared shingles that is not similar enough is split at its widest gap.
+    If some of our words are marked as `wanted`, stretches without any are skipped.
     """
     places, overhang = _places_in(theirs, ours), repetition.shingle_words - 1
     pending = [np.flatnonzero(places >= 0)]
@@ -220,10 +237,12 @@ def similar_stretches(ours: np.ndarray, theirs: np.ndarray, repetition: Repetiti
         shared = pending.pop()
         if not len(shared) or shared[-1] - shared[0] + 1 < repetition.width:
             continue
+        if wanted is not None and not wanted[shared[0] : shared[-1] + 1 + overhang].any():
+            continue
         start, end, their_start, their_end = shared[0], shared[-1] + 1, places[shared].min(), places[shared].max() + 1
         gaps = np.diff(shared)
         widest = np.argmax(gaps * len(gaps) - np.abs(np.arange(len(gaps)) - len(gaps) // 2))
-        if gaps[widest] <= 3 * repetition.shingle_words:
+        if gaps[widest] <= repetition.max_gap:
             our_set, their_set = set(ours[start:end].tolist()), set(theirs[their_start:their_end].tolist())
             common = len(our_set & their_set)
             union = len(our_set) + len(their_set) - common
@@ -320,6 +339,215 @@ def _exact_repeats(verified: DataFrame, shortest: int) -> DataFrame:
     return runs.groupBy("doc_id", "text_hash", "source_id", "run").agg(passage).drop("source_id", "run")
 
 
+def _kept_words(passages: list[dict] | None, length: int) -> np.ndarray:
+    kept = np.ones(length, bool)
+    for passage in passages or ():
+        kept[passage["start"] : passage["end"]] = False
+    return kept
+
+
+def _lists(column: pa.Array) -> list[np.ndarray]:
+    values, offsets = column.flatten().to_numpy(zero_copy_only=False), column.offsets.to_numpy()
+    return [values[start:end] for start, end in pairwise(offsets - offsets[0])]
+
+
+def _open_keys(matched: DataFrame, repetition: Repetition) -> DataFrame:
+    """The min-hashes of the stretches that have enough votes and still keep words, each named by its first window."""
+    width, shortest = repetition.width, repetition.min_words
+
+    def compute(batch: pa.RecordBatch) -> dict:
+        place, source, source_place = (column.to_numpy() for column in batch["matches"].flatten().flatten())
+        counts = batch["matches"].value_lengths().to_numpy()
+        is_open = source != np.repeat(batch["doc_id"].to_numpy(), counts)
+        for (first, stop), passages in zip(pairwise(bounds_of(counts)), batch["passages"].to_pylist()):
+            if is_open[first:stop].any():
+                left, _, right = _unpack(place[first:stop])
+                closing = right - width + 1
+                steps = np.bincount(left, minlength=closing.max() + 1) - np.bincount(closing)
+                kept = bounds_of(_kept_words(passages, len(steps) + shortest - 1))
+                pending = bounds_of((np.cumsum(steps) >= repetition.min_votes) & (kept[shortest:] > kept[:-shortest]))
+                is_open[first:stop] &= pending[closing] > pending[left]
+        return {"source_id": source[is_open], "source_place": source_place[is_open]}
+
+    return map_slices(matched, compute, "source_id long, source_place long").distinct()
+
+
+def _regions(matched: DataFrame, keys: DataFrame, docs: DataFrame, repetition: Repetition) -> DataFrame:
+    """The parts of documents around every window of `keys`: their `start`, `shingles`, and which words are `kept`.
+
+    Their `buckets` are the first holders of those min-hashes, so regions that share a min-hash share a bucket.
+    """
+    size, reach = repetition.shingle_words, -(-100 * repetition.width // max(repetition.percent, 1))
+    names = ("doc_id", "text_hash", "start", "buckets", "shingles", "kept")
+
+    def compute(batch: pa.RecordBatch) -> dict:
+        words, regions = Words(batch["text"]), []
+        joined = window_fingerprints(words.fingerprints(), size).view(np.int64)
+        for row, (begin, stop) in zip(batch.drop_columns("text").to_pylist(), pairwise(words.bounds)):
+            shingles, kept = joined[begin : max(begin, stop - size + 1)], _kept_words(row["passages"], stop - begin)
+            centres, buckets = np.array([(held["place"] >> 32, held["source_id"]) for held in row["windows"]]).T
+            breaks = np.flatnonzero(np.diff(centres) > 2 * reach) + 1
+            for first, after in pairwise([0, *breaks, len(centres)]):
+                start, end = max(centres[first] - reach, 0), min(centres[after - 1] + reach, len(shingles))
+                if start < end:
+                    contents = np.unique(buckets[first:after]), shingles[start:end], kept[start : end + size - 1]
+                    regions.append((row["doc_id"], row["text_hash"], start, *contents))
+        return {name: [region[index] for region in regions] for index, name in enumerate(names)}
+
+    later = look_up(matched.select("doc_id", F.inline("matches")), keys, ["source_id", "source_place"], "left_semi")
+    held = later.select("doc_id", "place", "source_id").union(keys.select("source_id", "source_place", "source_id"))
+    held = held.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("place", "source_id"))).alias("windows"))
+    held = store(held.join(matched.select("doc_id", "passages"), "doc_id", "left"), "held_windows")
+    with_texts = held.join(texts_of(docs, held), "doc_id").withColumn("text_hash", F.xxhash64("text"))
+    schema = "doc_id long, text_hash long, start int, buckets array<long>, shingles array<long>, kept array<boolean>"
+    return map_slices(with_texts, compute, schema)
+
+
+def _reaches(
+    shingles: np.ndarray, shared: np.ndarray, holders: np.ndarray, ranks: np.ndarray, repetition: Repetition
+) -> np.ndarray:
+    """The farthest word at which a passage from each `shared` position can end, or that position if there is none.
+
+    The positions ascend within each of their `holders`, and `ranks` number a holder's distinct shingles in
+    order. A passage begins and ends with shingles of one holder and has no wide gap between them. They are
+    `percent` of the union, which has at least our unshared shingles and theirs between the two ranks.
+    """
+    is_new, percent = np.zeros(len(shingles), bool), repetition.percent
+    is_new[np.unique(shingles, return_index=True)[1]] = True
+    gains, losses = bounds_of(100 + percent * is_new[shared]), percent * bounds_of(is_new)
+    # Each run scores so far below the one before it that no passage reaches into it.
+    breaks = (np.diff(shared, prepend=0) > repetition.max_gap) | (np.diff(holders, prepend=0) != 0)
+    drops = np.cumsum(breaks) * 400 * (len(shingles) + ranks.max(initial=0))
+    before = gains[:-1] - losses[shared] - percent * ranks - drops
+    after = gains[1:] - losses[shared + 1] - percent * (ranks + 1) - drops
+    farthest = shared[::-1][np.searchsorted(np.maximum.accumulate(after[::-1]), before)]
+    return np.where(farthest - shared + 1 >= repetition.width, farthest + repetition.shingle_words, shared)
+
+
+def _removable(shingles: np.ndarray, shared: np.ndarray, repetition: Repetition) -> np.ndarray:
+    """Which words a passage can cover, if its source has only shingles at the ascending positions `shared`."""
+    ends = np.zeros(len(shingles) + repetition.shingle_words - 1, np.int64)
+    ends[shared] = _reaches(shingles, shared, np.zeros_like(shared), np.arange(len(shared)), repetition)
+    return np.maximum.accumulate(ends) > np.arange(len(ends))
+
+
+def _askers(regions: DataFrame, repetition: Repetition) -> DataFrame:
+    """The regions with `wanted` words: those still kept that all earlier regions together could account for.
+
+    This rules out, without a comparison, the many texts that share only a line or a passage that is already gone.
+    """
+
+    def compute(batch: pa.RecordBatch) -> dict:
+        rows = zip(*[_lists(batch[name]) for name in ("shingles", "shared", "kept")])
+        wanted = [kept & _removable(shingles, shared, repetition) for shingles, shared, kept in rows]
+        asking = batch.filter(pa.array([words.any() for words in wanted]))
+        return dict(zip(asking.column_names, asking.columns)) | {"wanted": [words for words in wanted if words.any()]}
+
+    def postings(rows: DataFrame) -> DataFrame:
+        return rows.select("doc_id", "start", F.posexplode("shingles").alias("position", "shingle"))
+
+    firsts = postings(regions).groupBy("shingle").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    firsts = store(firsts.where(F.col("first") < F.col("last")).drop("last"), "first_shingles")
+    unfinished = regions.where(F.array_contains("kept", True))
+    seen = look_up(postings(unfinished), firsts, ["shingle"]).where(F.col("first") < F.col("doc_id"))
+    seen = seen.groupBy("doc_id", "start").agg(F.sort_array(F.collect_list("position")).alias("shared"))
+    schema = "doc_id long, text_hash long, start int, buckets array<long>, shingles array<long>, wanted array<boolean>"
+    return map_slices(unfinished.join(seen, ["doc_id", "start"]), compute, schema)
+
+
+def _tiles(askers: DataFrame, regions: DataFrame) -> DataFrame:
+    """Lists of `seats`, a block of askers and one of sources, in which each asker meets every region of its buckets.
+
+    Of equal regions only the first is a source. The seat of a source has no `wanted` words.
+    """
+    bucket, identity = F.explode("buckets").alias("bucket"), ("doc_id", "start", "text_hash")
+    asking = askers.select(bucket, *identity, "shingles", "wanted")
+    asked = store(asking.select("bucket").distinct(), "asked_buckets")
+    sources = look_up(regions.select(bucket, *identity, "shingles"), asked, ["bucket"], "left_semi")
+    sources = sources.groupBy("bucket", "shingles").agg(F.min(F.struct(*identity)).alias("first"))
+    seats = asking.unionByName(sources.select("bucket", "first.*", "shingles"), allowMissingColumns=True)
+    seats, asks = store(seats, "passage_seats"), F.col("wanted").isNotNull()
+
+    def blocks(side: Column) -> Column:
+        return F.ceil(F.sum(F.when(side, F.size("shingles"))) / BLOCK_SHINGLES)
+
+    def dealt_to(count: str, side: Column) -> Column:
+        own = F.array(F.pmod(F.xxhash64("doc_id", "start"), F.col(count)))
+        return F.explode(F.when(side, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
+
+    layouts = seats.groupBy("bucket").agg(blocks(asks).alias("rows"), blocks(~asks).alias("columns"))
+    dealt = look_up(seats, store(layouts, "passage_layouts"), ["bucket"])
+    dealt = dealt.withColumn("row", dealt_to("rows", asks)).withColumn("column", dealt_to("columns", ~asks))
+    tile = ("bucket", "row", "column")
+    listed = F.sort_array(F.collect_list(F.struct(*identity, "shingles", "wanted"))).alias("seats")
+    return dealt.repartition(*tile).groupBy(*tile).agg(listed).select("seats")
+
+
+def _compare_tile(seats: pa.StructArray, repetition: Repetition) -> Iterator[tuple]:
+    """The `doc_id`, `text_hash` and `passage` of each find. Sources are tried, most alike first, while any can help."""
+    ids, starts, hashes = (seats.field(name).to_numpy() for name in ("doc_id", "start", "text_hash"))
+    shingles, wanted_words = _lists(seats.field("shingles")), _lists(seats.field("wanted"))
+    asks = seats.field("wanted").is_valid().to_numpy(zero_copy_only=False)
+    sources, overhang = np.flatnonzero(~asks), repetition.shingle_words - 1
+    if not len(sources):
+        return
+    distinct = [pc.unique(shingles[seat]).to_numpy() for seat in sources]
+    values = np.concatenate(distinct)
+    order = np.argsort(values, kind="stable")
+    owners, ranks = members_of(np.array(list(map(len, distinct))))
+    values, owners, ranks = values[order], sources[owners[order]], ranks[order]
+    # Seats are in the order of their ids, so each shingle's earlier holders come first.
+    postings = np.searchsorted(values, values) * len(seats) + owners
+    for seat in np.flatnonzero(asks):
+        ours, wanted = shingles[seat], wanted_words[seat].copy()
+        lows = np.searchsorted(values, ours)
+        highs = np.searchsorted(postings, lows * len(seats) + np.searchsorted(ids, ids[seat]))
+        counts = np.where(values.take(lows, mode="clip") == ours, highs - lows, 0)
+        wanted &= _removable(ours, np.flatnonzero(counts), repetition)
+        if not wanted.any():
+            continue
+        positions, index = members_of(counts)
+        entries = lows[positions] + index
+        by_holder = np.argsort(owners[entries], kind="stable")
+        positions, entries = positions[by_holder], entries[by_holder]
+        holders = owners[entries]
+        likeness, ends = np.bincount(holders), _reaches(ours, positions, holders, ranks[entries], repetition)
+        while len(holders):
+            totals = bounds_of(wanted)
+            holders, positions, ends = np.array([holders, positions, ends])[:, totals[ends] > totals[positions]]
+            promising, untried = np.flatnonzero(np.bincount(holders)), np.ones(len(seats), bool)
+            for source in promising[np.argsort(-likeness[promising], kind="stable")]:
+                untried[source] = False
+                for start, end, *theirs, similarity in similar_stretches(ours, shingles[source], repetition, wanted):
+                    wanted[start:end] = False
+                    place = starts[seat] + start, starts[seat] + end
+                    source_place = (starts[source] + bound for bound in theirs)
+                    yield ids[seat], hashes[seat], (*place, ids[source], *source_place, similarity)
+                if np.count_nonzero(wanted) < totals[-1]:
+                    break
+            holders, positions, ends = np.array([holders, positions, ends])[:, untried[holders]]
+
+
+def _further_repeats(matched: DataFrame, found: DataFrame, docs: DataFrame, repetition: Repetition) -> DataFrame:
+    """Passages beyond those `found`, from sources that were not the first to hold their min-hashes."""
+    covered = found.groupBy("doc_id").agg(F.collect_list(F.struct("passage.start", "passage.end")).alias("passages"))
+    covered = store(covered, "covered_stretches")
+    matched = look_up(matched, covered, ["doc_id"], "left", entries=F.size("passages"))
+    keys = store(_open_keys(matched, repetition), "open_min_hashes")
+    regions = store(_regions(matched, keys, docs, repetition), "passage_regions")
+    askers = store(_askers(regions, repetition), "asking_regions")
+    if askers.isEmpty():
+        return found.limit(0)
+
+    def compute(batch: pa.RecordBatch) -> dict:
+        finds = [find for seats in batch["seats"] for find in _compare_tile(seats.values, repetition)]
+        return {name: [find[index] for find in finds] for index, name in enumerate(("doc_id", "text_hash", "passage"))}
+
+    finds = map_slices(_tiles(askers, regions), compute, f"doc_id long, text_hash long, passage {_PASSAGE}")
+    by_place = finds.groupBy("doc_id", "text_hash", "passage.start", "passage.end")
+    return by_place.agg(F.min("passage").alias("passage")).select(*found.columns)
+
+
 def remove_repeated_passages(docs: DataFrame, repetition: Repetition = Repetition()) -> DataFrame:
     """Each row's `doc_id`, its `text` without what a document of lower id already has, and what was removed.
 
@@ -332,10 +560,12 @@ def remove_repeated_passages(docs: DataFrame, repetition: Repetition = Repetitio
     """
     docs = ids_and_texts(docs)
     named = docs.where(F.col("doc_id").isNotNull())
-    candidates = store(_candidates(_matches(_windows(named, repetition)), repetition), "candidate_passages")
+    matched = store(_by_document(_matches(_windows(named, repetition))), "matched_windows")
+    candidates = store(_candidates(matched, repetition), "candidate_passages")
     verified = store(_verified(candidates, named, repetition), "verified_passages")
     found = verified.select("doc_id", "text_hash", F.explode("passages").alias("passage"))
-    found = found.union(_exact_repeats(verified, repetition.min_words)).groupBy("doc_id", "text_hash")
+    found = store(found.union(_exact_repeats(verified, repetition.min_words)), "first_passages")
+    found = found.union(_further_repeats(matched, found, named, repetition)).groupBy("doc_id", "text_hash")
     found = store(found.agg(F.sort_array(F.collect_list("passage")).alias("passages")), "repeated_passages")
 
     hashed = docs.withColumn("text_hash", F.xxhash64("text"))

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -74,3 +75,45 @@ def test_edited_passages_go_and_short_quotes_stay(spark):
     assert_complete_and_sound(texts, rows)
     assert all(rows[doc_id].n_removed_words >= 130 for doc_id in range(40, 80))
     assert not any(rows[doc_id].passages for doc_id in [*range(40), *range(80, 160)])
+
+
+def test_chains_of_edited_copies_against_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(passages, "BLOCK_SHINGLES", 150)
+    chance, versions = random.Random(8), []
+    for _ in range(100):
+        words = fresh_words(chance, 60)
+        for at in chance.sample(range(5, 55, 6), 4):
+            words = [*words[:at], *fresh_words(chance, 1), *words[at + 1 :]]
+            versions.append(words)
+    shingles = [{tuple(words[at : at + 5]) for at in range(56)} for words in versions]
+    repeats = {
+        doc_id
+        for doc_id, ours in enumerate(shingles)
+        if any(5 * len(ours & theirs) >= 4 * len(ours | theirs) for theirs in shingles[:doc_id])
+    }
+    texts = dict(enumerate(" ".join(fresh_words(chance, 30) + words + fresh_words(chance, 30)) for words in versions))
+    rows = by_id(passages.remove_repeated_passages(documents(spark, texts)))
+    assert_complete_and_sound(texts, rows)
+    removed = {doc_id for doc_id, row in rows.items() if row.n_removed_words == 60}
+    assert len(removed) == len(repeats) == 300 and removed == repeats
+
+
+def test_skipping_sources_in_a_tile_loses_no_word():
+    chance, repetition = np.random.default_rng(9), passages.Repetition()
+    for vocabulary in (40, 300, 1 << 40):
+        base, seats = chance.integers(vocabulary, size=160), []
+        for doc_id in range(25):
+            shingles = np.roll(base, chance.integers(20))
+            for at in chance.integers(155, size=chance.integers(1, 7)):
+                shingles[at : at + 5] = chance.integers(1 << 40, size=5)
+            seat = {"doc_id": doc_id, "start": 0, "text_hash": 0, "shingles": shingles}
+            seats += [seat | {"wanted": None}, seat | {"wanted": [True] * 164}]
+        expected = {
+            (ours["doc_id"], word)
+            for ours in seats[::2]
+            for theirs in seats[: 2 * ours["doc_id"] : 2]
+            for start, end, *_ in passages.similar_stretches(ours["shingles"], theirs["shingles"], repetition)
+            for word in range(start, end)
+        }
+        finds = passages._compare_tile(pa.array(seats), repetition)
+        assert expected and {(doc_id, word) for doc_id, _, found in finds for word in range(*found[:2])} == expected

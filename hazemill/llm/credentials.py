@@ -2,7 +2,8 @@
 
 Three patterns mark secrets outright. Values in other credential contexts, such as "the password is ..."
 or the user part of an address, are secrets if they are hard to guess, which tells them from prose and
-placeholders. The guesser's dictionary is the corpus's own words by frequency. Only the values go to Python.
+placeholders. The guesser's dictionary is the corpus's own words by frequency: every task has the commonest,
+and the rest are joined to the values that may hold them. Only the values go to Python.
 """
 
 from collections.abc import Iterator
@@ -12,14 +13,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazemill.llm.guesses import MAX_PATTERN_LENGTH, GuessModel
+from hazemill.llm.batches import map_slices
+from hazemill.llm.guesses import COMMON_PASSWORDS, MAX_PATTERN_LENGTH, GuessModel, possible_words
 from hazemill.llm.spans import find_spans, let, matches_of, replace_spans
-from hazemill.llm.tables import store, whole_text
+from hazemill.llm.tables import look_up, store, whole_text
 from hazemill.operators.frames import with_computed_once
+from hazemill.session import local_frame
 
 DICTIONARY_WORDS = 50_000
 MIN_GUESS_COST = 6.0
 
+# A character begins dozens of possible words, so values are read in overlapping pieces and in small slices.
+PIECE_CHARS, SLICE_BYTES = 256, 8 << 10
+
 # In each pattern, group 1 is the secret itself. The number is its least length.
 CERTAIN_PATTERNS = {
     "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?([A-Za-z0-9+/_.=-]+)""", 8),
@@ -44,21 +50,38 @@ CREDENTIAL_PATTERN = rf"""(?i:{"|".join(_CONTEXTS)})["'`]?({_VALUE}+?)(?=@[\w.-]
 _CONTEXT_HINT = r"[:=]|--|[pP](?i:ass)"
 
 
-def corpus_words(docs: DataFrame, size: int = DICTIONARY_WORDS) -> list[str]:
-    """Up to `size` words that most documents use, commonest first. Equally common words are all in or all out.
-
-    Values in credential contexts are not words. The least frequency is found first, so that tasks
-    send back the dictionary and not each its own best `size`.
-    """
+def _word_frequencies(docs: DataFrame) -> DataFrame:
+    """Each `word` and the `count` of documents that use it. Values in credential contexts are not words."""
     text = whole_text()
     prose = F.when(text.rlike(_CONTEXT_HINT), F.regexp_replace(text, CREDENTIAL_PATTERN, " ")).otherwise(text)
     words = matches_of(prose, rf"(?<!\S)\p{{Ll}}{{2,{MAX_PATTERN_LENGTH}}}+(?![^\s.,])")
     counts = docs.select(F.explode(F.array_distinct(words)).alias("word")).groupBy("word").count()
-    counts = store(counts, "word_frequencies")
+    return store(counts, "word_frequencies")
+
+
+def _commonest(counts: DataFrame, size: int) -> dict[str, int]:
+    """The least frequency is found first, so that tasks send back the dictionary and not each its own best `size`."""
     levels = counts.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).take(size)
     fitting = [count for (count, _), total in zip(levels, accumulate(n for _, n in levels)) if total <= size]
     common = counts.where(F.col("count") >= fitting[-1]).collect() if fitting else []
-    return [word for word, _ in sorted(common, key=lambda row: (-row["count"], row["word"]))]
+    return dict(sorted(common, key=lambda row: (-row["count"], row["word"])))
+
+
+def corpus_words(docs: DataFrame, size: int = DICTIONARY_WORDS) -> list[str]:
+    """Up to `size` words that most documents use, commonest first. Equally common words are all in or all out."""
+    return list(_commonest(_word_frequencies(docs), size))
+
+
+def _numbered(counts: DataFrame) -> DataFrame:
+    """Each `word` and its `place` from 1, commonest first. Each sorted partition is numbered by itself and shifted."""
+    ordered = counts.orderBy(F.desc("count"), "word")
+    ordered = ordered.select("word", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("id"))
+    ordered = store(ordered, "rarer_words")
+    parts = sorted(ordered.groupBy("part").agg(F.min("id"), F.count("*")).collect())
+    places = accumulate((size for _, _, size in parts), initial=1)
+    shifts = [(part, place - first) for (part, first, _), place in zip(parts, places)]
+    shifts = local_frame(counts.sparkSession, shifts, {"part": "bigint", "shift": "bigint"})
+    return ordered.join(F.broadcast(shifts), "part").select("word", (F.col("id") + F.col("shift")).alias("place"))
 
 
 def _candidates(text: Column) -> Column:
@@ -81,16 +104,42 @@ def _candidates(text: Column) -> Column:
     return F.sort_array(F.concat(*certain, contextual))
 
 
+def _rarer_words_by_text(docs: DataFrame, rarer: DataFrame) -> DataFrame:
+    """By `text_hash`, each `word` and `place` of `rarer` that a value of that text may hold."""
+
+    def compute(batch: pa.RecordBatch) -> dict:
+        words = [list(possible_words(piece)) for piece in batch["piece"].to_pylist()]
+        return {"text_hash": batch["text_hash"], "words": words}
+
+    found = with_computed_once(docs.select(whole_text().alias("text")), "found", _candidates(F.col("text")))
+    values = found.select(F.xxhash64("text").alias("text_hash"), F.explode("found.value").alias("value"))
+    overlapping = F.lit(rf"(?s)(?=(.{{1,{PIECE_CHARS + MAX_PATTERN_LENGTH}}})).{{1,{PIECE_CHARS}}}")
+    pieces = values.select("text_hash", F.explode(F.regexp_extract_all("value", overlapping, 1)).alias("piece"))
+    possible = map_slices(pieces.distinct(), compute, "text_hash long, words array<string>", SLICE_BYTES)
+    possible = store(possible, "possible_words").select("text_hash", F.explode("words").alias("word"))
+    known = look_up(possible, rarer, ["word"])
+    return known.groupBy("text_hash").agg(F.collect_set(F.struct("word", "place")).alias("rarer"))
+
+
 def _scanned(docs: DataFrame, carried: Column, min_cost: float, dictionary_words: int) -> DataFrame:
     """The `carried` column and the `secrets` of each row."""
-    model = GuessModel(corpus_words(docs, dictionary_words))
+    counts = _word_frequencies(docs)
+    common = _commonest(counts, dictionary_words)
+    rarer = counts.where(F.col("count") < min(common.values())) if common else counts
+    rarer = _numbered(rarer.where(~F.col("word").isin(COMMON_PASSWORDS)))
+    needed = store(_rarer_words_by_text(docs, rarer), "needed_words")
+    model = GuessModel(common)
     price = pa.struct([("cost", pa.float64()), ("patterns", pa.list_(pa.string()))])
 
+    def prices(values: list[str], words: list[dict] | None) -> list[tuple]:
+        informed = model.with_rarer({entry["word"]: entry["place"] for entry in words}) if words else model
+        by_value = {value: informed.cheapest(value) for value in set(values)}
+        return [by_value[value] for value in values]
+
     @F.arrow_udf("array<struct<cost: double, patterns: array<string>>>")
-    def cheapest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            prices = {value: model.cheapest(value) for value in set(lists.flatten().to_pylist())}
-            yield pa.array([[prices[value] for value in values] for values in lists.to_pylist()], pa.list_(price))
+    def cheapest(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for values, words in batches:
+            yield pa.array(list(map(prices, values.to_pylist(), words.to_pylist())), pa.list_(price))
 
     def priced(span: Column, guess: Column) -> Column:
         return F.struct(
@@ -109,9 +158,11 @@ def _scanned(docs: DataFrame, carried: Column, min_cost: float, dictionary_words
 
         return F.filter(spans, is_secret)
 
-    found = with_computed_once(docs.select(carried, whole_text().alias("text")), "found", _candidates(F.col("text")))
-    secrets = let(F.zip_with("found", cheapest("found.value"), priced), decided)
-    return found.withColumn("secrets", secrets).drop("text", "found")
+    texts = docs.select(carried, whole_text().alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    texts = look_up(texts, needed, ["text_hash"], "left", entries=F.size("rarer"))
+    found = with_computed_once(texts, "found", _candidates(F.col("text")))
+    secrets = let(F.zip_with("found", cheapest("found.value", "rarer"), priced), decided)
+    return found.withColumn("secrets", secrets).drop("text", "text_hash", "rarer", "found")
 
 
 def scan_secrets(
@@ -122,6 +173,7 @@ def scan_secrets(
     A secret has its `kind`, the `start` and `end` of its match, the `value_start` within it, and the
     `log10_guesses` and `patterns` of the value's cheapest segmentation. The value itself is left out.
     The kind `credential` needs a cost of `min_cost` or more; the others count whatever they cost.
+    Every task holds up to `dictionary_words` words and the rest are looked up, so that number changes no result.
 
     A null or empty text has none. Every row comes back, also with a null or repeated id.
     """

@@ -5,7 +5,8 @@ Costs are base-10 logarithms of guesses, so they add up along a segmentation.
 
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
+from copy import copy
 from itertools import chain
 
 # Passwords and placeholders that anyone tries first, the most common at the front.
@@ -87,21 +88,39 @@ def _repeats(value: str, start: int) -> Iterator[Match]:
                 yield end, math.log10(end - start + length), "repeat"
 
 
+def _readings(value: str, start: int) -> Iterator[tuple[int, str, int]]:
+    """The end of each part from `start`, a word that it may stand for, and the disguises tried to get there."""
+    for end in range(start + 2, min(start + MAX_PATTERN_LENGTH, len(value)) + 1):
+        lower = value[start:end].lower()
+        yield from ((end, lower, 1), (end, lower[::-1], 2), (end, lower.translate(LOOKALIKES), 4))
+
+
+def possible_words(value: str) -> set[str]:
+    """Every run of letters whose rank as a word can change the cost of `value`."""
+    return {word for start in range(len(value)) for _, word, _ in _readings(value, start) if word.isalpha()}
+
+
 class GuessModel:
     """An attacker who knows the patterns above and tries `words` in the order given."""
 
     def __init__(self, words: Iterable[str] = ()):
         self._ranks = {word: rank for rank, word in enumerate(dict.fromkeys(chain(COMMON_PASSWORDS, words)), 1)}
+        self._rarer: Mapping[str, int] = {}
+
+    def with_rarer(self, places: Mapping[str, int]) -> "GuessModel":
+        """This attacker with further words, by their places from 1 in a list that is tried after `words`."""
+        extended = copy(self)
+        extended._rarer = {word: len(self._ranks) + place for word, place in places.items()}
+        return extended
 
     def _words(self, value: str, start: int) -> Iterator[Match]:
-        for end in range(start + 2, min(start + MAX_PATTERN_LENGTH, len(value)) + 1):
-            written = value[start:end]
-            lower = written.lower()
-            for word, disguises in ((lower, 1), (lower[::-1], 2), (lower.translate(LOOKALIKES), 4)):
-                if word in self._ranks:
-                    usual = written in (lower.upper(), lower.capitalize())
-                    casings = 1 if written == lower else 2 if usual else 2 ** len(written)
-                    yield end, math.log10(self._ranks[word] * disguises * casings), "word"
+        for end, word, disguises in _readings(value, start):
+            if rank := self._ranks.get(word) or self._rarer.get(word):
+                written = value[start:end]
+                lower = written.lower()
+                usual = written in (lower.upper(), lower.capitalize())
+                casings = 1 if written == lower else 2 if usual else 2 ** len(written)
+                yield end, math.log10(rank * disguises * casings), "word"
 
     def matches(self, value: str, start: int) -> Iterator[Match]:
         """The end, cost and name of every pattern that begins at `start`."""

@@ -65,6 +65,17 @@ def test_values_that_are_hard_to_guess_are_redacted(spark):
     assert [rows[number].text for number in range(len(texts))] == [redacted.get(text, text) for text in texts]
 
 
+def test_rare_words_are_priced_by_their_rank_in_the_whole_corpus(spark, like_a_cluster):
+    values = ["photosynthesis", "Chlorophyll", "sisehtnysotohp", "chl0r0phyll", "x7#" * 83 + "photosynthesis"]
+    texts = [*[f"the key: {value}" for value in values], "the summer plants need chlorophyll for photosynthesis"]
+    docs = documents(spark, texts)
+    whole = guesses.GuessModel(credentials.corpus_words(docs))
+    rows = by_id(credentials.scan_secrets(docs, min_cost=0, dictionary_words=1))
+    costs = [rows[number].secrets[0].log10_guesses for number in range(len(values))]
+    assert costs == pytest.approx([whole.cheapest(value)[0] for value in values])
+    assert max(costs[:4]) < credentials.MIN_GUESS_COST
+
+
 def test_a_password_does_not_become_a_word_by_leaking_often(spark):
     docs = documents(spark, ["the password is vkqzjxwmpt"] * 5 + ["the end"])
     assert credentials.corpus_words(docs) == ["the", "end"]

@@ -16,7 +16,7 @@ from hazemill.llm.batches import map_slices
 from hazemill.llm.markup import ARTICLE, Page
 from hazemill.llm.tables import look_up, store, whole_text
 
-# Pages are wide rows, so a large host is split into parts of fewer than usual.
+# Pages are wide rows, so the many copies of one are split into parts of fewer than usual.
 PAGES_PER_PART = 2_000
 
 
@@ -24,33 +24,37 @@ PAGES_PER_PART = 2_000
 class Recurrence:
     """On how many of a host's different pages, and on what share of them, a subtree is its template.
 
-    Inside a declared article it takes more, because articles do quote the same paragraphs.
+    Inside a declared article it takes more, because articles do quote the same paragraphs. Outside,
+    `pages_at_any_share` are enough too, because each section of a large host has a template of its own.
     """
 
     pages: int = 3
     share: float = 0.4
     pages_in_article: int = 5
     share_in_article: float = 0.8
+    pages_at_any_share: int = 50
 
 
 def _hosted(pages: DataFrame) -> DataFrame:
     page_id, url = F.col("page_id").cast("long"), F.col("url").cast("string")
-    return pages.select(page_id, url, host_of(url).alias("host"), whole_text("html").alias("html"))
+    hosted = pages.select(page_id, url, host_of(url).alias("host"), whole_text("html").alias("html"))
+    return hosted.withColumn("page", F.xxhash64("host", "html"))
 
 
-def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
-    """The `template` of each `host` that has one, as a list of subtree hashes with their zones.
+def page_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
+    """The `template` of each `page` (a hash of host and HTML) that has one, as subtree hashes with their zones.
 
-    The list is short however large the host: at most the mean subtrees of a page divided by the share.
+    A list holds only the page's own subtrees, so it is short however many templates its host has.
     """
 
     def compute(batch: pa.RecordBatch) -> dict:
         subtrees = [sorted({subtree[:2] for subtree in Page(html).subtrees}) for html in batch["html"].to_pylist()]
-        return {"host": batch["host"], "subtrees": subtrees}
+        return {"host": batch["host"], "page": batch["page"], "subtrees": subtrees}
 
-    known = _hosted(pages).where(F.col("host").isNotNull()).select("host", "html")
-    hashed = map_slices(known, compute, "host string, subtrees array<struct<hash: long, zone: int>>")
-    different = store(hashed.where(F.size("subtrees") > 0).distinct(), "page_subtrees")
+    known = _hosted(pages).where(F.col("host").isNotNull()).select("host", "page", "html")
+    hashed = map_slices(known, compute, "host string, page long, subtrees array<struct<hash: long, zone: int>>")
+    hashed = store(hashed.where(F.size("subtrees") > 0), "page_subtrees")
+    different = store(hashed.drop("page").distinct(), "different_pages")
     hosts = store(different.groupBy("host").agg(F.count("*").alias("host_pages")), "host_pages")
 
     in_article = F.col("zone") == ARTICLE
@@ -58,8 +62,12 @@ def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> D
     min_share = F.when(in_article, recurrence.share_in_article).otherwise(recurrence.share)
     counts = different.select("host", F.inline("subtrees")).groupBy("host", "hash", "zone").count()
     recurring = look_up(counts.where(F.col("count") >= min_pages), hosts, ["host"])
-    recurring = recurring.where(F.col("count") / F.col("host_pages") >= min_share)
-    return recurring.groupBy("host").agg(F.collect_list(F.struct("hash", "zone")).alias("template"))
+    widespread = ~in_article & (F.col("count") >= recurrence.pages_at_any_share)
+    recurring = recurring.where((F.col("count") / F.col("host_pages") >= min_share) | widespread)
+    keys = ["host", "hash", "zone"]
+    recurring = store(recurring.select(*keys), "site_templates")
+    own = look_up(hashed.select("host", "page", F.inline("subtrees")), recurring, keys, "left_semi")
+    return own.groupBy("page").agg(F.collect_set(F.struct("hash", "zone")).alias("template"))
 
 
 def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
@@ -72,13 +80,12 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
     """
 
     def compute(batch: pa.RecordBatch) -> dict:
-        templates, texts = {}, []
-        for host, template, html in zip(batch["host"].to_pylist(), batch["template"], batch["html"].to_pylist()):
-            if host not in templates:
-                templates[host] = {(subtree["hash"], subtree["zone"]) for subtree in template.as_py() or ()}
-            texts.append(Page(html).main_text(templates[host]))
+        texts = [
+            Page(html).main_text({(subtree["hash"], subtree["zone"]) for subtree in template or ()})
+            for template, html in zip(batch["template"].to_pylist(), batch["html"].to_pylist())
+        ]
         return {"page_id": batch["page_id"], "url": batch["url"], "text": texts, "n_chars": list(map(len, texts))}
 
-    templates = store(site_templates(pages, recurrence), "site_templates")
-    joined = look_up(_hosted(pages), templates, ["host"], "left", F.size("template"), PAGES_PER_PART)
+    templates = store(page_templates(pages, recurrence), "page_templates")
+    joined = look_up(_hosted(pages), templates, ["page"], "left", F.size("template"), PAGES_PER_PART)
     return map_slices(joined, compute, "page_id long, url string, text string, n_chars long")

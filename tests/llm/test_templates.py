@@ -68,6 +68,17 @@ def test_only_a_hosts_own_recurring_subtrees_go(spark, like_a_cluster, monkeypat
     assert rows == {number: (number, url, text, len(text)) for number, ((url, _), text) in enumerate(pages.items())}
 
 
+def test_each_section_of_a_large_host_loses_its_own_template(spark):
+    pages, expected = [], []
+    for number, story in enumerate(fresh_words(random.Random(2), 180)):
+        line = f"Edition {number % 3}"
+        pages.append((f"https://news.example/{number}", f"<div>{line}</div><p>{story}</p>"))
+        pages.append((f"https://blog.example/{number}", f"<article><p>{line}<p>{story}</article>"))
+        expected += [story, f"{line}\n\n{story}"]
+    rows = by_id(templates.extract_main_text(web_pages(spark, pages)), "page_id")
+    assert [rows[number].text for number in range(len(pages))] == expected
+
+
 def test_the_job_returns_each_article(spark, medium):
     rows = by_id(jobs.page_texts(spark, medium), "page_id")
     for page in pq.read_table(f"{medium}/pages.parquet").to_pylist():

@@ -42,6 +42,8 @@ BLOCK_SHINGLES = 200_000
 _SHUFFLE = np.uint32(0x9E3779B1)
 _UNSHUFFLE = np.uint32(pow(int(_SHUFFLE), -1, 1 << 32))
 
+_REGION = ("doc_id", "start", "text_hash")
+_REGION_SCHEMA = "doc_id long, text_hash long, start int, buckets array<long>, size int, words binary"
 _PASSAGE = "struct<start: int, end: int, source_id: long, source_start: int, source_end: int, similarity: double>"
 
 
@@ -223,6 +225,18 @@ def _places_in(theirs: np.ndarray, ours: np.ndarray) -> np.ndarray:
     return pc.index_in(pa.array(ours), pa.array(theirs)).fill_null(-1).to_numpy()
 
 
+def _previous(values: np.ndarray) -> np.ndarray:
+    """Where each value last occurred before, or -1. A stretch has one distinct value for each that points out of it."""
+    order, previous = values.argsort(), np.full(len(values), -1)
+    ordered = values[order]
+    repeats = (ordered[1:] == ordered[:-1]).nonzero()[0]
+    if len(repeats):
+        repeated = np.union1d(repeats, repeats + 1)
+        order[repeated] = order[repeated][np.lexsort([order[repeated], ordered[repeated]])]
+        previous[order[repeats + 1]] = order[repeats]
+    return previous
+
+
 def similar_stretches(
     ours: np.ndarray, theirs: np.ndarray, repetition: Repetition, wanted: np.ndarray | None = None
 ) -> Iterator[tuple]:
@@ -232,25 +246,31 @@ def similar_stretches(
     If some of our words are marked as `wanted`, stretches without any are skipped.
     """
     places, overhang = _places_in(theirs, ours), repetition.shingle_words - 1
-    pending = [np.flatnonzero(places >= 0)]
+    shared = np.flatnonzero(places >= 0)
+    if not len(shared) or shared[-1] - shared[0] + 1 < repetition.width:
+        return
+    our_previous, their_previous = _previous(ours), _previous(theirs)
+    places, shared_previous, all_gaps = places[shared], our_previous[shared], np.diff(shared)
+    pending = [(0, len(shared))]
     while pending:
-        shared = pending.pop()
-        if not len(shared) or shared[-1] - shared[0] + 1 < repetition.width:
-            continue
-        if wanted is not None and not wanted[shared[0] : shared[-1] + 1 + overhang].any():
+        first, stop = pending.pop()
+        start, end = shared.item(first), shared.item(stop - 1) + 1
+        if end - start < repetition.width or not (wanted is None or np.count_nonzero(wanted[start : end + overhang])):
             continue
-        start, end, their_start, their_end = shared[0], shared[-1] + 1, places[shared].min(), places[shared].max() + 1
-        gaps = np.diff(shared)
-        widest = np.argmax(gaps * len(gaps) - np.abs(np.arange(len(gaps)) - len(gaps) // 2))
-        if gaps[widest] <= repetition.max_gap:
-            our_set, their_set = set(ours[start:end].tolist()), set(theirs[their_start:their_end].tolist())
-            common = len(our_set & their_set)
-            union = len(our_set) + len(their_set) - common
+        gaps, matching = all_gaps[first : stop - 1], places[first:stop]
+        widest = gaps.item(gaps.argmax())
+        if widest <= repetition.max_gap:
+            their_start, their_end = matching.item(matching.argmin()), matching.item(matching.argmax()) + 1
+            common = np.count_nonzero(shared_previous[first:stop] < start)
+            only_ours = np.count_nonzero(our_previous[start:end] < start) - common
+            union = only_ours + np.count_nonzero(their_previous[their_start:their_end] < their_start)
             if 100 * common >= repetition.percent * union:
                 yield start, end + overhang, their_start, their_end + overhang, common / union
                 continue
-        if gaps[widest] > 1:
-            pending += [shared[widest + 1 :], shared[: widest + 1]]
+        if widest > 1:
+            ties = (gaps == widest).nonzero()[0]
+            cut = first + 1 + ties.item(np.abs(ties - len(gaps) // 2).argmin())
+            pending += [(cut, stop), (first, cut)]
 
 
 class _Fingerprints(NamedTuple):
@@ -372,25 +392,35 @@ def _open_keys(matched: DataFrame, repetition: Repetition) -> DataFrame:
     return map_slices(matched, compute, "source_id long, source_place long").distinct()
 
 
+def _shingles(spellings: pa.Array, repetition: Repetition) -> pa.ListArray:
+    """The shingles of regions. Only their words are stored and shuffled, because fingerprints do not compress."""
+    words = Words(spellings)
+    joined = window_fingerprints(words.fingerprints(), repetition.shingle_words).view(np.int64)
+    counts = np.diff(words.bounds) - repetition.shingle_words + 1
+    region, index = members_of(counts)
+    return pa.ListArray.from_arrays(bounds_of(counts).astype(np.int32), joined[words.bounds[region] + index])
+
+
 def _regions(matched: DataFrame, keys: DataFrame, docs: DataFrame, repetition: Repetition) -> DataFrame:
-    """The parts of documents around every window of `keys`: their `start`, `shingles`, and which words are `kept`.
+    """The parts of documents around every window of `keys`: `start`, `size` in shingles, `words`, and which are `kept`.
 
     Their `buckets` are the first holders of those min-hashes, so regions that share a min-hash share a bucket.
     """
-    size, reach = repetition.shingle_words, -(-100 * repetition.width // max(repetition.percent, 1))
-    names = ("doc_id", "text_hash", "start", "buckets", "shingles", "kept")
+    overhang, reach = repetition.shingle_words - 1, -(-100 * repetition.width // max(repetition.percent, 1))
+    names = ("doc_id", "text_hash", "start", "buckets", "size", "words", "kept")
 
     def compute(batch: pa.RecordBatch) -> dict:
-        words, regions = Words(batch["text"]), []
-        joined = window_fingerprints(words.fingerprints(), size).view(np.int64)
-        for row, (begin, stop) in zip(batch.drop_columns("text").to_pylist(), pairwise(words.bounds)):
-            shingles, kept = joined[begin : max(begin, stop - size + 1)], _kept_words(row["passages"], stop - begin)
+        regions = []
+        for row, text in zip(batch.drop_columns("text").to_pylist(), batch["text"].cast(pa.binary()).to_pylist()):
+            words = text.lower().split()
+            kept = _kept_words(row["passages"], len(words))
             centres, buckets = np.array([(held["place"] >> 32, held["source_id"]) for held in row["windows"]]).T
             breaks = np.flatnonzero(np.diff(centres) > 2 * reach) + 1
             for first, after in pairwise([0, *breaks, len(centres)]):
-                start, end = max(centres[first] - reach, 0), min(centres[after - 1] + reach, len(shingles))
+                start, end = max(centres[first] - reach, 0), min(centres[after - 1] + reach, len(words) - overhang)
                 if start < end:
-                    contents = np.unique(buckets[first:after]), shingles[start:end], kept[start : end + size - 1]
+                    part = slice(start, end + overhang)
+                    contents = np.unique(buckets[first:after]), end - start, b" ".join(words[part]), kept[part]
                     regions.append((row["doc_id"], row["text_hash"], start, *contents))
         return {name: [region[index] for region in regions] for index, name in enumerate(names)}
 
@@ -399,8 +429,7 @@ def _regions(matched: DataFrame, keys: DataFrame, docs: DataFrame, repetition: R
     held = held.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("place", "source_id"))).alias("windows"))
     held = store(held.join(matched.select("doc_id", "passages"), "doc_id", "left"), "held_windows")
     with_texts = held.join(texts_of(docs, held), "doc_id").withColumn("text_hash", F.xxhash64("text"))
-    schema = "doc_id long, text_hash long, start int, buckets array<long>, shingles array<long>, kept array<boolean>"
-    return map_slices(with_texts, compute, schema)
+    return map_slices(with_texts, compute, f"{_REGION_SCHEMA}, kept array<boolean>")
 
 
 def _reaches(
@@ -438,12 +467,17 @@ def _askers(regions: DataFrame, repetition: Repetition) -> DataFrame:
     """
 
     def compute(batch: pa.RecordBatch) -> dict:
-        rows = zip(*[_lists(batch[name]) for name in ("shingles", "shared", "kept")])
+        rows = zip(*map(_lists, (_shingles(batch["words"], repetition), batch["shared"], batch["kept"])))
         wanted = [kept & _removable(shingles, shared, repetition) for shingles, shared, kept in rows]
         asking = batch.filter(pa.array([words.any() for words in wanted]))
         return dict(zip(asking.column_names, asking.columns)) | {"wanted": [words for words in wanted if words.any()]}
 
+    def shingled(batch: pa.RecordBatch) -> dict:
+        return {"doc_id": batch["doc_id"], "start": batch["start"], "shingles": _shingles(batch["words"], repetition)}
+
     def postings(rows: DataFrame) -> DataFrame:
+        schema = "doc_id long, start int, shingles array<long>"
+        rows = map_slices(rows.select("doc_id", "start", "words"), shingled, schema)
         return rows.select("doc_id", "start", F.posexplode("shingles").alias("position", "shingle"))
 
     firsts = postings(regions).groupBy("shingle").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
@@ -451,25 +485,30 @@ def _askers(regions: DataFrame, repetition: Repetition) -> DataFrame:
     unfinished = regions.where(F.array_contains("kept", True))
     seen = look_up(postings(unfinished), firsts, ["shingle"]).where(F.col("first") < F.col("doc_id"))
     seen = seen.groupBy("doc_id", "start").agg(F.sort_array(F.collect_list("position")).alias("shared"))
-    schema = "doc_id long, text_hash long, start int, buckets array<long>, shingles array<long>, wanted array<boolean>"
-    return map_slices(unfinished.join(seen, ["doc_id", "start"]), compute, schema)
+    return map_slices(unfinished.join(seen, ["doc_id", "start"]), compute, f"{_REGION_SCHEMA}, wanted array<boolean>")
+
 
+def _listed(regions: DataFrame, *tile: str) -> DataFrame:
+    """The `regions` of each tile. One that `offers` itself is a source, and one with `wanted` words asks for them."""
+    listed = F.sort_array(F.collect_list(F.struct(*_REGION, "offers", "words", "wanted"))).alias("regions")
+    return regions.repartition(*tile).groupBy(*tile).agg(listed).select("regions")
 
-def _tiles(askers: DataFrame, regions: DataFrame) -> DataFrame:
-    """Lists of `seats`, a block of askers and one of sources, in which each asker meets every region of its buckets.
 
-    Of equal regions only the first is a source. The seat of a source has no `wanted` words.
+def _crowded_tiles(askers: DataFrame, regions: DataFrame) -> DataFrame:
+    """Tiles of a block of askers and one of sources, in which each asker meets every region of its buckets.
+
+    Of equal regions only the first is a source.
     """
-    bucket, identity = F.explode("buckets").alias("bucket"), ("doc_id", "start", "text_hash")
-    asking = askers.select(bucket, *identity, "shingles", "wanted")
+    bucket = F.explode("buckets").alias("bucket")
+    asking = askers.select(bucket, *_REGION, "size", "words", "wanted")
     asked = store(asking.select("bucket").distinct(), "asked_buckets")
-    sources = look_up(regions.select(bucket, *identity, "shingles"), asked, ["bucket"], "left_semi")
-    sources = sources.groupBy("bucket", "shingles").agg(F.min(F.struct(*identity)).alias("first"))
-    seats = asking.unionByName(sources.select("bucket", "first.*", "shingles"), allowMissingColumns=True)
-    seats, asks = store(seats, "passage_seats"), F.col("wanted").isNotNull()
+    sources = look_up(regions.select(bucket, *_REGION, "size", "words"), asked, ["bucket"], "left_semi")
+    sources = sources.groupBy("bucket", "size", "words").agg(F.min(F.struct(*_REGION)).alias("first"))
+    sources = store(sources.select("bucket", "first.*", "size", "words"), "passage_sources")
+    seats, asks = asking.unionByName(sources, allowMissingColumns=True), F.col("wanted").isNotNull()
 
     def blocks(side: Column) -> Column:
-        return F.ceil(F.sum(F.when(side, F.size("shingles"))) / BLOCK_SHINGLES)
+        return F.ceil(F.sum(F.when(side, F.col("size"))) / BLOCK_SHINGLES)
 
     def dealt_to(count: str, side: Column) -> Column:
         own = F.array(F.pmod(F.xxhash64("doc_id", "start"), F.col(count)))
@@ -478,9 +517,43 @@ def _tiles(askers: DataFrame, regions: DataFrame) -> DataFrame:
     layouts = seats.groupBy("bucket").agg(blocks(asks).alias("rows"), blocks(~asks).alias("columns"))
     dealt = look_up(seats, store(layouts, "passage_layouts"), ["bucket"])
     dealt = dealt.withColumn("row", dealt_to("rows", asks)).withColumn("column", dealt_to("columns", ~asks))
-    tile = ("bucket", "row", "column")
-    listed = F.sort_array(F.collect_list(F.struct(*identity, "shingles", "wanted"))).alias("seats")
-    return dealt.repartition(*tile).groupBy(*tile).agg(listed).select("seats")
+    return _listed(dealt.withColumn("offers", ~asks), "bucket", "row", "column")
+
+
+def _tiles(regions: DataFrame, repetition: Repetition) -> DataFrame:
+    """Lists of `regions`, in which each that keeps words meets every region of its buckets.
+
+    A bucket that fits one block is a tile as it is, so its regions travel once. Only the regions of
+    crowded buckets are indexed by shingle, to thin them out before their blocks are paired.
+    """
+    placed = regions.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    sizes = placed.groupBy("bucket").agg(F.sum("size").alias("size"))
+    crowded = store(sizes.where(F.col("size") > BLOCK_SHINGLES).select("bucket"), "crowded_buckets")
+    roles = {"offers": F.lit(True), "wanted": F.when(F.array_contains("kept", True), F.col("kept"))}
+    tiles = _listed(look_up(placed, crowded, ["bucket"], "left_anti").withColumns(roles), "bucket")
+    if crowded.isEmpty():
+        return tiles
+    contents = [F.first(name).alias(name) for name in ("size", "words", "kept")]
+    crowd = look_up(placed, crowded, ["bucket"], "left_semi").groupBy(*_REGION)
+    crowd = store(crowd.agg(F.collect_list("bucket").alias("buckets"), *contents), "crowded_regions")
+    askers = store(_askers(crowd, repetition), "asking_regions")
+    return tiles if askers.isEmpty() else _crowded_tiles(askers, crowd).union(tiles)
+
+
+def _seats(tiles: pa.ListArray, repetition: Repetition) -> Iterator[pa.StructArray]:
+    """Each tile's askers and distinct sources, with their `shingles`. The seat of a source has no `wanted` words."""
+    regions, counts = tiles.flatten(), tiles.value_lengths().to_numpy()
+    ids, tile, bounds = regions.field("doc_id").to_numpy(), members_of(counts)[0], bounds_of(counts)
+    asks = np.asarray(regions.field("wanted").is_valid()) & (ids > ids[bounds[tile]])
+    offering = np.flatnonzero(np.asarray(regions.field("offers")) & (ids < ids[bounds[tile + 1] - 1]))
+    contents = tile * len(regions) + regions.field("words").dictionary_encode().indices.to_numpy()
+    sources = offering[np.unique(contents[offering], return_index=True)[1]]
+    rows, asking = np.divmod(np.sort(np.append(2 * sources, 2 * np.flatnonzero(asks) + 1)), 2)
+    columns = {name: regions.field(name).take(rows) for name in _REGION}
+    columns["shingles"] = _shingles(regions.field("words"), repetition).take(rows)
+    columns["wanted"] = regions.field("wanted").take(pa.array(rows, mask=asking == 0))
+    seats = pa.StructArray.from_arrays(list(columns.values()), list(columns))
+    return (seats[first:stop] for first, stop in pairwise(np.searchsorted(rows, bounds)) if asking[first:stop].any())
 
 
 def _compare_tile(seats: pa.StructArray, repetition: Repetition) -> Iterator[tuple]:
@@ -535,15 +608,12 @@ def _further_repeats(matched: DataFrame, found: DataFrame, docs: DataFrame, repe
     matched = look_up(matched, covered, ["doc_id"], "left", entries=F.size("passages"))
     keys = store(_open_keys(matched, repetition), "open_min_hashes")
     regions = store(_regions(matched, keys, docs, repetition), "passage_regions")
-    askers = store(_askers(regions, repetition), "asking_regions")
-    if askers.isEmpty():
-        return found.limit(0)
 
     def compute(batch: pa.RecordBatch) -> dict:
-        finds = [find for seats in batch["seats"] for find in _compare_tile(seats.values, repetition)]
+        finds = [find for seats in _seats(batch["regions"], repetition) for find in _compare_tile(seats, repetition)]
         return {name: [find[index] for find in finds] for index, name in enumerate(("doc_id", "text_hash", "passage"))}
 
-    finds = map_slices(_tiles(askers, regions), compute, f"doc_id long, text_hash long, passage {_PASSAGE}")
+    finds = map_slices(_tiles(regions, repetition), compute, f"doc_id long, text_hash long, passage {_PASSAGE}")
     by_place = finds.groupBy("doc_id", "text_hash", "passage.start", "passage.end")
     return by_place.agg(F.min("passage").alias("passage")).select(*found.columns)
 

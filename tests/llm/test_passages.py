@@ -1,6 +1,8 @@
 """Repeated passages against an index of every fifty-word stretch."""
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -117,3 +119,31 @@ def test_skipping_sources_in_a_tile_loses_no_word():
         }
         finds = passages._compare_tile(pa.array(seats), repetition)
         assert expected and {(doc_id, word) for doc_id, _, found in finds for word in range(*found[:2])} == expected
+
+
+def test_small_groups_of_edited_copies_take_less_storage_than_their_texts(spark, monkeypatch):
+    chance, versions, stored = random.Random(10), [], []
+    # The words are made up for the test.
+    vocabulary = fresh_words(chance, 2000)
+    for _ in range(40):
+        words = chance.choices(vocabulary, k=1000)
+        for step in range(3):
+            words = [chance.choice(vocabulary) if at % 60 == 20 * step else word for at, word in enumerate(words)]
+            versions.append(" ".join(words))
+    texts, store = dict(enumerate(versions)), passages.store
+    monkeypatch.setattr(passages, "store", lambda *arguments: stored.append(store(*arguments)) or stored[-1])
+    rows = by_id(passages.remove_repeated_passages(documents(spark, texts)))
+    assert_complete_and_sound(texts, rows)
+    assert all(row.n_removed_words > 900 for doc_id, row in rows.items() if doc_id % 3)
+    assert not any({"shingle", "shingles"} & set(table.columns) for table in stored)
+    files = [Path(urlparse(uri).path) for table in stored for uri in table.inputFiles()]
+    assert sum(path.stat().st_size for path in files) < sum(map(len, versions))
+
+
+@given(st.lists(st.integers(0, 9), max_size=60), st.lists(st.integers(0, 9), max_size=60))
+def test_similarity_counts_repeated_shingles_once(ours, theirs):
+    repetition = passages.Repetition(min_words=3, shingle_words=1, percent=50)
+    found = passages.similar_stretches(np.array(ours, np.int64), np.array(theirs, np.int64), repetition)
+    for start, end, their_start, their_end, similarity in found:
+        our_set, their_set = set(ours[start:end]), set(theirs[their_start:their_end])
+        assert similarity == len(our_set & their_set) / len(our_set | their_set) >= 0.5

@@ -8,14 +8,7 @@ from pyspark.sql import functions as F
 
 from hazemill.operators.frames import join_null_safe
 from hazemill.operators.skew import ROWS_PER_PART, HotKeys, fits_broadcast, join_spread
-from hazemill.session import scratch_path
-
-
-def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` once into a Parquet table in the shared folder, which outlives any executor."""
-    path = scratch_path(rows.sparkSession, purpose)
-    rows.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+from hazemill.session import store
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_part: int) -> HotKeys:

@@ -19,9 +19,12 @@ def combining_statements(warehouse: Warehouse, folder: str) -> list[str]:
     """
     namespace, folder = warehouse.namespace, qualified(warehouse.spark, folder)
     listed, tables = warehouse.table(SITE_TABLES), f"{namespace}.all_site_tables"
-    # Spark reports a path as a URI, in which a plus sign stands for itself.
-    path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+    # Spark reports a path as a URI, in which a plus sign stands for itself. It does so for every row,
+    # so the table's name is cut out without a regular expression, and decoded only if it has an escape.
+    path = "replace(replace(_metadata.file_path, ':///', ':/'), '://', ':/')"
     depth = len([part for part in folder.split("/") if part])
+    escaped = f"substring_index(substring_index({path}, '/', {depth + 1}), '/', -1)"
+    table_name = f"if(contains(_metadata.file_path, '%'), url_decode(replace({escaped}, '+', '%2B')), {escaped})"
     return [
         f"CREATE TABLE IF NOT EXISTS {listed.name} ({ddl(SITE_TABLES.columns)}) USING parquet"
         f" LOCATION {sql_literal(listed.path)}",
@@ -31,6 +34,6 @@ def combining_statements(warehouse: Warehouse, folder: str) -> list[str]:
         f" LOCATION {sql_literal(folder)}",
         f"""CREATE OR REPLACE VIEW {namespace}.{COMBINED_VIEW} AS
             SELECT location, 0L AS ingest_seq, {", ".join(f"`{name}`" for name in READING)}
-            FROM (SELECT *, split({path}, '/+')[{depth}] AS table_name FROM {tables})
+            FROM (SELECT *, {table_name} AS table_name FROM {tables})
             JOIN {listed.name} USING (table_name)""",
     ]

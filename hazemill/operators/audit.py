@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazemill.functions.geo import distance_km, is_position, to_point
-from hazemill.functions.text import safe_cast, surrogate_key
+from hazemill.functions.text import key_text, safe_cast, surrogate_key
 from hazemill.functions.times import (
     DAY,
     calendar_day,
@@ -33,8 +33,13 @@ def time_span() -> list[Column]:
 
 
 def repeated_keys(raw: DataFrame) -> DataFrame:
-    """The readings that were loaded more than once. `n_versions` is 1 if all copies agree."""
-    copies = drop_null_keys(raw).withColumn("measurementid", surrogate_key(*READING_KEY))
+    """The readings that were loaded more than once. `n_versions` is 1 if all copies agree.
+
+    Readings that were loaded once leave after one shuffle, under their key's text, which compresses unlike its digest.
+    """
+    keyed = drop_null_keys(raw).select(key_text(*READING_KEY).alias("key"), "ingest_seq", "aqi", *POLLUTANTS)
+    repeated = keyed.withColumn("copies", F.count("*").over(Window.partitionBy("key"))).where(F.col("copies") > 1)
+    copies = repeated.withColumn("measurementid", surrogate_key("key"))
     by_load, by_version = ["measurementid", "ingest_seq"], ["measurementid", "aqi", *POLLUTANTS]
     groups = copies.groupingSets([by_load, by_version], "ingest_seq", *by_version).count()
     is_load = F.col("ingest_seq").isNotNull()

@@ -3,14 +3,23 @@
 import io
 import pickle
 import time
+import tracemalloc
 import urllib.error
 import urllib.request
 import urllib.response
 
 import pytest
 
-from hazemill.sources.service import API_KEY_VARIABLE, Answer, FetchPolicy, HttpTransport, fetch_history
-from tests.rows import frame, records
+from hazemill.sources.service import (
+    API_KEY_VARIABLE,
+    Answer,
+    FetchPolicy,
+    HttpTransport,
+    fetch_history,
+    recorded_requests,
+    replay_transport,
+)
+from tests.rows import frame, records, response_frame
 
 ENDPOINT = "https://service.invalid/history"
 KEY = "made-up-key"
@@ -92,3 +101,16 @@ def test_unsafe_or_incomplete_settings_are_refused(monkeypatch):
         HttpTransport("http://service.invalid/history")
     with pytest.raises(ValueError, match="attempt"):
         FetchPolicy(attempts=0)
+
+
+def test_a_worker_holds_a_small_part_of_a_batch_of_long_answers(spark, monkeypatch):
+    requests, workers = recorded_requests(response_frame(spark, [{"body": "x" * 100_000}] * 200)), []
+    original = type(requests).mapInArrow
+    monkeypatch.setattr(type(requests), "mapInArrow", lambda *call: workers.append(call[1]) or original(*call))
+    fetch_history(requests, replay_transport)
+    batches = requests.toArrow().combine_chunks().to_batches()
+    tracemalloc.start()
+    lengths = [len(text.as_py()) for answers in workers[0](iter(batches)) for text in answers["body"]]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert lengths == [100_000] * 200 and peak < 5_000_000

@@ -45,7 +45,8 @@ def daily_site_series(hourly: DataFrame) -> DataFrame:
     """Mean, low and peak per site, day and pollutant, for days with enough hours."""
     pollutants = pollutants_in(hourly)
     statistics = {"hours": F.count, "daily_mean": F.avg, "daily_min": F.min, "daily_max": F.max}
-    days = hourly.groupBy("location", calendar_day("hour_start").alias("date")).agg(
+    # A day's hours lie in different tasks, so their partial statistics would outweigh the hours themselves.
+    days = hourly.repartition("location").groupBy("location", calendar_day("hour_start").alias("date")).agg(
         *[aggregate(name).alias(f"{name}_{alias}") for name in pollutants for alias, aggregate in statistics.items()]
     )
     long = per_pollutant(pollutants, lambda name: {alias: F.col(f"{name}_{alias}") for alias in statistics})

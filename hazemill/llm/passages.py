@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from hazemill.llm.batches import Words, bounds_of, map_slices, members_of, mix, runs_of, window_fingerprints
 from hazemill.llm.spans import WORD, covered_length, covered_up_to, let, matches_of
 from hazemill.llm.tables import ids_and_texts, look_up, store, texts_of
+from hazemill.session import short_lived_shuffles
 
 SLICE_BYTES = 4 << 20
 
@@ -42,6 +43,8 @@ BLOCK_SHINGLES = 200_000
 _SHUFFLE = np.uint32(0x9E3779B1)
 _UNSHUFFLE = np.uint32(pow(int(_SHUFFLE), -1, 1 << 32))
 
+_NOWHERE = pa.scalar(-1, pa.int32())
+
 _REGION = ("doc_id", "start", "text_hash")
 _REGION_SCHEMA = "doc_id long, text_hash long, start int, buckets array<long>, size int, words binary"
 _PASSAGE = "struct<start: int, end: int, source_id: long, source_start: int, source_end: int, similarity: double>"
@@ -222,7 +225,7 @@ def _with_excerpts(candidates: DataFrame, docs: DataFrame) -> DataFrame:
 
 def _places_in(theirs: np.ndarray, ours: np.ndarray) -> np.ndarray:
     """Where each of our values first occurs among theirs, or -1."""
-    return pc.index_in(pa.array(ours), pa.array(theirs)).fill_null(-1).to_numpy()
+    return pc.index_in(pa.array(ours), pa.array(theirs)).fill_null(_NOWHERE).to_numpy()
 
 
 def _previous(values: np.ndarray) -> np.ndarray:
@@ -433,59 +436,141 @@ def _regions(matched: DataFrame, keys: DataFrame, docs: DataFrame, repetition: R
 
 
 def _reaches(
-    shingles: np.ndarray, shared: np.ndarray, holders: np.ndarray, ranks: np.ndarray, repetition: Repetition
+    is_new: np.ndarray, shared: np.ndarray, holders: np.ndarray, ranks: np.ndarray, repetition: Repetition
 ) -> np.ndarray:
     """The farthest word at which a passage from each `shared` position can end, or that position if there is none.
 
     The positions ascend within each of their `holders`, and `ranks` number a holder's distinct shingles in
     order. A passage begins and ends with shingles of one holder and has no wide gap between them. They are
     `percent` of the union, which has at least our unshared shingles and theirs between the two ranks.
+    A shingle `is_new` where it first occurs in its region.
     """
-    is_new, percent = np.zeros(len(shingles), bool), repetition.percent
-    is_new[np.unique(shingles, return_index=True)[1]] = True
+    percent = repetition.percent
     gains, losses = bounds_of(100 + percent * is_new[shared]), percent * bounds_of(is_new)
     # Each run scores so far below the one before it that no passage reaches into it.
     breaks = (np.diff(shared, prepend=0) > repetition.max_gap) | (np.diff(holders, prepend=0) != 0)
-    drops = np.cumsum(breaks) * 400 * (len(shingles) + ranks.max(initial=0))
+    drops = np.cumsum(breaks) * 400 * (len(is_new) + ranks.max(initial=0))
     before = gains[:-1] - losses[shared] - percent * ranks - drops
     after = gains[1:] - losses[shared + 1] - percent * (ranks + 1) - drops
     farthest = shared[::-1][np.searchsorted(np.maximum.accumulate(after[::-1]), before)]
     return np.where(farthest - shared + 1 >= repetition.width, farthest + repetition.shingle_words, shared)
 
 
-def _removable(shingles: np.ndarray, shared: np.ndarray, repetition: Repetition) -> np.ndarray:
-    """Which words a passage can cover, if its source has only shingles at the ascending positions `shared`."""
-    ends = np.zeros(len(shingles) + repetition.shingle_words - 1, np.int64)
-    ends[shared] = _reaches(shingles, shared, np.zeros_like(shared), np.arange(len(shared)), repetition)
+def _removable(is_new: np.ndarray, is_shared: np.ndarray, sizes: np.ndarray, repetition: Repetition) -> np.ndarray:
+    """Which words of regions, put end to end, a passage can cover if its source has only the shared shingles."""
+    overhang, shared = repetition.shingle_words - 1, np.flatnonzero(is_shared)
+    region = np.repeat(np.arange(len(sizes)), sizes)[shared]
+    ends, shifts = np.zeros(len(is_new) + overhang * len(sizes), np.int64), overhang * region
+    ends[shared + shifts] = _reaches(is_new, shared, region, np.arange(len(shared)), repetition) + shifts
     return np.maximum.accumulate(ends) > np.arange(len(ends))
 
 
-def _askers(regions: DataFrame, repetition: Repetition) -> DataFrame:
-    """The regions with `wanted` words: those still kept that all earlier regions together could account for.
+def _probes(
+    is_new: np.ndarray, buckets: np.ndarray, counts: np.ndarray, wanted: np.ndarray, repetition: Repetition
+) -> list[int]:
+    """Some of the shingles' `buckets`, such that every source of a passage with `wanted` words is in one of them.
 
-    This rules out, without a comparison, the many texts that share only a line or a passage that is already gone.
+    `counts` says how frequent each shingle is, and is 0 if no earlier text has it. Rare shingles are taken out
+    until the rest can make no such passage. So a frequent line is asked for only where it could suffice.
     """
+    shared, totals, probes = np.flatnonzero(counts), bounds_of(wanted), []
+    while True:
+        ends = _reaches(is_new, shared, np.zeros_like(shared), np.arange(len(shared)), repetition)
+        ends = np.maximum.accumulate(np.where(totals[ends] > totals[shared], ends, 0))
+        shared = shared[shared + repetition.shingle_words <= ends]
+        if not len(shared):
+            return probes
+        names, numbers = np.unique_inverse(buckets[shared])
+        probes.append(names.item(np.bincount(numbers, 1 / counts[shared]).argmax()))
+        shared = shared[buckets[shared] != probes[-1]]
 
-    def compute(batch: pa.RecordBatch) -> dict:
-        rows = zip(*map(_lists, (_shingles(batch["words"], repetition), batch["shared"], batch["kept"])))
-        wanted = [kept & _removable(shingles, shared, repetition) for shingles, shared, kept in rows]
-        asking = batch.filter(pa.array([words.any() for words in wanted]))
-        return dict(zip(asking.column_names, asking.columns)) | {"wanted": [words for words in wanted if words.any()]}
 
-    def shingled(batch: pa.RecordBatch) -> dict:
-        return {"doc_id": batch["doc_id"], "start": batch["start"], "shingles": _shingles(batch["words"], repetition)}
+def _index_keys(regions: pa.StructArray, repetition: Repetition) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of regions followed by one fingerprint of each whole region, and the `doc_id` of each."""
+    ids, sizes = regions.field("doc_id").to_numpy(), regions.field("size").to_numpy()
+    shingles, (region, index) = _shingles(regions.field("words"), repetition).flatten().to_numpy(), members_of(sizes)
+    wholes = np.add.reduceat(mix((shingles + index).view(np.uint64)), bounds_of(sizes)[:-1])
+    return np.append(shingles, wholes.view(np.int64)), np.append(ids[region], ids)
+
+
+def _parcels(address: str, addresses: np.ndarray, **columns: np.ndarray) -> dict:
+    """One row per `address`, with a list of its values for each of the columns."""
+    order, (names, counts) = np.argsort(addresses, kind="stable"), np.unique(addresses, return_counts=True)
+    bounds = pa.array(bounds_of(counts), pa.int32())
+    return {address: names} | {name: pa.ListArray.from_arrays(bounds, part[order]) for name, part in columns.items()}
+
+
+def _gathered(parcels: DataFrame, address: str) -> DataFrame:
+    return parcels.repartition(address).groupBy(address).agg(F.collect_list(F.struct("*")).alias("parcels"))
+
 
-    def postings(rows: DataFrame) -> DataFrame:
-        schema = "doc_id long, start int, shingles array<long>"
-        rows = map_slices(rows.select("doc_id", "start", "words"), shingled, schema)
-        return rows.select("doc_id", "start", F.posexplode("shingles").alias("position", "shingle"))
+def _contents(parcels: pa.StructArray) -> list[np.ndarray]:
+    return [parcels.field(name).flatten().to_numpy() for name in ("keys", "firsts", "counts")]
 
-    firsts = postings(regions).groupBy("shingle").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    firsts = store(firsts.where(F.col("first") < F.col("last")).drop("last"), "first_shingles")
-    unfinished = regions.where(F.array_contains("kept", True))
-    seen = look_up(postings(unfinished), firsts, ["shingle"]).where(F.col("first") < F.col("doc_id"))
-    seen = seen.groupBy("doc_id", "start").agg(F.sort_array(F.collect_list("position")).alias("shared"))
-    return map_slices(unfinished.join(seen, ["doc_id", "start"]), compute, f"{_REGION_SCHEMA}, wanted array<boolean>")
+
+def _repeated_shingles(blocks: DataFrame, parts: int, repetition: Repetition) -> DataFrame:
+    """For each `block`, `parcels` of its `_index_keys` that repeat anywhere, with their first holders and counts.
+
+    Keys are counted in `parts` by their value. A block names each once, however many of its regions have it,
+    and sends them in lists, which take fewer bytes and less time than a row for each.
+    """
+
+    def sent(block: pa.RecordBatch) -> dict:
+        keys, ids = _index_keys(block["regions"].flatten(), repetition)
+        _, firsts, counts = np.unique(keys, return_index=True, return_counts=True)
+        firsts, counts = np.sort(firsts), counts[firsts.argsort()]
+        parcels = _parcels("part", keys[firsts] % parts, keys=keys[firsts], firsts=ids[firsts], counts=counts)
+        return parcels | {"block": block["block"].to_numpy().repeat(len(parcels["part"]))}
+
+    def answered(part: pa.RecordBatch) -> dict:
+        parcels = part["parcels"].flatten()
+        senders = np.repeat(parcels.field("block").to_numpy(), parcels.field("keys").value_lengths().to_numpy())
+        keys, firsts, counts = _contents(parcels)
+        numbers, lowest = pa.array(keys).dictionary_encode().indices.to_numpy(), np.full(len(keys), firsts.max())
+        np.minimum.at(lowest, numbers, firsts)
+        firsts, counts = lowest[numbers], np.bincount(numbers, counts).astype(np.int64)[numbers]
+        chosen = np.flatnonzero(counts > 1)
+        chosen = chosen[np.lexsort([counts[chosen], firsts[chosen]])]
+        return _parcels("block", senders[chosen], keys=keys[chosen], firsts=firsts[chosen], counts=counts[chosen])
+
+    schema = "block long, keys array<long>, firsts array<long>, counts array<long>"
+    by_part = _gathered(map_slices(blocks, sent, f"part long, {schema}", max_bytes=0), "part")
+    return _gathered(map_slices(by_part, answered, schema, max_bytes=0), "block")
+
+
+def _regrouped(crowd: DataFrame, n_blocks: int, repetition: Repetition) -> DataFrame:
+    """Regions in new `buckets`: those of their shingles, by first holder and order of frequency.
+
+    Their `wanted` words are those still kept that all earlier regions together could account for, and their
+    `probes` the buckets in which to look for them. This rules out, without a comparison, the many texts that
+    share only a line or a passage that is already gone. Of equal regions only the first is in any bucket.
+    """
+    overhang = repetition.shingle_words - 1
+
+    def compute(block: pa.RecordBatch) -> dict:
+        regions, (repeated, *totals) = block["regions"].flatten(), _contents(block["parcels"].flatten())
+        (keys, ids), sizes = _index_keys(regions, repetition), regions.field("size").to_numpy()
+        entries, bounds = _places_in(repeated, keys), bounds_of(sizes)
+        firsts, counts = (np.append(values, 0)[entries] for values in totals)
+        buckets = mix(firsts.view(np.uint64)).view(np.int64) ^ np.frexp(counts)[1] // 2
+        counts[firsts >= ids] = 0
+        is_shared, is_copy = np.split(counts > 0, bounds[-1:])
+        is_new = _previous(keys[: bounds[-1]]) < np.repeat(bounds[:-1], sizes)
+        wanted = np.asarray(regions.field("kept").flatten()) & _removable(is_new, is_shared, sizes, repetition)
+        found = {"buckets": [], "probes": [], "wanted": []}
+        for region, (first, stop) in enumerate(pairwise(bounds.tolist())):
+            own, words = slice(first, stop), wanted[first + overhang * region : stop + overhang * (region + 1)]
+            probes = _probes(is_new[own], buckets[own], counts[own], words, repetition) if words.any() else []
+            found["buckets"].append([] if is_copy[region] else np.unique(buckets[own][entries[own] >= 0]))
+            found["probes"].append(probes)
+            found["wanted"].append(words if probes else None)
+        return {name: regions.field(name) for name in (*_REGION, "size", "words")} | found
+
+    listed = F.sort_array(F.collect_list(F.struct(*_REGION, "size", "words", "kept"))).alias("regions")
+    dealt = crowd.withColumn("block", F.pmod(F.xxhash64("doc_id", "start"), F.lit(n_blocks)))
+    blocks = dealt.repartition("block").groupBy("block").agg(listed)
+    indexed = blocks.join(_repeated_shingles(blocks, n_blocks, repetition), "block", "left")
+    return map_slices(indexed, compute, f"{_REGION_SCHEMA}, probes array<long>, wanted array<boolean>", max_bytes=0)
 
 
 def _listed(regions: DataFrame, *tile: str) -> DataFrame:
@@ -494,17 +579,12 @@ def _listed(regions: DataFrame, *tile: str) -> DataFrame:
     return regions.repartition(*tile).groupBy(*tile).agg(listed).select("regions")
 
 
-def _crowded_tiles(askers: DataFrame, regions: DataFrame) -> DataFrame:
-    """Tiles of a block of askers and one of sources, in which each asker meets every region of its buckets.
-
-    Of equal regions only the first is a source.
-    """
-    bucket = F.explode("buckets").alias("bucket")
-    asking = askers.select(bucket, *_REGION, "size", "words", "wanted")
+def _crowded_tiles(regions: DataFrame) -> DataFrame:
+    """Tiles of a block of askers and one of sources, in which each region meets all regions of its `probes`."""
+    asking = regions.select(F.explode("probes").alias("bucket"), *_REGION, "size", "words", "wanted")
     asked = store(asking.select("bucket").distinct(), "asked_buckets")
-    sources = look_up(regions.select(bucket, *_REGION, "size", "words"), asked, ["bucket"], "left_semi")
-    sources = sources.groupBy("bucket", "size", "words").agg(F.min(F.struct(*_REGION)).alias("first"))
-    sources = store(sources.select("bucket", "first.*", "size", "words"), "passage_sources")
+    offering = regions.select(F.explode("buckets").alias("bucket"), *_REGION, "size", "words")
+    sources = look_up(offering, asked, ["bucket"], "left_semi")
     seats, asks = asking.unionByName(sources, allowMissingColumns=True), F.col("wanted").isNotNull()
 
     def blocks(side: Column) -> Column:
@@ -521,10 +601,10 @@ def _crowded_tiles(askers: DataFrame, regions: DataFrame) -> DataFrame:
 
 
 def _tiles(regions: DataFrame, repetition: Repetition) -> DataFrame:
-    """Lists of `regions`, in which each that keeps words meets every region of its buckets.
+    """Lists of `regions`, in which each that keeps words meets every region of its buckets that can remove any.
 
     A bucket that fits one block is a tile as it is, so its regions travel once. Only the regions of
-    crowded buckets are indexed by shingle, to thin them out before their blocks are paired.
+    crowded buckets are indexed by shingle, and grouped again by their rare shingles before blocks are paired.
     """
     placed = regions.withColumn("bucket", F.explode("buckets")).drop("buckets")
     sizes = placed.groupBy("bucket").agg(F.sum("size").alias("size"))
@@ -533,11 +613,11 @@ def _tiles(regions: DataFrame, repetition: Repetition) -> DataFrame:
     tiles = _listed(look_up(placed, crowded, ["bucket"], "left_anti").withColumns(roles), "bucket")
     if crowded.isEmpty():
         return tiles
-    contents = [F.first(name).alias(name) for name in ("size", "words", "kept")]
-    crowd = look_up(placed, crowded, ["bucket"], "left_semi").groupBy(*_REGION)
-    crowd = store(crowd.agg(F.collect_list("bucket").alias("buckets"), *contents), "crowded_regions")
-    askers = store(_askers(crowd, repetition), "asking_regions")
-    return tiles if askers.isEmpty() else _crowded_tiles(askers, crowd).union(tiles)
+    members = look_up(placed.select("bucket", "doc_id", "start", "size"), crowded, ["bucket"], "left_semi")
+    members = store(members.drop("bucket").distinct(), "crowded_regions")
+    n_blocks = members.agg(F.ceil(F.sum("size") / BLOCK_SHINGLES)).first()[0]
+    crowd = look_up(regions, members, ["doc_id", "start"], "left_semi")
+    return _crowded_tiles(store(_regrouped(crowd, n_blocks, repetition), "regrouped_regions")).union(tiles)
 
 
 def _seats(tiles: pa.ListArray, repetition: Repetition) -> Iterator[pa.StructArray]:
@@ -556,35 +636,92 @@ def _seats(tiles: pa.ListArray, repetition: Repetition) -> Iterator[pa.StructArr
     return (seats[first:stop] for first, stop in pairwise(np.searchsorted(rows, bounds)) if asking[first:stop].any())
 
 
+class _Postings(NamedTuple):
+    """For each shingle of a tile, whether it `is_new` in its seat, and which sources of lower id have it.
+
+    Those are `counts` entries from `lows` on, in `holders` and in `ranks`, its number among a holder's new shingles.
+    """
+
+    is_new: np.ndarray
+    lows: np.ndarray
+    counts: np.ndarray
+    holders: np.ndarray
+    ranks: np.ndarray
+
+
+def _postings(shingles: pa.ListArray, ids: np.ndarray, asks: np.ndarray) -> _Postings:
+    codes, sizes = shingles.flatten().dictionary_encode().indices.to_numpy(), shingles.value_lengths().to_numpy()
+    # Seats are in the order of their ids, so each shingle's earlier holders come first.
+    packed = np.sort(codes.astype(np.int64) << 32 | np.arange(len(codes)))
+    order = packed & 0xFFFFFFFF
+    seats, begins = np.repeat(np.arange(len(sizes)), sizes)[order], np.diff(packed >> 32, prepend=-1) != 0
+    new_in_seat, new_in_text = (begins | (np.diff(owners, prepend=0) != 0) for owners in (seats, ids[seats]))
+    is_entry = new_in_seat & ~asks[seats]
+    entries = bounds_of(is_entry)[:-1]
+    is_new, (lows, highs) = np.empty(len(order), bool), np.empty((2, len(order)), np.int64)
+    is_new[order] = new_in_seat
+    lows[order], highs[order] = np.maximum.accumulate(entries * begins), np.maximum.accumulate(entries * new_in_text)
+    holders, numbers = seats[is_entry], bounds_of(is_new)
+    ranks = numbers[order[is_entry]] - numbers[bounds_of(sizes)][holders]
+    # NumPy sorts short integers in linear time.
+    return _Postings(is_new, lows, highs - lows, holders.astype(np.min_scalar_type(len(sizes))), ranks)
+
+
+def _prospects(
+    is_new: np.ndarray,
+    shared: np.ndarray,
+    holders: np.ndarray,
+    ranks: np.ndarray,
+    wanted: np.ndarray,
+    repetition: Repetition,
+) -> np.ndarray:
+    """The holder, start and end, as three rows, of stretches that contain all passages with `wanted` words.
+
+    The stretches of all holders are split together, level by level, exactly where `similar_stretches` splits them,
+    until the bound of `_reaches` allows a passage. Runs of shared shingles are never split, so they count as one.
+    """
+    firsts = np.flatnonzero(np.append(True, (shared[1:] != shared[:-1] + 1) | (holders[1:] != holders[:-1])))
+    stops = np.append(firsts[1:], len(shared))
+    holders, starts, ends = holders[firsts], shared[firsts], shared[stops - 1] + repetition.shingle_words
+    lows, highs = np.minimum.reduceat(ranks, firsts), np.maximum.reduceat(ranks, firsts) + 1
+    unshared = bounds_of(is_new)[starts] - bounds_of(np.add.reduceat(is_new[shared], firsts))[:-1]
+    gaps, totals, found = starts - shared[firsts - 1], bounds_of(wanted), []
+    runs, begins = np.arange(len(firsts)), np.append(True, holders[1:] != holders[:-1]) | (gaps > repetition.max_gap)
+    while len(runs):
+        heads, stretch = begins.nonzero()[0], begins.cumsum() - 1
+        first, last = runs[heads], np.maximum.reduceat(runs, heads)
+        start, end, common = starts[first], ends[last], stops[last] - firsts[first]
+        theirs = np.maximum.reduceat(highs[runs], heads) - np.minimum.reduceat(lows[runs], heads)
+        similar = 100 * common >= repetition.percent * (unshared[last] - unshared[first] + theirs)
+        useful = (end - start >= repetition.min_words) & (totals[end] > totals[start])
+        found.append(np.array([holders[first], start, end])[:, useful & similar])
+        off_centre = firsts[runs] - (firsts[first] + (common + 1) // 2)[stretch]
+        merits = np.where(begins, 0, (gaps[runs] << 32) - np.abs(4 * off_centre + 1))
+        splitting = (useful & ~similar & (first < last))[stretch]
+        runs, begins = runs[splitting], (begins | (merits == np.maximum.reduceat(merits, heads)[stretch]))[splitting]
+    return np.concatenate(found, axis=1)
+
+
 def _compare_tile(seats: pa.StructArray, repetition: Repetition) -> Iterator[tuple]:
     """The `doc_id`, `text_hash` and `passage` of each find. Sources are tried, most alike first, while any can help."""
     ids, starts, hashes = (seats.field(name).to_numpy() for name in ("doc_id", "start", "text_hash"))
-    shingles, wanted_words = _lists(seats.field("shingles")), _lists(seats.field("wanted"))
-    asks = seats.field("wanted").is_valid().to_numpy(zero_copy_only=False)
-    sources, overhang = np.flatnonzero(~asks), repetition.shingle_words - 1
-    if not len(sources):
+    asks, sizes = np.asarray(seats.field("wanted").is_valid()), seats.field("shingles").value_lengths().to_numpy()
+    postings, asking = _postings(seats.field("shingles"), ids, asks), np.repeat(asks, sizes)
+    removable = _removable(postings.is_new[asking], postings.counts[asking] > 0, sizes[asks], repetition)
+    removable &= np.asarray(seats.field("wanted").flatten())
+    if not removable.any():
         return
-    distinct = [pc.unique(shingles[seat]).to_numpy() for seat in sources]
-    values = np.concatenate(distinct)
-    order = np.argsort(values, kind="stable")
-    owners, ranks = members_of(np.array(list(map(len, distinct))))
-    values, owners, ranks = values[order], sources[owners[order]], ranks[order]
-    # Seats are in the order of their ids, so each shingle's earlier holders come first.
-    postings = np.searchsorted(values, values) * len(seats) + owners
-    for seat in np.flatnonzero(asks):
-        ours, wanted = shingles[seat], wanted_words[seat].copy()
-        lows = np.searchsorted(values, ours)
-        highs = np.searchsorted(postings, lows * len(seats) + np.searchsorted(ids, ids[seat]))
-        counts = np.where(values.take(lows, mode="clip") == ours, highs - lows, 0)
-        wanted &= _removable(ours, np.flatnonzero(counts), repetition)
-        if not wanted.any():
-            continue
-        positions, index = members_of(counts)
-        entries = lows[positions] + index
-        by_holder = np.argsort(owners[entries], kind="stable")
-        positions, entries = positions[by_holder], entries[by_holder]
-        holders = owners[entries]
-        likeness, ends = np.bincount(holders), _reaches(ours, positions, holders, ranks[entries], repetition)
+    shingles, bounds, askers = _lists(seats.field("shingles")), bounds_of(sizes), np.flatnonzero(asks)
+    word_bounds = bounds_of(sizes[asks] + repetition.shingle_words - 1)
+    for asker in np.flatnonzero(np.logical_or.reduceat(removable, word_bounds[:-1])):
+        seat, wanted = askers[asker], removable[word_bounds[asker] : word_bounds[asker + 1]]
+        ours, own = shingles[seat], slice(bounds[seat], bounds[seat + 1])
+        positions, index = members_of(postings.counts[own])
+        entries = postings.lows[own][positions] + index
+        holders = postings.holders[entries]
+        likeness, by_holder = np.bincount(holders), np.argsort(holders, kind="stable")
+        shared = positions[by_holder], holders[by_holder], postings.ranks[entries[by_holder]]
+        holders, positions, ends = _prospects(postings.is_new[own], *shared, wanted, repetition)
         while len(holders):
             totals = bounds_of(wanted)
             holders, positions, ends = np.array([holders, positions, ends])[:, totals[ends] > totals[positions]]
@@ -630,13 +767,14 @@ def remove_repeated_passages(docs: DataFrame, repetition: Repetition = Repetitio
     """
     docs = ids_and_texts(docs)
     named = docs.where(F.col("doc_id").isNotNull())
-    matched = store(_by_document(_matches(_windows(named, repetition))), "matched_windows")
-    candidates = store(_candidates(matched, repetition), "candidate_passages")
-    verified = store(_verified(candidates, named, repetition), "verified_passages")
-    found = verified.select("doc_id", "text_hash", F.explode("passages").alias("passage"))
-    found = store(found.union(_exact_repeats(verified, repetition.min_words)), "first_passages")
-    found = found.union(_further_repeats(matched, found, named, repetition)).groupBy("doc_id", "text_hash")
-    found = store(found.agg(F.sort_array(F.collect_list("passage")).alias("passages")), "repeated_passages")
+    with short_lived_shuffles(docs.sparkSession):
+        matched = store(_by_document(_matches(_windows(named, repetition))), "matched_windows")
+        candidates = store(_candidates(matched, repetition), "candidate_passages")
+        verified = store(_verified(candidates, named, repetition), "verified_passages")
+        found = verified.select("doc_id", "text_hash", F.explode("passages").alias("passage"))
+        found = store(found.union(_exact_repeats(verified, repetition.min_words)), "first_passages")
+        found = found.union(_further_repeats(matched, found, named, repetition)).groupBy("doc_id", "text_hash")
+        found = store(found.agg(F.sort_array(F.collect_list("passage")).alias("passages")), "repeated_passages")
 
     hashed = docs.withColumn("text_hash", F.xxhash64("text"))
     joined = look_up(hashed, found, ["doc_id", "text_hash"], "left", entries=F.size("passages"))

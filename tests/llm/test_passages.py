@@ -1,6 +1,7 @@
 """Repeated passages against an index of every fifty-word stretch."""
 
 import random
+from itertools import combinations
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 
 from hazemill.llm import jobs, passages
 from hazemill.operators import skew
+from hazemill.session import SHUFFLE_CLEANUP_SETTING
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, fresh_words, stored_texts
 
 
@@ -121,6 +123,57 @@ def test_skipping_sources_in_a_tile_loses_no_word():
         assert expected and {(doc_id, word) for doc_id, _, found in finds for word in range(*found[:2])} == expected
 
 
+def test_a_tile_verifies_only_sources_that_give_a_passage(monkeypatch):
+    chance, seats, outcomes, verify = np.random.default_rng(11), [], [], passages.similar_stretches
+    base = chance.integers(1 << 40, size=300)
+    for doc_id in range(60):
+        shingles = base.copy()
+        for at in chance.integers(295, size=8):
+            shingles[at : at + 5] = chance.integers(1 << 40, size=5)
+        seat = {"doc_id": doc_id, "start": 0, "text_hash": 0, "shingles": shingles}
+        seats += [seat | {"wanted": None}, seat | {"wanted": [True] * 304}]
+
+    def noting(*arguments):
+        outcomes.append(list(verify(*arguments)))
+        return outcomes[-1]
+
+    monkeypatch.setattr(passages, "similar_stretches", noting)
+    finds = list(passages._compare_tile(pa.array(seats), passages.Repetition()))
+    assert outcomes and all(outcomes)
+    assert {(doc_id, word) for doc_id, _, found in finds for word in range(*found[:2])} == {
+        (ours["doc_id"], word)
+        for theirs, ours in combinations(seats[::2], 2)
+        for start, end, *_ in verify(ours["shingles"], theirs["shingles"], passages.Repetition())
+        for word in range(start, end)
+    }
+
+
+def test_a_passage_around_a_frequent_line_meets_only_the_holders_of_its_rare_words(spark, monkeypatch):
+    monkeypatch.setattr(passages, "BLOCK_SHINGLES", 5000)
+    chance = random.Random(12)
+    # The words are made up for the test.
+    line = fresh_words(chance, 30)
+    texts = [line + fresh_words(chance, 40) for _ in range(300)]
+    texts += [texts[100], texts[100]]
+    rows = [(doc_id, 0, 0, [0], 66, " ".join(words).encode(), [True] * 70) for doc_id, words in enumerate(texts)]
+    regions = spark.createDataFrame(rows, f"{passages._REGION_SCHEMA}, kept array<boolean>")
+    (tile,) = passages._tiles(regions, passages.Repetition()).collect()
+    assert [(seat.doc_id, seat.offers) for seat in tile.regions] == [(100, True), (300, False), (301, False)]
+
+
+def test_each_stored_step_frees_its_shuffle_files(spark, monkeypatch):
+    settings, store = [], passages.store
+
+    def noting(*arguments):
+        settings.append(spark.conf.get(SHUFFLE_CLEANUP_SETTING))
+        return store(*arguments)
+
+    monkeypatch.setattr(passages, "store", noting)
+    texts = dict.fromkeys((1, 2), " ".join(fresh_words(random.Random(13), 60)))
+    assert_complete_and_sound(texts, by_id(passages.remove_repeated_passages(documents(spark, texts))))
+    assert set(settings) == {"true"} and spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
+
+
 def test_small_groups_of_edited_copies_take_less_storage_than_their_texts(spark, monkeypatch):
     chance, versions, stored = random.Random(10), [], []
     # The words are made up for the test.
